@@ -15,6 +15,12 @@ def control_total(lineitem: DataFrame) -> DataFrame:
     return lineitem.agg(F.sum(net_revenue()).alias("net_revenue"))
 
 
+def less_lines(lineitem: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """The amounts of `lineitem`, with a credit that cancels each line of `set_aside`."""
+    credits = set_aside.select(-F.col("l_extendedprice"), "l_discount")
+    return lineitem.select("l_extendedprice", "l_discount").union(credits)
+
+
 def _side_by_side(**totals: DataFrame) -> DataFrame:
     """Frames of one value each as the columns of one row."""
     stacked = union_all(value.toDF(name) for name, value in totals.items())

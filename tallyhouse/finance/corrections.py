@@ -1,12 +1,14 @@
 """An extract of orders and lines, together with the changes made since it was taken."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.ledger import LINEITEM, ORDERS
+from tallyhouse.ledger import LINE_CHANGES, LINEITEM, ORDER_CHANGES, ORDERS
 from tallyhouse.operators.changes import apply_changes, is_delete
 from tallyhouse.operators.joins import KeySet
+from tallyhouse.sources.extract import read_table
 
 BILLED_LINE = (*LINEITEM.key, "l_extendedprice", "l_discount", "l_tax")
 
@@ -44,3 +46,10 @@ class Corrections:
             wanted.pick(self.line_changes, "l_orderkey"),
             LINEITEM.key,
         )
+
+
+def read_corrections(extract: Mapping[str, DataFrame], feed_dir: str) -> Corrections:
+    """The orders and lines of `extract`, with both change feeds as found in `feed_dir`."""
+    spark = extract["orders"].sparkSession
+    feeds = (read_table(spark, feed_dir, feed.name) for feed in (ORDER_CHANGES, LINE_CHANGES))
+    return Corrections(extract["orders"], extract["lineitem"], *feeds)

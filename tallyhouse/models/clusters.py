@@ -1,5 +1,7 @@
 """Customer segments learned from recency, frequency and value, by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,7 @@ RESTARTS = 8
 # Beyond this many customers, k-means runs on the weighted cells of a grid that holds them all.
 # The cells are a tenth of a standard deviation wide, which adds about 0.003 to a squared distance.
 GRID_FROM_CUSTOMERS = 20_000
-GRID_PLACES = 1
+GRID_WIDTH = 0.1
 
 
 def buying_behaviour(orders: DataFrame) -> DataFrame:
@@ -46,33 +48,32 @@ def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
 
 
 def fit(behaviour: DataFrame, k: int = 5) -> DataFrame:
-    """The model: one row per cluster with its `centre`, and the scaling that the centres assume.
-
-    One k-means run can end in a poor local optimum, so the best of several is kept.
-    """
-    spark = behaviour.sparkSession
+    """The model: one row per cluster with its `centre`, and the scaling that the centres assume."""
     customers, means, deviations = behaviour.agg(
         F.count("*"),
         F.array(*(or_zero(F.avg(feature)) for feature in _features())),
         F.array(*(or_zero(F.stddev_pop(feature)) for feature in _features())),
     ).first()
-    if not customers:
-        return local_frame(spark, [(0, means, means, deviations)], MODEL_SCHEMA)
-
     point = _scaled(means, deviations)
     if customers > GRID_FROM_CUSTOMERS:
-        point = [F.bround(coordinate, GRID_PLACES) for coordinate in point]
+        point = [F.rint(coordinate / GRID_WIDTH) * GRID_WIDTH for coordinate in point]
     cells = materialize(collapse(behaviour, F.array(*point).alias("point")))
-    weighted = cells.select(array_to_vector("point").alias("features"), "copies")
 
-    def attempt(seed: int):
-        return lambda: KMeans(k=k, seed=seed, weightCol="copies", maxIter=50, tol=5e-3).fit(weighted)
+    centres = [row.point for row in cells.take(k + 1)] or [means]
+    if len(centres) > k:
+        centres = _best_centres(cells, k)
+    by_value = enumerate(sorted(centres, key=lambda centre: centre[::-1]))
+    rows = [(cluster, centre, means, deviations) for cluster, centre in by_value]
+    return local_frame(behaviour.sparkSession, rows, MODEL_SCHEMA)
+
 
-    attempts = run_together(spark, *(attempt(seed) for seed in range(RESTARTS)))
-    best = min(attempts, key=lambda model: model.summary.trainingCost)
-    by_value = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
-    rows = [(cluster, centre, means, deviations) for cluster, centre in enumerate(by_value)]
-    return local_frame(spark, rows, MODEL_SCHEMA)
+def _best_centres(cells: DataFrame, k: int) -> list[list[float]]:
+    """One k-means run can end in a poor local optimum, so the best of several is kept."""
+    weighted = cells.select(array_to_vector("point").alias("features"), "copies")
+    runs = (KMeans(k=k, seed=s, weightCol="copies", maxIter=50, tol=1e-2) for s in range(RESTARTS))
+    models = run_together(cells.sparkSession, *(partial(run.fit, weighted) for run in runs))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def assign(behaviour: DataFrame, model: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.finance import marts
-from tallyhouse.finance.controls import compare_layers
+from tallyhouse.finance.controls import compare_layers, less_lines
 from tallyhouse.finance.corrections import Corrections
 from tallyhouse.functions.money import ONE_CENT
 from tallyhouse.operators.audits import audit_row_counts, require_equal_counts
@@ -57,14 +57,22 @@ def store_marts(tables: Mapping[str, DataFrame], lake: Lakehouse) -> dict[str, D
 
 
 @scratch_scope()
-def publish(lake: Lakehouse, tolerance: Decimal = ONE_CENT) -> GoldRun:
-    """Build the marts from silver, and replace gold only if all three layers agree on revenue."""
+def publish(
+    lake: Lakehouse, tolerance: Decimal = ONE_CENT, after_quarantine: bool = False
+) -> GoldRun:
+    """Build the marts from silver, and replace gold only if all three layers agree on revenue.
+
+    If silver holds only the valid rows, say `after_quarantine`: bronze then has to agree with
+    silver once the revenue of the quarantined lines is taken off.
+    """
     silver = lake.read_all(Layer.SILVER, ("customer", "supplier", "orders", "lineitem"))
     planned, blocks = _build(silver)
     built = materialize_all(planned)
 
-    bronze_lines = lake.read(Layer.BRONZE, "lineitem")
-    compared = compare_layers(bronze_lines, silver["lineitem"], built["customer_revenue"], tolerance)
+    bronze = lake.read(Layer.BRONZE, "lineitem")
+    if after_quarantine:
+        bronze = less_lines(bronze, lake.read(Layer.QUARANTINE, "lineitem"))
+    compared = compare_layers(bronze, silver["lineitem"], built["customer_revenue"], tolerance)
     totals = report("Net revenue by layer", compared)
     if not totals.first().passed:
         raise LayersDisagree(totals.first())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.finance.corrections import Corrections
+from tallyhouse.finance.corrections import read_corrections
 from tallyhouse.finance.reconciliation import reconcile_orders
 from tallyhouse.finance.trends import restate_revenue
 from tallyhouse.ledger import LINE_CHANGES, LINEITEM, ORDER_CHANGES, ORDERS
@@ -20,12 +20,6 @@ from tallyhouse.sources.extract import Source, read_table
 from tallyhouse.sources.lakehouse import Lakehouse
 
 
-def read_corrections(source: Source, feed_dir: str) -> Corrections:
-    """The source's orders and lines, with both change feeds as found in `feed_dir`."""
-    feeds = (read_table(source.spark, feed_dir, feed.name) for feed in (ORDER_CHANGES, LINE_CHANGES))
-    return Corrections(source["orders"], source["lineitem"], *feeds)
-
-
 def orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders, merge the header changes into them, and return the stored rows."""
     lake = Lakehouse.scratch(spark)

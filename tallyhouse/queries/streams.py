@@ -77,7 +77,7 @@ STREAM_ORDERS_UPSERT_SQL = f"""
 def stream_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each changed header agrees with its lines, as both feeds stand."""
     lineitem, lake = Source.folder(spark, data_dir)["lineitem"], Lakehouse.scratch(spark)
-    order_views.start_reconciliation(lineitem, *_both_feeds(spark, data_dir), lake).awaitTermination()
+    order_views.start_verdicts(lineitem, *_both_feeds(spark, data_dir), lake).awaitTermination()
     return lake.read(*order_views.VERDICTS)
 
 

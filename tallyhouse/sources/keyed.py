@@ -98,8 +98,8 @@ class KeyedTable:
 
         def rewrite(copy: DataFrame) -> None:
             self._overwrite(copy)
-            for emptied in touched - self._blocks.holding(copy):
-                self._clear(emptied, content.limit(0))
+            if emptied := touched - self._blocks.holding(copy):
+                self._lake.empty_partitions(*self._address, self._blocks.column, emptied)
 
         if touched:
             self._safety.protect(self._blocks.arrange(content), rewrite)
@@ -118,8 +118,3 @@ class KeyedTable:
             self._lake.write_partitions(*self._address, content, blocks.column)
         else:
             self._lake.replace(*self._address, content)
-
-    def _clear(self, block: int, no_rows: DataFrame) -> None:
-        partition = f"{self._lake.path(*self._address)}/{self._blocks.column}={block}"
-        no_rows.write.save(partition, self._lake.file_format, "overwrite")
-        self._lake.spark.catalog.refreshTable(self._lake.name(*self._address))

@@ -6,8 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from enum import StrEnum
 from typing import Self
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.sources import files
@@ -135,8 +134,10 @@ class Lakehouse:
     ) -> DataFrame:
         """Make `rows` the whole content of a table, and return it as stored."""
         self.safety_copies(layer, table).settle()
-        writer = blocks.arrange(rows).write.partitionBy(blocks.column) if blocks else rows.write
-        self._create(layer, table, writer)
+        if blocks:
+            self._create(layer, table, blocks.arrange(rows), blocks.column)
+        else:
+            self._create(layer, table, rows)
         return self.read(layer, table)
 
     def replace_all(
@@ -156,19 +157,29 @@ class Lakehouse:
         self, layer: Layer, table: str, rows: DataFrame, column: str, mode: str = "overwrite"
     ) -> None:
         """Overwrite or append to the partitions that `rows` fall into, and leave the others."""
-        writer = rows.write.partitionBy(column)
         if not self.exists(layer, table):
-            self._create(layer, table, writer)
+            self._create(layer, table, rows, column)
             return
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(layer, table), self.file_format, mode)
+        path = self.path(layer, table)
+        rows.write.save(path, self.file_format, mode, column, partitionOverwriteMode="dynamic")
         self.spark.catalog.recoverPartitions(self.name(layer, table))
 
-    def _create(self, layer: Layer, table: str, writer: DataFrameWriter) -> None:
+    def empty_partitions(self, layer: Layer, table: str, column: str, values: Iterable[int]) -> None:
+        """Overwrite the given partitions with no rows, which `write_partitions` cannot express."""
         name, path = self.name(layer, table), self.path(layer, table)
-        writer.saveAsTable(name, self.file_format, "overwrite", path=path)
+        no_rows = self.spark.createDataFrame([], self.spark.table(name).drop(column).schema).limit(0)
+        folders = (f"{path}/{column}={value}" for value in values)
+        for_each(self.spark, folders, lambda to: no_rows.write.save(to, self.file_format, "overwrite"))
+        self.spark.catalog.recoverPartitions(name)
+
+    def _create(self, layer: Layer, table: str, rows: DataFrame, column: str | None = None) -> None:
+        name, path = self.name(layer, table), self.path(layer, table)
+        rows.write.saveAsTable(name, self.file_format, "overwrite", column, path=path)
         # A micro-batch writes through a session of its own, which leaves this one's listing stale.
         self.spark.catalog.refreshTable(name)
+        if column and not self.spark.table(name).inputFiles():
+            # A later session needs at least one file to take the schema from.
+            self.empty_partitions(layer, table, column, [0])
 
     def _create_namespace(self, location: str | None) -> str:
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}"
@@ -186,12 +197,6 @@ class Lakehouse:
             name = f"{self.namespace}.{folder}"
             if not folder.startswith(f"{self.prefix}_") or catalog.tableExists(name):
                 continue
-            try:
-                catalog.createTable(name, f"{self.location}/{folder}", self.file_format)
-            except AnalysisException as error:
-                # A partitioned table without rows has no files to take a schema from.
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-                continue
+            catalog.createTable(name, f"{self.location}/{folder}", self.file_format)
             if any(column.isPartition for column in catalog.listColumns(name)):
                 catalog.recoverPartitions(name)

@@ -44,7 +44,7 @@ def start_order_states(
     return _maintain(lake, STATES, "o_orderkey", [headers], compute, every)
 
 
-def start_reconciliation(
+def start_verdicts(
     lineitem: DataFrame,
     order_changes: DataFrame,
     line_changes: DataFrame,
