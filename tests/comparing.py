@@ -1,10 +1,14 @@
 """Compare Spark results with each other and with DuckDB."""
 
+import contextlib
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 SPARK_TYPES = {
@@ -60,3 +64,25 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str | Path) -> None:
     expected = [(name, SPARK_TYPES.get(t, t)) for name, t in zip(relation.columns, types)]
     assert df.dtypes == expected, f"{df.dtypes} != {expected}"
     assert_same_rows(df.collect(), relation.fetchall())
+
+
+def checked_ahead(
+    request: pytest.FixtureRequest, check: Callable[[str], None]
+) -> Iterator[dict[str, Future]]:
+    """Start `check` for the `name` of each selected test that uses the requesting fixture.
+
+    On small data Spark spends its time planning in one thread, so several checks run at once.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def executed_plan(df: DataFrame) -> str:
+    """Run the frame and return the plan that adaptive execution ended up with."""
+    df.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
