@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import ONE_CENT, net_revenue, total
-from tallyhouse.operators.frames import collapse, union_all
+from tallyhouse.operators.frames import collapse, sum_by, union_all
 from tallyhouse.operators.joins import lookup
 
 
 def control_total(lineitem: DataFrame) -> DataFrame:
     """One row with the `net_revenue` of all lines; null without values."""
-    return lineitem.agg(F.sum(net_revenue()).alias("net_revenue"))
+    return sum_by(lineitem, net_revenue=net_revenue())
 
 
 def less_lines(lineitem: DataFrame, set_aside: DataFrame) -> DataFrame:
@@ -75,9 +75,7 @@ def explain_gold_gap(customer: DataFrame, orders: DataFrame, lineitem: DataFrame
     weights = owners.groupBy(F.col("o_orderkey").alias("l_orderkey")).agg(
         total("copies").alias("weight")
     )
-    lines = lineitem.groupBy("l_orderkey").agg(
-        F.count("*").alias("lines"), F.sum(net_revenue()).alias("net")
-    )
+    lines = sum_by(lineitem, "l_orderkey", lines=F.lit(1), net=net_revenue())
     weight = F.col("weight")
     cause = (
         F.when(weight.isNull(), "no_order")

@@ -51,8 +51,8 @@ def order_verdicts(
         winning_changes(totals, ORDERS.key).where(~is_delete()).select("o_orderkey", "o_totalprice"),
         apply_changes(lineitem.select(*BILLED_LINE), line_changes, LINEITEM.key),
         "left",
-        line_count=F.count("*"),
-        calculated_order_total=F.sum(billed_amount()),
+        line_count=F.lit(1),
+        calculated_order_total=billed_amount(),
     )
     gap = difference()
     status = F.when(gap.isNull(), "pending").when(gap > tolerance, "mismatched").otherwise("matched")

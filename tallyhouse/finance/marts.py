@@ -18,7 +18,7 @@ from tallyhouse.functions.money import (
     ratio,
     tax_inclusive_revenue,
 )
-from tallyhouse.operators.frames import collapse, named
+from tallyhouse.operators.frames import collapse, sum_by
 from tallyhouse.operators.joins import lookup
 
 CUSTOMER_GRAIN = ("c_custkey", "c_name", "c_mktsegment")
@@ -38,10 +38,10 @@ def line_amounts(lineitem: DataFrame) -> DataFrame:
 
 
 def with_line_totals(
-    orders: DataFrame, lineitem: DataFrame, how: str = "inner", **totals: Column
+    orders: DataFrame, lineitem: DataFrame, how: str = "inner", **values: Column
 ) -> DataFrame:
-    """Add aggregates of its lines to each order row. A left join keeps orders without lines."""
-    per_order = lineitem.groupBy("l_orderkey").agg(*named(totals))
+    """Add to each order row the sums of its lines' `values`. A left join keeps those without any."""
+    per_order = sum_by(lineitem, "l_orderkey", **values)
     return lookup(orders, per_order, {"o_orderkey": "l_orderkey"}, how)
 
 
@@ -54,10 +54,10 @@ def order_revenue(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
         orders.select("o_orderkey", "o_custkey", "o_orderdate"),
         lineitem,
         "left",
-        line_count=F.count("*"),
-        gross=F.sum("l_extendedprice"),
-        net=F.sum(net_revenue()),
-        tax_inclusive=F.sum(tax_inclusive_revenue()),
+        line_count=F.lit(1),
+        gross=F.col("l_extendedprice"),
+        net=net_revenue(),
+        tax_inclusive=tax_inclusive_revenue(),
     )
 
 
@@ -106,21 +106,15 @@ def yearly_revenue(revenue: DataFrame) -> DataFrame:
 
 def supplier_sums(lineitem: DataFrame, weight: Column | None = None) -> DataFrame:
     """Per `l_suppkey`, the additive parts of its figures. A line of `weight` -1 is taken back."""
-
-    def weighted(value: Column) -> Column:
-        return F.sum(value if weight is None else value * weight)
-
-    discount = F.col("l_discount")
-    return (
-        lineitem.where(F.col("l_suppkey").isNotNull())
-        .groupBy("l_suppkey")
-        .agg(
-            weighted(F.lit(1)).alias("line_count"),
-            weighted(net_revenue()).alias("net"),
-            weighted(discount).cast("decimal(38,2)").alias("discount_sum"),
-            weighted(discount.isNotNull().cast("int")).alias("discount_count"),
-        )
-    )
+    parts = {
+        "line_count": F.lit(1),
+        "net": net_revenue(),
+        "discount_sum": F.col("l_discount").cast("decimal(38,2)"),
+        "discount_count": F.isnotnull("l_discount").cast("int"),
+    }
+    if weight is not None:
+        parts = {name: part * weight for name, part in parts.items()}
+    return sum_by(lineitem.where(F.isnotnull("l_suppkey")), "l_suppkey", **parts)
 
 
 def supplier_performance(supplier: DataFrame, lineitem: DataFrame) -> DataFrame:

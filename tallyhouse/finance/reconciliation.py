@@ -37,7 +37,7 @@ def reconcile_orders(
 
     A difference of exactly `tolerance` passes. Without a difference the verdict is null.
     """
-    compared = with_line_totals(orders, lineitem, calculated_order_total=F.sum(billed_amount()))
+    compared = with_line_totals(orders, lineitem, calculated_order_total=billed_amount())
     return compared.withColumn("difference", difference()).withColumn(
         "is_mismatched", F.col("difference") > tolerance
     )
@@ -128,14 +128,13 @@ def explain_mismatches(
     )
     copies = F.col("copies")
     slips = {
-        "repeated_lines": F.sum(billed_amount()),
-        "tax_omitted": F.sum(floor_to_cents(net_revenue()) * copies),
-        "discount_omitted": F.sum(floor_to_cents(with_tax("l_extendedprice")) * copies),
-        "not_truncated": F.sum(tax_inclusive_revenue() * copies),
+        "repeated_lines": billed_amount(),
+        "tax_omitted": floor_to_cents(net_revenue()) * copies,
+        "discount_omitted": floor_to_cents(with_tax("l_extendedprice")) * copies,
+        "not_truncated": tax_inclusive_revenue() * copies,
     }
-    tried = with_line_totals(
-        mismatched, lines, has_unpriced=F.bool_or(billed_amount().isNull()), **slips
-    )
+    unpriced = billed_amount().isNull().cast("int")
+    tried = with_line_totals(mismatched, lines, unpriced=unpriced, **slips)
     fits = (F.when(F.abs(F.col("o_totalprice") - F.col(s)) <= tolerance, s) for s in slips)
-    otherwise = F.when(F.col("has_unpriced"), "unpriced_line").otherwise("unexplained")
+    otherwise = F.when(F.col("unpriced") > 0, "unpriced_line").otherwise("unexplained")
     return tried.select(*mismatched.columns, F.coalesce(*fits, otherwise).alias("cause"))

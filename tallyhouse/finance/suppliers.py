@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import net_revenue, ratio, total
+from tallyhouse.operators.frames import sum_by
 from tallyhouse.operators.joins import flag_matches, lookup
 
 OFFER = ["l_partkey", "l_suppkey"]
@@ -17,17 +18,14 @@ def unit_costs(partsupp: DataFrame) -> DataFrame:
 
 def margins(lineitem: DataFrame, partsupp: DataFrame) -> DataFrame:
     """Each supplier's net revenue less its supply cost, over the lines that have both."""
-    quantity = F.col("l_quantity")
-    priced = F.col("l_extendedprice").isNotNull() & F.col("l_discount").isNotNull()
-    sold = (
-        lineitem.where(F.col("l_suppkey").isNotNull())
-        .groupBy(OFFER)
-        .agg(
-            F.count("*").alias("lines"),
-            F.count(F.when(priced, quantity)).alias("complete_lines"),
-            F.sum(F.when(priced, quantity)).alias("quantity"),
-            F.sum(F.when(quantity.isNotNull(), net_revenue())).alias("net"),
-        )
+    complete = F.isnotnull("l_quantity") & F.isnotnull("l_extendedprice") & F.isnotnull("l_discount")
+    sold = sum_by(
+        lineitem.where(F.isnotnull("l_suppkey")),
+        *OFFER,
+        lines=F.lit(1),
+        complete_lines=complete.cast("int"),
+        quantity=F.when(complete, F.col("l_quantity")),
+        net=F.when(complete, net_revenue()),
     )
     costed = F.col("unit_cost").isNotNull()
     return (

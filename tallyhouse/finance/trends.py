@@ -81,8 +81,8 @@ def restate_revenue(corrections: Corrections) -> DataFrame:
         before_and_after(orders, corrections.order_changes, ORDERS.key),
         lines.withColumn("net", net_revenue()),
         "left",
-        old_lines=F.sum(F.when(was, F.col("net"))),
-        new_lines=F.sum(F.when(now, F.col("net"))),
+        old_lines=F.when(was, F.col("net")),
+        new_lines=F.when(now, F.col("net")),
     )
     months = revenue.groupBy(month_start("o_orderdate").alias("month")).agg(
         total(F.when(was, F.col("old_lines"))).alias("reported_revenue"),

@@ -44,7 +44,7 @@ def labelled_headers(
     """The dated orders with a key of their own; `is_mismatched` is null where it cannot be told."""
     dated = orders.select(*HEADER).dropna(subset=["o_orderkey", "o_orderdate"])
     unique = lookup(dated, repeated_keys(orders, ["o_orderkey"]), ["o_orderkey"], "anti")
-    billed = with_line_totals(unique, lineitem, "left", calculated_order_total=F.sum(billed_amount()))
+    billed = with_line_totals(unique, lineitem, "left", calculated_order_total=billed_amount())
     return billed.select(*HEADER, (difference() > tolerance).alias("is_mismatched"))
 
 

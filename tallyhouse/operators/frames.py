@@ -29,6 +29,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def sum_by(df: DataFrame, *keys: str, **values: Column) -> DataFrame:
+    """Per distinct `keys`, the sum of each of `values` under its name.
+
+    The values become columns first, since a decimal sum evaluates its argument more than once.
+    """
+    sums = (F.sum(name).alias(name) for name in values)
+    return df.select(*keys, *named(values)).groupBy(*keys).agg(*sums)
+
+
 def collapse(df: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per distinct value of `columns`, with the number of rows it stands for in `copies`.
 

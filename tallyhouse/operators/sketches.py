@@ -13,20 +13,26 @@ HLL_LOG_REGISTERS = 14
 QUANTILE_STEPS = 500
 
 
-def distinct_sketch(column: str) -> Column:
-    """An aggregate: a HyperLogLog sketch of the non-null values of a column of any type."""
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_agg(hashed, HLL_LOG_REGISTERS)
+def _hashed(column: str) -> Column:
+    """A column of any type as the integers that a sketch takes; null stays null.
+
+    Hashing in a step of its own runs as generated code, which it would not inside the aggregate.
+    """
+    return F.when(F.isnotnull(column), F.xxhash64(column)).alias(column)
+
+
+def _distinct_sketch(hashes: str) -> Column:
+    return F.hll_sketch_agg(hashes, HLL_LOG_REGISTERS)
 
 
 def distinct_profile(df: DataFrame) -> DataFrame:
     """Each column's exact `non_null_count` and its estimated number of distinct values."""
     return summarize_columns(
-        df,
+        df.select(*map(_hashed, df.columns)),
         df.columns,
         lambda column: {
             "non_null_count": F.count(column),
-            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(column)),
+            "approx_distinct": F.hll_sketch_estimate(_distinct_sketch(column)),
         },
     )
 
@@ -38,8 +44,9 @@ def distinct_by_month(df: DataFrame, date: str, column: str) -> DataFrame:
     """
     months = (
         df.dropna(subset=[date, column])
-        .groupBy(month_start(date).alias("month_start"))
-        .agg(F.count("*").alias("row_count"), distinct_sketch(column).alias("_sketch"))
+        .select(month_start(date).alias("month_start"), _hashed(column))
+        .groupBy("month_start")
+        .agg(F.count("*").alias("row_count"), _distinct_sketch(column).alias("_sketch"))
     )
 
     def since(first_month: int) -> Column:
