@@ -67,7 +67,8 @@ class Commands:
         """Publish the valid rows of bronze as silver, and quarantine the rest."""
         tables = self._lake.read_all(Layer.BRONZE, TABLES)
         silver.publish_valid_rows(tables, self._lake, self._settings)
-        report("Rows by outcome", silver.outcome_counts(self._lake).orderBy("table_name", "outcome"))
+        outcomes = silver.outcome_counts(self._lake)
+        report("Rows by outcome", outcomes.orderBy("table_name", "outcome"))
 
     def gold(self) -> None:
         """Build the marts from silver, and publish them if the layers agree."""
@@ -189,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     commands["report"].add_argument("--year", type=int, default=REPORT_YEAR)
     commands["follow"].add_argument("stream", choices=STREAMS)
     commands["follow"].add_argument("--every", help="keep running at an interval, as '5 minutes'")
-    commands["query"].add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")
+    commands["query"].add_argument(
+        "name", choices=all_queries(), metavar="NAME", help="%(choices)s"
+    )
     commands["query"].add_argument("--output", help="write the result to this new Parquet folder")
     commands["query"].add_argument("--rows", type=int, default=50, help="rows to print otherwise")
     return parser

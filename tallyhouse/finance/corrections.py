@@ -27,7 +27,8 @@ class Corrections:
 
         Superseded values are included: an earlier refresh may have booked the order under them.
         """
-        changed = self.order_changes.select("o_orderkey").union(self.line_changes.select("l_orderkey"))
+        amended = self.line_changes.select("l_orderkey")
+        changed = self.order_changes.select("o_orderkey").union(amended)
         before = KeySet(changed).pick(self.orders, "o_orderkey")
         since = self.order_changes.where(~is_delete())
         columns = ["o_custkey", "o_orderdate"]

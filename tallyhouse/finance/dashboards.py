@@ -19,7 +19,9 @@ def top_customers_view(customer_revenue: DataFrame, k: int = questions.TOP_CUSTO
     )
 
 
-def revenue_methods_view(yearly_revenue: DataFrame, year: int = questions.REPORT_YEAR) -> MetricView:
+def revenue_methods_view(
+    yearly_revenue: DataFrame, year: int = questions.REPORT_YEAR
+) -> MetricView:
     """One year's revenue under each of its three labels."""
     labelled = [
         F.col(method).cast("decimal(38,6)").alias(label)
@@ -44,7 +46,7 @@ def segment_trend_view(segment_yearly_order_value: DataFrame) -> MetricView:
 def top_suppliers_view(
     supplier_performance: DataFrame, k: int = questions.TOP_SUPPLIERS
 ) -> MetricView:
-    """The top suppliers by name. Namesakes among them merge, with a mean of their mean discounts."""
+    """The top suppliers by name. Namesakes among them merge, and their means are averaged."""
     return MetricView(
         questions.largest_suppliers(supplier_performance, k),
         dimensions={"supplier_name": F.col("s_name")},

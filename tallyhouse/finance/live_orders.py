@@ -18,7 +18,7 @@ from tallyhouse.ledger import LINEITEM, ORDERS
 from tallyhouse.operators.changes import apply_changes, is_delete, latest, winning_changes
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import scan_in_order
+from tallyhouse.operators.ordered import has_small_groups, scan_in_order
 
 STATE_COLUMNS = ("o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate")
 HEADER_GRACE = datetime.timedelta(hours=1)
@@ -45,17 +45,20 @@ def order_verdicts(
     line_changes: DataFrame,
     tolerance: Decimal = ONE_CENT,
 ) -> DataFrame:
-    """Every changed header that still exists, as matched, mismatched or, lacking amounts, pending."""
+    """Every changed header that still exists: matched, mismatched or, lacking amounts, pending."""
     totals = order_changes.select("change_id", "op", "changed_at", "o_orderkey", "o_totalprice")
+    headers = winning_changes(totals, ORDERS.key).where(~is_delete())
     compared = with_line_totals(
-        winning_changes(totals, ORDERS.key).where(~is_delete()).select("o_orderkey", "o_totalprice"),
+        headers.select("o_orderkey", "o_totalprice"),
         apply_changes(lineitem.select(*BILLED_LINE), line_changes, LINEITEM.key),
         "left",
         line_count=F.lit(1),
         calculated_order_total=billed_amount(),
     )
     gap = difference()
-    status = F.when(gap.isNull(), "pending").when(gap > tolerance, "mismatched").otherwise("matched")
+    status = (
+        F.when(gap.isNull(), "pending").when(gap > tolerance, "mismatched").otherwise("matched")
+    )
     return compared.withColumns(
         {"line_count": or_zero("line_count"), "difference": gap, "status": status}
     )
@@ -95,11 +98,14 @@ def verdict_flips(
     Summing an order's lines anew at every instant would be quadratic. Instead each change becomes
     a step from the amount it replaces, and running sums of the steps give the order at any time.
     """
+    changed = order_changes.select("o_orderkey").union(line_changes.select("l_orderkey"))
+    small_groups = has_small_groups(changed, ORDERS.key)
     amounts = scan_in_order(
         _amounts_over_time(orders, lineitem, order_changes, line_changes),
         ["changed_at"],
         group_by=["o_orderkey", "is_header", "l_linenumber"],
         previous={"replaced": F.col("amount")},
+        small_groups=small_groups,
     )
     is_header = F.col("is_header")
     moved = or_zero("amount") - or_zero("replaced")
@@ -117,6 +123,7 @@ def verdict_flips(
         ["changed_at"],
         group_by=["o_orderkey"],
         sums={name: F.col(f"{name}_step") for name in steps},
+        small_groups=small_groups,
     )
 
     def difference_of(gap: Column, totals: Column, priced_lines: Column) -> Column:

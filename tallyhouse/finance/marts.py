@@ -40,7 +40,7 @@ def line_amounts(lineitem: DataFrame) -> DataFrame:
 def with_line_totals(
     orders: DataFrame, lineitem: DataFrame, how: str = "inner", **values: Column
 ) -> DataFrame:
-    """Add to each order row the sums of its lines' `values`. A left join keeps those without any."""
+    """Add to each order row the sums of its lines' `values`. A left join keeps all orders."""
     per_order = sum_by(lineitem, "l_orderkey", **values)
     return lookup(orders, per_order, {"o_orderkey": "l_orderkey"}, how)
 

@@ -34,7 +34,9 @@ def largest_customers(customer_revenue: DataFrame, k: int = TOP_CUSTOMERS) -> Da
     )
 
 
-def revenue_ordered_in(orders: DataFrame, lineitem: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+def revenue_ordered_in(
+    orders: DataFrame, lineitem: DataFrame, year: int = REPORT_YEAR
+) -> DataFrame:
     """The yearly mart's row for `year`, if any, without reading the orders of other years."""
     of_year = orders.where(in_year("o_orderdate", year))
     return marts.yearly_revenue(marts.order_revenue(of_year, lineitem))

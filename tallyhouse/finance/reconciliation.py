@@ -25,9 +25,9 @@ from tallyhouse.sources.scratch import materialize
 COMPARED = ("o_orderkey", "o_totalprice", "o_orderdate", "calculated_order_total", "difference")
 
 
-def difference() -> Column:
-    """The gap between the entered and the calculated total; null if either is missing."""
-    return F.abs(F.col("o_totalprice") - F.col("calculated_order_total"))
+def difference(entered: str = "o_totalprice") -> Column:
+    """The gap between the `entered` and the calculated total; null if either is missing."""
+    return F.abs(F.col(entered) - F.col("calculated_order_total"))
 
 
 def reconcile_orders(

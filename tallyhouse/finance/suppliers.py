@@ -18,7 +18,8 @@ def unit_costs(partsupp: DataFrame) -> DataFrame:
 
 def margins(lineitem: DataFrame, partsupp: DataFrame) -> DataFrame:
     """Each supplier's net revenue less its supply cost, over the lines that have both."""
-    complete = F.isnotnull("l_quantity") & F.isnotnull("l_extendedprice") & F.isnotnull("l_discount")
+    priced = F.isnotnull("l_extendedprice") & F.isnotnull("l_discount")
+    complete = priced & F.isnotnull("l_quantity")
     sold = sum_by(
         lineitem.where(F.isnotnull("l_suppkey")),
         *OFFER,

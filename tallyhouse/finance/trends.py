@@ -12,7 +12,7 @@ from tallyhouse.operators.changes import before_and_after
 
 
 def revenue_by_month(revenue: DataFrame) -> DataFrame:
-    """`net_revenue` per `month_start`, from the first month with lines to the last, without gaps."""
+    """`net_revenue` per `month_start`, for every month from the first with lines to the last."""
     months = (
         having_lines(revenue)
         .where(F.col("o_orderdate").isNotNull())

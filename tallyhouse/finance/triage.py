@@ -65,7 +65,8 @@ def triage(
     verdicts: dict[str, DataFrame] = {}
 
     def judge(name: str) -> DataFrame:
-        return materialize(_judge_keys(name, rows[name].where(valid[name]), parents[name], verdicts))
+        valid_rows = rows[name].where(valid[name])
+        return materialize(_judge_keys(name, valid_rows, parents[name], verdicts))
 
     order = TopologicalSorter({name: {key.parent for key in parents[name]} for name in rows})
     order.prepare()

@@ -1,6 +1,6 @@
 """Find order lines that pass every rule and still look wrong."""
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from tallyhouse.functions.money import or_zero, ratio
 from tallyhouse.ledger import LINEITEM
 from tallyhouse.operators.checks import meets_all
 from tallyhouse.operators.clipping import sigma_clip
-from tallyhouse.operators.frames import local_frame, union_all
+from tallyhouse.operators.frames import local_frame, named, sole_rows, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings, row_rules
@@ -26,15 +26,8 @@ VARIANCE_FLOOR = 1e-6
 
 def brand_price_bounds(lineitem: DataFrame, part: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per brand, the normal range of charged price over list price, found by sigma clipping."""
-    products = (
-        part.groupBy("p_partkey")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("p_retailprice").alias("p_retailprice"),
-            F.min("p_brand").alias("p_brand"),
-        )
-        .where("copies = 1 AND p_retailprice > 0")
-    )
+    listed = part.select("p_partkey", "p_brand", "p_retailprice")
+    products = sole_rows(listed, "p_partkey").where("p_retailprice > 0")
     sold = lineitem.where("l_quantity > 0 AND l_extendedprice > 0")
     # As whole numbers the two sides are exact doubles, so equal fractions give equal quotients.
     to_list = ratio(
@@ -61,7 +54,9 @@ def describe_lines(
         .agg(F.year(F.min("o_orderdate")).alias("order_year"))
     )
     list_prices = (
-        part.where("p_retailprice > 0").groupBy("p_partkey").agg(F.min("p_retailprice").alias("list"))
+        part.where("p_retailprice > 0")
+        .groupBy("p_partkey")
+        .agg(F.min("p_retailprice").alias("list"))
     )
     offers = lookup(unit_costs(partsupp), list_prices, {"l_partkey": "p_partkey"})
     lines = lookup(lookup(valid, years, {"l_orderkey": "o_orderkey"}), offers, OFFER)
@@ -106,17 +101,27 @@ def score(lines: DataFrame, model: DataFrame) -> DataFrame:
 
     A missing feature counts as normal.
     """
-    offsets = [or_zero(F.col(name) - F.col("means")[i]) for i, name in enumerate(FEATURES)]
+    # Taking the arrays apart once per year is far cheaper than indexing them for every line.
+    means = {f"mean_{name}": F.col("means")[i] for i, name in enumerate(FEATURES)}
+    weights = {
+        f"weight_{a}_{b}": F.col("precision")[i][j]
+        for (i, a), (j, b) in product(enumerate(FEATURES), repeat=2)
+    }
+    years = model.select("order_year", *named(means | weights))
+
+    offsets = {f"offset_{a}": or_zero(F.col(a) - F.col(f"mean_{a}")) for a in FEATURES}
 
-    def share(i: int) -> Column:
-        return offsets[i] * sum(F.col("precision")[i][j] * other for j, other in enumerate(offsets))
+    def share(a: str) -> Column:
+        pull = sum(F.col(f"weight_{a}_{b}") * F.col(f"offset_{b}") for b in FEATURES)
+        return F.col(f"offset_{a}") * pull
 
-    shares = {f"_{name}": share(i) for i, name in enumerate(FEATURES)}
+    shares = {f"share_{a}": share(a) for a in FEATURES}
     distance = F.sqrt(F.greatest(sum(F.col(name) for name in shares), F.lit(0.0)))
-    largest = (F.when(F.col(f"_{name}") == F.greatest(*shares), name) for name in FEATURES)
+    largest = (F.when(F.col(f"share_{a}") == F.greatest(*shares), a) for a in FEATURES)
     # The model has one row per calendar year.
     return (
-        lines.join(F.broadcast(model), "order_year")
+        lines.join(F.broadcast(years), "order_year")
+        .withColumns(offsets)
         .withColumns(shares)
         .select(
             *lines.columns,

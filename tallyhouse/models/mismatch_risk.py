@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.finance.marts import with_line_totals
 from tallyhouse.finance.reconciliation import difference
 from tallyhouse.functions.money import ONE_CENT, billed_amount, or_zero, ratio, total
-from tallyhouse.operators.checks import repeated_keys
-from tallyhouse.operators.frames import named, union_all
+from tallyhouse.operators.frames import named, sole_rows, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -25,11 +24,11 @@ HEADER = ("o_orderkey", "o_orderdate", "o_totalprice", "o_clerk", "o_shippriorit
 
 def _features() -> dict[str, Column]:
     entered = F.col("o_totalprice")
-    magnitude = F.when(entered <= 0, "not positive").otherwise(F.floor(F.log2(entered)).cast("string"))
+    doublings = F.floor(F.log2(entered)).cast("string")
     return {
         "desk": F.col("o_clerk"),
         "express": F.col("o_shippriority").cast("string"),
-        "magnitude": magnitude,
+        "magnitude": F.when(entered <= 0, "not positive").otherwise(doublings),
         "whole_amount": (entered == F.floor(entered)).cast("string"),
     }
 
@@ -42,14 +41,13 @@ def labelled_headers(
     orders: DataFrame, lineitem: DataFrame, tolerance: Decimal = ONE_CENT
 ) -> DataFrame:
     """The dated orders with a key of their own; `is_mismatched` is null where it cannot be told."""
-    dated = orders.select(*HEADER).dropna(subset=["o_orderkey", "o_orderdate"])
-    unique = lookup(dated, repeated_keys(orders, ["o_orderkey"]), ["o_orderkey"], "anti")
-    billed = with_line_totals(unique, lineitem, "left", calculated_order_total=billed_amount())
+    dated = sole_rows(orders.select(*HEADER), "o_orderkey").dropna(subset="o_orderdate")
+    billed = with_line_totals(dated, lineitem, "left", calculated_order_total=billed_amount())
     return billed.select(*HEADER, (difference() > tolerance).alias("is_mismatched"))
 
 
 def fit(labelled: DataFrame) -> DataFrame:
-    """The scorecard: `points` per `feature` and `level`, and the `orders` they were learned from."""
+    """The scorecard: `points` per `feature` and `level`, and the `orders` behind them."""
     levels = materialize(
         labelled.dropna(subset="is_mismatched")
         .unpivot("is_mismatched", named(_features()), "feature", "level")

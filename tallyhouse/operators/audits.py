@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import ChecksFailed
-from tallyhouse.operators.frames import local_frame
-from tallyhouse.operators.profiling import row_counts
+from tallyhouse.operators.frames import local_frame, sum_each
 
 
 def audit_row_counts(
     expected: Mapping[str, DataFrame], written: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Per table, its `expected_count` and `written_count`, and the first minus the second."""
-    before = row_counts(expected).toDF("table_name", "expected_count")
-    after = row_counts({table: written[table] for table in expected})
-    return before.join(after.toDF("table_name", "written_count"), "table_name").withColumn(
-        "difference", F.col("expected_count") - F.col("written_count")
-    )
+
+    def on_side(df: DataFrame, *counts: int) -> DataFrame:
+        return df.select(*map(F.lit, counts)).toDF("expected_count", "written_count")
+
+    rows = [on_side(df, 1, 0).union(on_side(written[name], 0, 1)) for name, df in expected.items()]
+    counts = sum_each(rows, table_name=expected).fillna(0)
+    return counts.withColumn("difference", F.col("expected_count") - F.col("written_count"))
 
 
 def require_equal_counts(audit: DataFrame, gate: str) -> None:

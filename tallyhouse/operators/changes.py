@@ -6,12 +6,13 @@ exactly its own row. Neither arrival order nor repeated delivery affects any res
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import scan_in_order
+from tallyhouse.operators.ordered import has_small_groups, scan_in_order
 
 
 def is_delete() -> Column:
@@ -64,18 +65,19 @@ def version_history(changes: DataFrame, key: Sequence[str], tracked: Sequence[st
     `version` counts from 1 per key and continues after a delete. `valid_to` is exclusive, and null
     while the version is open. Of several changes at one instant only the last counts.
     """
+    through_time = partial(
+        scan_in_order,
+        order_by=["changed_at"],
+        group_by=key,
+        small_groups=has_small_groups(changes, key),
+    )
     state = F.when(~is_delete(), F.struct(*tracked))
     states = changes.groupBy(*key, "changed_at").agg(latest(state).alias("_state"))
-    turns = scan_in_order(
-        states, ["changed_at"], group_by=key, previous={"_earlier": F.col("_state")}
-    ).where(~F.col("_state").eqNullSafe(F.col("_earlier")))
+    compared = through_time(states, previous={"_earlier": F.col("_state")})
+    turns = compared.where(~F.col("_state").eqNullSafe(F.col("_earlier"))).drop("_earlier")
     opens = F.col("_state").isNotNull()
-    periods = scan_in_order(
-        turns.drop("_earlier"),
-        ["changed_at"],
-        group_by=key,
-        sums={"version": opens.cast("int")},
-        following={"valid_to": F.col("changed_at")},
+    periods = through_time(
+        turns, sums={"version": opens.cast("int")}, following={"valid_to": F.col("changed_at")}
     )
     return periods.where(opens).select(
         *key,

@@ -10,8 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.frames import collapse, local_frame, union_all
+from tallyhouse.operators.frames import collapse, sum_by, union_all
 
 type Tables = Mapping[str, DataFrame]
 
@@ -25,6 +24,10 @@ class RowRule:
     condition: Column
     details: str = ""
 
+    @property
+    def is_broken(self) -> Column:
+        return ~self.condition.eqNullSafe(True)
+
     @classmethod
     def not_null(cls, table: str, column: str) -> Self:
         return cls(f"{column} non-null", table, F.col(column).isNotNull())
@@ -98,7 +101,7 @@ def meets_all(rules: Iterable[RowRule]) -> Column:
 
 def rule_breakers(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """The rows that break a rule, with the names of all they break, in `failed_checks`."""
-    names = (F.when(~rule.condition.eqNullSafe(True), rule.name) for rule in rules)
+    names = (F.when(rule.is_broken, rule.name) for rule in rules)
     return df.where(~meets_all(rules)).withColumn("failed_checks", F.array_compact(F.array(*names)))
 
 
@@ -146,43 +149,50 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """
     if len({check.name for check in checks}) != len(checks) or not checks:
         raise ValueError("give at least one check, and each a name of its own")
-    failures = union_all(_failures(tables, checks))
-    counts = failures.groupBy("check_name").agg(F.sum("weight").alias("failed_rows"))
-    declared = local_frame(
-        failures.sparkSession,
-        [(check.name, check.table, check.details) for check in checks],
-        "check_name string, table_name string, details string",
+    failures = list(_failures(tables, checks))
+    # A row of weight zero keeps a check without failures in the report.
+    every_check = (
+        failures[0]
+        .sparkSession.range(len(checks), numPartitions=1)
+        .select(F.col("id").cast("int").alias("check"), F.lit(0).cast("bigint").alias("weight"))
     )
-    # The counts have at most one row per check.
-    return declared.join(F.broadcast(counts), "check_name", "left").select(
-        "check_name",
-        "table_name",
-        or_zero("failed_rows").alias("failed_rows"),
-        F.isnull("failed_rows").alias("passed"),
-        "details",
+    counts = sum_by(union_all([*failures, every_check]), "check", failed_rows=F.col("weight"))
+
+    def of_check(attribute: str) -> Column:
+        return F.lit([getattr(check, attribute) for check in checks])[F.col("check")]
+
+    return counts.select(
+        of_check("name").alias("check_name"),
+        of_check("table").alias("table_name"),
+        "failed_rows",
+        (F.col("failed_rows") == 0).alias("passed"),
+        of_check("details").alias("details"),
     )
 
 
 def _failures(tables: Tables, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    """Frames of `check_name` and `weight` that add up to each check's count."""
+    """Frames whose `weight` adds up to the count of each `check`, given by its position."""
+    position = {check.name: F.lit(i) for i, check in enumerate(checks)}
     one = F.lit(1).cast("bigint")
 
-    def tally(rows: DataFrame, name: Column, weight: Column = one) -> DataFrame:
-        return rows.select(name.alias("check_name"), weight.alias("weight"))
+    def tally(rows: DataFrame, check: Column, weight: Column = one) -> DataFrame:
+        return rows.select(check.alias("check"), weight.alias("weight"))
 
     rules_by_table: dict[str, list[RowRule]] = {}
     for check in checks:
         if isinstance(check, RowRule):
             rules_by_table.setdefault(check.table, []).append(check)
         elif isinstance(check, UniqueKey):
-            yield tally(repeated_keys(tables[check.table], check.columns), F.lit(check.name))
+            yield tally(repeated_keys(tables[check.table], check.columns), position[check.name])
         elif isinstance(check, QueryCheck):
-            yield tally(check.offenders(tables), F.lit(check.name))
+            yield tally(check.offenders(tables), position[check.name])
     for table, rules in rules_by_table.items():
-        yield tally(rule_breakers(tables[table], rules), F.explode("failed_checks"))
+        broken = (F.when(rule.is_broken, position[rule.name]) for rule in rules)
+        breakers = tables[table].where(~meets_all(rules))
+        yield tally(breakers, F.explode(F.array(*broken))).dropna(subset="check")
     foreign_keys = [check for check in checks if isinstance(check, ForeignKey)]
     for key, missing in missing_parents(tables, foreign_keys).items():
-        yield tally(missing, F.lit(key.name), F.col("orphan_count"))
+        yield tally(missing, position[key.name], F.col("orphan_count"))
 
 
 def failures_in(report: DataFrame) -> dict[str, int]:

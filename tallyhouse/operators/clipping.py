@@ -19,7 +19,8 @@ def sigma_clip(df: DataFrame, group: str, value: str, sigmas: float = 3.0) -> Da
     `upper_bound`. The kept values always form an interval, so the rows are stored once and each
     pass is one aggregate over the groups that have not settled.
     """
-    values = materialize(df.select(group, F.col(value).cast("double").alias("_x")).dropna(subset="_x"))
+    x = F.col(value).cast("double")
+    values = materialize(df.where(x.isNotNull()).select(group, x.alias("_x")))
     kept = values.withColumn("row_count", F.lit(None).cast("bigint"))
     settled = []
     while True:
@@ -28,7 +29,8 @@ def sigma_clip(df: DataFrame, group: str, value: str, sigmas: float = 3.0) -> Da
         narrowing = ranges.where("NOT _settled").select(group, "row_count", "_from", "_to")
         if narrowing.isEmpty():
             return union_all(settled).drop("_from", "_to", "_settled")
-        kept = lookup(values, narrowing, [group], nulls_match=True).where("_x BETWEEN _from AND _to")
+        unsettled = lookup(values, narrowing, [group], nulls_match=True)
+        kept = unsettled.where("_x BETWEEN _from AND _to")
 
 
 def _next_ranges(kept: DataFrame, group: str, sigmas: float) -> DataFrame:

@@ -1,7 +1,6 @@
 """Small helpers for building and combining DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +18,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if not frames:
+        raise ValueError("there are no frames to combine")
+    if len(frames) == 1:
+        return frames[0]
+    # Spark analyzes each union anew, so adding the frames one by one would take quadratic time.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -38,6 +44,23 @@ def sum_by(df: DataFrame, *keys: str, **values: Column) -> DataFrame:
     return df.select(*keys, *named(values)).groupBy(*keys).agg(*sums)
 
 
+def sum_each(frames: Sequence[DataFrame], **labels: Iterable) -> DataFrame:
+    """One row per frame, even an empty one: its entry of each label, and the sums of its columns.
+
+    All frames share one aggregate. A sum without values is null.
+    """
+    numbered = (df.withColumn("_frame", F.lit(i)) for i, df in enumerate(frames))
+    every_frame = frames[0].sparkSession.range(len(frames), numPartitions=1)
+    rows = union_all([*numbered, every_frame.select(F.col("id").cast("int").alias("_frame"))])
+    amounts = [column for column in rows.columns if column != "_frame"]
+    entries = {name: F.lit(list(values))[F.col("_frame")] for name, values in labels.items()}
+    return (
+        rows.groupBy("_frame")
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .select(*named(entries), *amounts)
+    )
+
+
 def collapse(df: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per distinct value of `columns`, with the number of rows it stands for in `copies`.
 
@@ -46,6 +69,13 @@ def collapse(df: DataFrame, *columns: str | Column) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
+def sole_rows(df: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is not null and occurs in no other row."""
+    others = (F.any_value(column).alias(column) for column in df.columns if column != key)
+    keys = df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("copies"), *others)
+    return keys.where(F.col("copies") == 1).select(df.columns)
+
+
 def expand(df: DataFrame) -> DataFrame:
     """The inverse of `collapse`. A row with very many copies is spread over many tasks."""
     copies = F.col("copies")

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.scratch import materialize
 
 
-def _reshuffled(column: str) -> Column:
-    """The column's own value, in a form that no existing partitioning satisfies."""
-    return F.greatest(column, column)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -28,20 +23,27 @@ def lookup(
 
     There is no broadcast hint: Spark broadcasts `table` only if it measures it to be small.
     Otherwise adaptive execution splits a hot key of `rows` over many tasks, but only where both
-    sides come straight from a shuffle and no later step relies on their partitioning. A join on
-    the key that `table` was just grouped by fails that test, so the key is given as an expression,
-    at the price of shuffling the reduced side once more.
+    sides come straight from a shuffle and no later step relies on their partitioning. So the join
+    is made on copies of the key, which no step before or after it is partitioned by. The price is
+    one more shuffle of the reduced side.
     """
     pairs = dict(on) if isinstance(on, Mapping) else dict(zip(on, on))
-    aliases = {column: f"_lookup_{column}" for column in pairs.values()}
-    sides = [(_reshuffled(left), _reshuffled(aliases[right])) for left, right in pairs.items()]
-    condition = [a.eqNullSafe(b) if nulls_match else a == b for a, b in sides]
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    ours = {f"_our_{column}": _copy_of(column) for column in pairs}
+    theirs = {f"_their_{column}": _copy_of(column) for column in pairs.values()}
+    condition = [
+        F.col(a).eqNullSafe(F.col(b)) if nulls_match else F.col(a) == F.col(b)
+        for a, b in zip(ours, theirs)
+    ]
+    keyed_table = table.withColumns(theirs).drop(*pairs.values())
+    return rows.withColumns(ours).join(keyed_table, condition, how).drop(*ours, *theirs)
 
 
-def flag_matches(
-    rows: DataFrame, other: DataFrame, on: Mapping[str, str], flag: str
-) -> DataFrame:
+def _copy_of(column: str) -> Column:
+    """The column's own value. The planner would see through a plain alias."""
+    return F.greatest(column, column)
+
+
+def flag_matches(rows: DataFrame, other: DataFrame, on: Mapping[str, str], flag: str) -> DataFrame:
     """Add the column `flag`: whether `other` has any row with the same key. It is never null."""
     keys = other.select(*on.values()).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, keys, on, "left").withColumn(flag, F.col(flag).isNotNull())

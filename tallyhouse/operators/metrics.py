@@ -55,10 +55,19 @@ class MetricView:
         return cells.select([name for name in cells.columns if not name.startswith("_")])
 
     def _aggregate(self, grains: Mapping[str | None, Sequence[str]], used: list[str]) -> DataFrame:
-        def cell(label: str | None, grain: Sequence[str]) -> Column:
-            values = {name: F.when(F.lit(name in grain), self.dimensions[name]) for name in used}
-            return F.struct(F.lit(label).cast("string").alias("grain"), *named(values))
-
-        cells = F.explode(F.array(*(cell(label, grain) for label, grain in grains.items())))
-        keys = {name: F.col("_cell")[name] for name in ("grain", *used)}
-        return self.source.withColumn("_cell", cells).groupBy(named(keys)).agg(*named(self.measures))
+        """Each source row counts once at every grain, with the other dimensions blanked."""
+        number = F.col("_grain")
+        keys = {
+            name: F.when(
+                number.isin([i for i, grain in enumerate(grains.values()) if name in grain]),
+                self.dimensions[name],
+            )
+            for name in used
+        }
+        label = F.lit(list(grains))[number].cast("string")
+        return (
+            self.source.withColumn("_grain", F.explode(F.lit(list(range(len(grains))))))
+            .groupBy(number, *named(keys))
+            .agg(*named(self.measures))
+            .select(label.alias("grain"), *used, *self.measures)
+        )

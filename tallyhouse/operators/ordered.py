@@ -7,13 +7,22 @@ inside each slice, and one summary row per slice supplies what crosses the cuts.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import collapse, named
 from tallyhouse.sources.scratch import materialize
 
+# A group of up to this many rows may be left to one task.
+SMALL_GROUP = 10_000
+
+
+def has_small_groups(df: DataFrame, key: Sequence[str]) -> bool:
+    """Whether no value of `key` has more than SMALL_GROUP rows. It reads only the key."""
+    (largest,) = collapse(df, *key).agg(or_zero(F.max("copies"))).first()
+    return largest <= SMALL_GROUP
+
 
 def scan_in_order(
     df: DataFrame,
@@ -23,32 +32,38 @@ def scan_in_order(
     sums: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Go through each group, or the whole frame, in order, and add new columns.
 
     `sums` are running sums up to and including the row, nulls counting as 0; a running sum of 1
     numbers the rows. `previous` and `following` are values of the neighbouring row, null at the
     ends of a group. Rows that tie in `order_by` share a slice, so it should tell most rows apart.
+
+    Pass `small_groups` if `has_small_groups` found so: a plain window then does with one shuffle.
     """
     sums, previous, following = sums or {}, previous or {}, following or {}
-    group = F.struct(*group_by) if group_by else F.lit(0)
 
+    def scanned(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {
+            **{name: F.sum(or_zero(value)).over(so_far) for name, value in sums.items()},
+            **{name: F.lag(value).over(window) for name, value in previous.items()},
+            **{name: F.lead(value).over(window) for name, value in following.items()},
+        }
+
+    if small_groups:
+        return df.withColumns(scanned(Window.partitionBy(*group_by).orderBy(*order_by)))
+
+    ranges = df.repartitionByRange(*group_by, *order_by)
     inside = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sliced = df.repartitionByRange(*group_by, *order_by).withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    ends = {
+        "_opens": F.lag("_slice").over(inside).isNull(),
+        "_closes": F.lead("_slice").over(inside).isNull(),
+    }
     local = materialize(
-        sliced.withColumns(
-            {
-                "_opens": F.lag("_slice").over(inside).isNull(),
-                "_closes": F.lead("_slice").over(inside).isNull(),
-                **{name: F.sum(or_zero(value)).over(so_far) for name, value in sums.items()},
-                **{name: F.lag(value).over(inside) for name, value in previous.items()},
-                **{name: F.lead(value).over(inside) for name, value in following.items()},
-            }
-        )
-    ).withColumn("_group", group)
+        ranges.withColumn("_slice", F.spark_partition_id()).withColumns(ends | scanned(inside))
+    ).withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
 
     # One row per slice, and there are at most as many slices as shuffle partitions.
     neighbours = F.broadcast(_neighbouring_slices(local, list(sums), previous, following))

@@ -6,10 +6,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero, ratio, total
+from tallyhouse.functions.money import ratio, total
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.checks import repeated_keys
-from tallyhouse.operators.frames import collapse, local_frame, named, union_all
+from tallyhouse.operators.frames import collapse, named, sum_each, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import scan_in_order
 from tallyhouse.sources.scratch import materialize
@@ -34,11 +34,8 @@ def per_table(
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count`, for empty tables too."""
-    rows = union_all(df.select(F.lit(i).alias("_table")) for i, df in enumerate(tables.values()))
-    names = local_frame(rows.sparkSession, enumerate(tables), "_table int, table_name string")
-    # The counts have at most one row per table.
-    counted = names.join(F.broadcast(collapse(rows, "_table")), "_table", "left")
-    return counted.select("table_name", or_zero("copies").alias("row_count"))
+    ones = [df.select(F.lit(1).alias("row_count")) for df in tables.values()]
+    return sum_each(ones, table_name=tables).fillna(0)
 
 
 def column_profile(df: DataFrame) -> DataFrame:

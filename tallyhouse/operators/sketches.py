@@ -106,9 +106,10 @@ def weighted_quantiles(
     )
     group = Window.partitionBy(*group_by)
     # The sketch passes through doubles, which can push a very long decimal past the true extremes.
+    in_range = F.least(F.greatest("_point", "_least"), "_most")
     points = (
         strata.withColumn("_point", F.explode("_points"))
-        .select(*group_by, "_mass", F.least(F.greatest("_point", "_least"), "_most").alias("_point"))
+        .select(*group_by, "_mass", in_range.alias("_point"))
         .withColumn("_reached", F.sum("_mass").over(group.orderBy("_point")))
         .withColumn("_whole", F.sum("_mass").over(group))
     )

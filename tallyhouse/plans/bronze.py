@@ -73,7 +73,7 @@ def ingest_order_files(landing: DataFrame, lake: Lakehouse, origin: str = "order
     stored is left alone, so the same files can be loaded again.
     """
     parsed = materialize(with_lineage(parse_delimited(landing, "raw_line", ORDERS.types), origin))
-    blocks = KeyBlocks.fit(parsed, "record_id")
+    blocks = KeyBlocks.to_grow_from(parsed, "record_id")
     is_ok = F.col("status") == "ok"
     outputs = {
         Layer.BRONZE: parsed.where(is_ok).drop("raw_line", "status"),

@@ -31,7 +31,7 @@ class GoldRun:
 
 
 class LayersDisagree(ChecksFailed):
-    """The gold job wrote nothing, because a layer's total is missing or off. It carries `totals`."""
+    """The gold job wrote nothing, because one of the layers' `totals` is missing or off."""
 
     def __init__(self, totals: Row):
         layers = (Layer.BRONZE, Layer.SILVER, Layer.GOLD)
@@ -86,7 +86,8 @@ def publish(
 def store_customer_revenue(tables: Mapping[str, DataFrame], lake: Lakehouse) -> DataFrame:
     """Replace the customer mart alone, with no gate."""
     customer = tables["customer"]
-    mart = marts.customer_revenue(customer, marts.order_revenue(tables["orders"], tables["lineitem"]))
+    revenue = marts.order_revenue(tables["orders"], tables["lineitem"])
+    mart = marts.customer_revenue(customer, revenue)
     return lake.replace(Layer.GOLD, "customer_revenue", mart, KeyBlocks.fit(customer, "c_custkey"))
 
 

@@ -5,16 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import net_revenue, or_zero
+from tallyhouse.functions.money import net_revenue
 from tallyhouse.ledger import TABLES
 from tallyhouse.operators.audits import require_equal_counts
-from tallyhouse.operators.frames import local_frame, union_all
+from tallyhouse.operators.frames import local_frame, sum_each
 from tallyhouse.plans import bronze, gold, monitoring, silver
 from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings
 from tallyhouse.sources.extract import Source
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
 
 LAYERS = (Layer.BRONZE, Layer.SILVER, Layer.GOLD, Layer.MONITORING)
+INVENTORY_SCHEMA = (
+    "layer string, table_name string, column_count int, row_count bigint, net_revenue decimal(38,4)"
+)
 
 
 @dataclass(frozen=True)
@@ -53,22 +56,16 @@ def _revenue_in(table: str) -> Column:
 
 def inventory(lake: Lakehouse, layers: tuple[Layer, ...] = LAYERS) -> DataFrame:
     """Each stored table's `column_count`, `row_count` and, if it holds any, its `net_revenue`."""
-    stored = [(layer, *entry) for layer in layers for entry in lake.read_all(layer).items()]
-    listed = local_frame(
-        lake.spark,
-        [(i, layer.value, table, len(df.columns)) for i, (layer, table, df) in enumerate(stored)],
-        "id int, layer string, table_name string, column_count int",
-    )
+    stored = {(layer, table): df for layer in layers for table, df in lake.read_all(layer).items()}
+    if not stored:
+        return local_frame(lake.spark, [], INVENTORY_SCHEMA)
     rows = [
-        df.select(F.lit(i).alias("id"), _revenue_in(table).alias("net_revenue"))
-        for i, (_, table, df) in enumerate(stored)
+        df.select(F.lit(1).alias("row_count"), _revenue_in(table).alias("net_revenue"))
+        for (_, table), df in stored.items()
     ]
-    nothing = local_frame(lake.spark, [], "id int, net_revenue decimal(38,4)")
-    totals = (
-        union_all([nothing, *rows])
-        .groupBy("id")
-        .agg(F.count("*").alias("row_count"), F.sum("net_revenue").alias("net_revenue"))
-    )
-    # The totals have at most one row per table.
-    measured = listed.join(F.broadcast(totals), "id", "left").drop("id")
-    return measured.withColumn("row_count", or_zero("row_count"))
+    return sum_each(
+        rows,
+        layer=(layer.value for layer, _ in stored),
+        table_name=(table for _, table in stored),
+        column_count=(len(df.columns) for df in stored.values()),
+    ).fillna(0, "row_count")

@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import run_together
 from tallyhouse.finance.corrections import Corrections
 from tallyhouse.finance.mismatches import monthly_trend, summarize_trend
-from tallyhouse.finance.reconciliation import COMPARED, largest_differences, reconcile_orders
-from tallyhouse.functions.money import ONE_CENT, or_zero
+from tallyhouse.finance.reconciliation import (
+    COMPARED,
+    difference,
+    largest_differences,
+    reconcile_orders,
+)
+from tallyhouse.functions.money import ONE_CENT
 from tallyhouse.functions.periods import month_label, month_start
 from tallyhouse.operators.checks import ChecksFailed
+from tallyhouse.operators.frames import sole_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.reporting import log, report
 from tallyhouse.sources.keyed import KeyedTable
@@ -58,16 +64,14 @@ def store_trend(reconciled: DataFrame, lake: Lakehouse) -> DataFrame:
     return lake.replace(Layer.MONITORING, TREND, monthly_trend(reconciled))
 
 
-def _compared(orders: DataFrame, lineitem: DataFrame, tolerance: Decimal) -> DataFrame:
-    return reconcile_orders(orders, lineitem, tolerance).select(*COMPARED, "is_mismatched")
-
-
 @scratch_scope()
 def publish(
     orders: DataFrame, lineitem: DataFrame, lake: Lakehouse, tolerance: Decimal = ONE_CENT
 ) -> MonitoringRun:
     """Reconcile the whole order history, replace the stored trend and evaluate the alert."""
-    reconciled = materialize(_compared(orders, lineitem, tolerance))
+    reconciled = materialize(
+        reconcile_orders(orders, lineitem, tolerance).select(*COMPARED, "is_mismatched")
+    )
     trend, worst = run_together(
         lake.spark,
         lambda: store_trend(reconciled, lake),
@@ -95,12 +99,13 @@ def backfill(corrections: Corrections, lake: Lakehouse, tolerance: Decimal = ONE
     return trend.read()
 
 
-def drill_targets(reconciled: DataFrame, count: int = DRILL_ORDERS) -> list[int]:
+def drill_targets(
+    orders: DataFrame, lineitem: DataFrame, tolerance: Decimal = ONE_CENT, count: int = DRILL_ORDERS
+) -> list[int]:
     """The smallest keys that have a single header, whose total agrees with its lines."""
-    sound = reconciled.groupBy("o_orderkey").agg(
-        ((F.count("*") == 1) & ~F.bool_or("is_mismatched")).alias("is_sound")
-    )
-    return [row.o_orderkey for row in sound.where("is_sound").orderBy("o_orderkey").take(count)]
+    single = sole_rows(orders.select("o_orderkey", "o_totalprice"), "o_orderkey")
+    sound = reconcile_orders(single, lineitem, tolerance).where("NOT is_mismatched")
+    return [key for (key,) in sound.select("o_orderkey").orderBy("o_orderkey").take(count)]
 
 
 def raise_totals(orders: DataFrame, keys: Collection[int], offset: Decimal) -> DataFrame:
@@ -121,36 +126,41 @@ def drill(
 
     Mismatches that already exist form the baseline. Nothing stored is changed.
     """
-    baseline = materialize(_compared(orders, lineitem, tolerance))
-    targets = drill_targets(baseline, count)
-    drilled = _compared(raise_totals(orders, targets, offset), lineitem, tolerance)
-    before, after = baseline.where("is_mismatched"), materialize(drilled.where("is_mismatched"))
+    targets = drill_targets(orders, lineitem, tolerance, count)
+    copy = raise_totals(orders.withColumn("entered", F.col("o_totalprice")), targets, offset)
+    suspects = materialize(
+        reconcile_orders(copy, lineitem, tolerance)
+        .select(*COMPARED, "is_mismatched", (difference("entered") > tolerance).alias("was_before"))
+        .where("is_mismatched OR was_before")
+    )
 
-    new = lookup(after, before.select("o_orderkey").distinct(), ["o_orderkey"], "anti")
+    new = suspects.where("NOT was_before")
     is_target = F.col("o_orderkey").isin(*targets)
     hit, stray = new.agg(F.count_if(is_target), F.count_if(~is_target)).first()
     errors = {"raised but not detected": len(targets) - hit, "detected but not raised": stray}
     if any(errors.values()):
         raise ChecksFailed("alert drill", {name: n for name, n in errors.items() if n})
 
-    trend = monthly_trend(after)
     summary, caught, months = run_together(
         orders.sparkSession,
-        lambda: summarize_trend(trend).first(),
+        lambda: summarize_trend(monthly_trend(suspects)).first(),
         lambda: report("Orders caught in the drill", new.select(*COMPARED)),
-        lambda: report("Drill by month", _compare_months(monthly_trend(before), trend)),
+        lambda: report("Drill by month", _drill_by_month(suspects)),
     )
     log.info("Drill passed with status %s: %d raised orders detected", summary.status, hit)
     return Drill(summary.status, caught, months)
 
 
-def _compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
-    earlier = before.select("order_year_month", F.col("mismatched_orders_count").alias("earlier"))
-    baseline, drilled = or_zero("earlier"), F.col("mismatched_orders_count")
-    return lookup(after, earlier, ["order_year_month"], "left", nulls_match=True).select(
-        "order_year_month",
-        baseline.alias("baseline_mismatches"),
-        drilled.alias("drill_mismatches"),
-        (drilled - baseline).alias("detected"),
-        F.col("total_discrepancy_amount").alias("drill_discrepancy_amount"),
+def _drill_by_month(suspects: DataFrame) -> DataFrame:
+    before, after = F.count_if("was_before"), F.count_if("is_mismatched")
+    discrepancy = F.sum(F.when(F.col("is_mismatched"), F.col("difference")))
+    return (
+        suspects.groupBy(month_label("o_orderdate").alias("order_year_month"))
+        .agg(
+            before.alias("baseline_mismatches"),
+            after.alias("drill_mismatches"),
+            (after - before).alias("detected"),
+            discrepancy.alias("drill_discrepancy_amount"),
+        )
+        .where(F.col("drill_mismatches") > 0)
     )

@@ -53,7 +53,9 @@ class SilverRun:
 class SilverStopped(ChecksFailed):
     """The silver job wrote nothing. It carries all `steps` and the `checks` that had run."""
 
-    def __init__(self, step: str, failures: Mapping[str, int], steps: list[Step], checks: DataFrame):
+    def __init__(
+        self, step: str, failures: Mapping[str, int], steps: list[Step], checks: DataFrame
+    ):
         super().__init__(f"silver step {step}", failures)
         self.steps = steps
         self.checks = checks

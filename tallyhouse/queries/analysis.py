@@ -20,7 +20,8 @@ def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 REVENUE_BY_GEOGRAPHY_SQL = f"""
     WITH placed AS (
         SELECT {NET} AS net, c_custkey, c_nationkey AS nation_key,
-               (SELECT min(n_regionkey) FROM src_nation WHERE n_nationkey = c_nationkey) AS region_key
+               (SELECT min(n_regionkey) FROM src_nation WHERE n_nationkey = c_nationkey)
+                   AS region_key
         FROM {CUSTOMER_LINES}
     ), levels AS (
         SELECT CASE grouping(region_key, nation_key)

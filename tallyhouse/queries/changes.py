@@ -47,7 +47,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer mart, refresh the customers that the changes affect, and return it."""
     source, lake = Source.folder(spark, data_dir), Lakehouse.scratch(spark)
     gold.store_customer_revenue(source, lake)
-    return gold.refresh_customer_revenue(source["customer"], read_corrections(source, data_dir), lake)
+    corrections = read_corrections(source, data_dir)
+    return gold.refresh_customer_revenue(source["customer"], corrections, lake)
 
 
 GOLD_INCREMENTAL_REFRESH_SQL = customer_mart(MERGED_ORDERS, MERGED_LINES)
@@ -101,7 +102,8 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_HISTORY_SQL = """
     WITH counted AS (
-        SELECT *, CASE WHEN op <> 'D' THEN (o_custkey, o_totalprice, o_orderdate)::VARCHAR END AS state
+        SELECT *, CASE WHEN op <> 'D' THEN (o_custkey, o_totalprice, o_orderdate)::VARCHAR END
+                      AS state
         FROM order_changes
         QUALIFY row_number() OVER (PARTITION BY o_orderkey, changed_at ORDER BY change_id DESC) = 1
     ), turns AS (

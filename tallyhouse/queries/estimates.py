@@ -9,9 +9,10 @@ from tallyhouse.finance import customers, profiles, trends
 from tallyhouse.models import clusters, forecast, line_anomalies, mismatch_risk
 from tallyhouse.operators import sketches
 from tallyhouse.operators.profiling import per_table
+from tallyhouse.plans import learning
 from tallyhouse.queries.marts import revenue_per_order
 from tallyhouse.sources.extract import Source
-from tallyhouse.sources.lakehouse import Lakehouse, Layer
+from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import materialize
 
 RISK_TRAINED_BEFORE = datetime.date(1997, 1, 1)
@@ -32,7 +33,11 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of customers who ordered in each month, its trailing year and so far."""
     orders = Source.folder(spark, data_dir)["orders"]
     return sketches.distinct_by_month(orders, "o_orderdate", "o_custkey").toDF(
-        "month_start", "order_count", "month_customers", "trailing_12_customers", "customers_to_date"
+        "month_start",
+        "order_count",
+        "month_customers",
+        "trailing_12_customers",
+        "customers_to_date",
     )
 
 
@@ -52,17 +57,17 @@ def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store five segments of buying behaviour, and return each customer's."""
     behaviour = clusters.buying_behaviour(Source.folder(spark, data_dir)["orders"])
     lake = Lakehouse.scratch(spark)
-    return clusters.assign(behaviour, lake.replace(Layer.MODEL, "clusters", clusters.fit(behaviour)))
+    learning.learn_clusters(behaviour, lake)
+    return learning.assign_clusters(behaviour, lake)
 
 
 def mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a scorecard from the orders before 1997, and score all later headers."""
-    source = Source.folder(spark, data_dir)
+    source, lake = Source.folder(spark, data_dir), Lakehouse.scratch(spark)
     labelled = materialize(mismatch_risk.labelled_headers(source["orders"], source["lineitem"]))
     is_past = F.col("o_orderdate") < RISK_TRAINED_BEFORE
-    scorecard = mismatch_risk.fit(labelled.where(is_past))
-    stored = Lakehouse.scratch(spark).replace(Layer.MODEL, "mismatch_risk", scorecard)
-    scored = mismatch_risk.score(labelled.where(~is_past), stored)
+    learning.learn_mismatch_risk(labelled.where(is_past), lake)
+    scored = learning.score_headers(labelled.where(~is_past), lake)
     return scored.select("o_orderkey", "is_mismatched", "risk")
 
 
@@ -74,8 +79,8 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store what normal lines look like, score all valid lines and rank the odd ones."""
-    source = Source.folder(spark, data_dir)
+    source, lake = Source.folder(spark, data_dir), Lakehouse.scratch(spark)
     tables = (source[name] for name in ("lineitem", "orders", "part", "partsupp"))
     lines = materialize(line_anomalies.describe_lines(*tables))
-    model = Lakehouse.scratch(spark).replace(Layer.MODEL, "normal_lines", line_anomalies.fit(lines))
-    return line_anomalies.rank_anomalies(line_anomalies.score(lines, model))
+    learning.learn_normal_lines(lines, lake)
+    return learning.rank_unusual_lines(lines, lake)

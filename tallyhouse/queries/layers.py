@@ -185,7 +185,8 @@ def _outcomes_sql(name: str) -> str:
         "orders": ["o_totalprice > 0"],
         "lineitem": LINE_RULES.values(),
     }
-    valid = " AND ".join([*(f"{c} IS NOT NULL" for c in table.required), *value_rules.get(name, ())])
+    filled = [f"{column} IS NOT NULL" for column in table.required]
+    valid = " AND ".join([*filled, *value_rules.get(name, ())])
     has_parents = [
         f"""EXISTS (
             FROM early_{key.parent} parent WHERE parent.outcome = 'accepted'

@@ -28,7 +28,10 @@ LINE_REVENUE_SQL = f"""
 def line_total_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's billed amount, and how much of its value the flooring to cents gives away."""
     return line_revenue(spark, data_dir).selectExpr(
-        "l_orderkey", "l_linenumber", "line_total", "tax_inclusive_revenue - line_total AS truncated"
+        "l_orderkey",
+        "l_linenumber",
+        "line_total",
+        "tax_inclusive_revenue - line_total AS truncated",
     )
 
 

@@ -8,11 +8,12 @@ from tallyhouse.ledger import LINE_CHANGES, ORDER_CHANGES, TABLES
 from tallyhouse.operators import profiling
 from tallyhouse.operators.audits import audit_schemas
 from tallyhouse.operators.conform import LINEAGE_COLUMNS, with_lineage
+from tallyhouse.plans import learning
 from tallyhouse.plans.profile import profile_source, summarize_profile
 from tallyhouse.queries.sql_terms import ORDER_LINES, compared, stacked
 from tallyhouse.queries.validation import CHECK_UNIQUE_SQL, VALIDATE_REFERENTIAL_SQL
 from tallyhouse.sources.extract import Source, read_table
-from tallyhouse.sources.lakehouse import Lakehouse, Layer
+from tallyhouse.sources.lakehouse import Lakehouse
 
 
 def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +149,10 @@ DUPLICATE_KEYS_SQL = stacked(
 
 
 def profile_rule_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store valid ranges from the source's lines, and hold incoming lines against them."""
-    bounds = profiles.learn_line_bounds(Source.folder(spark, data_dir)["lineitem"])
-    stored = Lakehouse.scratch(spark).replace(Layer.PROFILE, "line_bounds", bounds)
-    return profiles.check_line_bounds(read_table(spark, data_dir, LINE_CHANGES.name), stored)
+    """Learn and store valid ranges from the source, and hold incoming lines against them."""
+    lake = Lakehouse.scratch(spark)
+    learning.learn_line_bounds(Source.folder(spark, data_dir)["lineitem"], lake)
+    return learning.check_line_bounds(read_table(spark, data_dir, LINE_CHANGES.name), lake)
 
 
 PROFILE_RULE_BOUNDS_SQL = stacked(
@@ -223,7 +224,9 @@ DELIVERIES = {
 def schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each delivered table, as bronze would store it, lacks or adds."""
     source = Source.folder(spark, data_dir).open_all()
-    delivered = for_each(spark, DELIVERIES, lambda t: with_lineage(read_table(spark, data_dir, t), t))
+    delivered = for_each(
+        spark, DELIVERIES, lambda table: with_lineage(read_table(spark, data_dir, table), table)
+    )
     expected = {t: [*source[like].columns, *LINEAGE_COLUMNS] for t, like in DELIVERIES.items()}
     return audit_schemas(delivered, expected).drop("column_count")
 

@@ -186,9 +186,11 @@ def metric_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 METRIC_VIEW_SQL = f"""
     WITH cells AS (
-        SELECT ['year_segment', 'year', 'segment', 'all'][1 + grouping(year, c_mktsegment)] AS grain,
+        SELECT ['year_segment', 'year', 'segment', 'all'][1 + grouping(year, c_mktsegment)]
+                   AS grain,
                year, c_mktsegment, coalesce(sum({NET}), 0) AS net_revenue,
-               count(DISTINCT o_orderkey) AS order_count, count(DISTINCT c_custkey) AS customer_count
+               count(DISTINCT o_orderkey) AS order_count,
+               count(DISTINCT c_custkey) AS customer_count
         FROM (SELECT *, year(o_orderdate)::INT AS year FROM {CUSTOMER_LINES})
         GROUP BY CUBE (year, c_mktsegment) HAVING count(*) > 0
     )

@@ -31,7 +31,8 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_RECONCILIATION_SQL = f"""
     SELECT {_COMPARED}, difference > 0.01 AS is_mismatched, year(o_orderdate)::INT AS order_year,
-           month(o_orderdate)::INT AS order_month, strftime(o_orderdate, '%Y-%m') AS order_year_month
+           month(o_orderdate)::INT AS order_month,
+           strftime(o_orderdate, '%Y-%m') AS order_year_month
     FROM {compared()}
 """
 
@@ -187,7 +188,8 @@ def alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALERT_STATUS_SQL = f"""
-    SELECT CASE WHEN count(*) > 0 THEN 'ALERT' ELSE 'OK' END AS status, count(*) AS mismatched_orders
+    SELECT CASE WHEN count(*) > 0 THEN 'ALERT' ELSE 'OK' END AS status,
+           count(*) AS mismatched_orders
     FROM {compared()} WHERE difference > 0.01
 """
 
@@ -203,7 +205,7 @@ MONITORING_PUBLISH_SQL = MONITORING_SUMMARY_SQL
 def adjust_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order totals as the alert drill sees them: five sound ones are raised by 50.00."""
     orders, lineitem = _orders_and_lines(spark, data_dir)
-    targets = monitoring.drill_targets(reconciliation.reconcile_orders(orders, lineitem))
+    targets = monitoring.drill_targets(orders, lineitem)
     raised = monitoring.raise_totals(orders, targets, monitoring.DRILL_OFFSET)
     return raised.select("o_orderkey", "o_totalprice", "o_orderdate")
 
@@ -220,7 +222,7 @@ ADJUST_BY_KEYS_SQL = f"""
 
 
 def alert_drill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the alert drill, and return each month's mismatches without and with the raised orders."""
+    """Run the alert drill, and return each month's mismatches before and during it."""
     return monitoring.drill(*_orders_and_lines(spark, data_dir)).months
 
 

@@ -87,7 +87,8 @@ STREAM_ORDER_RECONCILIATION_SQL = f"""
            abs(o_totalprice - calculated_order_total) AS difference,
            CASE WHEN difference > 0.01 THEN 'mismatched' WHEN difference <= 0.01 THEN 'matched'
                 ELSE 'pending' END AS status
-    FROM {winners("order_changes", "o_orderkey")} LEFT JOIN {MERGED_LINES} ON l_orderkey = o_orderkey
+    FROM {winners("order_changes", "o_orderkey")}
+    LEFT JOIN {MERGED_LINES} ON l_orderkey = o_orderkey
     WHERE op <> 'D' GROUP BY o_orderkey, o_totalprice
 """
 
@@ -112,7 +113,8 @@ STREAM_MISMATCH_ALERTS_SQL = f"""
         SELECT o_orderkey, 'header', changed_at, change_id, if(op = 'D', NULL, o_totalprice)
         FROM order_changes
         UNION ALL
-        SELECT l_orderkey, 'line ' || l_linenumber, changed_at, change_id, if(op = 'D', NULL, {BILLED})
+        SELECT l_orderkey, 'line ' || l_linenumber, changed_at, change_id,
+               if(op = 'D', NULL, {BILLED})
         FROM line_changes
     ), as_of AS (
         SELECT o_orderkey, changed_at, item, amount

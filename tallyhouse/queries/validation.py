@@ -237,7 +237,7 @@ LAYER_RECONCILIATION_SQL = f"""
 
 
 def layer_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the layers disagree: the revenue that the customer mart loses or counts more than once."""
+    """Why the layers disagree: revenue that the customer mart loses or counts more than once."""
     source = Source.folder(spark, data_dir)
     return controls.explain_gold_gap(source["customer"], source["orders"], source["lineitem"])
 

@@ -5,6 +5,7 @@ into a few blocks and the rest of the table is neither read nor rewritten. Hash
 scatter the same batch over every partition.
 """
 
+import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 
 # Block numbers wrap around here, which bounds the partitions however far the keys spread.
 MAX_BLOCKS = 4096
-MIN_WIDTH = 1 << 20
-MIN_ROWS_PER_BLOCK = 100_000
+MIN_WIDTH = 1 << 14
+# The first batch of a feed says little about the size its table will reach.
+MIN_WIDTH_TO_GROW = 1 << 20
+# A table of n times n times this many rows gets n blocks, so their number and size grow in step.
+ROWS_FOR_ONE_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
@@ -24,17 +28,22 @@ class KeyBlocks:
     """Blocks of `width` consecutive values of the integer column `key`."""
 
     key: str
-    width: int = MIN_WIDTH
+    width: int = MIN_WIDTH_TO_GROW
 
     @classmethod
     def fit(cls, df: DataFrame, key: str) -> Self:
-        """Size the blocks for `df`, leaving half of the block numbers for growth."""
+        """Size the blocks for the whole table `df`, leaving half the block numbers for growth."""
         rows, bulk = df.agg(F.count(key), F.percentile_approx(key, [0.01, 0.99], 500)).first()
         if not rows:
             return cls(key)
-        wanted = min(max(rows // MIN_ROWS_PER_BLOCK, 1), MAX_BLOCKS // 2)
+        wanted = min(max(math.isqrt(rows // ROWS_FOR_ONE_BLOCK), 1), MAX_BLOCKS // 2)
         return cls(key, min(max((bulk[1] - bulk[0]) // wanted, MIN_WIDTH), 1 << 62))
 
+    @classmethod
+    def to_grow_from(cls, first_batch: DataFrame, key: str) -> Self:
+        """Size the blocks for a table that starts with `first_batch` and gets many more."""
+        return cls(key, max(cls.fit(first_batch, key).width, MIN_WIDTH_TO_GROW))
+
     @classmethod
     def among(cls, columns: Iterable[str]) -> Self | None:
         """The blocks that a table with these columns was stored in, if any."""

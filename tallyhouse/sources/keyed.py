@@ -40,7 +40,7 @@ class KeyedTable:
         cls, keys: DataFrame, lake: Lakehouse, layer: Layer, table: str, key: Sequence[str]
     ) -> Self:
         """Open a table that, if it is new, gets blocks of its first key column to suit `keys`."""
-        new_blocks = None if lake.exists(layer, table) else KeyBlocks.fit(keys, key[0])
+        new_blocks = None if lake.exists(layer, table) else KeyBlocks.to_grow_from(keys, key[0])
         return cls(lake, layer, table, key, new_blocks)
 
     @property
@@ -53,7 +53,8 @@ class KeyedTable:
     def require(self) -> Self:
         """Refuse a missing table, where creating it from the updated keys alone would mislead."""
         if not self.exists():
-            raise LookupError(f"{self._lake.name(*self._address)} must be stored before it is updated")
+            name = self._lake.name(*self._address)
+            raise LookupError(f"{name} must be stored before it is updated")
         return self
 
     def read(self) -> DataFrame:
@@ -114,7 +115,5 @@ class KeyedTable:
         return self._stored().where(F.col(column).isin(touched)).drop(column), touched
 
     def _overwrite(self, content: DataFrame) -> None:
-        if blocks := KeyBlocks.among(content.columns):
-            self._lake.write_partitions(*self._address, content, blocks.column)
-        else:
-            self._lake.replace(*self._address, content)
+        blocks = KeyBlocks.among(content.columns)
+        self._lake.write_partitions(*self._address, content, blocks.column if blocks else None)

@@ -154,22 +154,32 @@ class Lakehouse:
         )
 
     def write_partitions(
-        self, layer: Layer, table: str, rows: DataFrame, column: str, mode: str = "overwrite"
+        self, layer: Layer, table: str, rows: DataFrame, column: str | None, mode: str = "overwrite"
     ) -> None:
-        """Overwrite or append to the partitions that `rows` fall into, and leave the others."""
-        if not self.exists(layer, table):
+        """Overwrite or append to the partitions that `rows` fall into, and leave the others.
+
+        A table without a partition `column` is overwritten as a whole. Unlike `replace`, this keeps
+        the table's safety copies in force.
+        """
+        if column is None or not self.exists(layer, table):
             self._create(layer, table, rows, column)
             return
         path = self.path(layer, table)
         rows.write.save(path, self.file_format, mode, column, partitionOverwriteMode="dynamic")
         self.spark.catalog.recoverPartitions(self.name(layer, table))
 
-    def empty_partitions(self, layer: Layer, table: str, column: str, values: Iterable[int]) -> None:
+    def empty_partitions(
+        self, layer: Layer, table: str, column: str, values: Iterable[int]
+    ) -> None:
         """Overwrite the given partitions with no rows, which `write_partitions` cannot express."""
         name, path = self.name(layer, table), self.path(layer, table)
-        no_rows = self.spark.createDataFrame([], self.spark.table(name).drop(column).schema).limit(0)
-        folders = (f"{path}/{column}={value}" for value in values)
-        for_each(self.spark, folders, lambda to: no_rows.write.save(to, self.file_format, "overwrite"))
+        schema = self.spark.table(name).drop(column).schema
+        no_rows = self.spark.createDataFrame([], schema).limit(0)
+
+        def empty(folder: str) -> None:
+            no_rows.write.save(folder, self.file_format, "overwrite")
+
+        for_each(self.spark, (f"{path}/{column}={value}" for value in values), empty)
         self.spark.catalog.recoverPartitions(name)
 
     def _create(self, layer: Layer, table: str, rows: DataFrame, column: str | None = None) -> None:

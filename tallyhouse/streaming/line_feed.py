@@ -33,7 +33,9 @@ DAILY_CHECKS = (Layer.MONITORING, "daily_line_checks")
 SUPPLIER_TOTALS = (Layer.CURRENT, "supplier_totals")
 
 
-def start_ingest(line_changes: DataFrame, lake: Lakehouse, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    line_changes: DataFrame, lake: Lakehouse, every: str | None = None
+) -> StreamingQuery:
     """Append each change to INGESTED with lineage, once, however far apart its copies arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +62,7 @@ def start_validation(
         new = materialize(first_deliveries(batch, batch_id, lake, ACCEPTED, REJECTED))
         checked = new.where(~is_delete())
         accepted = new.where(is_delete() | meets_all(value_rules))
-        failures = (F.count_if(~meets_all([rule])).alias(rule.name) for rule in value_rules)
+        failures = (F.count_if(rule.is_broken).alias(rule.name) for rule in value_rules)
         counts = (
             checked.groupBy(F.col("changed_at").cast("date").alias("change_date"))
             .agg(F.count("*").alias("checked_rows"), *failures)

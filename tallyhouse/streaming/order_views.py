@@ -55,7 +55,8 @@ def start_verdicts(
     """Keep VERDICTS: whether each changed header agrees with its lines right now."""
 
     def compute(touched: KeySet, *histories: DataFrame) -> DataFrame:
-        return live_orders.order_verdicts(touched.pick(lineitem, "l_orderkey"), *histories, tolerance)
+        extract = touched.pick(lineitem, "l_orderkey")
+        return live_orders.order_verdicts(extract, *histories, tolerance)
 
     feeds = _amounts(order_changes, line_changes)
     return _maintain(lake, VERDICTS, "o_orderkey", feeds, compute, every)
@@ -95,7 +96,10 @@ def start_orphan_lines(
         return live_orders.lines_without_header(known, *histories, grace)
 
     arrival = ("change_id", "op", "received_at")
-    feeds = order_changes.select(*arrival, "o_orderkey"), line_changes.select(*arrival, *LINEITEM.key)
+    feeds = [
+        order_changes.select(*arrival, "o_orderkey"),
+        line_changes.select(*arrival, *LINEITEM.key),
+    ]
     return _maintain(lake, ORPHANS, "l_orderkey", feeds, compute, every)
 
 

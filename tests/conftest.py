@@ -12,6 +12,9 @@ from tallyhouse import Lakehouse
 from tallyhouse.session import build_session
 from tests import ledgers
 
+# Tests plan much and compute little, so the JVM's quick compiler serves them best.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -19,8 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Tests plan much and compute little, so the JVM's quick compiler serves them best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -38,10 +38,12 @@ def arrow(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     readers = {AMOUNT: Decimal, "date": datetime.date.fromisoformat}
 
     def typed(value: object, data_type: str) -> object:
-        return readers[data_type](str(value)) if value is not None and data_type in readers else value
+        read = readers.get(data_type)
+        return read(str(value)) if read and value is not None else value
 
     records = [{c: typed(row.get(c), t) for c, t in table.types.items()} for row in rows]
-    return pa.Table.from_pylist(records, pa.schema((c, ARROW_TYPES[t]) for c, t in table.types.items()))
+    schema = pa.schema((c, ARROW_TYPES[t]) for c, t in table.types.items())
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
@@ -104,7 +106,9 @@ def tidy() -> Ledger:
             customer(2, "MACHINERY", c_nationkey=0),
             customer(3, "BUILDING", c_nationkey=0),
         ],
-        "supplier": [{"s_suppkey": k, "s_name": f"Seller {k}", "s_nationkey": 0} for k in (1, 2, 3)],
+        "supplier": [
+            {"s_suppkey": k, "s_name": f"Seller {k}", "s_nationkey": 0} for k in (1, 2, 3)
+        ],
         "part": [{"p_partkey": 1, "p_retailprice": "50"}],
         "partsupp": [{"ps_partkey": 1, "ps_suppkey": k, "ps_supplycost": "20"} for k in (1, 2)],
         "orders": [
@@ -168,7 +172,9 @@ def unruly(seed: int) -> Ledger:
     segments = ["BUILDING", "MACHINERY", "FURNITURE"] * 6 + ["building", " BUILDING", "  ", "\t"]
     phones = ["555-0100", "(555) 0100", "000-000", "n/a", *(f"555-01{n}" for n in range(10, 30))]
     addresses = [" ", "", *(f"{pad}{n} Mock Lane" for n in range(9) for pad in ("", " ", "\t"))]
-    numbers = [0.1, 0.104, 1.005, 2.675, -0.005, -0.0, 1e-9, 9999.995, 1e16, math.nan, math.inf, None]
+    numbers = [0.1, 0.104, 1.005, 2.675, -0.005, -0.0, 1e-9, 9999.995, 1e16]
+    numbers += [math.nan, math.inf, None]
+    nations = [0, 1] * 8 + [2, 3, 4, 7]
     return {
         "region": [{"r_regionkey": k, "r_name": pick(texts)} for k in (0, 1, 2, 2, None)],
         "nation": [
@@ -177,7 +183,7 @@ def unruly(seed: int) -> Ledger:
         ],
         "customer": spoil(
             [
-                customer(k, pick(segments), pick(texts), c_nationkey=pick([0, 1] * 8 + [2, 3, 4, 7]))
+                customer(k, pick(segments), pick(texts), c_nationkey=pick(nations))
                 | {"c_phone": pick(phones), "c_address": pick(addresses)}
                 for k in [*party_keys[1:], 2, 3]
             ]
@@ -201,7 +207,9 @@ def unruly(seed: int) -> Ledger:
         "order_changes": log(
             lambda: blank_a_value(an_order(k := pick(changing), lines.get(k, [])), ORDERS.key)
         ),
-        "line_changes": log(lambda: blank_a_value(a_line(pick(changing), pick([0, 1])), LINEITEM.key)),
+        "line_changes": log(
+            lambda: blank_a_value(a_line(pick(changing), pick([0, 1])), LINEITEM.key)
+        ),
         "order_landing": [
             {"record_id": i, "file_name": f"export{i % 3}.txt", "raw_line": _export_line(rng)}
             for i in range(300)
@@ -216,9 +224,11 @@ def unruly(seed: int) -> Ledger:
 def _export_line(rng: random.Random) -> str:
     """An export line with one field swapped for something doubtful."""
     fields = ["7", "8", "F", "10.50", "1998-02-28", "1-RUSH", "Desk-1", "0", "note"]
-    numbers = ["007", "-1", "+1", "1e3", "1.0", "1.", ".5", "1.234", "1,50", "NaN", "٣", "1\n", "\t1"]
+    numbers = ["007", "-1", "+1", "1e3", "1.0", "1.", ".5", "1.234", "1,50", "NaN"]
+    numbers += ["٣", "1\n", "\t1"]
     sizes = ["2147483648", "9223372036854775807", "9223372036854775808", "9" * 16, "1" + "0" * 16]
-    dates = ["1998-02-30", "0000-01-01", "0001-01-01", "1582-10-10", "1998-1-1", "01/02/1998", "1998"]
+    dates = ["1998-02-30", "0000-01-01", "0001-01-01", "1582-10-10"]
+    dates += ["1998-1-1", "01/02/1998", "1998"]
     others = ["", "  ", " 5 ", "a|b", '"a|b"', "o_orderkey", " o_orderkey"]
     position = rng.choice([0, 0, 1, 3, 3, 4, 4, 7, 8])
     fields[position] = rng.choice((dates if position == 4 else numbers + sizes) + others)

@@ -21,8 +21,9 @@ from tests.comparing import assert_same_rows, database, rows_of
 
 LABELS_SQL = f"""
     SELECT o_orderkey, o_clerk, o_orderdate < '1997-01-01' AS is_past,
-           abs(o_totalprice - (SELECT sum({BILLED}) FROM src_lineitem WHERE l_orderkey = o_orderkey))
-               > 0.01 AS is_mismatched
+           0.01 < abs(
+               o_totalprice - (SELECT sum({BILLED}) FROM src_lineitem WHERE l_orderkey = o_orderkey)
+           ) AS is_mismatched
     FROM src_orders
     QUALIFY count(o_orderkey) OVER (PARTITION BY o_orderkey) = 1 AND o_orderdate IS NOT NULL
 """
@@ -74,7 +75,8 @@ def test_heavy_keys(spark, folder):
     db, found = database(folder), estimates.approx_heavy_keys(spark, folder).collect()
     for column in ("l_suppkey", "l_partkey", "l_orderkey", "o_custkey"):
         table = "src_orders" if column == "o_custkey" else "src_lineitem"
-        counts = dict(db.sql(f"SELECT {column}, count({column}) FROM {table} GROUP BY 1").fetchall())
+        per_key = db.sql(f"SELECT {column}, count({column}) FROM {table} GROUP BY 1")
+        counts = dict(per_key.fetchall())
         n = sum(counts.values())
         reported = {row.key_value: row for row in found if row.column_name == column}
         assert {key for key, rows in counts.items() if rows >= 0.01 * n} <= set(reported)
@@ -156,7 +158,9 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_ten(
         GROUP BY o_custkey
     """)
     assert_same_rows([row[:4] for row in rows], behaviour.fetchall())
-    raw = np.array([(r.recency_days, math.log(r.order_count), math.log(r.total_billed)) for r in rows])
+    raw = np.array(
+        [(r.recency_days, math.log(r.order_count), math.log(r.total_billed)) for r in rows]
+    )
     points, labels = (raw - raw.mean(axis=0)) / raw.std(axis=0), np.array([r.cluster for r in rows])
     best = min(spread_around_means(points, converged_k_means(points, seed)) for seed in range(10))
     assert set(labels) <= set(range(5)) and spread_around_means(points, labels) <= 1.2 * best

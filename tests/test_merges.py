@@ -92,7 +92,8 @@ def test_a_refresh_leaves_unaffected_customers_as_stored(spark, lake):
 def test_a_backfill_replaces_only_touched_months_and_drops_emptied_ones(spark, lake):
     tables = frames(spark, tidy())
     trend = monthly_trend(reconcile_orders(tables["orders"], tables["lineitem"]))
-    lake.replace(Layer.MONITORING, monitoring.TREND, trend.withColumn("total_orders", F.expr("-1L")))
+    marked = trend.withColumn("total_orders", F.expr("-1L"))
+    lake.replace(Layer.MONITORING, monitoring.TREND, marked)
     late = corrections(
         spark,
         [change(1, "U", 1, order(10, 1, "98.35", date=None))],

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger import ORDER_CHANGES
-from tallyhouse.operators import frames
+from tallyhouse.operators import frames, ordered
 from tallyhouse.operators.changes import version_history
 from tallyhouse.operators.clipping import sigma_clip
 from tallyhouse.operators.components import connected_components, link_by_shared_value
@@ -52,13 +52,26 @@ def test_a_key_set_picks_exactly_its_rows(spark, keys, picked):
     assert rows_of(wanted.pick(spark.range(10), "id")) == list(zip(picked))
 
 
+def test_each_frame_is_summed_even_if_empty(spark):
+    parts = [spark.range(4), spark.range(0), spark.range(2).toDF("other")]
+    summed = frames.sum_each(parts, name="abc")
+    assert rows_of(summed) == [("a", 6, None), ("b", None, None), ("c", None, 1)]
+
+
+def test_sole_rows_have_a_key_of_their_own(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, None), (4, "d"), (None, "e")]
+    sole = frames.sole_rows(local_frame(spark, rows, "key int, note string"), "key")
+    assert rows_of(sole) == [(3, None), (4, "d")]
+
+
 def test_expanding_undoes_collapsing(spark, monkeypatch):
     monkeypatch.setattr(frames, "COPIES_PER_TASK", 4)
     rows = local_frame(spark, zip(["a"] * 13 + [None] * 4 + ["b"]), "value string")
     assert rows_of(frames.expand(frames.collapse(rows, "value"))) == rows_of(rows)
 
 
-def test_an_ordered_scan_carries_sums_and_neighbours_across_slices(spark):
+@pytest.mark.parametrize("small_groups", [False, True])
+def test_an_ordered_scan_carries_sums_and_neighbours_across_slices(spark, small_groups):
     rng = random.Random(0)
     groups = ["hot"] * 12 + [None] * 4 + list("abxy")
     rows = [(rng.choice(groups), step, rng.choice([None, -3, 1, 7])) for step in range(600)]
@@ -77,6 +90,7 @@ def test_an_ordered_scan_carries_sums_and_neighbours_across_slices(spark):
         sums={"so_far": value},
         previous={"before": value},
         following={"after": value},
+        small_groups=small_groups,
     )
     assert_same_rows(scanned.collect(), expected)
 
@@ -120,7 +134,9 @@ def test_a_point_on_a_boundary_hits_the_key_that_ends_there(spark):
     assert rows_of(sample) == [(-(2**62), 1, 1, 1), (2, 2, 3, 1), (2**62, 4, 8, 2)]
 
 
-def test_version_history_of_a_key_that_spans_slices(spark):
+@pytest.mark.parametrize("small_group", [100, 10_000])
+def test_version_history_of_a_key_that_spans_slices(spark, monkeypatch, small_group):
+    monkeypatch.setattr(ordered, "SMALL_GROUP", small_group)
     rng = random.Random(0)
     changes = [
         change(i, rng.choice("UUUD"), rng.randrange(150), order(key, rng.choice([1, None]), "1"))

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import Lakehouse, Source
@@ -75,7 +76,7 @@ def test_replacing_keys_updates_inserts_and_deletes(spark, lake, blocks):
     for _ in range(2):
         table = KeyedTable(lake, *NOTES, ["key"])
         table.replace_keys(keys(spark, 1, 15, 99, -50), notes(spark, [(1, "x"), (-50, "y")]))
-        assert rows_of(table.read()) == [(None, "no key"), (-50, "y"), (1, "x"), (2, "b"), (27, "d")]
+        assert rows_of(table.read()) == [STORED[0], (-50, "y"), (1, "x"), (2, "b"), (27, "d")]
 
 
 def test_blocks_without_a_change_keep_their_files(spark, lake):
@@ -107,6 +108,19 @@ def test_a_rewrite_that_was_stopped_loses_no_rows(spark, lake, monkeypatch):
         assert rows_of(reopened.read()) == [STORED[0], (1, note), *STORED[3:]]
 
 
+def test_a_small_table_that_was_stopped_in_mid_rewrite_loses_no_rows(spark, lake, monkeypatch):
+    def lose_the_table(*_, **__):
+        notes(spark, []).write.parquet(lake.path(*NOTES), mode="overwrite")
+        spark.catalog.refreshTable(lake.name(*NOTES))
+        raise Stopped
+
+    lake.replace(*NOTES, notes(spark, STORED))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(DataFrameWriter, "saveAsTable", lose_the_table)
+        KeyedTable(lake, *NOTES, ["key"]).upsert(notes(spark, [(1, "x")]))
+    assert rows_of(KeyedTable(lake, *NOTES, ["key"]).read()) == [STORED[0], (1, "x"), *STORED[3:]]
+
+
 def test_a_stopped_rewrite_does_not_haunt_a_replaced_table(spark, lake, monkeypatch):
     lake.replace(*NOTES, notes(spark, STORED), TENS)
     stop_in_mid_rewrite(spark, lake, monkeypatch)

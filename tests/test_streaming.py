@@ -149,7 +149,8 @@ def test_an_old_change_does_not_revive_an_order_after_compaction(lake, tmp_path,
         deliver(tmp_path, changes)
         catch_up("states", None, tmp_path, lake)
     columns = ("o_orderkey", "is_deleted", "o_totalprice", "change_count")
-    assert rows_of(lake.read(*order_views.STATES), *columns) == [(1, True, None, 3), (2, False, 4, 2)]
+    states = rows_of(lake.read(*order_views.STATES), *columns)
+    assert states == [(1, True, None, 3), (2, False, 4, 2)]
 
 
 def test_a_job_with_an_interval_keeps_running(spark, lake, tmp_path):
