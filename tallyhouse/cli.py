@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyhouse.finance.corrections import read_corrections
 from tallyhouse.finance.questions import REPORT_YEAR
 from tallyhouse.ledger import LINE_CHANGES, LINEITEM, ORDER_CHANGES, ORDERS, TABLES
 from tallyhouse.operators.checks import ChecksFailed
-from tallyhouse.plans import bronze, gold, medallion, merge, monitoring, profile, silver
+from tallyhouse.plans import bronze, gold, learning, medallion, merge, monitoring, profile, silver
 from tallyhouse.plans.finance_report import answer_questions
 from tallyhouse.plans.reporting import log, report
 from tallyhouse.queries.catalog import all_queries
@@ -30,8 +30,7 @@ STREAMS = ("ingest", "validation", "suppliers", "orders", "reconciliation", "ale
 class Commands:
     """One public method per command; its docstring is the command's help."""
 
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self._spark = spark
+    def __init__(self, options: argparse.Namespace):
         self._options = options
         self._settings = RuleSettings(
             tuple(options.segments),
@@ -42,7 +41,11 @@ class Commands:
 
     def run(self) -> None:
         """Load bronze, silver, gold and monitoring, with every gate in between."""
-        medallion.run(self._source, self._lake, self._settings)
+        if self._options.quarantine:
+            outcomes = medallion.run_with_quarantine(self._source, self._lake, self._settings)
+            report("Rows by outcome", outcomes.orderBy("table_name", "outcome"))
+        else:
+            medallion.run(self._source, self._lake, self._settings)
 
     def profile(self) -> None:
         """Profile the source and store the reports."""
@@ -80,11 +83,12 @@ class Commands:
 
     def monitor(self) -> None:
         """Reconcile silver's order totals, store the monthly trend and evaluate the alert."""
-        monitoring.publish(*self._silver_orders(), self._lake, self._settings.tolerance)
+        medallion.monitor_silver(self._lake, self._settings)
 
     def drill(self) -> None:
         """Prove on a copy of silver's orders that wrong totals are detected."""
-        monitoring.drill(*self._silver_orders(), self._settings.tolerance)
+        tables = self._lake.read_all(Layer.SILVER, ("orders", "lineitem"))
+        monitoring.drill(tables["orders"], tables["lineitem"], self._settings.tolerance)
 
     def snapshot(self) -> None:
         """Start the current copies of the orders and lines afresh from the source."""
@@ -98,6 +102,11 @@ class Commands:
         line_changes = read_table(self._spark, feeds, LINE_CHANGES.name)
         merge.merge_valid_line_changes(line_changes, self._lake, self._settings)
 
+    def history(self) -> None:
+        """Store the audit trail of every order in the header feed."""
+        changes = read_table(self._spark, self._given("source"), ORDER_CHANGES.name)
+        merge.store_order_history(changes, self._lake)
+
     def refresh(self) -> None:
         """Update the customer mart and the mismatch trend for the changes made since silver."""
         tables = self._lake.read_all(Layer.SILVER, ("customer", "orders", "lineitem"))
@@ -130,11 +139,24 @@ class Commands:
                 job = order_views.start_orphan_lines(source["orders"], headers, lines, **shared)
         job.awaitTermination()
 
+    def learn(self) -> None:
+        """Learn line bounds, customer clusters, mismatch risk and normal lines from the source."""
+        learning.learn_all(self._source.open_all(), self._lake, self._settings)
+
+    def score(self) -> None:
+        """Apply the stored models to the source's customers, orders and lines."""
+        learning.score_all(self._source.open_all(), self._lake, self._settings)
+
     def tables(self) -> None:
         """List the stored tables with their sizes."""
         listed = medallion.inventory(self._lake, tuple(Layer))
         report("Stored tables", listed.orderBy("layer", "table_name"))
 
+    def queries(self) -> None:
+        """List the ready-made queries."""
+        for name, query in all_queries().items():
+            print(f"{name:32} {inspect.getdoc(query.run)}")
+
     def query(self) -> None:
         """Run a ready-made query on the source folder."""
         result = all_queries()[self._options.name].run(self._spark, self._given("source"))
@@ -148,6 +170,10 @@ class Commands:
             return value
         raise SystemExit(f"{self._options.command} needs --{option}")
 
+    @cached_property
+    def _spark(self) -> SparkSession:
+        return build_session(self._options.master)
+
     @cached_property
     def _source(self) -> Source:
         if namespace := self._options.source_namespace:
@@ -159,9 +185,6 @@ class Commands:
         options = self._options
         return Lakehouse(self._spark, options.namespace, options.target, file_format=options.format)
 
-    def _silver_orders(self) -> list[DataFrame]:
-        return [self._lake.read(Layer.SILVER, table) for table in ("orders", "lineitem")]
-
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
@@ -184,15 +207,16 @@ def _parser() -> argparse.ArgumentParser:
         for name, method in vars(Commands).items()
         if not name.startswith("_")
     }
+    commands["run"].add_argument(
+        "--quarantine", action="store_true", help="set bad rows aside instead of stopping"
+    )
     commands["gold"].add_argument(
         "--after-quarantine", action="store_true", help="allow for the quarantined lines' revenue"
     )
     commands["report"].add_argument("--year", type=int, default=REPORT_YEAR)
     commands["follow"].add_argument("stream", choices=STREAMS)
     commands["follow"].add_argument("--every", help="keep running at an interval, as '5 minutes'")
-    commands["query"].add_argument(
-        "name", choices=all_queries(), metavar="NAME", help="%(choices)s"
-    )
+    commands["query"].add_argument("name", choices=all_queries(), metavar="NAME")
     commands["query"].add_argument("--output", help="write the result to this new Parquet folder")
     commands["query"].add_argument("--rows", type=int, default=50, help="rows to print otherwise")
     return parser
@@ -205,7 +229,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         with scratch_scope():
-            getattr(Commands(build_session(options.master), options), options.command)()
+            getattr(Commands(options), options.command)()
     except ChecksFailed as stop:
         log.error("%s", stop)
         return 1

@@ -2,10 +2,10 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ONE_CENT, net_revenue, total
+from tallyhouse.functions.money import ONE_CENT, net_revenue, ratio, total
 from tallyhouse.operators.frames import collapse, sum_by, union_all
 from tallyhouse.operators.joins import lookup
 
@@ -21,6 +21,13 @@ def less_lines(lineitem: DataFrame, set_aside: DataFrame) -> DataFrame:
     return lineitem.select("l_extendedprice", "l_discount").union(credits)
 
 
+def revenue_by_outcome(sorted_lines: DataFrame) -> DataFrame:
+    """The lines and net revenue per `outcome` of the quarantine; they add up to those of bronze."""
+    outcomes = sum_by(sorted_lines, "outcome", line_count=F.lit(1), net_revenue=net_revenue())
+    whole = F.sum("net_revenue").over(Window.partitionBy())
+    return outcomes.fillna(0).withColumn("revenue_share", ratio("net_revenue", whole))
+
+
 def _side_by_side(**totals: DataFrame) -> DataFrame:
     """Frames of one value each as the columns of one row."""
     stacked = union_all(value.toDF(name) for name, value in totals.items())

@@ -1,10 +1,10 @@
-"""Where revenue comes from: concentration, segments, countries and firms.
+"""Where revenue comes from: concentration, cohorts, segments, countries and firms.
 
 `revenue` is always the result of `marts.order_revenue`. It is summed per customer before it meets
 the customer table, so a very active customer is one row in the join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.finance.marts import having_lines, with_customers
@@ -36,6 +36,29 @@ def concentration(revenue: DataFrame) -> DataFrame:
     return ranked.withColumn("cumulative_share", ratio("cumulative_revenue", whole))
 
 
+def cohorts(revenue: DataFrame) -> DataFrame:
+    """Customers grouped by the year of their first order, and what each group did in every year.
+
+    Both retention figures compare a year with the cohort's first.
+    """
+    dated = revenue.where(F.isnotnull("o_orderdate")).withColumn("year", F.year("o_orderdate"))
+    # Both windows see one row per calendar year, however many orders a customer has.
+    first_year = F.min("year").over(Window.partitionBy("o_custkey"))
+    since_start = Window.partitionBy("cohort_year").orderBy("year")
+    years = (
+        _per_account(dated, "year")
+        .withColumn("cohort_year", first_year)
+        .groupBy("cohort_year", "year")
+        .agg(F.count("*").alias("customers"), F.sum("net_revenue").alias("net_revenue"))
+    )
+    return years.withColumns(
+        {
+            "customer_retention": ratio("customers", F.first("customers").over(since_start)),
+            "revenue_retention": ratio("net_revenue", F.first("net_revenue").over(since_start)),
+        }
+    )
+
+
 def leaders_by_segment_and_year(customer: DataFrame, revenue: DataFrame, k: int = 10) -> DataFrame:
     """The `k` largest customers of each year and segment, with their share of it."""
     group = ["year", "c_mktsegment"]

@@ -45,6 +45,12 @@ def with_line_totals(
     return lookup(orders, per_order, {"o_orderkey": "l_orderkey"}, how)
 
 
+def with_order_period(lines: DataFrame, orders: DataFrame, period: Column) -> DataFrame:
+    """The lines of dated orders with the order's `period`, and its number of rows in `copies`."""
+    periods = collapse(orders.where(F.isnotnull("o_orderdate")), "o_orderkey", period)
+    return lookup(lines, periods, {"l_orderkey": "o_orderkey"})
+
+
 def order_revenue(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Every order row with its `line_count` and its `gross`, `net` and `tax_inclusive` revenue.
 

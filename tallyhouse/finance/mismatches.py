@@ -1,11 +1,17 @@
 """Follow order-total mismatches over time, and decide when to alert."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.finance.reconciliation import order_calendar
 from tallyhouse.functions.money import or_zero, ratio, total
 from tallyhouse.functions.periods import month_start, month_window
+from tallyhouse.operators.metrics import MetricView
+
+
+def discrepancy() -> Column:
+    """An aggregate: the differences of the mismatched orders added up, 0 without any."""
+    return total(F.when(F.col("is_mismatched"), F.col("difference")))
 
 
 def monthly_trend(reconciled: DataFrame) -> DataFrame:
@@ -16,7 +22,7 @@ def monthly_trend(reconciled: DataFrame) -> DataFrame:
     measures = {
         "total_orders": F.count("*"),
         "mismatched_orders_count": F.count_if("is_mismatched"),
-        "total_discrepancy_amount": total(F.when(F.col("is_mismatched"), F.col("difference"))),
+        "total_discrepancy_amount": discrepancy(),
         "max_difference": F.max("difference"),
         "mismatch_rate_pct": ratio(100 * F.count_if("is_mismatched"), F.count("*")),
     }
@@ -66,7 +72,35 @@ def rate_spikes(trend: DataFrame, baseline_months: int = 12, sigmas: float = 3.0
             F.sum("mismatched_orders_count").over(before), F.sum("total_orders").over(before)
         ).alias("baseline_rate"),
     )
+    limited = rates.withColumn("upper_limit", _control_limit(sigmas))
+    return limited.withColumn("is_spike", _is_above_limit())
+
+
+def desk_rates(reconciled: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """The same control chart across billing desks: each desk's rate against that of all others."""
+    orders, mismatches = F.col("total_orders"), F.col("mismatched_orders")
+    return MetricView(
+        reconciled,
+        dimensions={"o_clerk": F.col("o_clerk")},
+        measures={
+            "total_orders": F.count("*"),
+            "mismatched_orders": F.count_if("is_mismatched"),
+            "discrepancy_amount": discrepancy(),
+        },
+        overall={"_orders": "total_orders", "_mismatches": "mismatched_orders"},
+        derived={
+            "mismatch_rate": ratio(mismatches, orders),
+            "baseline_rate": ratio(F.col("_mismatches") - mismatches, F.col("_orders") - orders),
+            "upper_limit": _control_limit(sigmas),
+            "is_outlier": _is_above_limit(),
+        },
+    ).by("o_clerk")
+
+
+def _control_limit(sigmas: float) -> Column:
     p = F.col("baseline_rate")
-    return rates.withColumn(
-        "upper_limit", p + sigmas * F.sqrt(p * (1 - p) / F.col("total_orders"))
-    ).withColumn("is_spike", (F.col("mismatch_rate") > F.col("upper_limit")).eqNullSafe(True))
+    return p + sigmas * F.sqrt(p * (1 - p) / F.col("total_orders"))
+
+
+def _is_above_limit() -> Column:
+    return (F.col("mismatch_rate") > F.col("upper_limit")).eqNullSafe(True)

@@ -1,25 +1,24 @@
 """The profiling operators, aimed at the ledger's columns."""
 
-from collections.abc import Mapping
+import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
-from tallyhouse.ledger import TABLES
+from tallyhouse.finance.marts import with_order_period
+from tallyhouse.ledger import CHANGE_HEADER, TABLES
 from tallyhouse.operators import profiling
 from tallyhouse.operators.changes import is_delete
-from tallyhouse.operators.checks import missing_parents
+from tallyhouse.operators.checks import Tables, missing_parents
 from tallyhouse.operators.frames import collapse, local_frame, union_all
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sketches import heavy_values
 from tallyhouse.rules import SINGLE_COLUMN_FOREIGN_KEYS
 
-type Tables = Mapping[str, DataFrame]
-
 LINE_NUMBERS = ("l_discount", "l_tax", "l_quantity", "l_extendedprice")
 POSITIVE_NUMBERS = ("l_quantity", "l_extendedprice", "p_retailprice")
+LATE_AFTER = datetime.timedelta(minutes=10)
 
 
 def amount_ranges(tables: Tables) -> DataFrame:
@@ -86,9 +85,7 @@ def heavy_keys(tables: Tables, share: float = 0.01) -> DataFrame:
 
 def line_drift(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """How the mix of discounts, tax rates and quantities moves from one order year to the next."""
-    dated = orders.where(F.col("o_orderdate").isNotNull())
-    years = collapse(dated, "o_orderkey", F.year("o_orderdate").alias("order_year"))
-    lines = lookup(lineitem, years, {"l_orderkey": "o_orderkey"})
+    lines = with_order_period(lineitem, orders, F.year("o_orderdate").alias("order_year"))
     moves = profiling.drift(lines, ["l_discount", "l_tax", "l_quantity"], "order_year", "copies")
     return moves.withColumnRenamed("row_count", "line_count")
 
@@ -117,3 +114,22 @@ def check_line_bounds(line_changes: DataFrame, bounds: DataFrame) -> DataFrame:
         )
     )
     return bounds.join(counts, "column_name", "left").fillna(0, ["checked_rows", "failed_rows"])
+
+
+def feed_health(changes: DataFrame, late_after: datetime.timedelta = LATE_AFTER) -> DataFrame:
+    """Per day of a change feed: its changes, and how many came again or came late.
+
+    The longest delay says how long to wait before a day's figures can be called final.
+    """
+    delay = F.col("received_at") - F.col("changed_at")
+    return (
+        collapse(changes, *CHANGE_HEADER)
+        .groupBy(F.col("changed_at").cast("date").alias("change_date"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(is_delete()).alias("deletes"),
+            F.sum(F.col("copies") - 1).alias("repeated_deliveries"),
+            F.count_if(delay > F.lit(late_after)).alias("late_changes"),
+            F.max(delay).cast("bigint").alias("longest_delay_seconds"),
+        )
+    )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.finance.reconciliation import reconcile_orders
+from tallyhouse.functions.hashing import row_hash
 from tallyhouse.ledger import TABLES
 from tallyhouse.operators.checks import ForeignKey, meets_all
 from tallyhouse.operators.conform import select_listed
@@ -48,6 +49,10 @@ class Sorted:
     accepted: DataFrame
     rejected: DataFrame
 
+    def with_outcomes(self) -> DataFrame:
+        """All rows, the accepted ones too, with their `outcome`."""
+        return self.accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(self.rejected)
+
 
 def triage(
     tables: Mapping[str, DataFrame], settings: RuleSettings = DEFAULT_SETTINGS
@@ -91,11 +96,10 @@ def _judge_keys(
     key = TABLES[name].key
     needed = [column for parent in parents for column in parent.columns if column not in key]
     needed += BILLING_COLUMNS.get(name, ())
-    # Hashing skips nulls, so their positions are hashed too. Should two different rows of one key
-    # ever share a hash, both are accepted and the unique-key check on the result stops the job.
-    content = F.xxhash64(*valid.columns, *(F.isnull(column) for column in valid.columns))
+    # Should two different rows of one key ever share a hash, both are accepted and the unique-key
+    # check on the result stops the job.
     keys = (
-        valid.select(*key, *needed, content.alias("content"))
+        valid.select(*key, *needed, row_hash(valid.columns).alias("content"))
         .groupBy(*key)
         .agg(
             F.count("*").alias("valid_rows"),

@@ -1 +1 @@
-"""Column expressions: exact money arithmetic, calendar periods and text."""
+"""Column expressions: exact money arithmetic, calendar periods, text and hashes."""

@@ -99,7 +99,8 @@ def _fit_once(lines: DataFrame) -> DataFrame:
 def score(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Add `anomaly_score`, the Mahalanobis distance, and the `main_factor` behind it.
 
-    A missing feature counts as normal.
+    A missing feature counts as normal. A year that the model lacks is held against the last one
+    before it, or else the first.
     """
     # Taking the arrays apart once per year is far cheaper than indexing them for every line.
     means = {f"mean_{name}": F.col("means")[i] for i, name in enumerate(FEATURES)}
@@ -107,7 +108,7 @@ def score(lines: DataFrame, model: DataFrame) -> DataFrame:
         f"weight_{a}_{b}": F.col("precision")[i][j]
         for (i, a), (j, b) in product(enumerate(FEATURES), repeat=2)
     }
-    years = model.select("order_year", *named(means | weights))
+    years = model.select(F.col("order_year").alias("model_year"), *named(means | weights))
 
     offsets = {f"offset_{a}": or_zero(F.col(a) - F.col(f"mean_{a}")) for a in FEATURES}
 
@@ -120,7 +121,8 @@ def score(lines: DataFrame, model: DataFrame) -> DataFrame:
     largest = (F.when(F.col(f"share_{a}") == F.greatest(*shares), a) for a in FEATURES)
     # The model has one row per calendar year.
     return (
-        lines.join(F.broadcast(years), "order_year")
+        lines.withColumn("model_year", _nearest_year(model))
+        .join(F.broadcast(years), "model_year")
         .withColumns(offsets)
         .withColumns(shares)
         .select(
@@ -131,6 +133,14 @@ def score(lines: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_year(model: DataFrame) -> Column:
+    known = sorted(year for (year,) in model.select("order_year").collect())
+    if not known:
+        return F.lit(None).cast("int")
+    reached = (F.when(F.col("order_year") >= year, year) for year in known)
+    return F.greatest(F.lit(known[0]), *reached)
+
+
 def rank_anomalies(scored: DataFrame) -> DataFrame:
     """Give the anomalous lines a `place`, the strangest first. Normal lines stay, without one."""
     is_anomalous = F.col("anomaly_score") > ANOMALY_DISTANCE

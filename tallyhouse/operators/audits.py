@@ -1,25 +1,40 @@
 """Compare what was stored with what was meant to be stored."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.checks import ChecksFailed
+from tallyhouse.functions.hashing import row_hash
+from tallyhouse.operators.checks import ChecksFailed, Tables
 from tallyhouse.operators.frames import local_frame, sum_each
 
 
-def audit_row_counts(
-    expected: Mapping[str, DataFrame], written: Mapping[str, DataFrame]
-) -> DataFrame:
+def audit_row_counts(expected: Tables, written: Tables) -> DataFrame:
     """Per table, its `expected_count` and `written_count`, and the first minus the second."""
+    return _balance(expected, written, lambda _: F.lit(0)).drop("balance")
+
+
+def audit_contents(expected: Tables, written: Tables) -> DataFrame:
+    """The row counts, and whether the `content_matches` in the expected columns.
+
+    This reads both tables in full but shuffles no row. Row order is free, and repeated rows count.
+    """
+    sums = _balance(expected, written, lambda columns: row_hash(columns).cast("decimal(20,0)"))
+    return sums.withColumn("content_matches", F.col("balance") == 0).drop("balance")
+
+
+def _balance(expected: Tables, written: Tables, weigh: Callable[[list[str]], Column]) -> DataFrame:
+    """Count both sides, and take the written rows' weights off those of the expected ones."""
 
-    def on_side(df: DataFrame, *counts: int) -> DataFrame:
-        return df.select(*map(F.lit, counts)).toDF("expected_count", "written_count")
+    def both_sides(table: str) -> DataFrame:
+        weight = weigh(expected[table].columns)
+        before = expected[table].select(F.lit(1), F.lit(0), weight)
+        after = written[table].select(F.lit(0), F.lit(1), -weight)
+        return before.union(after).toDF("expected_count", "written_count", "balance")
 
-    rows = [on_side(df, 1, 0).union(on_side(written[name], 0, 1)) for name, df in expected.items()]
-    counts = sum_each(rows, table_name=expected).fillna(0)
-    return counts.withColumn("difference", F.col("expected_count") - F.col("written_count"))
+    sums = sum_each([both_sides(table) for table in expected], table_name=expected).fillna(0)
+    return sums.withColumn("difference", F.col("expected_count") - F.col("written_count"))
 
 
 def require_equal_counts(audit: DataFrame, gate: str) -> None:

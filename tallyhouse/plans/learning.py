@@ -6,10 +6,13 @@ rows it is given, so it can run in another session, on rows that training never
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.concurrency import run_together
 from tallyhouse.finance import profiles
 from tallyhouse.models import clusters, line_anomalies, mismatch_risk
+from tallyhouse.operators.checks import Tables
+from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 LINE_BOUNDS = (Layer.MODEL, "line_bounds")
 CLUSTERS = (Layer.MODEL, "customer_clusters")
@@ -51,10 +54,44 @@ def score_headers(headers: DataFrame, lake: Lakehouse) -> DataFrame:
 
 
 def learn_normal_lines(lines: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Store what is normal for a frame of `line_anomalies.describe_lines`."""
+    """Store what is normal for a frame of `line_features`."""
     return lake.replace(*NORMAL_LINES, line_anomalies.fit(lines))
 
 
 def rank_unusual_lines(lines: DataFrame, lake: Lakehouse) -> DataFrame:
     """Each line with its distance from the stored normal, and a `place` if that is far."""
     return line_anomalies.rank_anomalies(line_anomalies.score(lines, lake.read(*NORMAL_LINES)))
+
+
+def line_features(tables: Tables, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ledger's `describe_lines`, stored, since fitting and ranking each read them twice."""
+    inputs = (tables[name] for name in ("lineitem", "orders", "part", "partsupp"))
+    return materialize(line_anomalies.describe_lines(*inputs, settings))
+
+
+@scratch_scope()
+def learn_all(tables: Tables, lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTINGS) -> None:
+    """Replace all four models with ones learned from `tables`."""
+    orders, lineitem = tables["orders"], tables["lineitem"]
+    labelled = mismatch_risk.labelled_headers(orders, lineitem, settings.tolerance)
+    run_together(
+        lake.spark,
+        lambda: learn_line_bounds(lineitem, lake),
+        lambda: learn_clusters(clusters.buying_behaviour(orders), lake),
+        lambda: learn_mismatch_risk(labelled, lake),
+        lambda: learn_normal_lines(line_features(tables, settings), lake),
+    )
+
+
+@scratch_scope()
+def score_all(
+    tables: Tables, lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTINGS
+) -> dict[str, DataFrame]:
+    """Apply the stored models to `tables`, and store the results beside them."""
+    orders = tables["orders"]
+    scores = {
+        "clustered_customers": assign_clusters(clusters.buying_behaviour(orders), lake),
+        "scored_orders": score_headers(orders.select(*mismatch_risk.HEADER), lake),
+        "scored_lines": rank_unusual_lines(line_features(tables, settings), lake),
+    }
+    return lake.replace_all(Layer.MODEL, scores)

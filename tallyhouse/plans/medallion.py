@@ -39,9 +39,26 @@ def run(source: Source, lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTIN
     require_equal_counts(loaded.audit, "bronze audit")
     validated = silver.publish(lake.read_all(Layer.BRONZE, TABLES), lake, settings)
     aggregated = gold.publish(lake, settings.tolerance)
+    return MedallionRun(loaded, validated, aggregated, monitor_silver(lake, settings))
+
+
+def run_with_quarantine(
+    source: Source, lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Like `run`, but set bad rows aside instead of stopping; return the rows per outcome."""
+    require_equal_counts(bronze.ingest(source, lake).audit, "bronze audit")
+    silver.publish_valid_rows(lake.read_all(Layer.BRONZE, TABLES), lake, settings)
+    gold.publish(lake, settings.tolerance, after_quarantine=True)
+    monitor_silver(lake, settings)
+    return silver.outcome_counts(lake)
+
+
+def monitor_silver(
+    lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTINGS
+) -> monitoring.MonitoringRun:
+    """Run the monitoring job on the stored silver tables."""
     orders, lineitem = lake.read(Layer.SILVER, "orders"), lake.read(Layer.SILVER, "lineitem")
-    monitored = monitoring.publish(orders, lineitem, lake, settings.tolerance)
-    return MedallionRun(loaded, validated, aggregated, monitored)
+    return monitoring.publish(orders, lineitem, lake, settings.tolerance)
 
 
 def _revenue_in(table: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.finance.corrections import Corrections
-from tallyhouse.finance.mismatches import monthly_trend, summarize_trend
+from tallyhouse.finance.mismatches import discrepancy, monthly_trend, summarize_trend
 from tallyhouse.finance.reconciliation import (
     COMPARED,
     difference,
@@ -153,14 +153,13 @@ def drill(
 
 def _drill_by_month(suspects: DataFrame) -> DataFrame:
     before, after = F.count_if("was_before"), F.count_if("is_mismatched")
-    discrepancy = F.sum(F.when(F.col("is_mismatched"), F.col("difference")))
     return (
         suspects.groupBy(month_label("o_orderdate").alias("order_year_month"))
         .agg(
             before.alias("baseline_mismatches"),
             after.alias("drill_mismatches"),
             (after - before).alias("detected"),
-            discrepancy.alias("drill_discrepancy_amount"),
+            discrepancy().alias("drill_discrepancy_amount"),
         )
         .where(F.col("drill_mismatches") > 0)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.concurrency import run_together
 from tallyhouse.finance.controls import compare_bronze_and_silver
-from tallyhouse.finance.triage import ACCEPTED, triage
+from tallyhouse.finance.triage import Sorted, triage
 from tallyhouse.ledger import TABLES, table_named
 from tallyhouse.operators.audits import audit_row_counts, require_equal_counts
 from tallyhouse.operators.checks import (
@@ -22,7 +22,6 @@ from tallyhouse.operators.checks import (
 )
 from tallyhouse.operators.conform import select_listed
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.profiling import per_table
 from tallyhouse.plans.reporting import report
 from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
@@ -130,9 +129,10 @@ def publish_valid_rows(
 
 def outcome_counts(lake: Lakehouse) -> DataFrame:
     """The stored rows per table and outcome, after `publish_valid_rows`."""
-    accepted = per_table(
-        lake.read_all(Layer.SILVER, TABLES), lambda df: df.select(F.lit(ACCEPTED).alias("outcome"))
-    )
-    rejected = per_table(lake.read_all(Layer.QUARANTINE, TABLES), lambda df: df.select("outcome"))
-    outcomes = accepted.union(rejected).groupBy("table_name", "outcome")
+
+    def stored(table: str) -> DataFrame:
+        rows = Sorted(lake.read(Layer.SILVER, table), lake.read(Layer.QUARANTINE, table))
+        return rows.with_outcomes().select(F.lit(table).alias("table_name"), "outcome")
+
+    outcomes = union_all(map(stored, TABLES)).groupBy("table_name", "outcome")
     return outcomes.agg(F.count("*").alias("row_count"))

@@ -1,8 +1,9 @@
-"""Revenue by place, supplier, period and customer."""
+"""Revenue by place, supplier, period and customer, and screens for auditors."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.finance import customers, suppliers, trends
+from tallyhouse.finance import customers, movements, suppliers, trends
+from tallyhouse.operators.digits import first_digit_test
 from tallyhouse.operators.sampling import monetary_unit_sample
 from tallyhouse.queries.marts import ORDER_NET_REVENUE_SQL, revenue_per_order
 from tallyhouse.queries.sql_terms import CUSTOMER_LINES, NET, ORDER_LINES
@@ -108,6 +109,80 @@ COMPARABLE_PERIOD_REVENUE_SQL = f"""
 """
 
 
+def revenue_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in net revenue, split into volume, price, discount and product range."""
+    source = Source.folder(spark, data_dir)
+    return movements.revenue_variance(source["orders"], source["lineitem"])
+
+
+REVENUE_VARIANCE_SQL = f"""
+    WITH sales AS (
+        SELECT l_partkey, year(o_orderdate)::INT AS year, sum(l_quantity) AS quantity,
+               sum(l_extendedprice) AS gross, sum({NET}) AS net,
+               gross::DOUBLE / quantity::DOUBLE AS price, net::DOUBLE / gross::DOUBLE AS kept
+        FROM {ORDER_LINES}
+        WHERE l_quantity > 0 AND l_extendedprice > 0
+          AND l_partkey IS NOT NULL AND l_discount IS NOT NULL AND o_orderdate IS NOT NULL
+        GROUP BY 1, 2
+    )
+    SELECT coalesce(b.year, a.year + 1) AS year, sum(a.net) AS previous_revenue,
+           coalesce(sum((b.quantity - a.quantity) * a.price * a.kept), 0) AS volume_effect,
+           coalesce(sum(b.quantity * (b.price - a.price) * a.kept), 0) AS price_effect,
+           coalesce(sum(b.gross * (b.kept - a.kept)), 0) AS discount_effect,
+           coalesce(sum(b.net) FILTER (a.year IS NULL), 0) AS new_product_effect,
+           coalesce(sum(-a.net) FILTER (b.year IS NULL), 0) AS lost_product_effect,
+           sum(b.net) AS net_revenue
+    FROM sales a FULL JOIN sales b ON a.l_partkey = b.l_partkey AND b.year = a.year + 1
+    GROUP BY 1 HAVING count(a.year) > 0 AND count(b.year) > 0
+"""
+
+
+def backlog_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue ordered and shipped in each month, and what was still waiting at its end."""
+    source = Source.folder(spark, data_dir)
+    return movements.backlog_rollforward(source["orders"], source["lineitem"])
+
+
+BACKLOG_ROLLFORWARD_SQL = f"""
+    WITH lines AS (
+        SELECT date_trunc('month', o_orderdate)::DATE AS booked_in, {NET} AS net,
+               if(l_linestatus = 'F', date_trunc('month', l_shipdate)::DATE, NULL) AS shipped_in
+        FROM {ORDER_LINES} WHERE o_orderdate IS NOT NULL
+    ), movements(month_start, booked, shipped) AS (
+        SELECT booked_in, net, NULL FROM lines
+        UNION ALL SELECT shipped_in, NULL, net FROM lines WHERE shipped_in IS NOT NULL
+    ), months AS (
+        SELECT month_start, coalesce(sum(booked), 0) AS booked, coalesce(sum(shipped), 0) AS shipped
+        FROM movements GROUP BY ALL
+    )
+    SELECT month_start, sum(booked - shipped) OVER so_far - booked + shipped AS opening_backlog,
+           booked, shipped, sum(booked - shipped) OVER so_far AS closing_backlog
+    FROM months WINDOW so_far AS (ORDER BY month_start)
+"""
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each starting year still order in later years, and for how much."""
+    return customers.cohorts(revenue_per_order(Source.folder(spark, data_dir)))
+
+
+CUSTOMER_COHORTS_SQL = f"""
+    WITH years AS (
+        SELECT cohort_year, year, count(DISTINCT o_custkey) AS customers,
+               sum(order_net_revenue) AS net_revenue
+        FROM (
+            SELECT *, year(o_orderdate)::INT AS year,
+                   year(min(o_orderdate) OVER (PARTITION BY o_custkey))::INT AS cohort_year
+            FROM ({ORDER_NET_REVENUE_SQL}) WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
+        ) GROUP BY ALL
+    )
+    SELECT this.*, this.customers / opening.customers AS customer_retention,
+           this.net_revenue / nullif(opening.net_revenue, 0) AS revenue_retention
+    FROM years this JOIN years opening
+        ON opening.cohort_year = this.cohort_year AND opening.year = this.cohort_year
+"""
+
+
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by net revenue with a running share: how much rests on how few."""
     return customers.concentration(revenue_per_order(Source.folder(spark, data_dir)))
@@ -197,3 +272,22 @@ AUDIT_SAMPLE_SQL = """
         AND point_times_400 > (cumulative_value - book_value) * 400
     GROUP BY ALL
 """
+
+
+def first_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing desks, with whether the first digits of their totals look invented."""
+    return first_digit_test(Source.folder(spark, data_dir)["orders"], "o_totalprice", ["o_clerk"])
+
+
+FIRST_DIGIT_SCREEN_SQL = """
+    WITH shares AS (
+        SELECT o_clerk, count(*) AS value_count, log10(1 + 1 / digit) AS expected,
+               avg(starts_with(o_totalprice::VARCHAR, digit::VARCHAR)::INT) - expected AS gap
+        FROM (SELECT *, unnest(range(1, 10)) AS digit FROM src_orders WHERE o_totalprice >= 1)
+        GROUP BY o_clerk, digit
+    )
+    SELECT o_clerk, value_count, avg(abs(gap)) AS mean_deviation,
+           value_count * sum(gap * gap / expected) AS chi_square,
+           chi_square > 26.12 AND mean_deviation > 0.015 AS is_suspect
+    FROM shares GROUP BY o_clerk, value_count
+"""

@@ -79,8 +79,6 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store what normal lines look like, score all valid lines and rank the odd ones."""
-    source, lake = Source.folder(spark, data_dir), Lakehouse.scratch(spark)
-    tables = (source[name] for name in ("lineitem", "orders", "part", "partsupp"))
-    lines = materialize(line_anomalies.describe_lines(*tables))
+    lines, lake = learning.line_features(Source.folder(spark, data_dir)), Lakehouse.scratch(spark)
     learning.learn_normal_lines(lines, lake)
     return learning.rank_unusual_lines(lines, lake)

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.finance.controls import revenue_by_outcome
+from tallyhouse.finance.triage import triage
 from tallyhouse.ledger import AMOUNT, ORDERS, TABLES
+from tallyhouse.operators.audits import audit_contents
 from tallyhouse.operators.conform import conform_types
 from tallyhouse.operators.frames import local_frame
-from tallyhouse.plans import bronze, medallion, silver
+from tallyhouse.plans import bronze, medallion, merge, silver
 from tallyhouse.plans.reporting import log
 from tallyhouse.queries.sql_terms import BILLED, LINE_RULES, NET, SEGMENTS, stacked
 from tallyhouse.queries.validation import CROSS_TABLE_CHECKS_SQL, VALIDATE_TABLE_LOCAL_SQL
@@ -14,6 +17,23 @@ from tallyhouse.sources.extract import Source, read_table
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
 
 
+def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines exactly as the source delivers them."""
+    return Source.folder(spark, data_dir)["lineitem"]
+
+
+SOURCE_SCAN_SQL = "SELECT * FROM src_lineitem"
+
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the current copy of the orders with the extract, and return the stored rows."""
+    orders = Source.folder(spark, data_dir)["orders"]
+    return merge.store_snapshot(ORDERS, orders, Lakehouse.scratch(spark))
+
+
+TABLE_OVERWRITE_SQL = "SELECT * FROM src_orders"
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eight tables into bronze, and return the audit of what was stored."""
     load = bronze.ingest(Source.folder(spark, data_dir), Lakehouse.scratch(spark))
@@ -42,6 +62,19 @@ def bronze_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.spot_check(bronze.ingest_table(source, lake, "customer"), "c_custkey")
 
 
+def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load bronze, and compare each stored table with its source by row count and by content."""
+    source = Source.folder(spark, data_dir)
+    return audit_contents(source, bronze.ingest_all(source, Lakehouse.scratch(spark)))
+
+
+ROW_COUNT_AUDIT_SQL = f"""
+    SELECT table_name, source_count AS expected_count, bronze_count AS written_count, difference,
+           true AS content_matches
+    FROM ({BRONZE_INGEST_SQL})
+"""
+
+
 def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze, and list the tables that the catalog then has, with their size and revenue."""
     lake = Lakehouse.scratch(spark)
@@ -237,3 +270,17 @@ SILVER_QUARANTINE_SQL = f"WITH {ROW_OUTCOMES}" + stacked(
     f"SELECT '{name}' AS table_name, outcome, count(*) AS row_count FROM judged_{name} GROUP BY ALL"
     for name in TABLES
 )
+
+
+def quarantined_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much net revenue the quarantine would hold back, and why, without publishing anything."""
+    lines = triage(Source.folder(spark, data_dir).open_all())["lineitem"]
+    return revenue_by_outcome(lines.with_outcomes())
+
+
+QUARANTINED_REVENUE_SQL = f"""
+    WITH {ROW_OUTCOMES}
+    SELECT outcome, count(*) AS line_count, coalesce(sum({NET}), 0) AS net_revenue,
+           net_revenue / nullif(sum(net_revenue) OVER (), 0) AS revenue_share
+    FROM judged_lineitem GROUP BY outcome
+"""

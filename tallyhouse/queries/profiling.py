@@ -15,6 +15,8 @@ from tallyhouse.queries.validation import CHECK_UNIQUE_SQL, VALIDATE_REFERENTIAL
 from tallyhouse.sources.extract import Source, read_table
 from tallyhouse.sources.lakehouse import Lakehouse
 
+_FEEDS = (ORDER_CHANGES.name, LINE_CHANGES.name)
+
 
 def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each table."""
@@ -212,6 +214,27 @@ PROFILE_DRIFT_SQL = f"""
     FROM years
 """
 
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, how many changes there were, and how many came again or came late."""
+    feeds = {name: read_table(spark, data_dir, name) for name in _FEEDS}
+    return profiling.per_table(feeds, profiles.feed_health)
+
+
+FEED_HEALTH_SQL = stacked(
+    f"""
+        SELECT '{name}' AS table_name, changed_at::DATE AS change_date,
+               count(DISTINCT change_id) AS changes,
+               count(DISTINCT change_id) FILTER (op = 'D') AS deletes,
+               count(*) - changes AS repeated_deliveries,
+               count(DISTINCT change_id) FILTER (received_at > changed_at + INTERVAL 10 MINUTE)
+                   AS late_changes,
+               max(date_sub('second', changed_at, received_at)) AS longest_delay_seconds
+        FROM {name} GROUP BY change_date
+    """
+    for name in _FEEDS
+)
+
 # Each delivered table with the ledger table whose columns it is expected to have.
 DELIVERIES = {
     **{table: table for table in TABLES if table != "partsupp"},

@@ -166,6 +166,33 @@ MISMATCH_SPIKES_SQL = f"""
 """
 
 
+def desk_mismatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each billing desk's mismatch rate, and whether it is too high for that of the other desks."""
+    return mismatches.desk_rates(_reconciled(spark, data_dir))
+
+
+DESK_MISMATCH_RATES_SQL = f"""
+    WITH desks AS (
+        SELECT o_clerk, count(*) AS total_orders,
+               count(*) FILTER (difference > 0.01) AS mismatched_orders,
+               coalesce(sum(difference) FILTER (difference > 0.01), 0) AS discrepancy_amount
+        FROM {compared()} GROUP BY ALL
+    ), rates AS (
+        SELECT *, mismatched_orders / total_orders AS mismatch_rate,
+               (
+                   SELECT sum(mismatched_orders) / sum(total_orders) FROM desks other
+                   WHERE other.o_clerk IS DISTINCT FROM this.o_clerk
+               ) AS baseline_rate
+        FROM desks this
+    )
+    SELECT *,
+           baseline_rate + 3 * sqrt(baseline_rate * (1 - baseline_rate) / total_orders)
+               AS upper_limit,
+           coalesce(mismatch_rate > upper_limit, false) AS is_outlier
+    FROM rates
+"""
+
+
 def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole mismatch trend in one row, without storing anything."""
     return mismatches.summarize_trend(monthly_mismatch_trend(spark, data_dir))

@@ -17,6 +17,24 @@ def test_the_layers_can_be_loaded_one_command_at_a_time(lake, folders, caplog):
     assert "Buyer 2" in caplog.text and "OK: 0 orders are mismatched" in caplog.text
 
 
+def test_a_dirty_source_is_loaded_with_a_quarantine_and_then_kept_current(lake, folders, caplog):
+    target = ["--namespace", lake.namespace, "--source", folders["unruly"]]
+    assert main(["run", "--quarantine", *target]) == 0
+    assert "duplicate_key" in caplog.text and "OK: 0 orders are mismatched" in caplog.text
+    assert [len(lake.tables(layer)) for layer in (Layer.QUARANTINE, Layer.GOLD)] == [8, 4]
+    for command in (["refresh"], ["history"], ["follow", "orders"]):
+        assert main([*command, *target]) == 0
+    assert "ALERT" in caplog.text
+    assert lake.tables(Layer.CURRENT) == ["changed_orders", "order_history"]
+
+
+def test_models_learned_from_one_source_score_another(lake, folders):
+    assert main(["learn", "--namespace", lake.namespace, "--source", folders["unruly"]]) == 0
+    assert main(["score", "--namespace", lake.namespace, "--source", folders["tidy"]]) == 0
+    stored = lake.read_all(Layer.MODEL, ("clustered_customers", "scored_orders", "scored_lines"))
+    assert [rows.count() for rows in stored.values()] == [2, 5, 5]
+
+
 def test_a_query_writes_its_result(spark, folders, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "top_suppliers", "--source", folders["tidy"], "--output", output]) == 0

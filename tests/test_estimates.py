@@ -254,6 +254,17 @@ def test_planted_oddities_rank_first_and_name_their_factor(spark, tmp_path):
     assert all(row.anomaly_score > line_anomalies.ANOMALY_DISTANCE for row in ranked.values())
 
 
+def test_lines_of_unseen_years_are_held_against_the_nearest_model(spark):
+    def lines(levels: dict[int, float]):
+        rows = [(year, *[level] * len(line_anomalies.FEATURES)) for year, level in levels.items()]
+        features = ", ".join(f"{feature} double" for feature in line_anomalies.FEATURES)
+        return local_frame(spark, rows, f"order_year int, {features}")
+
+    model = line_anomalies.fit(lines({1995: 1.0, 1997: 2.0}))
+    scored = line_anomalies.score(lines({1990: 1.0, 1996: 1.0, 2001: 2.0}), model)
+    assert rows_of(scored, "order_year", "anomaly_score") == [(1990, 0), (1996, 0), (2001, 0)]
+
+
 @pytest.mark.parametrize("name", [n for n in all_queries() if hasattr(estimates, n)])
 def test_an_empty_ledger_gives_only_the_fixed_rows(spark, folders, name):
     fixed_rows = {"approx_distinct_profile": 61, "revenue_forecast": 12}

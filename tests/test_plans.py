@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import collapse
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import has_small_groups, scan_in_order
+from tallyhouse.queries import marts, profiling, questions, reconciliation, validation
+from tallyhouse.sources.blocks import KeyBlocks
 from tests.comparing import executed_plan
 
 ROWS = 60_000
@@ -40,3 +43,50 @@ def test_lookups_in_a_row_spread_a_hot_key_over_tasks(as_if_large, lopsided, how
     once = lookup(lopsided, counts, ["key"], how)
     twice = lookup(once, counts.toDF("key", "again"), ["key"], "left")
     assert largest_share_of_a_task(twice) < 0.15
+
+
+def test_a_hot_group_is_sorted_by_many_tasks(as_if_large, lopsided):
+    assert has_small_groups(lopsided.where("key > 0"), ["key"])
+    assert not has_small_groups(lopsided, ["key"])
+    numbered = scan_in_order(lopsided, ["x"], group_by=["key"], sums={"number": F.lit(1)})
+    files = lopsided.sparkSession.read.parquet(*numbered.inputFiles())
+    (largest,) = collapse(files, "_metadata.file_name").agg(F.max("copies")).first()
+    assert largest < 0.15 * ROWS
+    assert numbered.agg(F.max("number")).first()[0] == ROWS // 2
+
+
+def test_a_hot_block_is_written_by_many_tasks(as_if_large, lopsided):
+    assert largest_share_of_a_task(KeyBlocks("key", 1000).arrange(lopsided)) < 0.15
+
+
+def scanned_columns(plan: str) -> list[set[str]]:
+    """The columns that each file scan of the plan reads."""
+    return [set(re.findall(r"(\w+):", read)) for read in re.findall("ReadSchema: (.*)", plan)]
+
+
+def test_a_mart_reads_only_the_columns_it_needs(spark, folders):
+    scans = scanned_columns(executed_plan(marts.gold_customer_revenue(spark, folders["tidy"])))
+    assert sorted(map(sorted, scans)) == [
+        ["c_custkey", "c_mktsegment", "c_name"],
+        ["l_discount", "l_extendedprice", "l_orderkey"],
+        ["o_custkey", "o_orderkey"],
+    ]
+
+
+def test_the_report_year_reaches_the_scan(spark, folders):
+    plan = executed_plan(questions.revenue_bridge(spark, folders["tidy"]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(o_orderdate,1997-01-01\)", plan)
+
+
+@pytest.mark.parametrize("query", [validation.check_predicate, profiling.profile_columns])
+def test_all_rules_or_columns_of_a_table_share_one_scan(spark, folders, query):
+    assert len(scanned_columns(executed_plan(query(spark, folders["tidy"])))) == 8
+
+
+@pytest.mark.parametrize(
+    "query", [questions.top_customers, questions.top_suppliers, reconciliation.worst_discrepancies]
+)
+def test_a_top_list_neither_sorts_nor_broadcasts_a_table(spark, folders, as_if_large, query):
+    plan = executed_plan(query(spark, folders["tidy"]))
+    assert "TakeOrderedAndProject" in plan
+    assert not re.search("rangepartitioning|Broadcast|CartesianProduct|Python", plan)

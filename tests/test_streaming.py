@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import Lakehouse, Source
 from tallyhouse.ledger import LINE_CHANGES, ORDER_CHANGES
+from tallyhouse.operators import ordered
 from tallyhouse.queries import streams
 from tallyhouse.sources.extract import read_feed
 from tallyhouse.streaming import line_feed, microbatch, order_views
@@ -128,6 +129,14 @@ class TestBatchesAndRestarts:
         bumpy_runs[name].result()
 
 
+def test_alerts_are_the_same_when_orders_are_cut_into_slices(
+    spark, folders, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(ordered, "SMALL_GROUP", 0)
+    alerts = streams.stream_mismatch_alerts(spark, folders["unruly"])
+    assert_matches_sql(alerts, streams.STREAM_MISMATCH_ALERTS_SQL, folders["unruly"])
+
+
 def test_a_late_change_withdraws_an_alert(spark, lake, tmp_path):
     source = frames(spark, tidy())
     deliver(tmp_path, line_changes=[change(1, "U", 5, line(14, 1, "60.00"))])
