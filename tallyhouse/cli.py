@@ -14,7 +14,7 @@ from tallyhouse.finance.questions import REPORT_YEAR
 from tallyhouse.ledger import LINE_CHANGES, LINEITEM, ORDER_CHANGES, ORDERS, TABLES
 from tallyhouse.operators.checks import ChecksFailed
 from tallyhouse.plans import bronze, gold, learning, medallion, merge, monitoring, profile, silver
-from tallyhouse.plans.finance_report import answer_questions
+from tallyhouse.plans.finance_report import answer_questions, dashboard_datasets
 from tallyhouse.plans.reporting import log, report
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings
@@ -81,6 +81,10 @@ class Commands:
         """Answer the four finance questions from gold."""
         answer_questions(self._lake, self._options.year, self._settings)
 
+    def dashboard(self) -> None:
+        """Store the dashboard's four datasets, computed from gold."""
+        self._lake.replace_all(Layer.DASHBOARD, dashboard_datasets(self._lake, self._options.year))
+
     def monitor(self) -> None:
         """Reconcile silver's order totals, store the monthly trend and evaluate the alert."""
         medallion.monitor_silver(self._lake, self._settings)
@@ -154,8 +158,8 @@ class Commands:
 
     def queries(self) -> None:
         """List the ready-made queries."""
-        for name, query in all_queries().items():
-            print(f"{name:32} {inspect.getdoc(query.run)}")
+        purposes = {name: inspect.getdoc(query.run) for name, query in all_queries().items()}
+        print("\n".join(f"{name:32} {purpose}" for name, purpose in purposes.items()))
 
     def query(self) -> None:
         """Run a ready-made query on the source folder."""
@@ -183,7 +187,8 @@ class Commands:
     @cached_property
     def _lake(self) -> Lakehouse:
         options = self._options
-        return Lakehouse(self._spark, options.namespace, options.target, file_format=options.format)
+        naming = {"prefix": options.prefix, "file_format": options.format}
+        return Lakehouse(self._spark, options.namespace, options.target, **naming)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -191,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--source", help="folder with src_<table>.parquet and the change feeds")
     shared.add_argument("--source-namespace", help="read the eight tables from a catalog instead")
     shared.add_argument("--namespace", default="finance", help="namespace of the published tables")
+    shared.add_argument("--prefix", default="finance", help="first part of their names")
     shared.add_argument("--target", help="folder for their files; by default the namespace's own")
     shared.add_argument("--format", default="parquet", help="their file format")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -213,7 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     commands["gold"].add_argument(
         "--after-quarantine", action="store_true", help="allow for the quarantined lines' revenue"
     )
-    commands["report"].add_argument("--year", type=int, default=REPORT_YEAR)
+    for name in ("report", "dashboard"):
+        commands[name].add_argument("--year", type=int, default=REPORT_YEAR)
     commands["follow"].add_argument("stream", choices=STREAMS)
     commands["follow"].add_argument("--every", help="keep running at an interval, as '5 minutes'")
     commands["query"].add_argument("name", choices=all_queries(), metavar="NAME")

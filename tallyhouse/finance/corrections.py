@@ -1,13 +1,18 @@
 """An extract of orders and lines, together with the changes made since it was taken."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.finance.marts import with_line_totals
+from tallyhouse.functions.money import net_revenue, or_zero
 from tallyhouse.ledger import LINE_CHANGES, LINEITEM, ORDER_CHANGES, ORDERS
-from tallyhouse.operators.changes import apply_changes, is_delete
-from tallyhouse.operators.joins import KeySet
+from tallyhouse.operators.changes import apply_changes, before_and_after, is_delete
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.keyset import KeySet
 from tallyhouse.sources.extract import read_table
 
 BILLED_LINE = (*LINEITEM.key, "l_extendedprice", "l_discount", "l_tax")
@@ -22,17 +27,62 @@ class Corrections:
     order_changes: DataFrame
     line_changes: DataFrame
 
-    def touched_headers(self) -> DataFrame:
-        """Every customer and date that an order with a changed header or line has ever had.
+    def only_changed(self) -> Self:
+        """The same changes, with the extract cut down to the orders that they concern."""
+        amended = self.line_changes.select("l_orderkey")
+        changed = KeySet(self.order_changes.select("o_orderkey").union(amended))
+        return replace(
+            self,
+            orders=changed.pick(self.orders, "o_orderkey"),
+            lineitem=changed.pick(self.lineitem, "l_orderkey"),
+        )
+
+    def values_ever_held(self, column: str) -> DataFrame:
+        """Every value of the header `column` that a changed order has had.
 
         Superseded values are included: an earlier refresh may have booked the order under them.
         """
-        amended = self.line_changes.select("l_orderkey")
-        changed = self.order_changes.select("o_orderkey").union(amended)
-        before = KeySet(changed).pick(self.orders, "o_orderkey")
-        since = self.order_changes.where(~is_delete())
-        columns = ["o_custkey", "o_orderdate"]
-        return before.select(columns).union(since.select(columns))
+        before = self.only_changed().orders
+        return before.select(column).union(self.order_changes.where(~is_delete()).select(column))
+
+    def effects(self, *columns: str) -> DataFrame:
+        """Each header row that a changed order had or has, with `columns` and what it moves.
+
+        The `line_effect` is the net revenue that the line changes alone would add, and the
+        `header_effect` is the rest. `orders` is -1 for a row that went, 1 for a new one, else 0.
+        """
+        changed = self.only_changed()
+        headers = changed.orders.select(*ORDERS.key, *columns)
+        lines = changed.lineitem.select(*LINEITEM.key, "l_extendedprice", "l_discount")
+        was, now = F.col("in_before"), F.col("in_after")
+        revenue = with_line_totals(
+            before_and_after(headers, self.order_changes, ORDERS.key),
+            before_and_after(lines, self.line_changes, LINEITEM.key),
+            "left",
+            old_lines=F.when(was, net_revenue()),
+            new_lines=F.when(now, net_revenue()),
+        )
+        old = or_zero(F.when(was, F.col("old_lines")))
+        halfway = or_zero(F.when(was, F.col("new_lines")))
+        new = or_zero(F.when(now, F.col("new_lines")))
+        return revenue.select(
+            *columns,
+            (halfway - old).alias("line_effect"),
+            (new - halfway).alias("header_effect"),
+            (now.cast("int") - was.cast("int")).alias("orders"),
+        )
+
+    def account_movements(self) -> DataFrame:
+        """Rows that, added to the extract's `account_sums`, give those after the changes.
+
+        Only changed orders take part, so a large customer's other orders are not added up again.
+        A customer whom an order has left again gets a row too, which moves nothing.
+        """
+        moved = self.effects("o_custkey").selectExpr(
+            "o_custkey", "line_effect + header_effect AS net", "orders AS keyed_orders", "orders"
+        )
+        named_in_changes = self.order_changes.where(~is_delete()).select("o_custkey")
+        return union_all([moved, named_in_changes]).where(F.isnotnull("o_custkey"))
 
     def orders_after(self, *columns: str) -> DataFrame:
         """The key and the given columns of all orders after the changes."""

@@ -23,6 +23,12 @@ from tallyhouse.operators.joins import lookup
 
 CUSTOMER_GRAIN = ("c_custkey", "c_name", "c_mktsegment")
 SUPPLIER_GRAIN = ("s_suppkey", "s_name")
+# The marts that account for all net revenue, each with the column that holds it.
+NET_REVENUE_COLUMNS = {
+    "customer_revenue": "total_net_revenue",
+    "yearly_revenue": "net_revenue_discount",
+    "supplier_performance": "supplier_net_revenue",
+}
 
 
 def line_amounts(lineitem: DataFrame) -> DataFrame:
@@ -78,16 +84,27 @@ def with_customers(revenue: DataFrame, customer: DataFrame, *attributes: str) ->
     return lookup(revenue, accounts, {"o_custkey": "c_custkey"})
 
 
+def account_sums(revenue: DataFrame) -> DataFrame:
+    """Per `o_custkey`, the additive parts of its figures."""
+    return sum_by(
+        revenue.where(F.isnotnull("o_custkey")),
+        "o_custkey",
+        net=F.col("net"),
+        keyed_orders=F.isnotnull("o_orderkey").cast("int"),
+        orders=F.lit(1),
+    )
+
+
 def customer_revenue(customer: DataFrame, revenue: DataFrame) -> DataFrame:
     """Net revenue, orders and average order value of every customer, zero for those without orders.
 
     An order without lines counts as an order worth nothing.
     """
-    accounts = revenue.groupBy("o_custkey").agg(
-        F.sum("net").alias("net"),
-        F.count("o_orderkey").alias("keyed_orders"),
-        F.count("*").alias("orders"),
-    )
+    return customer_figures(customer, account_sums(revenue))
+
+
+def customer_figures(customer: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The customer mart, given the `account_sums`."""
     customers = collapse(customer, *CUSTOMER_GRAIN)
     return lookup(customers, accounts, {"c_custkey": "o_custkey"}, "left").select(
         *CUSTOMER_GRAIN,

@@ -37,9 +37,14 @@ def largest_customers(customer_revenue: DataFrame, k: int = TOP_CUSTOMERS) -> Da
 def revenue_ordered_in(
     orders: DataFrame, lineitem: DataFrame, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """The yearly mart's row for `year`, if any, without reading the orders of other years."""
+    """The yearly mart's row for `year`, if any, without reading the orders of other years.
+
+    Order keys are issued in sequence, so the year's range of keys also rules out most lines.
+    """
     of_year = orders.where(in_year("o_orderdate", year))
-    return marts.yearly_revenue(marts.order_revenue(of_year, lineitem))
+    first, last = (of_year.agg(end("o_orderkey")).scalar() for end in (F.min, F.max))
+    lines = lineitem.where(F.col("l_orderkey").between(first, last))
+    return marts.yearly_revenue(marts.order_revenue(of_year, lines))
 
 
 def revenue_bridge(yearly_revenue: DataFrame, year: int = REPORT_YEAR) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyhouse.functions.money import (
 )
 from tallyhouse.functions.periods import month_label
 from tallyhouse.operators.frames import collapse
-from tallyhouse.operators.joins import KeySet
+from tallyhouse.operators.keyset import KeySet
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.ranking import top
 from tallyhouse.sources.scratch import materialize

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.finance.corrections import Corrections
-from tallyhouse.finance.marts import having_lines, with_line_totals
-from tallyhouse.functions.money import net_revenue, or_zero, ratio, total
+from tallyhouse.finance.marts import having_lines, order_revenue
+from tallyhouse.functions.money import or_zero, ratio, total
 from tallyhouse.functions.periods import month_label, month_start, month_window
-from tallyhouse.ledger import LINEITEM, ORDERS
-from tallyhouse.operators.changes import before_and_after
+from tallyhouse.operators.frames import union_all
 
 
 def revenue_by_month(revenue: DataFrame) -> DataFrame:
@@ -70,29 +69,18 @@ def comparable_periods(revenue: DataFrame) -> DataFrame:
 def restate_revenue(corrections: Corrections) -> DataFrame:
     """Each month's revenue as reported and as restated, with the effect of either feed.
 
-    The `line_effect` is that of the line changes alone, and the `header_effect` is the rest. All
-    three states come from one pass over the lines.
+    The effects come from the changed orders alone, so the other lines never meet the feeds.
     """
-    was, now = F.col("in_before"), F.col("in_after")
-    orders = corrections.orders.select(*ORDERS.key, "o_orderdate")
-    lines = corrections.lineitem.select(*LINEITEM.key, "l_extendedprice", "l_discount")
-    lines = before_and_after(lines, corrections.line_changes, LINEITEM.key)
-    revenue = with_line_totals(
-        before_and_after(orders, corrections.order_changes, ORDERS.key),
-        lines.withColumn("net", net_revenue()),
-        "left",
-        old_lines=F.when(was, F.col("net")),
-        new_lines=F.when(now, F.col("net")),
-    )
-    months = revenue.groupBy(month_start("o_orderdate").alias("month")).agg(
-        total(F.when(was, F.col("old_lines"))).alias("reported_revenue"),
-        total(F.when(was, F.col("new_lines"))).alias("halfway"),
-        total(F.when(now, F.col("new_lines"))).alias("restated_revenue"),
-    )
-    return months.select(
-        month_label("month").alias("order_year_month"),
-        "reported_revenue",
-        (F.col("halfway") - F.col("reported_revenue")).alias("line_effect"),
-        (F.col("restated_revenue") - F.col("halfway")).alias("header_effect"),
-        "restated_revenue",
+    reported = order_revenue(corrections.orders, corrections.lineitem)
+    effects = ("line_effect", "header_effect")
+    return (
+        union_all([reported, corrections.effects("o_orderdate")])
+        .groupBy(month_start("o_orderdate").alias("month"))
+        .agg(total("net").alias("reported_revenue"), *(total(e).alias(e) for e in effects))
+        .select(
+            month_label("month").alias("order_year_month"),
+            "reported_revenue",
+            *effects,
+            F.expr("reported_revenue + line_effect + header_effect").alias("restated_revenue"),
+        )
     )

@@ -4,11 +4,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, ratio, total
+from tallyhouse.functions.periods import month_window
 from tallyhouse.operators.frames import union_all
 
 HISTORY_YEARS = 6
 # Each year counts this much of the one after it, so the fit follows a growth rate that drifts.
 YEARLY_DECAY = 0.7
+# A month counts as at most this many median deviations off, about three standard deviations.
+MAX_DEVIATIONS = 4.5
+
+
+def _tamed_history(monthly: DataFrame, year: int) -> DataFrame:
+    """Add `y`, the logarithm of each training month's revenue, with freak months pulled in.
+
+    One bulk order can multiply a month's revenue. What is usual is therefore taken from medians.
+    """
+    x, revenue = F.year("month_start") - year, F.col("net_revenue")
+    y, everything = F.col("y"), Window.partitionBy()
+    detrended = y - x * F.col("growth")
+    off, limit = F.col("off"), F.col("limit")
+    is_training = x.between(-HISTORY_YEARS, -1) & (revenue > 0)
+    return (
+        monthly.withColumn("y", F.when(is_training, F.log(revenue)))
+        .withColumn("growth", y - F.max(y).over(month_window("month_start", -12, -12)))
+        .withColumn("growth", or_zero(F.median("growth").over(everything)))
+        .withColumn("usual", F.median(detrended).over(Window.partitionBy(F.month("month_start"))))
+        .withColumn("off", detrended - F.col("usual"))
+        .withColumn("limit", MAX_DEVIATIONS * F.median(F.abs(off)).over(everything))
+        .select(*monthly.columns, (y - off + F.least(F.greatest(off, -limit), limit)).alias("y"))
+    )
 
 
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
@@ -21,9 +45,8 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     months = monthly.sparkSession.range(1, 13, numPartitions=1).select(
         F.make_date(F.lit(year), "id", F.lit(1)).alias("month_start")
     )
-    x, revenue = F.year("month_start") - year, F.col("net_revenue")
-    y = F.log(revenue)
-    weight = F.when(x.between(-HISTORY_YEARS, -1) & (revenue > 0), F.pow(F.lit(YEARLY_DECAY), -x))
+    x, y, revenue = F.year("month_start") - year, F.col("y"), F.col("net_revenue")
+    weight = F.when(y.isNotNull(), F.pow(F.lit(YEARLY_DECAY), -x))
 
     def mean(value: Column) -> Column:
         return ratio(F.sum(weight * value), F.sum(weight))
@@ -32,7 +55,7 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
         return F.when(F.count(weight) > 1, F.sum(weight) * (mean(a * b) - mean(a) * mean(b)))
 
     calendar_months = (
-        union_all([monthly, months])
+        union_all([_tamed_history(monthly, year), months])
         .groupBy(F.make_date(F.lit(year), F.month("month_start"), F.lit(1)).alias("month_start"))
         .agg(
             total(F.when(x == 0, revenue)).alias("actual_revenue"),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import row_hash
 from tallyhouse.operators.checks import ChecksFailed, Tables
-from tallyhouse.operators.frames import local_frame, sum_each
+from tallyhouse.operators.frames import local_frame, union_all
 
 
 def audit_row_counts(expected: Tables, written: Tables) -> DataFrame:
     """Per table, its `expected_count` and `written_count`, and the first minus the second."""
-    return _balance(expected, written, lambda _: F.lit(0)).drop("balance")
+    return _compare(expected, written, lambda _: F.lit(0)).drop("content_matches")
 
 
 def audit_contents(expected: Tables, written: Tables) -> DataFrame:
@@ -20,21 +20,32 @@ def audit_contents(expected: Tables, written: Tables) -> DataFrame:
 
     This reads both tables in full but shuffles no row. Row order is free, and repeated rows count.
     """
-    sums = _balance(expected, written, lambda columns: row_hash(columns).cast("decimal(20,0)"))
-    return sums.withColumn("content_matches", F.col("balance") == 0).drop("balance")
+    return _compare(expected, written, lambda columns: F.sum(row_hash(columns).cast("decimal(20)")))
 
 
-def _balance(expected: Tables, written: Tables, weigh: Callable[[list[str]], Column]) -> DataFrame:
-    """Count both sides, and take the written rows' weights off those of the expected ones."""
-
-    def both_sides(table: str) -> DataFrame:
-        weight = weigh(expected[table].columns)
-        before = expected[table].select(F.lit(1), F.lit(0), weight)
-        after = written[table].select(F.lit(0), F.lit(1), -weight)
-        return before.union(after).toDF("expected_count", "written_count", "balance")
-
-    sums = sum_each([both_sides(table) for table in expected], table_name=expected).fillna(0)
-    return sums.withColumn("difference", F.col("expected_count") - F.col("written_count"))
+def _compare(
+    expected: Tables, written: Tables, checksum_of: Callable[[list[str]], Column]
+) -> DataFrame:
+    def totals(table: str, side: str, df: DataFrame) -> DataFrame:
+        return df.agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias(f"{side}_count"),
+            checksum_of(expected[table].columns).alias(f"{side}_sum"),
+        )
+
+    sides = {"expected": expected, "written": written}
+    measured = (totals(t, side, tables[t]) for t in expected for side, tables in sides.items())
+    before, after = F.max("expected_count"), F.max("written_count")
+    return (
+        union_all(measured)
+        .groupBy("table_name")
+        .agg(
+            before.alias("expected_count"),
+            after.alias("written_count"),
+            (before - after).alias("difference"),
+            F.max("expected_sum").eqNullSafe(F.max("written_sum")).alias("content_matches"),
+        )
+    )
 
 
 def require_equal_counts(audit: DataFrame, gate: str) -> None:

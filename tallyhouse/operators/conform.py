@@ -2,6 +2,7 @@
 
 import datetime
 import operator
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -52,7 +53,7 @@ def parse_delimited(
     The status is the first that applies of 'header', 'field_count', 'bad_value' and 'ok'. The typed
     columns are null unless it is 'ok'. Fields are trimmed, and an empty one is a valid null.
     """
-    split = lines.withColumn("_fields", F.split(text, rf"\Q{delimiter}\E", -1))
+    split = lines.withColumn("_fields", F.split(text, re.escape(delimiter), -1))
     fields = {column: F.col(f"_text_{column}") for column in types}
     typed = split.withColumns(
         {f"_text_{column}": trim_to_null(F.get("_fields", i)) for i, column in enumerate(types)}

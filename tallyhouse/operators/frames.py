@@ -44,21 +44,9 @@ def sum_by(df: DataFrame, *keys: str, **values: Column) -> DataFrame:
     return df.select(*keys, *named(values)).groupBy(*keys).agg(*sums)
 
 
-def sum_each(frames: Sequence[DataFrame], **labels: Iterable) -> DataFrame:
-    """One row per frame, even an empty one: its entry of each label, and the sums of its columns.
-
-    All frames share one aggregate. A sum without values is null.
-    """
-    numbered = (df.withColumn("_frame", F.lit(i)) for i, df in enumerate(frames))
-    every_frame = frames[0].sparkSession.range(len(frames), numPartitions=1)
-    rows = union_all([*numbered, every_frame.select(F.col("id").cast("int").alias("_frame"))])
-    amounts = [column for column in rows.columns if column != "_frame"]
-    entries = {name: F.lit(list(values))[F.col("_frame")] for name, values in labels.items()}
-    return (
-        rows.groupBy("_frame")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(*named(entries), *amounts)
-    )
+def add_up(df: DataFrame, *keys: str) -> DataFrame:
+    """Per distinct `keys`, the sum of every other column."""
+    return sum_by(df, *keys, **{name: F.col(name) for name in df.columns if name not in keys})
 
 
 def collapse(df: DataFrame, *columns: str | Column) -> DataFrame:

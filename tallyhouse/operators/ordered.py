@@ -69,7 +69,7 @@ def scan_in_order(
     neighbours = F.broadcast(_neighbouring_slices(local, list(sums), previous, following))
     continues = F.col("_before._group") == F.col("_group")
     goes_on = F.col("_after._group") == F.col("_group")
-    return local.join(neighbours, "_slice").select(
+    return local.join(neighbours, "_slice", "left").select(
         *df.columns,
         *named({n: F.col(n) + or_zero(F.when(continues, F.col(f"_before.{n}"))) for n in sums}),
         *named({n: _across(F.col("_opens") & continues, "_before", n) for n in previous}),

@@ -1,4 +1,4 @@
-"""Exact profiles of any table. Each takes one scan per table, however many columns it covers."""
+"""Exact profiles of any table."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from fractions import Fraction
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.checks import repeated_keys
-from tallyhouse.operators.frames import collapse, named, sum_each, union_all
+from tallyhouse.operators.frames import collapse, named, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import scan_in_order
 from tallyhouse.sources.scratch import materialize
@@ -34,8 +34,7 @@ def per_table(
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count`, for empty tables too."""
-    ones = [df.select(F.lit(1).alias("row_count")) for df in tables.values()]
-    return sum_each(ones, table_name=tables).fillna(0)
+    return per_table(tables, lambda df: df.agg(F.count("*").alias("row_count")))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -126,9 +125,13 @@ def exact_quantiles(
 
     Spark's own exact percentile gathers all distinct values in one task. This one does not.
     """
-    values = df.unpivot([], list(columns), "column_name", "value").dropna()
+
+    def counted(column: str) -> DataFrame:
+        values = df.where(F.isnotnull(column)).select(F.col(column).alias("value"))
+        return collapse(values, "value").withColumn("column_name", F.lit(column))
+
     ranked = scan_in_order(
-        collapse(values, "column_name", "value"),
+        union_all(map(counted, columns)),
         ["value"],
         group_by=["column_name"],
         sums={"last_position": F.col("copies")},

@@ -1,28 +1,51 @@
 """Repeatable sampling in proportion to value."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import sum_by
 from tallyhouse.operators.ordered import scan_in_order
 
+# A page holds 256 consecutive keys.
+PAGE_BITS = 8
+
 
 def monetary_unit_sample(df: DataFrame, key: str, amount: str, points: int) -> DataFrame:
-    """Lay the keys end to end by their positive amounts, and take those under evenly spaced points.
+    """Lay the integer keys end to end by their positive amounts, and take those under the points.
 
     The points sit at the middle of `points` equal intervals. Each sampled key comes with its
     `book_value`, the `cumulative_value` up to and including it, and the number of `hits`.
+
+    As with a paper ledger, the page totals tell which pages hold a point. Only the keys of those
+    pages are then put in order, so the table itself is never sorted.
     """
-    values = (
-        df.where(F.col(key).isNotNull() & (F.col(amount) > 0))
-        .groupBy(key)
-        .agg(F.sum(amount).cast("decimal(38,2)").alias("book_value"))
-    )
-    laid_out = scan_in_order(values, [key], sums={"cumulative_value": F.col("book_value")})
-    whole = laid_out.agg(F.sum("book_value")).scalar()
 
-    def points_up_to(position: Column) -> Column:
-        return F.call_function("div", position * (2 * points) + whole, whole * 2)
+    def hits(end: str, length: str) -> Column:
+        def points_up_to(position: Column) -> Column:
+            whole = F.col("_whole")
+            return F.call_function("div", position * (2 * points) + whole, whole * 2)
 
-    end = F.col("cumulative_value")
-    hits = points_up_to(end) - points_up_to(end - F.col("book_value"))
-    return laid_out.withColumn("hits", hits.cast("int")).where(F.col("hits") > 0)
+        return (points_up_to(F.col(end)) - points_up_to(F.col(end) - F.col(length))).cast("int")
+
+    entries = df.where(F.isnotnull(key) & (F.col(amount) > 0)).select(
+        key, amount, F.shiftright(key, PAGE_BITS).alias("_page")
+    )
+    pages = scan_in_order(
+        sum_by(entries, "_page", _value=F.col(amount)), ["_page"], sums={"_end": F.col("_value")}
+    )
+    measured = pages.withColumn("_whole", pages.agg(F.sum("_value")).scalar())
+    opened = measured.where(hits("_end", "_value") > 0).select(
+        "_page", (F.col("_end") - F.col("_value")).alias("_start"), "_whole"
+    )
+
+    # At most one page per point is opened.
+    on_opened_pages = entries.join(F.broadcast(opened), "_page")
+    book_value = F.col(amount).cast("decimal(38,2)")
+    on_page_so_far = F.sum("book_value").over(Window.partitionBy("_page").orderBy(key))
+    return (
+        sum_by(on_opened_pages, *opened.columns, key, book_value=book_value)
+        .withColumn("cumulative_value", F.col("_start") + on_page_so_far)
+        .withColumn("hits", hits("cumulative_value", "book_value"))
+        .where(F.col("hits") > 0)
+        .drop(*opened.columns)
+    )

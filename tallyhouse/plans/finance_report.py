@@ -1,4 +1,4 @@
-"""Answer the four finance questions from the stored marts alone."""
+"""Answer the four finance questions, and feed the dashboard, from the stored marts alone."""
 
 from dataclasses import dataclass
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
-from tallyhouse.finance import questions
+from tallyhouse.finance import dashboards, questions
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.reporting import report
 from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings
@@ -61,3 +61,15 @@ def answer_questions(
         "top_suppliers": questions.largest_suppliers(gold["supplier_performance"]),
     }
     return FinanceReport(**for_each(lake.spark, planned, lambda name: report(name, planned[name])))
+
+
+def dashboard_datasets(lake: Lakehouse, year: int = questions.REPORT_YEAR) -> dict[str, DataFrame]:
+    """The rows behind each of the dashboard's four charts."""
+    gold = lake.read_all(Layer.GOLD)
+    views = {
+        "top_customers": dashboards.top_customers_view(gold["customer_revenue"]),
+        "revenue_methods": dashboards.revenue_methods_view(gold["yearly_revenue"], year),
+        "segment_trend": dashboards.segment_trend_view(gold["segment_yearly_order_value"]),
+        "top_suppliers": dashboards.top_suppliers_view(gold["supplier_performance"]),
+    }
+    return {name: view.by(*view.dimensions) for name, view in views.items()}

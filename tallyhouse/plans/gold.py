@@ -1,10 +1,10 @@
 """The gold layer: the four revenue marts."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.finance import marts
@@ -12,14 +12,19 @@ from tallyhouse.finance.controls import compare_layers, less_lines
 from tallyhouse.finance.corrections import Corrections
 from tallyhouse.functions.money import ONE_CENT
 from tallyhouse.operators.audits import audit_row_counts, require_equal_counts
-from tallyhouse.operators.checks import ChecksFailed
-from tallyhouse.operators.joins import KeySet
+from tallyhouse.operators.checks import ChecksFailed, Tables
+from tallyhouse.operators.frames import add_up
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.reporting import report
 from tallyhouse.sources.blocks import KeyBlocks
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
 from tallyhouse.sources.scratch import materialize, materialize_all, scratch_scope
 
+CUSTOMER_MART = (Layer.GOLD, "customer_revenue")
+# Each customer's sums in the extract behind the mart. The first refresh stores them if need be.
+OPENING_SUMS = (Layer.STATE, "opening_account_sums")
+
 
 @dataclass(frozen=True)
 class GoldRun:
@@ -40,20 +45,25 @@ class LayersDisagree(ChecksFailed):
         self.totals = totals
 
 
-def _build(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, KeyBlocks]]:
-    """The marts, sharing one join of orders and lines, and the layout that refreshes rely on."""
+def _build(tables: Tables) -> tuple[dict[str, DataFrame], KeyBlocks]:
+    """The marts, sharing one join of orders and lines, and the blocks for the customer mart."""
     revenue, blocks = run_together(
         tables["orders"].sparkSession,
         lambda: materialize(marts.order_revenue(tables["orders"], tables["lineitem"])),
         lambda: KeyBlocks.fit(tables["customer"], "c_custkey"),
     )
-    return marts.build_marts(tables, revenue), {"customer_revenue": blocks}
+    return marts.build_marts(tables, revenue), blocks
+
+
+def _replace_marts(lake: Lakehouse, built: Tables, blocks: KeyBlocks) -> dict[str, DataFrame]:
+    lake.clear(*OPENING_SUMS)
+    return lake.replace_all(Layer.GOLD, built, {"customer_revenue": blocks})
 
 
 @scratch_scope()
-def store_marts(tables: Mapping[str, DataFrame], lake: Lakehouse) -> dict[str, DataFrame]:
+def store_marts(tables: Tables, lake: Lakehouse) -> dict[str, DataFrame]:
     """Replace the marts with those of `tables` as they are, with no gate."""
-    return lake.replace_all(Layer.GOLD, *_build(tables))
+    return _replace_marts(lake, *_build(tables))
 
 
 @scratch_scope()
@@ -77,18 +87,25 @@ def publish(
     if not totals.first().passed:
         raise LayersDisagree(totals.first())
 
-    stored = lake.replace_all(Layer.GOLD, built, blocks)
+    stored = _replace_marts(lake, built, blocks)
     audit = report("Gold audit", audit_row_counts(built, stored))
     require_equal_counts(audit, "gold audit")
     return GoldRun(totals, lake.tables(Layer.GOLD), audit)
 
 
-def store_customer_revenue(tables: Mapping[str, DataFrame], lake: Lakehouse) -> DataFrame:
-    """Replace the customer mart alone, with no gate."""
+def store_customer_revenue(tables: Tables, lake: Lakehouse) -> DataFrame:
+    """Replace the customer mart alone, with no gate, ready to be refreshed."""
     customer = tables["customer"]
-    revenue = marts.order_revenue(tables["orders"], tables["lineitem"])
-    mart = marts.customer_revenue(customer, revenue)
-    return lake.replace(Layer.GOLD, "customer_revenue", mart, KeyBlocks.fit(customer, "c_custkey"))
+    accounts, blocks = run_together(
+        lake.spark,
+        lambda: _store_opening_sums(tables["orders"], tables["lineitem"], lake),
+        lambda: KeyBlocks.fit(customer, "c_custkey"),
+    )
+    return lake.replace(*CUSTOMER_MART, marts.customer_figures(customer, accounts), blocks)
+
+
+def _store_opening_sums(orders: DataFrame, lineitem: DataFrame, lake: Lakehouse) -> DataFrame:
+    return lake.replace(*OPENING_SUMS, marts.account_sums(marts.order_revenue(orders, lineitem)))
 
 
 @scratch_scope()
@@ -97,17 +114,18 @@ def refresh_customer_revenue(
 ) -> DataFrame:
     """Bring the stored customer mart up to date, and return it.
 
-    Every customer that a changed order belongs or belonged to is recomputed from its orders, and no
-    other. Since nothing is added to stored figures, a repeated refresh cannot count twice.
+    `corrections` holds the extract that the mart was built from, and all changes since. Every
+    customer that a changed order belongs or belonged to gets its sums in the extract plus what the
+    changes move. Nothing is added to the mart's own figures, so no refresh can count twice.
     """
-    affected = KeySet(corrections.touched_headers().select("o_custkey").dropna())
-    orders = materialize(
-        affected.pick(corrections.orders_after("o_custkey", "o_orderdate"), "o_custkey")
-    )
-    revenue = marts.order_revenue(orders, corrections.lines_after(of=orders))
-    mart = KeyedTable(lake, Layer.GOLD, "customer_revenue", ["c_custkey"]).require()
-    mart.replace_keys(
-        affected.keys.toDF("c_custkey"),
-        marts.customer_revenue(affected.pick(customer, "c_custkey"), revenue),
-    )
+    mart = KeyedTable(lake, *CUSTOMER_MART, ["c_custkey"]).require()
+    if not lake.exists(*OPENING_SUMS) or lake.read(*OPENING_SUMS).isEmpty():
+        _store_opening_sums(corrections.orders, corrections.lineitem, lake)
+
+    movements = materialize(add_up(corrections.account_movements(), "o_custkey"))
+    affected = movements.select(F.col("o_custkey").alias("c_custkey"))
+    opening = lookup(lake.read(*OPENING_SUMS), affected, {"o_custkey": "c_custkey"}, "semi")
+    accounts = add_up(opening.unionByName(movements), "o_custkey")
+    customers = lookup(customer, affected, ["c_custkey"], "semi")
+    mart.replace_keys(affected, marts.customer_figures(customers, accounts))
     return mart.read()

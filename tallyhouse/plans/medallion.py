@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.finance.marts import NET_REVENUE_COLUMNS
 from tallyhouse.functions.money import net_revenue
 from tallyhouse.ledger import TABLES
 from tallyhouse.operators.audits import require_equal_counts
-from tallyhouse.operators.frames import local_frame, sum_each
+from tallyhouse.operators.frames import local_frame, union_all
 from tallyhouse.plans import bronze, gold, monitoring, silver
 from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings
 from tallyhouse.sources.extract import Source
@@ -61,28 +62,25 @@ def monitor_silver(
     return monitoring.publish(orders, lineitem, lake, settings.tolerance)
 
 
-def _revenue_in(table: str) -> Column:
-    amounts = {
-        "lineitem": net_revenue,
-        "customer_revenue": lambda: F.col("total_net_revenue"),
-        "yearly_revenue": lambda: F.col("net_revenue_discount"),
-        "supplier_performance": lambda: F.col("supplier_net_revenue"),
-    }
-    return amounts[table]() if table in amounts else F.lit(None).cast("decimal(38,4)")
-
-
 def inventory(lake: Lakehouse, layers: tuple[Layer, ...] = LAYERS) -> DataFrame:
     """Each stored table's `column_count`, `row_count` and, if it holds any, its `net_revenue`."""
-    stored = {(layer, table): df for layer in layers for table, df in lake.read_all(layer).items()}
-    if not stored:
-        return local_frame(lake.spark, [], INVENTORY_SCHEMA)
-    rows = [
-        df.select(F.lit(1).alias("row_count"), _revenue_in(table).alias("net_revenue"))
-        for (_, table), df in stored.items()
+    measured = [
+        df.agg(
+            F.lit(layer.value).alias("layer"),
+            F.lit(table).alias("table_name"),
+            F.lit(len(df.columns)).alias("column_count"),
+            F.count("*").alias("row_count"),
+            _revenue_in(table).alias("net_revenue"),
+        )
+        for layer in layers
+        for table, df in lake.read_all(layer).items()
     ]
-    return sum_each(
-        rows,
-        layer=(layer.value for layer, _ in stored),
-        table_name=(table for _, table in stored),
-        column_count=(len(df.columns) for df in stored.values()),
-    ).fillna(0, "row_count")
+    return union_all(measured) if measured else local_frame(lake.spark, [], INVENTORY_SCHEMA)
+
+
+def _revenue_in(table: str) -> Column:
+    if table == "lineitem":
+        return F.sum(net_revenue())
+    if table in NET_REVENUE_COLUMNS:
+        return F.sum(NET_REVENUE_COLUMNS[table])
+    return F.lit(None).cast("decimal(38,4)")

@@ -27,9 +27,7 @@ def _versions(table: Table) -> str:
 def store_snapshot(table: Table, rows: DataFrame, lake: Lakehouse) -> DataFrame:
     """Start the current copy of `table` afresh from an extract, laid out for merges."""
     blocks = KeyBlocks.fit(rows, table.key[0])
-    if lake.exists(Layer.STATE, _versions(table)):
-        schema = lake.read(Layer.STATE, _versions(table)).schema
-        lake.replace(Layer.STATE, _versions(table), lake.spark.createDataFrame([], schema), blocks)
+    lake.clear(Layer.STATE, _versions(table), blocks)
     return lake.replace(Layer.CURRENT, table.name, select_listed(rows, table.columns), blocks)
 
 

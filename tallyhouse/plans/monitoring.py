@@ -21,7 +21,6 @@ from tallyhouse.functions.money import ONE_CENT
 from tallyhouse.functions.periods import month_label, month_start
 from tallyhouse.operators.checks import ChecksFailed
 from tallyhouse.operators.frames import sole_rows
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.reporting import log, report
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
@@ -86,13 +85,15 @@ def backfill(corrections: Corrections, lake: Lakehouse, tolerance: Decimal = ONE
 
     Other months keep their stored rows, and their orders are not reconciled again.
     """
-    month = month_start("o_orderdate").alias("month")
-    months = materialize(corrections.touched_headers().select(month).distinct())
-    dated = corrections.orders_after("o_totalprice", "o_orderdate").select("*", month)
-    orders = materialize(lookup(dated, months, ["month"], "semi", nulls_match=True))
+    trend = KeyedTable(lake, Layer.MONITORING, TREND, ["order_year_month"]).require()
+    month = month_start("o_orderdate")
+    dates = corrections.values_ever_held("o_orderdate")
+    months = report("Months to restate", dates.select(month.alias("month")).distinct())
+    starts = [start for (start,) in months.collect()]
+    is_restated = month.isin(starts) | (month.isNull() & F.lit(None in starts))
+    orders = materialize(corrections.orders_after("o_totalprice", "o_orderdate").where(is_restated))
     reconciled = reconcile_orders(orders, corrections.lines_after(of=orders), tolerance)
 
-    trend = KeyedTable(lake, Layer.MONITORING, TREND, ["order_year_month"]).require()
     labels = months.select(month_label("month").alias("order_year_month"))
     trend.replace_keys(labels, monthly_trend(reconciled))
     evaluate_alert(trend.read())

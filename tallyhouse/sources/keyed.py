@@ -99,7 +99,8 @@ class KeyedTable:
 
         def rewrite(copy: DataFrame) -> None:
             self._overwrite(copy)
-            if emptied := touched - self._blocks.holding(copy):
+            existing = touched & self._lake.partitions(*self._address)
+            if emptied := existing - self._blocks.holding(copy):
                 self._lake.empty_partitions(*self._address, self._blocks.column, emptied)
 
         if touched:

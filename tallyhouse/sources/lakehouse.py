@@ -22,6 +22,7 @@ class Layer(StrEnum):
     SILVER = "silver"
     QUARANTINE = "quarantine"
     GOLD = "gold"
+    DASHBOARD = "dashboard"
     MONITORING = "monitoring"
     CURRENT = "current"
     MODEL = "model"
@@ -118,6 +119,11 @@ class Lakehouse:
     def exists(self, layer: Layer, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
+    def partitions(self, layer: Layer, table: str) -> set[int]:
+        """The partitions that exist of a table with one integer partition column."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
+        return {int(row.partition.rpartition("=")[2]) for row in listed}
+
     def read(self, layer: Layer, table: str) -> DataFrame:
         """The stored rows, without the column that lays them out in key blocks."""
         stored = self.spark.table(self.name(layer, table))
@@ -153,6 +159,12 @@ class Lakehouse:
             lambda table: self.replace(layer, table, frames[table], (blocks or {}).get(table)),
         )
 
+    def clear(self, layer: Layer, table: str, blocks: KeyBlocks | None = None) -> None:
+        """Leave a table without rows, if it exists."""
+        if self.exists(layer, table):
+            no_rows = self.spark.createDataFrame([], self.read(layer, table).schema).limit(0)
+            self.replace(layer, table, no_rows, blocks)
+
     def write_partitions(
         self, layer: Layer, table: str, rows: DataFrame, column: str | None, mode: str = "overwrite"
     ) -> None:
@@ -184,7 +196,8 @@ class Lakehouse:
 
     def _create(self, layer: Layer, table: str, rows: DataFrame, column: str | None = None) -> None:
         name, path = self.name(layer, table), self.path(layer, table)
-        rows.write.saveAsTable(name, self.file_format, "overwrite", column, path=path)
+        writer = rows.write.options(path=path, partitionOverwriteMode="static")
+        writer.saveAsTable(name, self.file_format, "overwrite", column)
         # A micro-batch writes through a session of its own, which leaves this one's listing stale.
         self.spark.catalog.refreshTable(name)
         if column and not self.spark.table(name).inputFiles():

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import KeySet, lookup
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.keyset import KeySet
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
 from tallyhouse.sources.scratch import materialize, scratch_scope

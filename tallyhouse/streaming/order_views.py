@@ -18,7 +18,7 @@ from tallyhouse.finance.corrections import BILLED_LINE
 from tallyhouse.functions.money import ONE_CENT
 from tallyhouse.ledger import LINEITEM
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import KeySet
+from tallyhouse.operators.keyset import KeySet
 from tallyhouse.sources.blocks import KeyBlocks
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Lakehouse, Layer

@@ -12,9 +12,11 @@ def test_the_layers_can_be_loaded_one_command_at_a_time(lake, folders, caplog):
     assert main(["bronze", *target]) == 0
     assert main(["silver", *target, "--tax-range", "0", "0.05"]) == 1
     assert "tax range (2)" in caplog.text and lake.tables(Layer.SILVER) == []
-    for command in ("silver", "gold", "report", "monitor"):
+    for command in ("silver", "gold", "report", "dashboard", "monitor"):
         assert main([command, *target]) == 0
     assert "Buyer 2" in caplog.text and "OK: 0 orders are mismatched" in caplog.text
+    datasets = {name: rows.count() for name, rows in lake.read_all(Layer.DASHBOARD).items()}
+    assert datasets == dict(revenue_methods=3, segment_trend=4, top_customers=3, top_suppliers=3)
 
 
 def test_a_dirty_source_is_loaded_with_a_quarantine_and_then_kept_current(lake, folders, caplog):

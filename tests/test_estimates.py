@@ -228,6 +228,16 @@ def test_the_forecast_continues_growth_and_seasons_and_ignores_its_own_year(spar
     assert predicted == pytest.approx([*range(8, 96, 8), 48])
 
 
+def test_one_freak_month_does_not_steer_the_forecast(spark):
+    rng = random.Random(0)
+    history = {(y, m): rng.randint(990, 1010) for y in range(1992, 1998) for m in range(1, 13)}
+    history[1997, 3] *= 30
+    rows = [(datetime.date(*month, 1), Decimal(revenue)) for month, revenue in history.items()]
+    monthly = local_frame(spark, rows, "month_start date, net_revenue decimal(38,4)")
+    predicted = [row[2] for row in rows_of(forecast.forecast_year(monthly, 1998))]
+    assert predicted == pytest.approx([1000] * 12, rel=0.02)
+
+
 def test_planted_oddities_rank_first_and_name_their_factor(spark, tmp_path):
     rng = random.Random(0)
 

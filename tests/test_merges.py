@@ -89,6 +89,15 @@ def test_a_refresh_leaves_unaffected_customers_as_stored(spark, lake):
     assert rows_of(refreshed, "c_custkey", "total_orders") == [(1, -1), (2, 2), (3, -1)]
 
 
+def test_a_refresh_after_a_new_load_starts_from_the_new_extract(spark, lake):
+    tables = frames(spark, tidy())
+    gold.store_customer_revenue(tables | {"lineitem": frame(spark, LINEITEM, [])}, lake)
+    gold.store_marts(tables, lake)
+    amended = corrections(spark, line_changes=[change(1, "U", 1, line(13, 1, "10"))])
+    refreshed = gold.refresh_customer_revenue(tables["customer"], amended, lake)
+    assert (2, Decimal("109.0099")) in rows_of(refreshed, "c_custkey", "total_net_revenue")
+
+
 def test_a_backfill_replaces_only_touched_months_and_drops_emptied_ones(spark, lake):
     tables = frames(spark, tidy())
     trend = monthly_trend(reconcile_orders(tables["orders"], tables["lineitem"]))

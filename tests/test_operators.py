@@ -17,7 +17,8 @@ from tallyhouse.operators.changes import version_history
 from tallyhouse.operators.clipping import sigma_clip
 from tallyhouse.operators.components import connected_components, link_by_shared_value
 from tallyhouse.operators.frames import local_frame
-from tallyhouse.operators.joins import KeySet, lookup
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.keyset import MAX_RANGES, KeySet
 from tallyhouse.operators.metrics import MetricView
 from tallyhouse.operators.ordered import number_rows, scan_in_order
 from tallyhouse.operators.profiling import exact_quantiles
@@ -52,10 +53,14 @@ def test_a_key_set_picks_exactly_its_rows(spark, keys, picked):
     assert rows_of(wanted.pick(spark.range(10), "id")) == list(zip(picked))
 
 
-def test_each_frame_is_summed_even_if_empty(spark):
-    parts = [spark.range(4), spark.range(0), spark.range(2).toDF("other")]
-    summed = frames.sum_each(parts, name="abc")
-    assert rows_of(summed) == [("a", 6, None), ("b", None, None), ("c", None, 1)]
+def test_a_key_set_skips_the_gaps_between_its_keys(spark):
+    keys = [-(2**63), *range(0, 3000, 3), *range(90_000, 93_000), 2**63 - 1]
+    wanted = KeySet(local_frame(spark, zip(keys), "key bigint"))
+    assert len(wanted.ranges) <= MAX_RANGES
+    assert sum(last - first for first, last in wanted.ranges if first >= 0 and last < 10**6) < 6000
+    assert not any(first <= 50_000 <= last for first, last in wanted.ranges)
+    candidates = local_frame(spark, zip([*keys, 1, 50_000]), "id bigint")
+    assert rows_of(wanted.pick(candidates, "id")) == list(zip(keys))
 
 
 def test_sole_rows_have_a_key_of_their_own(spark):

@@ -37,12 +37,15 @@ def largest_share_of_a_task(df) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi"])
-def test_lookups_in_a_row_spread_a_hot_key_over_tasks(as_if_large, lopsided, how):
-    counts = collapse(lopsided, "key")
-    once = lookup(lopsided, counts, ["key"], how)
-    twice = lookup(once, counts.toDF("key", "again"), ["key"], "left")
-    assert largest_share_of_a_task(twice) < 0.15
+@pytest.mark.parametrize(
+    "kinds", ["inner left", "left left", "semi left", "anti inner", "semi anti", "left semi"]
+)
+def test_lookups_in_a_row_spread_a_hot_key_over_tasks(as_if_large, lopsided, kinds):
+    rows = lopsided
+    for step, how in enumerate(kinds.split()):
+        known = lopsided.where("key % 10 = 1" if how == "anti" else "true")
+        rows = lookup(rows, collapse(known, "key").toDF("key", f"count_{step}"), ["key"], how)
+    assert largest_share_of_a_task(rows) < 0.15
 
 
 def test_a_hot_group_is_sorted_by_many_tasks(as_if_large, lopsided):

@@ -48,7 +48,9 @@ def test_a_source_reads_catalog_tables_and_other_formats(spark, lake, tmp_path):
 
 
 @pytest.mark.parametrize("blocks", [None, TENS])
-def test_replacing_leaves_nothing_of_the_old_table(spark, lake, blocks):
+@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
+def test_replacing_leaves_nothing_of_the_old_table(spark, lake, configure, blocks, session_mode):
+    configure("spark.sql.sources.partitionOverwriteMode", session_mode)
     lake.replace(*NOTES, notes(spark, STORED), TENS)
     assert rows_of(lake.replace(*NOTES, keys(spark, 3), blocks)) == [(3,)]
     assert rows_of(spark.table(f"{lake.namespace}.finance_current_notes"), "key") == [(3,)]
