@@ -161,7 +161,8 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     def of_check(attribute: str) -> Column:
         return F.lit([getattr(check, attribute) for check in checks])[F.col("check")]
 
-    return counts.select(
+    in_given_order = counts.coalesce(1).sortWithinPartitions("check")
+    return in_given_order.select(
         of_check("name").alias("check_name"),
         of_check("table").alias("table_name"),
         "failed_rows",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.checks import repeated_keys
-from tallyhouse.operators.frames import collapse, named, union_all
+from tallyhouse.operators.frames import collapse, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import scan_in_order
 from tallyhouse.sources.scratch import materialize
@@ -19,8 +19,10 @@ def summarize_columns(
     df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:
     """One row per column: its `column_name` and the aggregates that `measures` gives for it."""
-    rows = (F.struct(F.lit(c).alias("column_name"), *named(measures(c))) for c in columns)
-    return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+    rows = [{"column_name": F.lit(column), **measures(column)} for column in columns]
+    cells = [cell for row in rows for cell in row.values()]
+    wide = df.agg(*cells).toDF(*(f"cell_{i}" for i in range(len(cells))))
+    return wide.selectExpr(f"stack({len(rows)}, {', '.join(wide.columns)})").toDF(*rows[0])
 
 
 def per_table(

@@ -18,7 +18,7 @@ from tallyhouse.finance.reconciliation import (
     reconcile_orders,
 )
 from tallyhouse.functions.money import ONE_CENT
-from tallyhouse.functions.periods import month_label, month_start
+from tallyhouse.functions.periods import month_label, month_number
 from tallyhouse.operators.checks import ChecksFailed
 from tallyhouse.operators.frames import sole_rows
 from tallyhouse.plans.reporting import log, report
@@ -86,16 +86,15 @@ def backfill(corrections: Corrections, lake: Lakehouse, tolerance: Decimal = ONE
     Other months keep their stored rows, and their orders are not reconciled again.
     """
     trend = KeyedTable(lake, Layer.MONITORING, TREND, ["order_year_month"]).require()
-    month = month_start("o_orderdate")
-    dates = corrections.values_ever_held("o_orderdate")
-    months = report("Months to restate", dates.select(month.alias("month")).distinct())
-    starts = [start for (start,) in months.collect()]
-    is_restated = month.isin(starts) | (month.isNull() & F.lit(None in starts))
+    dates, month = corrections.values_ever_held("o_orderdate"), month_number("o_orderdate")
+    label = month_label(F.min("o_orderdate")).alias("order_year_month")
+    months = report("Months to restate", dates.groupBy(month.alias("number")).agg(label))
+
+    numbers = [row.number for row in months.collect()]
+    is_restated = F.when(month.isNull(), None in numbers).otherwise(month.isin(numbers))
     orders = materialize(corrections.orders_after("o_totalprice", "o_orderdate").where(is_restated))
     reconciled = reconcile_orders(orders, corrections.lines_after(of=orders), tolerance)
-
-    labels = months.select(month_label("month").alias("order_year_month"))
-    trend.replace_keys(labels, monthly_trend(reconciled))
+    trend.replace_keys(months, monthly_trend(reconciled))
     evaluate_alert(trend.read())
     return trend.read()
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.finance import customers, movements, suppliers, trends
 from tallyhouse.operators.digits import first_digit_test
 from tallyhouse.operators.sampling import monetary_unit_sample
-from tallyhouse.queries.marts import ORDER_NET_REVENUE_SQL, revenue_per_order
+from tallyhouse.queries.marts import ORDER_NET_REVENUE_SQL, customers_and_revenue, revenue_per_order
 from tallyhouse.queries.sql_terms import CUSTOMER_LINES, NET, ORDER_LINES
 from tallyhouse.sources.extract import Source
 
@@ -13,9 +13,8 @@ from tallyhouse.sources.extract import Source
 def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per customer nation, rolled up to regions and a grand total."""
     source = Source.folder(spark, data_dir)
-    return customers.by_geography(
-        source["customer"], source["nation"], source["region"], revenue_per_order(source)
-    )
+    places = source.open("customer", "nation", "region")
+    return customers.by_geography(*places, revenue_per_order(source))
 
 
 REVENUE_BY_GEOGRAPHY_SQL = f"""
@@ -42,7 +41,7 @@ REVENUE_BY_GEOGRAPHY_SQL = f"""
 def supplier_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's net revenue set against the cost of its offers."""
     source = Source.folder(spark, data_dir)
-    return suppliers.margins(source["lineitem"], source["partsupp"])
+    return suppliers.margins(*source.open("lineitem", "partsupp"))
 
 
 SUPPLIER_MARGIN_SQL = f"""
@@ -112,7 +111,7 @@ COMPARABLE_PERIOD_REVENUE_SQL = f"""
 def revenue_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's change in net revenue, split into volume, price, discount and product range."""
     source = Source.folder(spark, data_dir)
-    return movements.revenue_variance(source["orders"], source["lineitem"])
+    return movements.revenue_variance(*source.open("orders", "lineitem"))
 
 
 REVENUE_VARIANCE_SQL = f"""
@@ -140,7 +139,7 @@ REVENUE_VARIANCE_SQL = f"""
 def backlog_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue ordered and shipped in each month, and what was still waiting at its end."""
     source = Source.folder(spark, data_dir)
-    return movements.backlog_rollforward(source["orders"], source["lineitem"])
+    return movements.backlog_rollforward(*source.open("orders", "lineitem"))
 
 
 BACKLOG_ROLLFORWARD_SQL = f"""
@@ -203,7 +202,7 @@ CUSTOMER_CONCENTRATION_SQL = f"""
 def top_customers_by_segment_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest customers of every market segment and year, with their share of it."""
     source = Source.folder(spark, data_dir)
-    return customers.leaders_by_segment_and_year(source["customer"], revenue_per_order(source))
+    return customers.leaders_by_segment_and_year(*customers_and_revenue(source))
 
 
 TOP_CUSTOMERS_BY_SEGMENT_YEAR_SQL = f"""
@@ -224,7 +223,7 @@ TOP_CUSTOMERS_BY_SEGMENT_YEAR_SQL = f"""
 def linked_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into firms by chains of shared phones or addresses, with their revenue."""
     source = Source.folder(spark, data_dir)
-    return customers.firm_revenue(source["customer"], revenue_per_order(source))
+    return customers.firm_revenue(*customers_and_revenue(source))
 
 
 LINKED_CUSTOMER_REVENUE_SQL = f"""

@@ -57,7 +57,7 @@ GOLD_INCREMENTAL_REFRESH_SQL = customer_mart(MERGED_ORDERS, MERGED_LINES)
 def monitoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mismatch trend, restate the months that the changes touch, and return it."""
     source, lake = Source.folder(spark, data_dir), Lakehouse.scratch(spark)
-    monitoring.store_trend(reconcile_orders(source["orders"], source["lineitem"]), lake)
+    monitoring.store_trend(reconcile_orders(*source.open("orders", "lineitem")), lake)
     return monitoring.backfill(read_corrections(source, data_dir), lake)
 
 

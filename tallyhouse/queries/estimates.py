@@ -10,7 +10,7 @@ from tallyhouse.models import clusters, forecast, line_anomalies, mismatch_risk
 from tallyhouse.operators import sketches
 from tallyhouse.operators.profiling import per_table
 from tallyhouse.plans import learning
-from tallyhouse.queries.marts import revenue_per_order
+from tallyhouse.queries.marts import customers_and_revenue, revenue_per_order
 from tallyhouse.sources.extract import Source
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import materialize
@@ -44,13 +44,13 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of order value, which a few bulk orders cannot distort."""
     source = Source.folder(spark, data_dir)
-    return customers.order_value_quantiles(source["customer"], revenue_per_order(source))
+    return customers.order_value_quantiles(*customers_and_revenue(source))
 
 
 def clipped_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand, the normal range of charged price against list price, with outliers removed."""
     source = Source.folder(spark, data_dir)
-    return line_anomalies.brand_price_bounds(source["lineitem"], source["part"])
+    return line_anomalies.brand_price_bounds(*source.open("lineitem", "part"))
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a scorecard from the orders before 1997, and score all later headers."""
     source, lake = Source.folder(spark, data_dir), Lakehouse.scratch(spark)
-    labelled = materialize(mismatch_risk.labelled_headers(source["orders"], source["lineitem"]))
+    labelled = materialize(mismatch_risk.labelled_headers(*source.open("orders", "lineitem")))
     is_past = F.col("o_orderdate") < RISK_TRAINED_BEFORE
     learning.learn_mismatch_risk(labelled.where(is_past), lake)
     scored = learning.score_headers(labelled.where(~is_past), lake)

@@ -10,7 +10,13 @@ from tallyhouse.sources.extract import Source
 
 def revenue_per_order(source: Source) -> DataFrame:
     """The source's `order_revenue`."""
-    return marts.order_revenue(source["orders"], source["lineitem"])
+    return marts.order_revenue(*source.open("orders", "lineitem"))
+
+
+def customers_and_revenue(source: Source) -> tuple[DataFrame, DataFrame]:
+    """The source's customers and its `order_revenue`."""
+    customer, orders, lineitem = source.open("customer", "orders", "lineitem")
+    return customer, marts.order_revenue(orders, lineitem)
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +71,7 @@ ORDER_NET_REVENUE_SQL = f"""
 def gold_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer mart: net revenue, orders and average order value of every customer."""
     source = Source.folder(spark, data_dir)
-    return marts.customer_revenue(source["customer"], revenue_per_order(source))
+    return marts.customer_revenue(*customers_and_revenue(source))
 
 
 GOLD_CUSTOMER_REVENUE_SQL = customer_mart()
@@ -86,7 +92,7 @@ GOLD_YEARLY_REVENUE_SQL = f"""
 def gold_supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier mart: net revenue and mean discount of every supplier."""
     source = Source.folder(spark, data_dir)
-    return marts.supplier_performance(source["supplier"], source["lineitem"])
+    return marts.supplier_performance(*source.open("supplier", "lineitem"))
 
 
 GOLD_SUPPLIER_PERFORMANCE_SQL = f"""
@@ -99,7 +105,7 @@ GOLD_SUPPLIER_PERFORMANCE_SQL = f"""
 def gold_segment_yearly_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment mart: average order value and orders per year and market segment."""
     source = Source.folder(spark, data_dir)
-    return marts.segment_yearly_order_value(source["customer"], revenue_per_order(source))
+    return marts.segment_yearly_order_value(*customers_and_revenue(source))
 
 
 GOLD_SEGMENT_YEARLY_ORDER_VALUE_SQL = f"""

@@ -183,7 +183,7 @@ PROFILE_RULE_BOUNDS_SQL = stacked(
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of discounts, tax rates and quantities moves from each year to the next."""
     source = Source.folder(spark, data_dir)
-    return profiles.line_drift(source["orders"], source["lineitem"])
+    return profiles.line_drift(*source.open("orders", "lineitem"))
 
 
 _VALUES_BY_YEAR = stacked(

@@ -43,7 +43,7 @@ TOP_CUSTOMERS_SHARE_SQL = f"""
 def revenue_for_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross, net and tax-inclusive revenue of the orders of 1997."""
     source = Source.folder(spark, data_dir)
-    return questions.revenue_ordered_in(source["orders"], source["lineitem"])
+    return questions.revenue_ordered_in(*source.open("orders", "lineitem"))
 
 
 REVENUE_FOR_YEAR_SQL = f"SELECT * FROM ({marts.GOLD_YEARLY_REVENUE_SQL}) WHERE year = 1997"
@@ -174,7 +174,7 @@ DASHBOARD_TOP_SUPPLIERS_SQL = f"""
 def metric_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue measures at every combination of year and market segment."""
     source = Source.folder(spark, data_dir)
-    return dashboards.revenue_view(source["customer"], marts.revenue_per_order(source)).at_grains(
+    return dashboards.revenue_view(*marts.customers_and_revenue(source)).at_grains(
         {
             "year_segment": ["year", "c_mktsegment"],
             "year": ["year"],

@@ -14,9 +14,8 @@ _WORST_FIRST = """
 """
 
 
-def _orders_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    source = Source.folder(spark, data_dir)
-    return source["orders"], source["lineitem"]
+def _orders_and_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return Source.folder(spark, data_dir).open("orders", "lineitem")
 
 
 def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,7 +181,7 @@ ORPHAN_ROWS_SQL = stacked(
 def orphan_rows_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose supplier has no offer for the product."""
     source = Source.folder(spark, data_dir)
-    return suppliers.lines_without_offer(source["lineitem"], source["partsupp"])
+    return suppliers.lines_without_offer(*source.open("lineitem", "partsupp"))
 
 
 ORPHAN_ROWS_COMPOSITE_SQL = f"""
@@ -239,7 +239,7 @@ LAYER_RECONCILIATION_SQL = f"""
 def layer_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the layers disagree: revenue that the customer mart loses or counts more than once."""
     source = Source.folder(spark, data_dir)
-    return controls.explain_gold_gap(source["customer"], source["orders"], source["lineitem"])
+    return controls.explain_gold_gap(*source.open("customer", "orders", "lineitem"))
 
 
 LAYER_GAP_BREAKDOWN_SQL = f"""

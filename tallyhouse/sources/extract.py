@@ -59,9 +59,13 @@ class Source(Mapping[str, DataFrame]):
         """The name that `table` has in the source, as recorded in lineage."""
         return self._prefix + table
 
+    def open(self, *tables: str) -> list[DataFrame]:
+        """The given tables, with their files listed and their schemas read side by side."""
+        return list(for_each(self.spark, tables, self.__getitem__).values())
+
     def open_all(self) -> dict[str, DataFrame]:
-        """All tables, with their files listed and their schemas read side by side."""
-        return for_each(self.spark, self, self.__getitem__)
+        """All tables by name, opened side by side."""
+        return dict(zip(self, self.open(*self)))
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in TABLES:

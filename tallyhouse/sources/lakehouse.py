@@ -215,11 +215,14 @@ class Lakehouse:
         return location
 
     def _register_stored_tables(self) -> None:
-        catalog = self.spark.catalog
-        for folder in files.folders_holding(self.spark, self.location, "_SUCCESS"):
-            name = f"{self.namespace}.{folder}"
-            if not folder.startswith(f"{self.prefix}_") or catalog.tableExists(name):
-                continue
-            catalog.createTable(name, f"{self.location}/{folder}", self.file_format)
-            if any(column.isPartition for column in catalog.listColumns(name)):
-                catalog.recoverPartitions(name)
+        written = files.folders_holding(self.spark, self.location, "_SUCCESS")
+        ours = (folder for folder in written if folder.startswith(f"{self.prefix}_"))
+        for_each(self.spark, ours, self._register)
+
+    def _register(self, folder: str) -> None:
+        catalog, name = self.spark.catalog, f"{self.namespace}.{folder}"
+        if catalog.tableExists(name):
+            return
+        catalog.createTable(name, f"{self.location}/{folder}", self.file_format)
+        if any(column.isPartition for column in catalog.listColumns(name)):
+            catalog.recoverPartitions(name)
