@@ -1,4 +1,14 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+
+There is no broadcast hint: Spark broadcasts a side only if it measures it to be small. Otherwise
+adaptive execution splits a hot key over many tasks, which needs no pass to find that key first. But
+it leaves two kinds of join alone, and `lookup` makes sure to be neither:
+
+- One that shares its partitioning with a step before or after it, as a join on the key that a side
+  was just grouped by does. So the join is made on copies of the key.
+- One whose hot rows are exact copies. Those compress to almost nothing, and only bytes are
+  measured. So each row takes a serial number through the shuffle.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -19,21 +29,20 @@ def lookup(
     `on` maps columns of `rows` to those of `table`, or lists names that both have. The result has
     the key under the names in `rows`. `how` is inner, left, semi or anti.
 
-    There is no broadcast hint: Spark broadcasts `table` only if it measures it to be small.
-    Otherwise adaptive execution splits a hot key of `rows` over many tasks, but only where both
-    sides come straight from a shuffle and no later step relies on their partitioning. So the join
-    is made on copies of the key, which no step before or after it is partitioned by. The price is
-    one more shuffle of the reduced side.
+    A filter that is to reach the file scan of `rows` must be applied before the lookup.
     """
     pairs = dict(on) if isinstance(on, Mapping) else dict(zip(on, on))
     ours = {f"_our_{column}": _copy_of(column) for column in pairs}
     theirs = {f"_their_{column}": _copy_of(column) for column in pairs.values()}
-    condition = [
-        F.col(a).eqNullSafe(F.col(b)) if nulls_match else F.col(a) == F.col(b)
-        for a, b in zip(ours, theirs)
-    ]
+    numbered_rows = rows.withColumns({**ours, "_serial": F.monotonically_increasing_id()})
     keyed_table = table.withColumns(theirs).drop(*pairs.values())
-    return rows.withColumns(ours).join(keyed_table, condition, how).drop(*ours, *theirs)
+
+    equals = "<=>" if nulls_match else "="
+    same_key = [F.expr(f"`{a}` {equals} `{b}`") for a, b in zip(ours, theirs)]
+    # This always holds. Since it names both sides, the serial number is kept until they meet.
+    keep_serial = F.expr(f"_serial >= 0 OR hash(`{next(iter(theirs))}`) = 0")
+    joined = numbered_rows.join(keyed_table, [*same_key, keep_serial], how)
+    return joined.drop("_serial", *ours, *theirs)
 
 
 def _copy_of(column: str) -> Column:

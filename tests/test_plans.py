@@ -48,6 +48,13 @@ def test_lookups_in_a_row_spread_a_hot_key_over_tasks(as_if_large, lopsided, kin
     assert largest_share_of_a_task(rows) < 0.15
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_spreads_exact_copies_over_tasks(as_if_large, lopsided, how):
+    copies = lopsided.withColumn("x", F.xxhash64("key") % 1000)
+    known = copies.where("key % 10 = 1" if how == "anti" else "true")
+    assert largest_share_of_a_task(lookup(copies, collapse(known, "key"), ["key"], how)) < 0.15
+
+
 def test_a_hot_group_is_sorted_by_many_tasks(as_if_large, lopsided):
     assert has_small_groups(lopsided.where("key > 0"), ["key"])
     assert not has_small_groups(lopsided, ["key"])
