@@ -14,6 +14,8 @@ from tallyhouse.sources.scratch import materialize
 
 MODEL_SCHEMA = "cluster int, centre array<double>, means array<double>, deviations array<double>"
 RESTARTS = 8
+# A run ends once no centre moves by more than this many standard deviations.
+SETTLED_WITHIN = 0.05
 # Beyond this many customers, k-means runs on the weighted cells of a grid that holds them all.
 # The cells are a tenth of a standard deviation wide, which adds about 0.003 to a squared distance.
 GRID_FROM_CUSTOMERS = 20_000
@@ -70,7 +72,10 @@ def fit(behaviour: DataFrame, k: int = 5) -> DataFrame:
 def _best_centres(cells: DataFrame, k: int) -> list[list[float]]:
     """One k-means run can end in a poor local optimum, so the best of several is kept."""
     weighted = cells.select(array_to_vector("point").alias("features"), "copies")
-    runs = (KMeans(k=k, seed=s, weightCol="copies", maxIter=50, tol=1e-2) for s in range(RESTARTS))
+    runs = (
+        KMeans(k=k, seed=seed, weightCol="copies", maxIter=50, tol=SETTLED_WITHIN)
+        for seed in range(RESTARTS)
+    )
     models = run_together(cells.sparkSession, *(partial(run.fit, weighted) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

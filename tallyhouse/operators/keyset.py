@@ -5,15 +5,16 @@ import operator
 from functools import cached_property, reduce
 from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 MAX_RANGES = 8
-# Gaps between keys are looked for on a grid of this many cells.
-RANGE_CELLS = 1000
+# Gaps are looked for between cells that each span 1% of their keys' size. Fewer than 9,000 such
+# cells cover all 64-bit integers, so a stray key does not blur the others.
+CELL_GROWTH = 0.01
 
 
 class KeySet:
@@ -21,20 +22,17 @@ class KeySet:
 
     def __init__(self, values: DataFrame):
         (self._column,) = values.columns
-        spread = Observation()
-        bulk = F.percentile_approx(self._column, [0.001, 0.999], 2000).alias("bulk")
-        self.keys = materialize(values.dropna().distinct().observe(spread, bulk))
-        self._bulk = spread.get["bulk"]
+        self.keys = materialize(values.dropna().distinct())
 
     @cached_property
     def ranges(self) -> list[tuple[int, int]]:
         """At most MAX_RANGES inclusive ranges that hold all keys and leave out the widest gaps."""
-        if not self._bulk:
-            return []
-        low, high = self._bulk
-        cell = F.width_bucket(self._column, F.lit(low), F.lit(high + 1.0), RANGE_CELLS)
-        cells = self.keys.groupBy(cell).agg(F.min(self._column), F.max(self._column))
+        key = F.col(self._column)
+        cell = F.floor(F.signum(key) * F.log1p(F.abs(key.cast("double"))) / CELL_GROWTH)
+        cells = self.keys.groupBy(cell).agg(F.min(key), F.max(key))
         spans = sorted((first, last) for _, first, last in cells.collect())
+        if not spans:
+            return []
         gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
         widest = heapq.nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
         return list(batched([spans[0][0], *chain(*sorted(widest)), spans[-1][1]], 2))

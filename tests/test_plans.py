@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import Source
 from tallyhouse.operators.frames import collapse
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.keyset import KeySet
 from tallyhouse.operators.ordered import has_small_groups, scan_in_order
-from tallyhouse.queries import marts, profiling, questions, reconciliation, validation
+from tallyhouse.queries import analysis, marts, profiling, questions, reconciliation, validation
 from tallyhouse.sources.blocks import KeyBlocks
 from tests.comparing import executed_plan
 
@@ -100,3 +102,14 @@ def test_a_top_list_neither_sorts_nor_broadcasts_a_table(spark, folders, as_if_l
     plan = executed_plan(query(spark, folders["tidy"]))
     assert "TakeOrderedAndProject" in plan
     assert not re.search("rangepartitioning|Broadcast|CartesianProduct|Python", plan)
+
+
+def test_each_task_keeps_only_its_leaders_of_a_group(spark, folders):
+    plan = executed_plan(analysis.top_customers_by_segment_year(spark, folders["tidy"]))
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan)
+
+
+def test_the_ranges_of_a_key_set_reach_the_scan(spark, folders):
+    lines = Source.folder(spark, folders["tidy"])["lineitem"]
+    plan = executed_plan(KeySet(spark.range(13, 14)).pick(lines, "l_orderkey"))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(l_orderkey,13\)", plan)
