@@ -68,12 +68,12 @@ def repeated_primary_keys(tables: Tables) -> DataFrame:
 def missing_keys(tables: Tables) -> DataFrame:
     """Per one-column foreign key, each value without a parent and the rows that wait for it."""
     return union_all(
-        missing.select(
+        missing_parents(tables, key).select(
             F.lit(key.name).alias("check_name"),
             F.col(key.columns[0]).cast("bigint").alias("missing_key"),
             "orphan_count",
         )
-        for key, missing in missing_parents(tables, SINGLE_COLUMN_FOREIGN_KEYS).items()
+        for key in SINGLE_COLUMN_FOREIGN_KEYS
     )
 
 

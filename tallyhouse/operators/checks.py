@@ -1,10 +1,12 @@
 """Data quality checks, declared as values and evaluated together in one plan."""
 
 import operator
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
+from itertools import starmap
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -110,35 +112,40 @@ def repeated_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return collapse(df, *columns).where(F.col("copies") > 1)
 
 
-def missing_parents(tables: Tables, keys: Sequence[ForeignKey]) -> dict[ForeignKey, DataFrame]:
-    """Per foreign key, the child values that no parent has, each with its `orphan_count`.
+def missing_parents(tables: Tables, key: ForeignKey) -> DataFrame:
+    """The values of the key's columns that no parent has, each with its `orphan_count`."""
+    return _missing_parents(tables, {0: key}).drop("check")
+
+
+def _missing_parents(tables: Tables, keys: Mapping[int, ForeignKey]) -> DataFrame:
+    """The same for numbered keys of one table, told apart in `check`, from one shuffle of its rows.
 
     Children and parents meet in an aggregate rather than a join, so a hot or repeated value on
-    either side shrinks before the shuffle. A key that is part of a wider one starts from the wider
-    one's counts, and the child's rows are shuffled once for both.
+    either side shrinks before the shuffle.
     """
-    missing = {}
-    for key in keys:
-        overlapping = [
-            other.columns
-            for other in keys
-            if other.table == key.table and set(key.columns) <= set(other.columns)
-        ]
-        widest = max(overlapping, key=len)
-        child = tables[key.table]
-        counted = (
-            collapse(child, *widest) if len(widest) > 1 else child.withColumn("copies", F.lit(1))
-        )
-        children = counted.select(*key.columns, "copies", F.lit(False).alias("_is_parent"))
-        parents = tables[key.parent].select(*key.parent_columns).toDF(*key.columns).dropna()
-        missing[key] = (
-            union_all([children, parents.withColumn("_is_parent", F.lit(True))])
-            .groupBy(*key.columns)
-            .agg(F.sum("copies").alias("orphan_count"), F.bool_or("_is_parent").alias("_found"))
-            .where(~F.col("_found"))
-            .drop("_found")
-        )
-    return missing
+    (table,) = {key.table for key in keys.values()}
+    columns = list(dict.fromkeys(column for key in keys.values() for column in key.columns))
+    child = tables[table].select(columns)
+    counted = collapse(child, *columns) if len(keys) > 1 else child.withColumn("copies", F.lit(1))
+
+    def if_in_key(column: str) -> Column:
+        numbers = [number for number, key in keys.items() if column in key.columns]
+        return F.when(F.col("check").isin(numbers), F.col(column))
+
+    def parents(number: int, key: ForeignKey) -> DataFrame:
+        values = tables[key.parent].select(*key.parent_columns).toDF(*key.columns).dropna()
+        return values.withColumns({"check": F.lit(number), "_is_parent": F.lit(True)})
+
+    children = counted.withColumn("check", F.explode(F.lit(list(keys)))).withColumns(
+        {column: if_in_key(column) for column in columns}
+    )
+    return (
+        union_all([children, *starmap(parents, keys.items())])
+        .groupBy("check", *columns)
+        .agg(F.sum("copies").alias("orphan_count"), F.bool_or("_is_parent").alias("_found"))
+        .where(F.isnull("_found"))
+        .drop("_found")
+    )
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -173,27 +180,38 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
 def _failures(tables: Tables, checks: Sequence[Check]) -> Iterator[DataFrame]:
     """Frames whose `weight` adds up to the count of each `check`, given by its position."""
-    position = {check.name: F.lit(i) for i, check in enumerate(checks)}
     one = F.lit(1).cast("bigint")
 
-    def tally(rows: DataFrame, check: Column, weight: Column = one) -> DataFrame:
-        return rows.select(check.alias("check"), weight.alias("weight"))
-
-    rules_by_table: dict[str, list[RowRule]] = {}
-    for check in checks:
-        if isinstance(check, RowRule):
-            rules_by_table.setdefault(check.table, []).append(check)
-        elif isinstance(check, UniqueKey):
-            yield tally(repeated_keys(tables[check.table], check.columns), position[check.name])
-        elif isinstance(check, QueryCheck):
-            yield tally(check.offenders(tables), position[check.name])
+    def tally(rows: DataFrame, check: Column | str, weight: Column | str = one) -> DataFrame:
+        return rows.select(check, weight).toDF("check", "weight")
+
+    rules_by_table: dict[str, dict[int, RowRule]] = defaultdict(dict)
+    keys_by_widest: dict[ForeignKey, dict[int, ForeignKey]] = defaultdict(dict)
+    for position, check in enumerate(checks):
+        match check:
+            case RowRule():
+                rules_by_table[check.table][position] = check
+            case ForeignKey():
+                keys_by_widest[_widest_key_around(check, checks)][position] = check
+            case UniqueKey():
+                yield tally(repeated_keys(tables[check.table], check.columns), F.lit(position))
+            case QueryCheck():
+                yield tally(check.offenders(tables), F.lit(position))
+            case _:
+                raise TypeError(f"{check!r} is not a check")
     for table, rules in rules_by_table.items():
-        broken = (F.when(rule.is_broken, position[rule.name]) for rule in rules)
-        breakers = tables[table].where(~meets_all(rules))
+        broken = (F.when(rule.is_broken, position) for position, rule in rules.items())
+        breakers = tables[table].where(~meets_all(rules.values()))
         yield tally(breakers, F.explode(F.array(*broken))).dropna(subset="check")
-    foreign_keys = [check for check in checks if isinstance(check, ForeignKey)]
-    for key, missing in missing_parents(tables, foreign_keys).items():
-        yield tally(missing, position[key.name], F.col("orphan_count"))
+    for keys in keys_by_widest.values():
+        yield tally(_missing_parents(tables, keys), "check", "orphan_count")
+
+
+def _widest_key_around(key: ForeignKey, checks: Sequence[Check]) -> ForeignKey:
+    """The foreign key with the most columns, on the same table, that `key` is a part of."""
+    siblings = (c for c in checks if isinstance(c, ForeignKey) and c.table == key.table)
+    around = (other for other in siblings if set(key.columns) <= set(other.columns))
+    return max(around, key=lambda other: len(other.columns))
 
 
 def failures_in(report: DataFrame) -> dict[str, int]:

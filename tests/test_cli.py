@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.queries.catalog import all_queries
 from tallyhouse.sources.lakehouse import Layer
 from tests.comparing import rows_of
 
@@ -37,6 +38,13 @@ def test_models_learned_from_one_source_score_another(lake, folders):
     assert [rows.count() for rows in stored.values()] == [2, 5, 5]
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["queries"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == all_queries().keys()
+    assert all(purpose.endswith(".") for purpose in listed.values())
+
+
 def test_a_query_writes_its_result(spark, folders, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "top_suppliers", "--source", folders["tidy"], "--output", output]) == 0
