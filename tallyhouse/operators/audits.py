@@ -54,9 +54,7 @@ def require_equal_counts(audit: DataFrame, gate: str) -> None:
         raise ChecksFailed(gate, {f"{table} row count": gap for table, gap in gaps.items()})
 
 
-def audit_schemas(
-    tables: Mapping[str, DataFrame], expected: Mapping[str, Iterable[str]]
-) -> DataFrame:
+def audit_schemas(tables: Tables, expected: Mapping[str, Iterable[str]]) -> DataFrame:
     """Per table, the expected column names it lacks and those it adds. Types and order are free."""
     names = local_frame(
         next(iter(tables.values())).sparkSession,

@@ -128,13 +128,14 @@ def drill(
     """
     targets = drill_targets(orders, lineitem, tolerance, count)
     copy = raise_totals(orders.withColumn("entered", F.col("o_totalprice")), targets, offset)
+    was_mismatched = (difference("entered") > tolerance).alias("was_mismatched")
     suspects = materialize(
         reconcile_orders(copy, lineitem, tolerance)
-        .select(*COMPARED, "is_mismatched", (difference("entered") > tolerance).alias("was_before"))
-        .where("is_mismatched OR was_before")
+        .select(*COMPARED, "is_mismatched", was_mismatched)
+        .where("is_mismatched OR was_mismatched")
     )
 
-    new = suspects.where("NOT was_before")
+    new = suspects.where("NOT was_mismatched")
     is_target = F.col("o_orderkey").isin(*targets)
     hit, stray = new.agg(F.count_if(is_target), F.count_if(~is_target)).first()
     errors = {"raised but not detected": len(targets) - hit, "detected but not raised": stray}
@@ -152,7 +153,7 @@ def drill(
 
 
 def _drill_by_month(suspects: DataFrame) -> DataFrame:
-    before, after = F.count_if("was_before"), F.count_if("is_mismatched")
+    before, after = F.count_if("was_mismatched"), F.count_if("is_mismatched")
     return (
         suspects.groupBy(month_label("o_orderdate").alias("order_year_month"))
         .agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.concurrency import run_together
 from tallyhouse.finance.controls import compare_bronze_and_silver
+from tallyhouse.finance.reconciliation import largest_differences, reconcile_orders
 from tallyhouse.finance.triage import Sorted, triage
 from tallyhouse.ledger import TABLES, table_named
 from tallyhouse.operators.audits import audit_row_counts, require_equal_counts
@@ -94,6 +95,9 @@ def publish(
         failures = failures_in(results[-1])
         status = "failed" if failures else "passed"
         steps[name] = Step(name, status, len(failures), sum(failures.values()))
+        if rules.ORDER_TOTALS in failures:
+            reconciled = reconcile_orders(silver["orders"], silver["lineitem"], settings.tolerance)
+            report("Largest differences", largest_differences(reconciled))
         if failures:
             raise SilverStopped(name, failures, list(steps.values()), union_all(results))
 

@@ -26,6 +26,7 @@ class RuleSettings:
 
 
 DEFAULT_SETTINGS = RuleSettings()
+ORDER_TOTALS = "order-total reconciliation"
 
 
 def _foreign_key(child: str, parent: str, *columns: str, name: str | None = None) -> ForeignKey:
@@ -99,7 +100,7 @@ def row_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[RowRule]:
 def order_total_check(settings: RuleSettings = DEFAULT_SETTINGS) -> QueryCheck:
     """Every order's total must agree with what its lines bill."""
     return QueryCheck(
-        "order-total reconciliation",
+        ORDER_TOTALS,
         "orders + lineitem",
         lambda tables: reconcile_orders(
             tables["orders"], tables["lineitem"], settings.tolerance

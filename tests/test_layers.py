@@ -93,6 +93,15 @@ def test_a_failed_step_leaves_earlier_silver_untouched(spark, lake, lines, statu
     assert rows_of(lake.read(Layer.SILVER, "orders")) == earlier
 
 
+def test_a_stop_on_order_totals_shows_the_worst_orders(spark, lake, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
+    ledger = tidy()
+    ledger["orders"][-1]["o_totalprice"] = "77.77"
+    with pytest.raises(silver.SilverStopped, match=r"order-total reconciliation \(1\)"):
+        silver.publish(frames(spark, ledger), lake)
+    assert "32.77" in caplog.text.partition("Largest differences")[2]
+
+
 def test_silver_refuses_an_unknown_table(spark, lake):
     with pytest.raises(ValueError, match="invoices"):
         silver.publish(frames(spark, tidy()) | {"invoices": spark.range(1)}, lake)
