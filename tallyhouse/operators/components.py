@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import advance, materialize
 
 
 def link_by_shared_value(df: DataFrame, node: str, value: str) -> DataFrame:
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     links = materialize(edges.select(*ends).where("node > root").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = advance(links, _large_star(links))
+        links = advance(links, _small_star(links))
     return links
 
 

@@ -3,10 +3,11 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tallyhouse.concurrency import for_each
 from tallyhouse.sources.files import OwnFolder
 
 _written_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("written", default=None)
+_folder_behind: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 @cache
@@ -44,7 +46,29 @@ def materialize(df: DataFrame) -> DataFrame:
     if (written := _written_in_scope.get()) is not None:
         written.append(folder)
     df.write.parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    stored = spark.read.schema(df.schema).parquet(folder.path)
+    _folder_behind[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that `materialize` returned, once nothing reads them any more."""
+    for frame in frames:
+        _folder_behind.pop(frame).remove()
+
+
+def advance(state: DataFrame, following: DataFrame) -> DataFrame:
+    """One step of a loop: materialize `following`, then release the `state` it was made from."""
+    stored = materialize(following)
+    release(state)
+    return stored
+
+
+def materialize_alone(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize `compute(*arguments)`, and remove all that it stored on the way."""
+    callers_scope = copy_context()
+    with scratch_scope():
+        return callers_scope.run(materialize, compute(*arguments))
 
 
 def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
