@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
     decontamination,
+    html_extraction,
     line_dedup,
     mixing,
     near_dedup,
+    personal_data,
     quality,
     secret_scan,
     sharding,
     spans,
     url_filter,
 )
+from tallyhouse.llm.labelled_pages import labelled_pages
+from tallyhouse.llm.labelled_sentences import labelled_sentences
 from tallyhouse.llm.minhash import MinHashSettings
 from tallyhouse.sources.extract import read_table
 
@@ -59,6 +63,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by an extractor trained on the built-in labelled pages."""
+    model = html_extraction.train_extractor(labelled_pages(spark))
+    extracted = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"), model)
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shuffled shards, whose counts of rows are at most one apart."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
@@ -99,3 +111,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, and which it resembles most."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.flag_contaminated(docs, benchmark)
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the patterns' finds, and all spans."""
+    tagger = personal_data.train_tagger(labelled_sentences(spark))
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"), tagger)
+    known = F.filter("spans", lambda span: span["by_pattern"])
+    return found.select(
+        "doc_id",
+        *(spans.count_of(known, kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+        F.sha2(spans.listing(known), 256).alias("base_sha256"),
+        spans.listing(F.col("spans")).alias("spans"),
+    )
