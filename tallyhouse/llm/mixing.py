@@ -5,9 +5,11 @@ its target in words, those nearest to that start in relative entropy are exponen
 
     rate = min(max_copies, exp(tilt * size ** length_power))
 
-`tilt` is the source's multiplier in the convex dual, which Newton's method finds from sums over all
-documents. Rates are then rounded into whole copies by Pareto order sampling (Rosen 1997), stopped
-where the source reaches its target. So a source misses it by at most half a document.
+`tilt` is the source's multiplier in the convex dual. Sources share no documents, so the dual falls
+apart by source, and documents of one size share a rate. The corpus is therefore summed into a
+histogram of sizes per source, and the executors run each source's Newton iterations on that.
+Rates are then rounded into whole copies by Pareto order sampling (Rosen 1997), stopped where the
+source reaches its target. So a source misses it by at most half a document.
 
 What is fitted is one row per source, and a document's copies follow from that row and its own id
 and size. Texts are therefore not shuffled, unless the sources are too many to broadcast.
@@ -16,14 +18,15 @@ A null source is a source. A text that is null or has no words has size 0 and is
 that agree in id, source and size get the same number of copies, and round as one document.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import packed, unpacked
-from tallyhouse.llm.expressions import uniform, word_count
+from tallyhouse.llm.expressions import let, uniform, word_count
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import scan_in_order
 from tallyhouse.sources.scratch import advance, materialize, release
@@ -45,7 +48,7 @@ class MixSettings:
     budget: float = 1.0
     max_copies: int = 3
     length_power: float = 1.0
-    tolerance: float = 1e-4
+    tolerance: float = 1e-9
     seed: int = 0
 
     def __post_init__(self):
@@ -55,10 +58,9 @@ class MixSettings:
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each `source` with a `weight`: `pattern` over and over, by code point order, null last."""
-    sources = docs.select("source").distinct()
-    ranked = scan_in_order(sources, [F.asc_nulls_last("source")], sums={"rank": F.lit(1)})
-    turn = ((F.col("rank") - 1) % len(pattern)).cast("int")
-    return ranked.select("source", F.lit([float(w) for w in pattern])[turn].alias("weight"))
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(pattern)
+    weight = F.lit([float(weight) for weight in pattern])[turn]
+    return docs.select("source").distinct().withColumn("weight", weight)
 
 
 def plan_mix(
@@ -93,91 +95,90 @@ def _by_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataF
 
 def _fit(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Per source its size and target, its `tilt`, and the last priority that is rounded up."""
-    histogram = materialize(sizes.groupBy("source", "size").agg(F.sum("size").alias("words")))
-    tilted = _solve_dual(histogram, _targets(histogram, weights, settings), settings)
-    release(histogram)
-    fitted = _by_source(tilted, _cutoffs(sizes, tilted, settings), "left")
-    return advance(tilted, fitted.select("source", "source_size", "target", "tilt", "cutoff"))
+    # A source of n words has fewer than the root of 2n different sizes.
+    histograms = materialize(
+        sizes.groupBy("source", "size")
+        .agg(F.sum("size").alias("words"))
+        .groupBy("source")
+        .agg(
+            F.sum("words").alias("source_size"),
+            F.sort_array(F.collect_list(F.struct("size", "words"))).alias("histogram"),
+        )
+    )
+    targeted = _by_source(histograms, _targets(histograms, weights, settings))
+    tilted = advance(histograms, targeted.withColumn("tilt", _solve_dual(settings)).drop("histogram"))
+    return advance(tilted, _by_source(tilted, _cutoffs(sizes, tilted, settings), "left"))
 
 
-def _targets(histogram: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
+def _targets(sources: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Share the budget by weight, and the excess of full sources among the others.
 
     Sources fill up in the order of room per weight. Supposing any number of the first to be full
-    leaves some words per weight for the rest, and the highest such level is the true one.
+    leaves some words per weight for the rest, and the highest such level is the true one. The
+    windows see one row per source.
     """
-    totals = histogram.groupBy("source").agg(F.sum("words").alias("source_size"))
     wanted = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     room, weight = F.col("source_size") * settings.max_copies, F.col("weight").cast("double")
-    filling = scan_in_order(
-        _by_source(totals, wanted, "left"),
-        [room / weight, "source"],
-        sums={"room_so_far": F.when(weight > 0, room), "weight_so_far": weight},
+    in_order = Window.orderBy(F.asc_nulls_last(room / weight), "source")
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    words_left = F.sum("source_size").over(every) * float(settings.budget) - F.sum(room).over(so_far)
+    weight_left = F.sum(weight).over(every) - F.sum(weight).over(so_far)
+    levels = _by_source(sources.select("source", "source_size"), wanted, "left").withColumn(
+        "level", (words_left + room) / (weight_left + weight)
     )
-    budget = filling.agg(F.sum("source_size") * float(settings.budget)).scalar()
-    weight_left = filling.agg(F.max("weight_so_far")).scalar() - F.col("weight_so_far") + weight
-    levels = filling.select(((budget - F.col("room_so_far") + room) / weight_left).alias("level"))
-    share = F.coalesce(weight * levels.agg(F.max("level")).scalar(), F.lit(0.0))
-    return filling.select("source", "source_size", F.least(room, share).alias("target"))
+    share = F.coalesce(weight * F.max("level").over(every), F.lit(0.0))
+    return levels.select("source", F.least(room, share).alias("target"))
 
 
-def _leverage(settings: MixSettings) -> Column:
-    return F.when(F.col("size") > 0, F.pow("size", settings.length_power)).otherwise(0.0)
+def _leverage(size: Column, settings: MixSettings) -> Column:
+    return F.when(size > 0, F.pow(size, settings.length_power)).otherwise(0.0)
 
 
-def _rate(settings: MixSettings) -> Column:
-    return F.least(F.exp(F.col("tilt") * _leverage(settings)), F.lit(float(settings.max_copies)))
+def _rate(tilt: Column, size: Column, settings: MixSettings) -> Column:
+    return F.least(F.exp(tilt * _leverage(size, settings)), F.lit(float(settings.max_copies)))
 
 
-def _solve_dual(histogram: DataFrame, targets: DataFrame, settings: MixSettings) -> DataFrame:
-    """Add each source's `tilt`. Documents of one size share a rate, so a histogram stands for them."""
-    target, all_copies_tilt = F.col("target"), F.log(F.lit(settings.max_copies + 1.0))
-    full = target >= F.col("source_size") * settings.max_copies
-    start = {
-        "tilt": F.when(full, all_copies_tilt).when(target == 0, NO_COPIES_TILT).otherwise(0.0),
-        "low": F.lit(NO_COPIES_TILT),
-        "high": all_copies_tilt,
-        "settled": full | (target == 0),
-    }
-    state = materialize(targets.withColumns(start))
-    for _ in range(MAX_NEWTON_STEPS):
-        if not state.where(~F.col("settled")).count():
-            return state
-        state = advance(state, _newton_step(histogram, state, settings))
-    raise ArithmeticError(f"the rates did not settle within {MAX_NEWTON_STEPS} steps")
-
-
-def _newton_step(histogram: DataFrame, state: DataFrame, settings: MixSettings) -> DataFrame:
-    """Sources share no documents, so the Hessian is diagonal and all of them step at once.
+def _solve_dual(settings: MixSettings) -> Column:
+    """The tilt at which a source's `histogram` yields its `target`, by Newton's method.
 
     The limit on copies puts kinks into the gradient. A step that would leave the interval known to
     hold the solution halves that interval instead.
     """
-    rate, tilt = _rate(settings), F.col("tilt")
-    words = F.col("words") * rate
-    sums = (
-        _by_source(histogram, state)
-        .groupBy(*state.columns)
-        .agg(
-            (F.sum(words) - F.col("target")).alias("gradient"),
-            F.sum(F.when(rate < settings.max_copies, words * _leverage(settings))).alias("hessian"),
-        )
-    )
-    gradient = F.col("gradient")
-    settled = F.col("settled") | (F.abs(gradient) <= F.col("target") * settings.tolerance)
-    low = F.when(gradient < 0, tilt).otherwise(F.col("low"))
-    high = F.when(gradient > 0, tilt).otherwise(F.col("high"))
-    newton = tilt - F.try_divide(gradient, F.col("hessian"))
-    stepped = F.when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
-    # Single precision hides the order in which the sums were added up, so reruns agree.
-    moved = F.when(settled, tilt).otherwise(stepped.cast("float").cast("double"))
-    changes = {"tilt": moved, "low": low, "high": high, "settled": settled}
-    return sums.withColumns(changes).select(state.columns)
+    target, all_copies_tilt = F.col("target"), math.log(settings.max_copies + 1)
+
+    def state(tilt: Column, low: Column, high: Column) -> Column:
+        return F.struct(tilt.alias("tilt"), low.alias("low"), high.alias("high"))
+
+    def derivatives(tilt: Column) -> Column:
+        def add(sums: Column, cell: Column) -> Column:
+            rate, leverage = _rate(tilt, cell["size"], settings), _leverage(cell["size"], settings)
+            growth = F.when(rate < settings.max_copies, rate * leverage).otherwise(0.0)
+            return F.array(sums[0] + cell["words"] * rate, sums[1] + cell["words"] * growth)
+
+        return F.aggregate("histogram", F.array(-target, F.lit(0.0)), add)
+
+    def stepped(now: Column, gradient: Column, hessian: Column) -> Column:
+        tilt, margin = now["tilt"], target * settings.tolerance
+        low = F.when(gradient <= margin, tilt).otherwise(now["low"])
+        high = F.when(gradient >= -margin, tilt).otherwise(now["high"])
+        newton = tilt - F.try_divide(gradient, hessian)
+        inside = (low < newton) & (newton < high)
+        return state(F.when(inside, newton).otherwise((low + high) / 2), low, high)
+
+    def iterate(now: Column, _: Column) -> Column:
+        following = let(derivatives(now["tilt"]), lambda sums: stepped(now, sums[0], sums[1]))
+        return F.when(now["low"] < now["high"], following).otherwise(now)
+
+    start = state(F.lit(0.0), F.lit(NO_COPIES_TILT), F.lit(all_copies_tilt))
+    solved = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_NEWTON_STEPS)), start, iterate)["tilt"]
+    full = target >= F.col("source_size") * settings.max_copies
+    return F.when(full, all_copies_tilt).when(target == 0, NO_COPIES_TILT).otherwise(solved)
 
 
 def _with_priority(rows: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
     """Add `rate`, its `whole` copies and a `priority` for one more: lowest first, null for never."""
-    rate = _rate(settings)
+    rate = _rate(F.col("tilt"), F.col("size"), settings)
     fraction, draw = rate - F.floor(rate), uniform(settings.seed, "doc_id", "size")
     priority = F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
     added = {"rate": rate, "whole": F.floor(rate).cast("int"), "priority": priority}
