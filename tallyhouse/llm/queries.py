@@ -1,9 +1,11 @@
 """Each operator applied to a whole table of a data folder, reduced to figures that can be compared.
 
 The folder holds `documents` (doc_id, text, lang, source), `pages` (page_id, url, html) and
-`benchmark` (item_id, text). The SQL states the part of a result that does not depend on the method.
+`benchmark` (item_id, text). Where plain SQL can state a result, it stands beside the query.
 """
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ URL_RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
+_LOWER = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(map(str, URL_RULES))}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_LOWER}) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN LATERAL (
+    SELECT rule_host || rule_path AS rule, verdict FROM rules
+    WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    ORDER BY length(rule_host || rule_path) DESC LIMIT 1
+) ON true
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those with 80% of their 4-word shingles in common."""
     docs = read_table(spark, data_dir, "documents")
@@ -107,6 +127,29 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+REPEATED_LINES_SQL = rf"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_id, (doc_id, md5(text)) AS document, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS parts
+    FROM documents
+),
+lines AS MATERIALIZED (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), {_LOWER}) AS key
+    FROM (SELECT row_id, document, doc_id, unnest(parts) AS line,
+                 generate_subscripts(parts, 1) AS place FROM split)
+),
+frequent AS (
+    SELECT key, true AS dropped FROM lines WHERE key <> ''
+    GROUP BY key HAVING count(DISTINCT document) >= 10
+)
+SELECT doc_id, count(*) AS n_lines, count(dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (dropped IS NULL), ''))
+           AS kept_sha256
+FROM lines LEFT JOIN frequent USING (key)
+GROUP BY row_id, doc_id
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, and which it resembles most."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
