@@ -65,7 +65,7 @@ def keep_bitmaps(docs: DataFrame, settings: LineSettings = LineSettings()) -> Da
     at_edge = F.col("at_edge")
     repeated = marked.where(~at_edge).unionByName(_settle_edges(marked.where(at_edge), settings))
     dropped = repeated.where(~F.col("opens_key")) if settings.keep_first else repeated
-    losses = dropped.groupBy("document", "n_lines").agg(F.collect_list("position").alias("lost"))
+    losses = dropped.groupBy("document", "n_lines").agg(F.collect_set("position").alias("lost"))
     bitmap = F.arrow_udf(_encode_bitmaps, "binary")("n_lines", "lost")
     n_dropped = F.size("lost").cast("bigint").alias("n_dropped")
     return advance(marked, losses.select("document", n_dropped, bitmap.alias("keep")))
