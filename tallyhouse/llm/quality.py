@@ -26,12 +26,13 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize, release
 
 # Each statistic, and the difference in it that is too small to matter. The arcsine of the root
-# gives a share the same sampling variance at every level.
+# gives a share the same sampling variance at every level, and Anscombe's 3/8 extends that to a
+# short text that lacks something common by chance.
 STATISTICS = {
     "ln(greatest(word_chars / n_words, 1))": 0.04,
-    "asin(sqrt(n_short_words / n_words))": 0.03,
+    "asin(sqrt((n_short_words + 3 / 8) / (n_words + 3 / 4)))": 0.03,
     "asin(sqrt(n_symbols / greatest(word_chars, 1)))": 0.03,
-    "asin(sqrt(n_marks / greatest(word_chars, 1)))": 0.03,
+    "asin(sqrt((n_marks + 3 / 8) / (word_chars + 3 / 4)))": 0.03,
     "asin(sqrt(n_capitals / greatest(word_chars, 1)))": 0.05,
     "asin(sqrt(n_digits / greatest(word_chars, 1)))": 0.1,
     "asin(sqrt(n_dup_lines / n_lines))": 0.2,
