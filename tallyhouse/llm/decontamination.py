@@ -27,7 +27,6 @@ from tallyhouse.llm.simhash import HammingIndex, WindowHasher, keys_per_fingerpr
 from tallyhouse.llm.words import Texts, Words, bounds_of, pieces
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import scan_in_order
 from tallyhouse.sources.scratch import materialize, release
 
 # Window sizes in words, each with the distance between a document's windows. An item takes the last
@@ -64,14 +63,14 @@ def find_leaks(
     `benchmark` has the columns `item_id` and `text`. Items with equal texts are reported under the
     smallest of their ids. Rows that agree in `doc_id` and text are one document.
     """
-    items = _weighted_items(benchmark, settings)
-    blocks = [block for (block,) in items.select("block").distinct().collect()] or [0]
+    items = _shingled_items(benchmark, settings)
+    n_words = items.agg(F.sum(F.size("all") + settings.shingle_words)).first()[0] or 1
+    n_blocks = math.ceil(n_words * keys_per_fingerprint(settings.radius) / settings.max_index_keys)
+    weighted, block = _with_weights(items), F.pmod(F.xxhash64("item"), n_blocks)
     texts = docs.select(document_key(), "text")
-    found = [_scan(texts, items.where(F.col("block") == block), settings) for block in blocks]
-    best = F.max("similarity").alias("similarity")
-    leaks = materialize(union_all(found).groupBy("document", "item_id").agg(best))
-    release(*found)
-    return leaks
+    found = [_scan(texts, weighted.where(block == number), settings) for number in range(n_blocks)]
+    release(items)
+    return union_all(found).distinct()
 
 
 def flag_contaminated(
@@ -118,8 +117,8 @@ def _words_by_piece(texts: pa.Array, **sizing: int) -> Iterator[Words]:
     return map(_words, pieces(pc.utf8_lower(texts), **sizing))
 
 
-def _weighted_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    """Per distinct text: `item_id`, `text`, its sorted `shingles` with weights, and its `block`."""
+def _shingled_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Per distinct `text`: its `item_id`, its digest `item`, and `all` its shingles."""
 
     def shingle_lists(texts: pa.Array) -> pa.Array:
         lists = []
@@ -130,11 +129,15 @@ def _weighted_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
         return pa.array(lists, pa.list_(pa.int64()))
 
     distinct = benchmark.groupBy(F.make_valid_utf8("text").alias("text"))
-    items = materialize(
+    return materialize(
         distinct.agg(F.min("item_id").alias("item_id")).withColumns(
             {"item": F.sha2("text", 256), "all": F.arrow_udf(shingle_lists, "array<long>")("text")}
         )
     )
+
+
+def _with_weights(items: DataFrame) -> DataFrame:
+    """The items that have shingles, with the distinct ones sorted and weighted in `shingles`."""
     held = items.select("item", F.explode(F.array_distinct("all")).alias("shingle"))
     weights = held.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = (
@@ -142,14 +145,7 @@ def _weighted_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles"))
     )
-    length = F.size("all") + settings.shingle_words - 1
-    sizes = (F.when(length >= least, size) for (size, _), least in zip(WINDOWS, _SHORTEST_ITEMS))
-    # A shingle with its weight and its word takes the room of about three keys.
-    keys = (length - F.greatest(*sizes) + 1).cast("bigint") * keys_per_fingerprint(settings.radius)
-    laid_out = scan_in_order(items.join(weighted, "item"), ["item"], sums={"end": keys + 3 * length})
-    release(items)
-    block = F.floor((F.col("end") - 1) / settings.max_index_keys).alias("block")
-    return laid_out.select("item_id", "text", "shingles", block)
+    return items.drop("all").join(weighted, "item")
 
 
 def _scan(texts: DataFrame, block: DataFrame, settings: LeakSettings) -> DataFrame:
