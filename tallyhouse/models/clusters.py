@@ -16,10 +16,6 @@ MODEL_SCHEMA = "cluster int, centre array<double>, means array<double>, deviatio
 RESTARTS = 8
 # A run ends once no centre moves by more than this many standard deviations.
 SETTLED_WITHIN = 0.05
-# Beyond this many customers, k-means runs on the weighted cells of a grid that holds them all.
-# The cells are a tenth of a standard deviation wide, which adds about 0.003 to a squared distance.
-GRID_FROM_CUSTOMERS = 20_000
-GRID_WIDTH = 0.1
 
 
 def buying_behaviour(orders: DataFrame) -> DataFrame:
@@ -51,32 +47,28 @@ def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
 
 def fit(behaviour: DataFrame, k: int = 5) -> DataFrame:
     """The model: one row per cluster with its `centre`, and the scaling that the centres assume."""
-    customers, means, deviations = behaviour.agg(
-        F.count("*"),
+    means, deviations = behaviour.agg(
         F.array(*(or_zero(F.avg(feature)) for feature in _features())),
         F.array(*(or_zero(F.stddev_pop(feature)) for feature in _features())),
     ).first()
-    point = _scaled(means, deviations)
-    if customers > GRID_FROM_CUSTOMERS:
-        point = [F.rint(coordinate / GRID_WIDTH) * GRID_WIDTH for coordinate in point]
-    cells = materialize(collapse(behaviour, F.array(*point).alias("point")))
+    points = materialize(collapse(behaviour, F.array(*_scaled(means, deviations)).alias("point")))
 
-    centres = [row.point for row in cells.take(k + 1)] or [means]
+    centres = [row.point for row in points.take(k + 1)] or [means]
     if len(centres) > k:
-        centres = _best_centres(cells, k)
+        centres = _best_centres(points, k)
     by_value = enumerate(sorted(centres, key=lambda centre: centre[::-1]))
     rows = [(cluster, centre, means, deviations) for cluster, centre in by_value]
     return local_frame(behaviour.sparkSession, rows, MODEL_SCHEMA)
 
 
-def _best_centres(cells: DataFrame, k: int) -> list[list[float]]:
+def _best_centres(points: DataFrame, k: int) -> list[list[float]]:
     """One k-means run can end in a poor local optimum, so the best of several is kept."""
-    weighted = cells.select(array_to_vector("point").alias("features"), "copies")
+    weighted = points.select(array_to_vector("point").alias("features"), "copies")
     runs = (
         KMeans(k=k, seed=seed, weightCol="copies", maxIter=50, tol=SETTLED_WITHIN)
         for seed in range(RESTARTS)
     )
-    models = run_together(cells.sparkSession, *(partial(run.fit, weighted) for run in runs))
+    models = run_together(points.sparkSession, *(partial(run.fit, weighted) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

@@ -7,7 +7,6 @@ from tallyhouse.functions.money import or_zero, ratio, total
 from tallyhouse.functions.periods import month_window
 from tallyhouse.operators.frames import union_all
 
-HISTORY_YEARS = 6
 # Each year counts this much of the one after it, so the fit follows a growth rate that drifts.
 YEARLY_DECAY = 0.7
 # A month counts as at most this many median deviations off, about three standard deviations.
@@ -23,7 +22,7 @@ def _tamed_history(monthly: DataFrame, year: int) -> DataFrame:
     y, everything = F.col("y"), Window.partitionBy()
     detrended = y - x * F.col("growth")
     off, limit = F.col("off"), F.col("limit")
-    is_training = x.between(-HISTORY_YEARS, -1) & (revenue > 0)
+    is_training = (x < 0) & (revenue > 0)
     return (
         monthly.withColumn("y", F.when(is_training, F.log(revenue)))
         .withColumn("growth", y - F.max(y).over(month_window("month_start", -12, -12)))

@@ -46,7 +46,10 @@ def describe_lines(
     partsupp: DataFrame,
     settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The FEATURES of each valid line that has a dated order, a priced product and an offer."""
+    """The FEATURES and `order_year` of every line that passes the row rules.
+
+    What depends on a dated order, a priced product or an offer is null where that is missing.
+    """
     valid = lineitem.where(meets_all(r for r in row_rules(settings) if r.table == "lineitem"))
     years = (
         orders.dropna(subset="o_orderdate")
@@ -58,8 +61,9 @@ def describe_lines(
         .groupBy("p_partkey")
         .agg(F.min("p_retailprice").alias("list"))
     )
-    offers = lookup(unit_costs(partsupp), list_prices, {"l_partkey": "p_partkey"})
-    lines = lookup(lookup(valid, years, {"l_orderkey": "o_orderkey"}), offers, OFFER)
+    dated = lookup(valid, years, {"l_orderkey": "o_orderkey"}, "left")
+    priced = lookup(dated, list_prices, {"l_partkey": "p_partkey"}, "left")
+    lines = lookup(priced, unit_costs(partsupp), OFFER, "left")
     values = (
         F.log(ratio(ratio("l_extendedprice", "l_quantity"), "list")),
         F.log(ratio("unit_cost", "list")),
@@ -73,7 +77,8 @@ def describe_lines(
 def fit(lines: DataFrame) -> DataFrame:
     """A normal distribution per order year, since prices and discounts move over time.
 
-    It is fitted twice: gross outliers widen the first fit, and are left out of the second.
+    One more, under a null year, covers all lines and serves those without a date. They are fitted
+    twice: gross outliers widen the first fit, and are left out of the second.
     """
     rough = _fit_once(lines)
     return _fit_once(score(lines, rough).where(F.col("anomaly_score") <= ANOMALY_DISTANCE))
@@ -82,10 +87,12 @@ def fit(lines: DataFrame) -> DataFrame:
 def _fit_once(lines: DataFrame) -> DataFrame:
     size = len(FEATURES)
     pairs = combinations_with_replacement(FEATURES, 2)
-    years = lines.groupBy("order_year").agg(
+    groups = lines.rollup("order_year").agg(
         F.array(*(or_zero(F.avg(feature)) for feature in FEATURES)),
         F.array(*(or_zero(F.covar_pop(a, b)) for a, b in pairs)),
+        (F.grouping_id() > 0).alias("all_years"),
     )
+    years = groups.where("all_years OR order_year IS NOT NULL").drop("all_years")
     rows = []
     for year, means, upper_triangle in years.collect():
         covariance = np.zeros((size, size))
@@ -100,7 +107,7 @@ def score(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Add `anomaly_score`, the Mahalanobis distance, and the `main_factor` behind it.
 
     A missing feature counts as normal. A year that the model lacks is held against the last one
-    before it, or else the first.
+    before it, or else the first. A line without a year is held against all years.
     """
     # Taking the arrays apart once per year is far cheaper than indexing them for every line.
     means = {f"mean_{name}": F.col("means")[i] for i, name in enumerate(FEATURES)}
@@ -121,8 +128,8 @@ def score(lines: DataFrame, model: DataFrame) -> DataFrame:
     largest = (F.when(F.col(f"share_{a}") == F.greatest(*shares), a) for a in FEATURES)
     # The model has one row per calendar year.
     return (
-        lines.withColumn("model_year", _nearest_year(model))
-        .join(F.broadcast(years), "model_year")
+        lines.withColumn("nearest_year", _nearest_year(model))
+        .join(F.broadcast(years), F.col("nearest_year").eqNullSafe(F.col("model_year")))
         .withColumns(offsets)
         .withColumns(shares)
         .select(
@@ -134,11 +141,11 @@ def score(lines: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _nearest_year(model: DataFrame) -> Column:
-    known = sorted(year for (year,) in model.select("order_year").collect())
+    known = sorted(year for (year,) in model.select("order_year").dropna().collect())
     if not known:
         return F.lit(None).cast("int")
     reached = (F.when(F.col("order_year") >= year, year) for year in known)
-    return F.greatest(F.lit(known[0]), *reached)
+    return F.when(F.isnotnull("order_year"), F.greatest(F.lit(known[0]), *reached))
 
 
 def rank_anomalies(scored: DataFrame) -> DataFrame:

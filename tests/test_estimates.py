@@ -144,12 +144,20 @@ def converged_k_means(points: np.ndarray, seed: int) -> np.ndarray:
         centres = np.array([points[labels == c].mean(axis=0) for c in np.unique(labels)])
 
 
-@pytest.mark.parametrize(("data", "grid_from"), [("large", 0), ("unruly", 20_000)])
-def test_clusters_are_nearly_as_tight_as_the_best_of_ten(
-    spark, folders, large, monkeypatch, data, grid_from
-):
-    monkeypatch.setattr(clusters, "GRID_FROM_CUSTOMERS", grid_from)
-    folder = folders.get(data, large)
+def many_customers(folder) -> str:
+    rng, first_day = random.Random(0), datetime.date(1995, 1, 1)
+    buyers = [*range(25_000), *(int(25_000 * rng.random() ** 3) for _ in range(25_000))]
+    days = (first_day + datetime.timedelta(rng.randrange(1000)) for _ in buyers)
+    orders = [
+        ledgers.order(key, buyer, f"{1 + rng.lognormvariate(6, 1):.2f}", day)
+        for key, (buyer, day) in enumerate(zip(buyers, days))
+    ]
+    return ledgers.write(folder, {"orders": orders})
+
+
+@pytest.mark.parametrize("data", ["large", "unruly", "many"])
+def test_clusters_are_nearly_as_tight_as_the_best_of_ten(spark, folders, large, tmp_path, data):
+    folder = many_customers(tmp_path) if data == "many" else folders.get(data, large)
     rows = estimates.customer_value_clusters(spark, folder).collect()
     behaviour = database(folder).sql("""
         SELECT o_custkey, count(*), sum(o_totalprice),
@@ -228,6 +236,14 @@ def test_the_forecast_continues_growth_and_seasons_and_ignores_its_own_year(spar
     assert predicted == pytest.approx([*range(8, 96, 8), 48])
 
 
+def test_years_long_past_reach_the_forecast(spark):
+    months = [datetime.date(y, m, 1) for y in range(1985, 1992) for m in range(1, 13)]
+    rows = [(month, Decimal(1000)) for month in months]
+    monthly = local_frame(spark, rows, "month_start date, net_revenue decimal(38,4)")
+    predicted = [row[2] for row in rows_of(forecast.forecast_year(monthly, 1998))]
+    assert predicted == pytest.approx([1000] * 12)
+
+
 def test_one_freak_month_does_not_steer_the_forecast(spark):
     rng = random.Random(0)
     history = {(y, m): rng.randint(990, 1010) for y in range(1992, 1998) for m in range(1, 13)}
@@ -264,6 +280,23 @@ def test_planted_oddities_rank_first_and_name_their_factor(spark, tmp_path):
     assert all(row.anomaly_score > line_anomalies.ANOMALY_DISTANCE for row in ranked.values())
 
 
+def test_lines_without_a_date_or_a_list_price_are_scored_too(spark, tmp_path):
+    ledger = ledgers.tidy()
+    ledger["orders"].append(ledgers.order(20, 1, "1", date=None))
+    ledger["part"].append({"p_partkey": 2, "p_retailprice": "0"})
+    # Only the discounts differ. They average 0.02, with a variance of 0.0001 in 1997 and of half
+    # that over all years.
+    ledger["lineitem"] = [
+        ledgers.line(10, 1, "50", "0.01"),
+        ledgers.line(10, 2, "50", "0.03", part=2),
+        ledgers.line(20, 3, "50", "0.02"),
+        ledgers.line(20, 4, "50", "0.02", part=2),
+    ]
+    scored = estimates.line_anomaly_scores(spark, ledgers.write(tmp_path, ledger))
+    scores = [score for _, score in rows_of(scored, "l_linenumber", "anomaly_score")]
+    assert scores == pytest.approx([1, 1, 0, 0], abs=0.01)
+
+
 def test_lines_of_unseen_years_are_held_against_the_nearest_model(spark):
     def lines(levels: dict[int, float]):
         rows = [(year, *[level] * len(line_anomalies.FEATURES)) for year, level in levels.items()]
