@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.finance.marts import with_order_period
-from tallyhouse.functions.money import net_revenue, ratio, total
+from tallyhouse.functions.money import net_revenue, or_zero, ratio, total
 from tallyhouse.functions.periods import month_start, month_window
 from tallyhouse.operators.frames import sum_by
 
 
 def revenue_variance(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
-    """Why net revenue moved from each year to the next. The five effects add up to the change.
+    """Why net revenue moved from each year to the next. The six effects add up to the change.
 
     For a product sold in both years, its quantity is changed first, then its unit price, then its
-    discount. Only lines with a product, a discount and a positive quantity and price take part.
+    discount. Credits, and lines without a product or a positive quantity, have no unit price to
+    compare, and make up the `other_effect`.
     """
-    sold = lineitem.where("l_quantity > 0 AND l_extendedprice > 0").dropna(
-        subset=["l_partkey", "l_discount"]
-    )
+    is_sale = F.expr("l_quantity > 0 AND l_extendedprice > 0 AND l_discount IS NOT NULL")
+    lines = lineitem.withColumn("product", F.when(is_sale, F.col("l_partkey")))
     copies = F.col("copies")
     sales = sum_by(
-        with_order_period(sold, orders, F.year("o_orderdate").alias("year")),
-        "l_partkey",
+        with_order_period(lines, orders, F.year("o_orderdate").alias("year")),
+        "product",
         "year",
         quantity=F.col("l_quantity") * copies,
         gross=F.col("l_extendedprice") * copies,
@@ -29,21 +29,25 @@ def revenue_variance(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     ).withColumn("sales", F.struct("quantity", "gross", "net"))
     in_both_roles = "stack(2, year, sales, NULL, year + 1, NULL, sales) AS (year, now, before)"
     products = (
-        sales.selectExpr("l_partkey", in_both_roles)
-        .groupBy("l_partkey", "year")
+        sales.selectExpr("product", in_both_roles)
+        .groupBy("product", "year")
         .agg(F.max("now").alias("now"), F.max("before").alias("before"))
     )
 
     now, before = F.col("now"), F.col("before")
     price_now, price_before = (ratio(side.gross, side.quantity) for side in (now, before))
     kept_now, kept_before = (ratio(side.net, side.gross) for side in (now, before))
-    bridge = {
-        "previous_revenue": before.net,
+    effects = {
         "volume_effect": (now.quantity - before.quantity) * price_before * kept_before,
         "price_effect": now.quantity * (price_now - price_before) * kept_before,
         "discount_effect": now.gross * (kept_now - kept_before),
         "new_product_effect": F.when(before.isNull(), now.net),
         "lost_product_effect": F.when(now.isNull(), -before.net),
+    }
+    bridge = {
+        "previous_revenue": before.net,
+        **{name: F.when(F.isnotnull("product"), effect) for name, effect in effects.items()},
+        "other_effect": F.when(F.isnull("product"), or_zero(now.net) - or_zero(before.net)),
         "net_revenue": now.net,
     }
     has_both_years = (F.count(now) > 0) & (F.count(before) > 0)

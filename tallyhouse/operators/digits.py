@@ -1,9 +1,9 @@
 """The first-digit test that auditors use to screen amounts for invented or repeated figures."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Benford's law: the share of naturally arising amounts that start with each digit.
@@ -18,7 +18,8 @@ def first_digit_test(df: DataFrame, amount: str, group_by: Sequence[str]) -> Dat
     """Per group, how far the first digits of its amounts of 1 or more are from Benford's law.
 
     A group `is_suspect` only if the gap is both beyond chance and large: chi-square alone would
-    flag every very large group, and the mean deviation alone every very small one.
+    flag every very large group, and the mean deviation alone every very small one. Honest amounts
+    need not follow the law, so the same must hold against the digits of all other groups, if any.
     """
     digit = F.substring(F.floor(amount).cast("string"), 1, 1).cast("int")
     counted = (
@@ -30,13 +31,31 @@ def first_digit_test(df: DataFrame, amount: str, group_by: Sequence[str]) -> Dat
             *(F.count_if(F.col("_digit") == d).alias(f"_with_{d}") for d in EXPECTED_SHARES),
         )
     )
-    n = F.col("value_count")
-    gaps = {d: F.col(f"_with_{d}") / n - share for d, share in EXPECTED_SHARES.items()}
-    deviation = sum(F.abs(gap) for gap in gaps.values()) / len(gaps)
-    chi_square = n * sum(gap * gap / EXPECTED_SHARES[d] for d, gap in gaps.items())
-    measured = counted.select(
-        *group_by, n, deviation.alias("mean_deviation"), chi_square.alias("chi_square")
+    sums = F.struct(*(F.sum(name).alias(name) for name in counted.columns[len(group_by) :]))
+    n, whole = F.col("value_count"), F.col("_whole")
+    others = whole.value_count - n
+    gaps, peer_gaps, pooled = {}, {}, {}
+    for d, share in EXPECTED_SHARES.items():
+        own, everyone = F.col(f"_with_{d}"), whole[f"_with_{d}"]
+        gaps[d] = own / n - share
+        peer_gaps[d] = own / n - F.try_divide(everyone - own, others)
+        pooled[d] = F.greatest(everyone, F.lit(1)) / whole.value_count
+    measured = counted.withColumn("_whole", counted.agg(sums).scalar()).select(
+        *group_by,
+        n,
+        _mean_deviation(gaps).alias("mean_deviation"),
+        (n * _weighted_squares(gaps, EXPECTED_SHARES)).alias("chi_square"),
+        _mean_deviation(peer_gaps).alias("peer_deviation"),
+        (others / (n + others) * n * _weighted_squares(peer_gaps, pooled)).alias("peer_chi_square"),
     )
-    is_beyond_chance = F.col("chi_square") > CHI_SQUARE_LIMIT
-    is_large = F.col("mean_deviation") > DEVIATION_LIMIT
+    is_beyond_chance = F.least("chi_square", "peer_chi_square") > CHI_SQUARE_LIMIT
+    is_large = F.least("mean_deviation", "peer_deviation") > DEVIATION_LIMIT
     return measured.withColumn("is_suspect", is_beyond_chance & is_large)
+
+
+def _mean_deviation(gaps: Mapping[int, Column]) -> Column:
+    return sum(F.abs(gap) for gap in gaps.values()) / len(gaps)
+
+
+def _weighted_squares(gaps: Mapping[int, Column], shares: Mapping[int, Column | float]) -> Column:
+    return sum(gap * gap / shares[digit] for digit, gap in gaps.items())

@@ -109,7 +109,7 @@ COMPARABLE_PERIOD_REVENUE_SQL = f"""
 
 
 def revenue_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's change in net revenue, split into volume, price, discount and product range."""
+    """Each year's change in net revenue, split into volume, price, discount, range and the rest."""
     source = Source.folder(spark, data_dir)
     return movements.revenue_variance(*source.open("orders", "lineitem"))
 
@@ -123,16 +123,24 @@ REVENUE_VARIANCE_SQL = f"""
         WHERE l_quantity > 0 AND l_extendedprice > 0
           AND l_partkey IS NOT NULL AND l_discount IS NOT NULL AND o_orderdate IS NOT NULL
         GROUP BY 1, 2
+    ), effects AS (
+        SELECT coalesce(b.year, a.year + 1) AS year,
+               sum((b.quantity - a.quantity) * a.price * a.kept) AS volume_effect,
+               sum(b.quantity * (b.price - a.price) * a.kept) AS price_effect,
+               sum(b.gross * (b.kept - a.kept)) AS discount_effect,
+               sum(b.net) FILTER (a.year IS NULL) AS new_product_effect,
+               sum(-a.net) FILTER (b.year IS NULL) AS lost_product_effect,
+               coalesce(sum(b.net), 0) - coalesce(sum(a.net), 0) AS explained
+        FROM sales a FULL JOIN sales b ON a.l_partkey = b.l_partkey AND b.year = a.year + 1
+        GROUP BY 1
+    ), years AS (
+        SELECT year(o_orderdate)::INT AS year, coalesce(sum({NET}), 0) AS net
+        FROM {ORDER_LINES} GROUP BY 1
     )
-    SELECT coalesce(b.year, a.year + 1) AS year, sum(a.net) AS previous_revenue,
-           coalesce(sum((b.quantity - a.quantity) * a.price * a.kept), 0) AS volume_effect,
-           coalesce(sum(b.quantity * (b.price - a.price) * a.kept), 0) AS price_effect,
-           coalesce(sum(b.gross * (b.kept - a.kept)), 0) AS discount_effect,
-           coalesce(sum(b.net) FILTER (a.year IS NULL), 0) AS new_product_effect,
-           coalesce(sum(-a.net) FILTER (b.year IS NULL), 0) AS lost_product_effect,
-           sum(b.net) AS net_revenue
-    FROM sales a FULL JOIN sales b ON a.l_partkey = b.l_partkey AND b.year = a.year + 1
-    GROUP BY 1 HAVING count(a.year) > 0 AND count(b.year) > 0
+    SELECT this.year, earlier.net AS previous_revenue, coalesce(COLUMNS('_effect$'), 0),
+           this.net - earlier.net - coalesce(explained, 0) AS other_effect, this.net AS net_revenue
+    FROM years this JOIN years earlier ON earlier.year = this.year - 1
+    LEFT JOIN effects ON effects.year = this.year
 """
 
 
@@ -274,19 +282,30 @@ AUDIT_SAMPLE_SQL = """
 
 
 def first_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The billing desks, with whether the first digits of their totals look invented."""
+    """The billing desks, with whether their totals' first digits defy Benford and their peers."""
     return first_digit_test(Source.folder(spark, data_dir)["orders"], "o_totalprice", ["o_clerk"])
 
 
 FIRST_DIGIT_SCREEN_SQL = """
-    WITH shares AS (
-        SELECT o_clerk, count(*) AS value_count, log10(1 + 1 / digit) AS expected,
-               avg(starts_with(o_totalprice::VARCHAR, digit::VARCHAR)::INT) - expected AS gap
+    WITH counts AS (
+        SELECT o_clerk, digit, count(*) AS value_count,
+               count_if(starts_with(o_totalprice::VARCHAR, digit::VARCHAR)) AS hits
         FROM (SELECT *, unnest(range(1, 10)) AS digit FROM src_orders WHERE o_totalprice >= 1)
         GROUP BY o_clerk, digit
+    ), shares AS (
+        SELECT o_clerk, value_count, log10(1 + 1 / digit) AS expected,
+               hits / value_count - expected AS gap,
+               sum(value_count) OVER desks - value_count AS others,
+               sum(hits) OVER desks / sum(value_count) OVER desks AS pooled,
+               hits / value_count - (sum(hits) OVER desks - hits) / nullif(others, 0) AS peer_gap
+        FROM counts WINDOW desks AS (PARTITION BY digit)
     )
     SELECT o_clerk, value_count, avg(abs(gap)) AS mean_deviation,
            value_count * sum(gap * gap / expected) AS chi_square,
-           chi_square > 26.12 AND mean_deviation > 0.015 AS is_suspect
-    FROM shares GROUP BY o_clerk, value_count
+           avg(abs(peer_gap)) AS peer_deviation,
+           value_count * others / (value_count + others)
+               * sum(peer_gap * peer_gap / nullif(pooled, 0)) AS peer_chi_square,
+           least(chi_square, peer_chi_square) > 26.12
+               AND least(mean_deviation, peer_deviation) > 0.015 AS is_suspect
+    FROM shares GROUP BY o_clerk, value_count, others
 """

@@ -23,13 +23,17 @@ def test_the_effects_lead_from_one_years_revenue_to_the_next(spark):
     lines = [
         line(1995, 1, "100", part=1, quantity="10"),
         line(1995, 2, "7", part=2),
+        line(1995, 3, "3", part=None),
         line(1996, 1, "240", "0.10", part=1, quantity="20"),
         line(1996, 2, "5", part=3),
         line(1996, 3, "-9", part=1),
+        line(1996, 4, "2", part=1, quantity="0"),
         line(1998, 1, "1", part=1),
     ]
     bridge = movements.revenue_variance(*ledger(spark, orders, lines))
-    assert_same_rows(bridge.collect(), [(1996, 107, 100.0, 40.0, -24.0, 5, -7, 221)])
+    assert_same_rows(bridge.collect(), [(1996, 110, 100.0, 40.0, -24.0, 5, -7, -10, 214)])
+    mart = marts.yearly_revenue(marts.order_revenue(*ledger(spark, orders, lines)))
+    assert rows_of(mart, "year", "net_revenue_discount")[:2] == [(1995, 110), (1996, 214)]
 
 
 def test_only_shipped_lines_leave_the_backlog(spark):
@@ -82,6 +86,16 @@ def test_evenly_spread_amounts_are_suspect_once_there_are_enough(spark):
     ]
 
 
+def test_desks_that_share_an_unnatural_mix_are_not_suspect_however_large(spark):
+    rng = random.Random(0)
+    sizes = {"small": 300, "medium": 5_000, "large": 30_000, "huge": 60_000}
+    rows = [(desk, rng.uniform(100, 999)) for desk, size in sizes.items() for _ in range(size)]
+    rows += [("planted", rng.uniform(400, 599)) for _ in range(300)]
+    screened = first_digit_test(local_frame(spark, rows, "desk string, x double"), "x", ["desk"])
+    assert all(row.chi_square > 26.12 for row in screened.collect())
+    assert rows_of(screened.where("is_suspect"), "desk") == [("planted",)]
+
+
 def test_a_change_delivered_twice_is_late_once(spark):
     late = change(1, "D", 0, {"o_orderkey": 1}, delay_seconds=600.5)
     on_time = change(2, "I", 0, order(2, 1, "1"), delay_seconds=600)
