@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.finance import questions
 from tallyhouse.finance.marts import having_lines, with_customers
 from tallyhouse.functions.money import ratio, total
+from tallyhouse.operators.frames import sum_by, union_all
 from tallyhouse.operators.metrics import MetricView
+from tallyhouse.sources.scratch import materialize
 
 
 def top_customers_view(customer_revenue: DataFrame, k: int = questions.TOP_CUSTOMERS) -> MetricView:
@@ -58,13 +60,32 @@ def top_suppliers_view(
 
 
 def revenue_view(customer: DataFrame, revenue: DataFrame) -> MetricView:
-    """Revenue measures over single orders, which stay right at every grain."""
+    """Revenue measures that stay right at every grain.
+
+    Orders are reduced before any grain is applied: to sums per customer for revenue and customers,
+    and to a few counts for their keys. A repeated key may lie in several cells of year and segment,
+    so keys are counted by their set of cells, and a grain adds up the sets that it meets.
+    """
+    cell = ("year", "c_mktsegment")
+    orders = materialize(
+        with_customers(having_lines(revenue), customer, "c_mktsegment").selectExpr(
+            "o_orderkey", "o_custkey", "year(o_orderdate) year", "c_mktsegment", "net * copies net"
+        )
+    )
+    key_counts = (
+        orders.groupBy("o_orderkey")
+        .agg(F.sort_array(F.collect_set(F.struct(*cell))).alias("cells"))
+        .groupBy("cells")
+        .count()
+        .select(F.inline("cells"), F.struct("cells", "count").alias("keys"))
+    )
+    counts_met = F.collect_set("keys")["count"]
     return MetricView(
-        with_customers(having_lines(revenue), customer, "c_mktsegment"),
-        dimensions={"year": F.year("o_orderdate"), "c_mktsegment": F.col("c_mktsegment")},
+        union_all([sum_by(orders, *cell, "o_custkey", net=F.col("net")), key_counts]),
+        dimensions={name: F.col(name) for name in cell},
         measures={
-            "net_revenue": total(F.col("net") * F.col("copies")),
-            "order_count": F.count_distinct("o_orderkey"),
+            "net_revenue": total("net"),
+            "order_count": F.aggregate(counts_met, F.lit(0).cast("bigint"), lambda a, b: a + b),
             "customer_count": F.count_distinct("o_custkey"),
         },
         overall={"_all_revenue": "net_revenue"},

@@ -10,7 +10,7 @@ it leaves two kinds of join alone, and `lookup` makes sure to be neither:
   measured. So each row takes a serial number through the shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ def lookup(
     A filter that is to reach the file scan of `rows` must be applied before the lookup.
     """
     pairs = dict(on) if isinstance(on, Mapping) else dict(zip(on, on))
+    if not nulls_match:
+        # Spark cannot infer this through the copies, and here it reaches the scans.
+        table = _with_keys(table, pairs.values())
+        rows = _with_keys(rows, pairs) if how in ("inner", "semi") else rows
     ours = {f"_our_{column}": _copy_of(column) for column in pairs}
     theirs = {f"_their_{column}": _copy_of(column) for column in pairs.values()}
     numbered_rows = rows.withColumns({**ours, "_serial": F.monotonically_increasing_id()})
@@ -45,6 +49,10 @@ def lookup(
     return joined.drop("_serial", *ours, *theirs)
 
 
+def _with_keys(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return df.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
 def _copy_of(column: str) -> Column:
     """The column's own value. The planner would see through a plain alias."""
     return F.greatest(column, column)

@@ -20,17 +20,16 @@ def top_with_total(
     The rows of `df` must be distinct apart from `amount`. Each group's total joins the ranking as
     one more row that sorts first, so `df` is computed once.
     """
+    if not group_by:
+        total = df.agg(F.sum(amount)).scalar()
+        return top(df, k, [F.desc(amount), *ties]).withColumn("total", total)
     labels = [column for column in df.columns if column != amount]
     rows = df.groupingSets([labels, group_by], *labels).agg(
         F.sum(amount).alias(amount), (F.grouping_id() > 0).alias("_is_total")
     )
     order_by = [F.desc("_is_total"), F.desc(amount), *ties]
     ranked = Window.partitionBy(*group_by).orderBy(*order_by)
-    if group_by:
-        leaders = rows.withColumn("place", F.row_number().over(ranked))
-        leaders = leaders.where(F.col("place") <= k + 1)
-    else:
-        leaders = top(rows, k + 1, order_by)
+    leaders = rows.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= k + 1)
     return (
         leaders.withColumn("total", F.first(amount).over(ranked))
         .where(~F.col("_is_total"))
