@@ -1,5 +1,6 @@
 """An extract of orders and lines, together with the changes made since it was taken."""
 
+import datetime
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
@@ -14,6 +15,7 @@ from tallyhouse.operators.changes import apply_changes, before_and_after, is_del
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.keyset import KeySet
 from tallyhouse.sources.extract import read_table
+from tallyhouse.sources.scratch import materialize_all
 
 BILLED_LINE = (*LINEITEM.key, "l_extendedprice", "l_discount", "l_tax")
 
@@ -27,16 +29,40 @@ class Corrections:
     order_changes: DataFrame
     line_changes: DataFrame
 
+    def changed_orders(self) -> KeySet:
+        """The keys of the orders whose header or lines have a change."""
+        amended = self.line_changes.select("l_orderkey")
+        return KeySet(self.order_changes.select("o_orderkey").union(amended))
+
     def only_changed(self) -> Self:
         """The same changes, with the extract cut down to the orders that they concern."""
-        amended = self.line_changes.select("l_orderkey")
-        changed = KeySet(self.order_changes.select("o_orderkey").union(amended))
+        return self.only(self.changed_orders())
+
+    def only(self, changed: KeySet) -> Self:
+        """The same changes, with the extract cut down to the given orders."""
         return replace(
             self,
             orders=changed.pick(self.orders, "o_orderkey"),
             lineitem=changed.pick(self.lineitem, "l_orderkey"),
         )
 
+    def of_orders(self, keys: KeySet) -> Self:
+        """Everything that concerns the orders with these `keys`, stored for repeated use."""
+        tables = {
+            name: keys.pick(rows, "o_orderkey" if "o_orderkey" in rows.columns else "l_orderkey")
+            for name, rows in vars(self).items()
+        }
+        return replace(self, **materialize_all(tables))
+
+    def received_before(self, moment: datetime.date) -> Self:
+        """The extract with only the changes that had arrived when that day began."""
+        had_arrived = F.col("received_at") < F.lit(moment).cast("timestamp_ntz")
+        return replace(
+            self,
+            order_changes=self.order_changes.where(had_arrived),
+            line_changes=self.line_changes.where(had_arrived),
+        )
+
     def values_ever_held(self, column: str) -> DataFrame:
         """Every value of the header `column` that a changed order has had.
 

@@ -62,15 +62,24 @@ def order_revenue(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
     All four are null for an order without lines. Spark computes only those that get used.
     """
-    return with_line_totals(
-        orders.select("o_orderkey", "o_custkey", "o_orderdate"),
-        lineitem,
-        "left",
-        line_count=F.lit(1),
-        gross=F.col("l_extendedprice"),
-        net=net_revenue(),
-        tax_inclusive=tax_inclusive_revenue(),
-    )
+    headers = orders.select("o_orderkey", "o_custkey", "o_orderdate")
+    return with_line_totals(headers, lineitem, "left", **_revenue_parts())
+
+
+def order_figures(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """`order_revenue` with the entered and the billed total, so that monitoring can share it."""
+    headers = orders.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
+    parts = _revenue_parts() | {"calculated_order_total": billed_amount()}
+    return with_line_totals(headers, lineitem, "left", **parts)
+
+
+def _revenue_parts() -> dict[str, Column]:
+    return {
+        "line_count": F.lit(1),
+        "gross": F.col("l_extendedprice"),
+        "net": net_revenue(),
+        "tax_inclusive": tax_inclusive_revenue(),
+    }
 
 
 def having_lines(revenue: DataFrame) -> DataFrame:

@@ -38,6 +38,11 @@ def reconcile_orders(
     A difference of exactly `tolerance` passes. Without a difference the verdict is null.
     """
     compared = with_line_totals(orders, lineitem, calculated_order_total=billed_amount())
+    return judge_totals(compared, tolerance)
+
+
+def judge_totals(compared: DataFrame, tolerance: Decimal = ONE_CENT) -> DataFrame:
+    """Add `difference` and `is_mismatched` to orders that have their `calculated_order_total`."""
     return compared.withColumn("difference", difference()).withColumn(
         "is_mismatched", F.col("difference") > tolerance
     )

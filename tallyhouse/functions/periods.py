@@ -1,6 +1,10 @@
 """Calendar expressions. A null date gives a null period."""
 
+import calendar
 import datetime
+import operator
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,6 +30,22 @@ def in_year(date: str, year: int) -> Column:
     return F.col(date).between(datetime.date(year, 1, 1), datetime.date(year, 12, 31))
 
 
+def in_months(date: str, starts: Collection[datetime.date | None]) -> Column:
+    """A filter on the months that begin on `starts`, made of date ranges that reach the file scan.
+
+    None stands for rows without a date.
+    """
+    runs: list[list[datetime.date]] = []
+    for start in sorted(filter(None, starts)):
+        end = start.replace(day=calendar.monthrange(start.year, start.month)[1])
+        if runs and (start - runs[-1][1]).days == 1:
+            runs[-1][1] = end
+        else:
+            runs.append([start, end])
+    tests = (F.col(date).between(first, last) for first, last in runs)
+    return reduce(operator.or_, tests, F.isnull(date) if None in starts else F.lit(False))
+
+
 def month_window(date: Column | str, first: int, last: int) -> WindowSpec:
     """The calendar months from `first` to `last`, counted from each row's own month.
 

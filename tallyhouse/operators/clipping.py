@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # A value exactly on a bound stays; this share of the range absorbs floating-point error there.
 SLACK = 1e-12
@@ -28,6 +28,7 @@ def sigma_clip(df: DataFrame, group: str, value: str, sigmas: float = 3.0) -> Da
         settled.append(ranges.where("_settled"))
         narrowing = ranges.where("NOT _settled").select(group, "row_count", "_from", "_to")
         if narrowing.isEmpty():
+            release(values)
             return union_all(settled).drop("_from", "_to", "_settled")
         unsettled = lookup(values, narrowing, [group], nulls_match=True)
         kept = unsettled.where("_x BETWEEN _from AND _to")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each, run_together
 from tallyhouse.ledger import ORDERS
-from tallyhouse.operators.audits import audit_row_counts, audit_schemas
+from tallyhouse.operators.audits import audit_row_counts, audit_schemas, require_equal_counts
 from tallyhouse.operators.conform import LINEAGE_COLUMNS, parse_delimited, with_lineage
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.reporting import report
@@ -40,8 +40,10 @@ def ingest_table(
 def ingest_all(
     source: Source, lake: Lakehouse, at: datetime.datetime | None = None
 ) -> dict[str, DataFrame]:
-    """Replace all eight bronze tables side by side, and return them as stored."""
-    return for_each(lake.spark, source, lambda table: ingest_table(source, lake, table, at))
+    """Replace all eight bronze tables side by side, all or none, and return them as stored."""
+    with lake.together() as staged:
+        for_each(lake.spark, source, lambda table: ingest_table(source, staged, table, at))
+    return lake.read_all(Layer.BRONZE, source)
 
 
 def spot_check(stored: DataFrame, key: str, rows: int = 10) -> DataFrame:
@@ -50,19 +52,27 @@ def spot_check(stored: DataFrame, key: str, rows: int = 10) -> DataFrame:
 
 
 def ingest(source: Source, lake: Lakehouse, at: datetime.datetime | None = None) -> BronzeLoad:
-    """Load all eight tables, then audit their row counts and column names against the source."""
-    stored = ingest_all(source, lake, at)
+    """Load all eight tables, and audit their row counts and column names against the source.
+
+    They replace the earlier load only if no row was lost or doubled. Otherwise ChecksFailed is raised.
+    """
+    with lake.together() as staged:
+        audit, sample = _audit(source, ingest_all(source, staged, at))
+        require_equal_counts(audit, "bronze audit")
+    return BronzeLoad(lake.tables(Layer.BRONZE), audit, sample)
+
+
+def _audit(source: Source, stored: dict[str, DataFrame]) -> list[DataFrame]:
     counts = audit_row_counts(source, stored).withColumnsRenamed(
         {"expected_count": "source_count", "written_count": "bronze_count"}
     )
     expected = {table: [*df.columns, *LINEAGE_COLUMNS] for table, df in source.items()}
     audit = counts.join(audit_schemas(stored, expected), "table_name")
-    reports = run_together(
-        lake.spark,
+    return run_together(
+        source.spark,
         lambda: report("Bronze audit", audit),
         lambda: report("Bronze lineage", spot_check(stored["customer"], "c_custkey")),
     )
-    return BronzeLoad(lake.tables(Layer.BRONZE), *reports)
 
 
 @scratch_scope()

@@ -1,6 +1,6 @@
 """The gold layer: the four revenue marts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row
@@ -15,15 +15,16 @@ from tallyhouse.operators.audits import audit_row_counts, require_equal_counts
 from tallyhouse.operators.checks import ChecksFailed, Tables
 from tallyhouse.operators.frames import add_up
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.progress import PendingChanges, forget_progress
 from tallyhouse.plans.reporting import report
 from tallyhouse.sources.blocks import KeyBlocks
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
-from tallyhouse.sources.scratch import materialize, materialize_all, scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 CUSTOMER_MART = (Layer.GOLD, "customer_revenue")
-# Each customer's sums in the extract behind the mart. The first refresh stores them if need be.
-OPENING_SUMS = (Layer.STATE, "opening_account_sums")
+# The additive parts of each customer's figures. The first refresh stores them if need be.
+ACCOUNT_SUMS = (Layer.STATE, "account_sums")
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class GoldRun:
 
 
 class LayersDisagree(ChecksFailed):
-    """The gold job wrote nothing, because one of the layers' `totals` is missing or off."""
+    """The gold job published nothing, because one of the layers' `totals` is missing or off."""
 
     def __init__(self, totals: Row):
         layers = (Layer.BRONZE, Layer.SILVER, Layer.GOLD)
@@ -45,87 +46,107 @@ class LayersDisagree(ChecksFailed):
         self.totals = totals
 
 
-def _build(tables: Tables) -> tuple[dict[str, DataFrame], KeyBlocks]:
-    """The marts, sharing one join of orders and lines, and the blocks for the customer mart."""
-    revenue, blocks = run_together(
-        tables["orders"].sparkSession,
-        lambda: materialize(marts.order_revenue(tables["orders"], tables["lineitem"])),
-        lambda: KeyBlocks.fit(tables["customer"], "c_custkey"),
-    )
-    return marts.build_marts(tables, revenue), blocks
+def _replace_marts(
+    lake: Lakehouse, tables: Tables, revenue: DataFrame | None = None
+) -> tuple[Tables, Tables]:
+    """Write each mart once, from one join of orders and lines. Return them as planned and stored."""
+    if revenue is None:
+        revenue = materialize(marts.order_revenue(tables["orders"], tables["lineitem"]))
+    built = marts.build_marts(tables, revenue)
+    blocks = {"customer_revenue": _customer_blocks(tables["customer"])}
+    with lake.together() as staged:
+        staged.clear(*ACCOUNT_SUMS)
+        forget_progress(staged, CUSTOMER_MART[1])
+        staged.replace_all(Layer.GOLD, built, blocks)
+    return built, lake.read_all(Layer.GOLD, built)
 
 
-def _replace_marts(lake: Lakehouse, built: Tables, blocks: KeyBlocks) -> dict[str, DataFrame]:
-    lake.clear(*OPENING_SUMS)
-    return lake.replace_all(Layer.GOLD, built, {"customer_revenue": blocks})
+def _customer_blocks(customer: DataFrame) -> KeyBlocks:
+    return KeyBlocks.fit(customer.select(*marts.CUSTOMER_GRAIN), "c_custkey")
 
 
 @scratch_scope()
-def store_marts(tables: Tables, lake: Lakehouse) -> dict[str, DataFrame]:
+def store_marts(tables: Tables, lake: Lakehouse) -> Tables:
     """Replace the marts with those of `tables` as they are, with no gate."""
-    return _replace_marts(lake, *_build(tables))
+    return _replace_marts(lake, tables)[1]
 
 
 @scratch_scope()
 def publish(
-    lake: Lakehouse, tolerance: Decimal = ONE_CENT, after_quarantine: bool = False
+    lake: Lakehouse,
+    tolerance: Decimal = ONE_CENT,
+    after_quarantine: bool = False,
+    revenue: DataFrame | None = None,
 ) -> GoldRun:
     """Build the marts from silver, and replace gold only if all three layers agree on revenue.
 
     If silver holds only the valid rows, say `after_quarantine`: bronze then has to agree with
-    silver once the revenue of the quarantined lines is taken off.
+    silver once the revenue of the quarantined lines is taken off. A caller that has stored silver's
+    `order_revenue` may pass it as `revenue`.
     """
     silver = lake.read_all(Layer.SILVER, ("customer", "supplier", "orders", "lineitem"))
-    planned, blocks = _build(silver)
-    built = materialize_all(planned)
-
     bronze = lake.read(Layer.BRONZE, "lineitem")
     if after_quarantine:
         bronze = less_lines(bronze, lake.read(Layer.QUARANTINE, "lineitem"))
-    compared = compare_layers(bronze, silver["lineitem"], built["customer_revenue"], tolerance)
-    totals = report("Net revenue by layer", compared)
-    if not totals.first().passed:
-        raise LayersDisagree(totals.first())
-
-    stored = _replace_marts(lake, built, blocks)
-    audit = report("Gold audit", audit_row_counts(built, stored))
-    require_equal_counts(audit, "gold audit")
+    with lake.together() as staged:
+        built, stored = _replace_marts(staged, silver, revenue)
+        compared = compare_layers(bronze, silver["lineitem"], stored["customer_revenue"], tolerance)
+        totals, audit = run_together(
+            lake.spark,
+            lambda: report("Net revenue by layer", compared),
+            lambda: report("Gold audit", audit_row_counts(built, stored)),
+        )
+        if not totals.first().passed:
+            raise LayersDisagree(totals.first())
+        require_equal_counts(audit, "gold audit")
     return GoldRun(totals, lake.tables(Layer.GOLD), audit)
 
 
 def store_customer_revenue(tables: Tables, lake: Lakehouse) -> DataFrame:
     """Replace the customer mart alone, with no gate, ready to be refreshed."""
-    customer = tables["customer"]
-    accounts, blocks = run_together(
-        lake.spark,
-        lambda: _store_opening_sums(tables["orders"], tables["lineitem"], lake),
-        lambda: KeyBlocks.fit(customer, "c_custkey"),
-    )
-    return lake.replace(*CUSTOMER_MART, marts.customer_figures(customer, accounts), blocks)
+    customer, blocks = tables["customer"], _customer_blocks(tables["customer"])
+    with lake.together() as staged:
+        forget_progress(staged, CUSTOMER_MART[1])
+        accounts = _store_account_sums(tables["orders"], tables["lineitem"], staged, blocks)
+        staged.replace(*CUSTOMER_MART, marts.customer_figures(customer, accounts), blocks)
+    return lake.read(*CUSTOMER_MART)
 
 
-def _store_opening_sums(orders: DataFrame, lineitem: DataFrame, lake: Lakehouse) -> DataFrame:
-    return lake.replace(*OPENING_SUMS, marts.account_sums(marts.order_revenue(orders, lineitem)))
+def _store_account_sums(
+    orders: DataFrame, lineitem: DataFrame, lake: Lakehouse, mart_blocks: KeyBlocks | None
+) -> DataFrame:
+    sums = marts.account_sums(marts.order_revenue(orders, lineitem))
+    return lake.replace(*ACCOUNT_SUMS, sums, mart_blocks and replace(mart_blocks, key="o_custkey"))
 
 
 @scratch_scope()
 def refresh_customer_revenue(
     customer: DataFrame, corrections: Corrections, lake: Lakehouse
 ) -> DataFrame:
-    """Bring the stored customer mart up to date, and return it.
+    """Bring a customer mart of unchecked data up to date, with no gate, and return it.
 
-    `corrections` holds the extract that the mart was built from, and all changes since. Every
-    customer that a changed order belongs or belonged to gets its sums in the extract plus what the
-    changes move. Nothing is added to the mart's own figures, so no refresh can count twice.
+    `corrections` holds the extract that the mart was built from, and all changes since. Only orders
+    with a change that is not applied yet are worked out, and their customers' sums are moved by the
+    difference. Sums, mart and progress are switched together, so no refresh can count twice.
     """
-    mart = KeyedTable(lake, *CUSTOMER_MART, ["c_custkey"]).require()
-    if not lake.exists(*OPENING_SUMS) or lake.read(*OPENING_SUMS).isEmpty():
-        _store_opening_sums(corrections.orders, corrections.lineitem, lake)
-
-    movements = materialize(add_up(corrections.account_movements(), "o_custkey"))
-    affected = movements.select(F.col("o_custkey").alias("c_custkey"))
-    opening = lookup(lake.read(*OPENING_SUMS), affected, {"o_custkey": "c_custkey"}, "semi")
-    accounts = add_up(opening.unionByName(movements), "o_custkey")
-    customers = lookup(customer, affected, ["c_custkey"], "semi")
-    mart.replace_keys(affected, marts.customer_figures(customers, accounts))
-    return mart.read()
+    blocks = KeyedTable(lake, *CUSTOMER_MART, ["c_custkey"]).require().blocks
+    if not lake.exists(*ACCOUNT_SUMS) or lake.read(*ACCOUNT_SUMS).isEmpty():
+        _store_account_sums(corrections.orders, corrections.lineitem, lake, blocks)
+
+    with lake.together() as staged:
+        pending = PendingChanges(staged, CUSTOMER_MART[1], corrections)
+        booked = pending.before().account_movements()
+        taken_back = booked.withColumns({c: -booked[c] for c in booked.columns if c != "o_custkey"})
+        moved = pending.after().account_movements().unionByName(taken_back)
+        movements = materialize(add_up(moved, "o_custkey"))
+        sums = KeyedTable(staged, *ACCOUNT_SUMS, ["o_custkey"])
+        accounts = materialize(add_up(sums.rows_of(movements).unionByName(movements), "o_custkey"))
+        affected = accounts.select(F.col("o_custkey").alias("c_custkey"))
+        figures = marts.customer_figures(lookup(customer, affected, ["c_custkey"], "semi"), accounts)
+        run_together(
+            lake.spark,
+            lambda: KeyedTable(staged, *CUSTOMER_MART, ["c_custkey"]).replace_keys(affected, figures),
+            lambda: sums.upsert(accounts),
+            pending.record,
+        )
+    return lake.read(*CUSTOMER_MART)

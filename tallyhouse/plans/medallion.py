@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.finance.marts import NET_REVENUE_COLUMNS
+from tallyhouse.finance.marts import NET_REVENUE_COLUMNS, having_lines, order_figures
+from tallyhouse.finance.reconciliation import judge_totals
 from tallyhouse.functions.money import net_revenue
 from tallyhouse.ledger import TABLES
-from tallyhouse.operators.audits import require_equal_counts
 from tallyhouse.operators.frames import local_frame, union_all
 from tallyhouse.plans import bronze, gold, monitoring, silver
 from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings
 from tallyhouse.sources.extract import Source
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 LAYERS = (Layer.BRONZE, Layer.SILVER, Layer.GOLD, Layer.MONITORING)
 INVENTORY_SCHEMA = (
@@ -34,26 +35,35 @@ class MedallionRun:
 def run(source: Source, lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTINGS) -> MedallionRun:
     """Load every layer from the stored one before it. A failed gate raises ChecksFailed.
 
-    Every write replaces a whole table, so after a stop at any point, just call this again.
+    A layer is replaced as a whole or not at all, so after a stop at any point, just call this again.
     """
     loaded = bronze.ingest(source, lake)
-    require_equal_counts(loaded.audit, "bronze audit")
     validated = silver.publish(lake.read_all(Layer.BRONZE, TABLES), lake, settings)
-    aggregated = gold.publish(lake, settings.tolerance)
-    return MedallionRun(loaded, validated, aggregated, monitor_silver(lake, settings))
+    return MedallionRun(loaded, validated, *_report_on_silver(lake, settings))
 
 
 def run_with_quarantine(
     source: Source, lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Like `run`, but set bad rows aside instead of stopping; return the rows per outcome."""
-    require_equal_counts(bronze.ingest(source, lake).audit, "bronze audit")
+    bronze.ingest(source, lake)
     silver.publish_valid_rows(lake.read_all(Layer.BRONZE, TABLES), lake, settings)
-    gold.publish(lake, settings.tolerance, after_quarantine=True)
-    monitor_silver(lake, settings)
+    _report_on_silver(lake, settings, after_quarantine=True)
     return silver.outcome_counts(lake)
 
 
+@scratch_scope()
+def _report_on_silver(
+    lake: Lakehouse, settings: RuleSettings, after_quarantine: bool = False
+) -> tuple[gold.GoldRun, monitoring.MonitoringRun]:
+    """Run the gold and monitoring jobs on one shared table of sums per order."""
+    orders, lineitem = lake.read(Layer.SILVER, "orders"), lake.read(Layer.SILVER, "lineitem")
+    figures = materialize(order_figures(orders, lineitem))
+    aggregated = gold.publish(lake, settings.tolerance, after_quarantine, figures)
+    reconciled = judge_totals(having_lines(figures), settings.tolerance)
+    return aggregated, monitoring.publish_reconciled(reconciled, lake)
+
+
 def monitor_silver(
     lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> monitoring.MonitoringRun:

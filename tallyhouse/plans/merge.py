@@ -27,27 +27,39 @@ def _versions(table: Table) -> str:
 def store_snapshot(table: Table, rows: DataFrame, lake: Lakehouse) -> DataFrame:
     """Start the current copy of `table` afresh from an extract, laid out for merges."""
     blocks = KeyBlocks.fit(rows, table.key[0])
-    lake.clear(Layer.STATE, _versions(table), blocks)
-    return lake.replace(Layer.CURRENT, table.name, select_listed(rows, table.columns), blocks)
+    with lake.together() as staged:
+        staged.clear(Layer.STATE, _versions(table), blocks)
+        staged.replace(Layer.CURRENT, table.name, select_listed(rows, table.columns), blocks)
+    return lake.read(Layer.CURRENT, table.name)
 
 
-@scratch_scope()
-def merge_changes(table: Table, changes: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Apply a batch of changes to the current copy of `table`, and return it.
+def take_newest(table: Table, changes: DataFrame, versions: KeyedTable) -> DataFrame:
+    """The last change of each key, if it is newer than the key's entry in `versions`.
 
-    Batches may overlap and come in any order: a change older than one already applied to its key,
-    even a delete, is ignored. A merge that was stopped is finished by running it again.
+    Those entries are updated, so `versions` must be published together with the changes' effect.
     """
-    current = KeyedTable(lake, Layer.CURRENT, table.name, table.key).require()
-    versions = KeyedTable(lake, Layer.STATE, _versions(table), table.key, current.blocks)
-    winners = materialize(winning_changes(changes, table.key))
+    winners = materialize(winning_changes(changes, table.key).dropna(subset=table.key))
     if versions.exists():
         compared = lookup(winners, versions.rows_of(winners), table.key, "left")
-        is_stale = (precedence() < F.col("applied")).eqNullSafe(True)
+        is_stale = (precedence() <= F.col("applied")).eqNullSafe(True)
         winners = materialize(compared.where(~is_stale).drop("applied"))
-    # Versions go first. A change equal to its version is applied again, so a rerun completes it.
     versions.upsert(winners.select(*table.key, precedence().alias("applied")))
-    current.replace_keys(winners, winners.where(~is_delete()).select(table.columns))
+    return winners
+
+
+@scratch_scope()
+def merge_changes(table: Table, changes: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Apply a batch of changes to the current copy of `table`, and return it.
+
+    Batches may overlap and come in any order: a change older than one already applied to its key,
+    even a delete, is ignored. Only the blocks of keys that change are written, each once. A merge
+    that was stopped has changed nothing.
+    """
+    with lake.together() as staged:
+        current = KeyedTable(staged, Layer.CURRENT, table.name, table.key).require()
+        versions = KeyedTable(staged, Layer.STATE, _versions(table), table.key, current.blocks)
+        winners = take_newest(table, changes, versions)
+        current.replace_keys(winners, winners.where(~is_delete()).select(table.columns))
     return current.read()
 
 

@@ -1,8 +1,9 @@
 """Monitor order totals: store the monthly trend, restate it, and prove that the alert works."""
 
+import datetime
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,10 @@ from tallyhouse.finance.reconciliation import (
     reconcile_orders,
 )
 from tallyhouse.functions.money import ONE_CENT
-from tallyhouse.functions.periods import month_label, month_number
+from tallyhouse.functions.periods import in_months, month_label, month_start
 from tallyhouse.operators.checks import ChecksFailed
 from tallyhouse.operators.frames import sole_rows
+from tallyhouse.plans.progress import PendingChanges, forget_progress
 from tallyhouse.plans.reporting import log, report
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
@@ -60,7 +62,10 @@ def evaluate_alert(trend: DataFrame) -> DataFrame:
 
 def store_trend(reconciled: DataFrame, lake: Lakehouse) -> DataFrame:
     """Replace the stored monthly trend, and return it."""
-    return lake.replace(Layer.MONITORING, TREND, monthly_trend(reconciled))
+    with lake.together() as staged:
+        forget_progress(staged, TREND)
+        staged.replace(Layer.MONITORING, TREND, monthly_trend(reconciled))
+    return lake.read(Layer.MONITORING, TREND)
 
 
 @scratch_scope()
@@ -68,9 +73,12 @@ def publish(
     orders: DataFrame, lineitem: DataFrame, lake: Lakehouse, tolerance: Decimal = ONE_CENT
 ) -> MonitoringRun:
     """Reconcile the whole order history, replace the stored trend and evaluate the alert."""
-    reconciled = materialize(
-        reconcile_orders(orders, lineitem, tolerance).select(*COMPARED, "is_mismatched")
-    )
+    reconciled = reconcile_orders(orders, lineitem, tolerance).select(*COMPARED, "is_mismatched")
+    return publish_reconciled(materialize(reconciled), lake)
+
+
+def publish_reconciled(reconciled: DataFrame, lake: Lakehouse) -> MonitoringRun:
+    """The same for orders that are reconciled already. They are read twice."""
     trend, worst = run_together(
         lake.spark,
         lambda: store_trend(reconciled, lake),
@@ -81,24 +89,32 @@ def publish(
 
 @scratch_scope()
 def backfill(corrections: Corrections, lake: Lakehouse, tolerance: Decimal = ONE_CENT) -> DataFrame:
-    """Restate the months that a changed order is or was in, evaluate the alert, return the trend.
+    """Restate the months that a newly changed order is or was in, and return the stored trend.
 
-    Other months keep their stored rows, and their orders are not reconciled again.
+    `corrections` holds the extract behind the trend and all changes since. Other months keep their
+    rows, and their orders are not read. The alert is then evaluated on the whole trend.
     """
-    trend = KeyedTable(lake, Layer.MONITORING, TREND, ["order_year_month"]).require()
-    dates, month = corrections.values_ever_held("o_orderdate"), month_number("o_orderdate")
-    label = month_label(F.min("o_orderdate")).alias("order_year_month")
-    months = report("Months to restate", dates.groupBy(month.alias("number")).agg(label))
-
-    numbers = [row.number for row in months.collect()]
-    is_restated = F.when(month.isNull(), None in numbers).otherwise(month.isin(numbers))
-    orders = materialize(corrections.orders_after("o_totalprice", "o_orderdate").where(is_restated))
-    reconciled = reconcile_orders(orders, corrections.lines_after(of=orders), tolerance)
-    trend.replace_keys(months, monthly_trend(reconciled))
+    with lake.together() as staged:
+        trend = KeyedTable(staged, Layer.MONITORING, TREND, ["order_year_month"]).require()
+        pending = PendingChanges(staged, TREND, corrections)
+        dates = pending.after().values_ever_held("o_orderdate")
+        starts = dates.select(month_start("o_orderdate").alias("start")).distinct()
+        labelled = starts.withColumn("order_year_month", month_label("start"))
+        months = report("Months to restate", labelled)
+        orders = materialize(orders_in_months(corrections, [row.start for row in months.collect()]))
+        restated = monthly_trend(reconcile_orders(orders, corrections.lines_after(orders), tolerance))
+        run_together(lake.spark, lambda: trend.replace_keys(months, restated), pending.record)
     evaluate_alert(trend.read())
     return trend.read()
 
 
+def orders_in_months(corrections: Corrections, starts: list[datetime.date | None]) -> DataFrame:
+    """The totals and dates, after the changes, of the orders in the months that begin on `starts`."""
+    is_wanted = in_months("o_orderdate", starts)
+    narrowed = replace(corrections, orders=corrections.orders.where(is_wanted))
+    return narrowed.orders_after("o_totalprice", "o_orderdate").where(is_wanted)
+
+
 def drill_targets(
     orders: DataFrame, lineitem: DataFrame, tolerance: Decimal = ONE_CENT, count: int = DRILL_ORDERS
 ) -> list[int]:

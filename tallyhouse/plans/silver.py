@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
-from tallyhouse.concurrency import run_together
+from tallyhouse.concurrency import for_each, run_together
 from tallyhouse.finance.controls import compare_bronze_and_silver
 from tallyhouse.finance.reconciliation import largest_differences, reconcile_orders
 from tallyhouse.finance.triage import Sorted, triage
@@ -29,6 +29,8 @@ from tallyhouse.sources.lakehouse import Lakehouse, Layer
 from tallyhouse.sources.scratch import scratch_scope
 
 STEP_SCHEMA = "step string, status string, failed_checks int, failed_rows bigint"
+# Per changed key of the orders and lines, the last change that a refresh applied to it.
+APPLIED_VERSIONS = {name: (Layer.STATE, f"silver_{name}_versions") for name in ("orders", "lineitem")}
 
 
 class Step(NamedTuple):
@@ -101,10 +103,12 @@ def publish(
         if failures:
             raise SilverStopped(name, failures, list(steps.values()), union_all(results))
 
-    stored = lake.replace_all(Layer.SILVER, silver)
+    with lake.together() as staged:
+        stored = _replace_silver(staged, silver)
+        audit = report("Silver audit", audit_row_counts(silver, stored))
+        require_equal_counts(audit, "silver audit")
+        for_each(lake.spark, silver, lambda table: staged.clear(Layer.QUARANTINE, table))
     steps["write"] = Step("write", "passed")
-    audit = report("Silver audit", audit_row_counts(silver, stored))
-    require_equal_counts(audit, "silver audit")
     return SilverRun(list(steps.values()), union_all(results), lake.tables(Layer.SILVER), audit)
 
 
@@ -114,23 +118,40 @@ def publish_valid_rows(
 ) -> DataFrame:
     """Replace silver with the rows that pass, and the quarantine with all others and the reason.
 
-    The stored silver tables are then put through all 50 checks, whose report is returned.
+    Both are published once the new silver tables have passed all 50 checks, whose report is returned.
     """
     sorted_rows = triage(bronze, settings)
     accepted = {table: rows.accepted for table, rows in sorted_rows.items()}
     rejected = {table: rows.rejected for table, rows in sorted_rows.items()}
 
-    def publish_and_confirm() -> DataFrame:
-        stored = lake.replace_all(Layer.SILVER, accepted)
-        return report("Silver checks", run_checks(stored, rules.all_checks(settings)))
+    def store_and_confirm(staged: Lakehouse) -> DataFrame:
+        _replace_silver(staged, accepted)
+        return confirm(staged, settings)
 
-    confirmation, _ = run_together(
-        lake.spark, publish_and_confirm, lambda: lake.replace_all(Layer.QUARANTINE, rejected)
-    )
+    with lake.together() as staged:
+        confirmation, _ = run_together(
+            lake.spark,
+            lambda: store_and_confirm(staged),
+            lambda: staged.replace_all(Layer.QUARANTINE, rejected),
+        )
+    return confirmation
+
+
+def confirm(lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The report of all 50 checks on the stored silver tables. If any fails, raise ChecksFailed."""
+    stored = lake.read_all(Layer.SILVER, TABLES)
+    confirmation = report("Silver checks", run_checks(stored, rules.all_checks(settings)))
     require_passed(confirmation, "confirmation of the accepted rows")
     return confirmation
 
 
+def _replace_silver(lake: Lakehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """A new load forgets which changes the refreshes of the old one applied."""
+    for versions in APPLIED_VERSIONS.values():
+        lake.clear(*versions)
+    return lake.replace_all(Layer.SILVER, tables)
+
+
 def outcome_counts(lake: Lakehouse) -> DataFrame:
     """The stored rows per table and outcome, after `publish_valid_rows`."""
 

@@ -1,4 +1,8 @@
-"""A Spark session with the settings this library is tuned for. Any other session works too."""
+"""A Spark session with the settings this library is tuned for.
+
+Any other classic session works too. Spark Connect does not, since the scratch folder and external
+tables are reached through the JVM's file system API.
+"""
 
 from collections.abc import Mapping
 

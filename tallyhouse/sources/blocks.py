@@ -5,7 +5,6 @@ into a few blocks and the rest of the table is neither read nor rewritten. Hash
 scatter the same batch over every partition.
 """
 
-import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -15,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Block numbers wrap around here, which bounds the partitions however far the keys spread.
-MAX_BLOCKS = 4096
-MIN_WIDTH = 1 << 14
-# The first batch of a feed says little about the size its table will reach.
+MAX_BLOCKS = 1 << 20
+# The first batch of a feed says little about how closely its table's keys will lie.
 MIN_WIDTH_TO_GROW = 1 << 20
-# A table of n times n times this many rows gets n blocks, so their number and size grow in step.
-ROWS_FOR_ONE_BLOCK = 10_000
+# The session's setting for the size of a block before compression, and its default.
+BLOCK_BYTES = "spark.tallyhouse.blockBytes"
+DEFAULT_BLOCK_BYTES = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -32,17 +31,13 @@ class KeyBlocks:
 
     @classmethod
     def fit(cls, df: DataFrame, key: str) -> Self:
-        """Size the blocks for the whole table `df`, leaving half the block numbers for growth."""
-        rows, bulk = df.agg(F.count(key), F.percentile_approx(key, [0.01, 0.99], 500)).first()
-        if not rows:
-            return cls(key)
-        wanted = min(max(math.isqrt(rows // ROWS_FOR_ONE_BLOCK), 1), MAX_BLOCKS // 2)
-        return cls(key, min(max((bulk[1] - bulk[0]) // wanted, MIN_WIDTH), 1 << 62))
+        """Blocks of about BLOCK_BYTES each, for a table whose rows lie as closely as in `df`."""
+        return cls(key, _measure(df, key)[0])
 
     @classmethod
     def to_grow_from(cls, first_batch: DataFrame, key: str) -> Self:
         """Size the blocks for a table that starts with `first_batch` and gets many more."""
-        return cls(key, max(cls.fit(first_batch, key).width, MIN_WIDTH_TO_GROW))
+        return cls(key, max(min(_measure(first_batch, key)), MIN_WIDTH_TO_GROW))
 
     @classmethod
     def among(cls, columns: Iterable[str]) -> Self | None:
@@ -61,10 +56,31 @@ class KeyBlocks:
         """Each row's block; rows without a key are in block 0."""
         return F.expr(f"int(pmod(coalesce(`{self.key}`, 0) div {self.width}, {MAX_BLOCKS}))")
 
-    def arrange(self, df: DataFrame) -> DataFrame:
-        """Add the partition column and gather each block; a large one is split over many tasks."""
-        return df.withColumn(self.column, self.number()).hint("rebalance", self.column)
+    def arrange(self, df: DataFrame, *outer: str) -> DataFrame:
+        """Add the partition column, and gather each block in the order of its keys.
+
+        A large block is split over many tasks. Spark measures compressed bytes for that, so each row
+        takes a serial number along, or exact copies would weigh nothing. `outer` names any other
+        partition columns, which come first in the order.
+        """
+        added = {self.column: self.number(), "_serial": F.monotonically_increasing_id()}
+        gathered = df.withColumns(added).hint("rebalance", self.column)
+        return gathered.sortWithinPartitions(*outer, self.column, self.key, "_serial").drop("_serial")
 
     def holding(self, df: DataFrame) -> set[int]:
         """The blocks, at most MAX_BLOCKS, that the rows of `df` fall into."""
         return {row[0] for row in df.select(self.number()).distinct().collect()}
+
+
+def _measure(df: DataFrame, key: str) -> tuple[int, int]:
+    """How many consecutive keys fill a block, and how many span all but the outermost rows."""
+    row_bytes = sum(
+        F.coalesce(F.octet_length(name), F.lit(0)) if data_type == "string" else F.lit(8)
+        for name, data_type in df.dtypes
+    )
+    size, bulk = df.agg(F.sum(row_bytes), F.percentile_approx(key, [0.01, 0.99], 500)).first()
+    if not bulk:
+        return MIN_WIDTH_TO_GROW, 0
+    span = bulk[1] - bulk[0] + 1
+    block_bytes = int(df.sparkSession.conf.get(BLOCK_BYTES, str(DEFAULT_BLOCK_BYTES)))
+    return min(max(span * block_bytes // size, 1), 1 << 62), min(span, 1 << 62)

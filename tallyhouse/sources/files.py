@@ -1,12 +1,13 @@
 """The few file system calls the library needs, on whichever file system holds a path."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -16,10 +17,20 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless it exists."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is no such file."""
     file_system, resolved = _resolve(spark, path)
-    file_system.createNewFile(resolved)
+    if not file_system.exists(resolved):
+        return None
+    with closing(file_system.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.create(resolved)) as stream:
+        stream.write(text.encode())
 
 
 def glob_escape(path: str) -> str:
@@ -27,11 +38,10 @@ def glob_escape(path: str) -> str:
     return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in path)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> set[str]:
-    """The names of the folders directly under `parent` that hold a file called `file_name`."""
-    file_system, pattern = _resolve(spark, f"{glob_escape(parent)}/*/{file_name}")
-    found = file_system.globStatus(pattern) or ()
-    return {status.getPath().getParent().getName() for status in found}
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> set[str]:
+    """The names directly under `folder` that match a glob `pattern`; none if it is missing."""
+    file_system, resolved = _resolve(spark, f"{glob_escape(folder)}/{pattern}")
+    return {status.getPath().getName() for status in file_system.globStatus(resolved) or ()}
 
 
 class OwnFolder:
@@ -45,9 +55,6 @@ class OwnFolder:
     def path(self) -> str:
         return self._path
 
-    def remove(self, starting_with: str | None = None) -> None:
-        """Remove the folder, its file `starting_with` before anything else."""
+    def remove(self) -> None:
         file_system, folder = _resolve(self._spark, self._path)
-        if starting_with:
-            file_system.delete(folder.suffix(f"/{starting_with}"), False)
         file_system.delete(folder, True)

@@ -11,13 +11,15 @@ from tallyhouse.sources.blocks import KeyBlocks
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
 from tallyhouse.sources.scratch import materialize
 
+# Appends add files. Once blocks have this many on average, the next append merges them.
+MAX_FILES_PER_BLOCK = 32
+
 
 class KeyedTable:
     """A lakehouse table opened for updates by `key`, which need not be unique.
 
-    Opening it finishes any rewrite that was stopped midway. A table that is not stored in key
-    blocks is rewritten as a whole, which suits small ones. A missing table is created by the first
-    write, in `new_blocks` if they are given.
+    A table that is not stored in key blocks is rewritten as a whole, which suits small ones. That
+    rewrite, like the first write of a missing table, lays it out in `new_blocks` if they are given.
     """
 
     def __init__(
@@ -31,9 +33,7 @@ class KeyedTable:
         self._lake = lake
         self._address = (layer, table)
         self._key = list(key)
-        self._safety = lake.safety_copies(layer, table)
-        self._safety.settle(self._overwrite)
-        self._blocks = KeyBlocks.among(self._stored().columns) if self.exists() else new_blocks
+        self._new_blocks = new_blocks
 
     @classmethod
     def sized_for(
@@ -45,7 +45,8 @@ class KeyedTable:
 
     @property
     def blocks(self) -> KeyBlocks | None:
-        return self._blocks
+        """The blocks that the table has, or else will get."""
+        return self._stored_blocks() or self._new_blocks
 
     def exists(self) -> bool:
         return self._lake.exists(*self._address)
@@ -61,22 +62,32 @@ class KeyedTable:
         """All stored rows."""
         return self._lake.read(*self._address)
 
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the blocks that `keys` fall into."""
+        return self._around(keys)[0]
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the distinct `keys`, read from their blocks alone."""
-        nearby, _ = self._around(keys)
-        return lookup(nearby, keys.select(self._key), self._key, "semi", nulls_match=True)
+        return lookup(self.near(keys), keys.select(self._key), self._key, "semi", nulls_match=True)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to a table in key blocks. Repeating the call adds them again."""
-        arranged = self._blocks.arrange(rows)
-        self._lake.write_partitions(*self._address, arranged, self._blocks.column, "append")
+        """Add rows. Repeating the call adds them again, and a stop may leave a part of them added."""
+        if not self.exists():
+            self._write(rows, None)
+            return
+        nearby, touched = self._around(rows)
+        has_room = touched and len(nearby.inputFiles()) < MAX_FILES_PER_BLOCK * len(touched)
+        if has_room and not self._lake.is_staging:
+            self._lake.write_partitions(*self._address, rows, touched, True)
+        else:
+            self._write(nearby.unionByName(rows), touched)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Store those of `rows`, which have distinct keys, whose key is not stored yet."""
+        """Append those of `rows`, which have distinct keys, whose key is not stored yet."""
         if self.exists():
-            known = self._around(rows)[0].select(self._key)
+            known = self.near(rows).select(self._key)
             rows = materialize(lookup(rows, known, self._key, "anti", nulls_match=True))
-        self.upsert(rows)
+        self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows`, which have distinct keys, in place of any rows with those keys."""
@@ -85,36 +96,26 @@ class KeyedTable:
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the only rows of the distinct `keys`; a key without any is deleted.
 
-        Repeating the call, even after a stop at any point, gives the same table.
+        Each touched block is written once, and all are switched together. A stop changes nothing.
         """
         if not self.exists():
-            self._lake.replace(*self._address, rows, self._blocks)
+            self._write(rows, None)
             return
         nearby, touched = self._around(keys)
         carried = lookup(nearby, keys.select(self._key), self._key, "anti", nulls_match=True)
-        content = carried.unionByName(rows)
-        if not self._blocks:
-            self._safety.protect(content, self._overwrite)
-            return
-
-        def rewrite(copy: DataFrame) -> None:
-            self._overwrite(copy)
-            existing = touched & self._lake.partitions(*self._address)
-            if emptied := existing - self._blocks.holding(copy):
-                self._lake.empty_partitions(*self._address, self._blocks.column, emptied)
-
-        if touched:
-            self._safety.protect(self._blocks.arrange(content), rewrite)
-
-    def _stored(self) -> DataFrame:
-        return self._lake.spark.table(self._lake.name(*self._address))
-
-    def _around(self, keys: DataFrame) -> tuple[DataFrame, set[int]]:
-        if not self._blocks:
-            return self._stored(), set()
-        touched, column = self._blocks.holding(keys), self._blocks.column
-        return self._stored().where(F.col(column).isin(touched)).drop(column), touched
-
-    def _overwrite(self, content: DataFrame) -> None:
-        blocks = KeyBlocks.among(content.columns)
-        self._lake.write_partitions(*self._address, content, blocks.column if blocks else None)
+        self._write(carried.unionByName(rows), touched)
+
+    def _stored_blocks(self) -> KeyBlocks | None:
+        return self._lake.blocks(*self._address) if self.exists() else None
+
+    def _around(self, keys: DataFrame) -> tuple[DataFrame, set[int] | None]:
+        if not (blocks := self._stored_blocks()):
+            return self.read(), None
+        touched = blocks.holding(keys)
+        return self._lake.read_partitions(*self._address, touched), touched
+
+    def _write(self, content: DataFrame, touched: set[int] | None) -> None:
+        if touched is None:
+            self._lake.replace(*self._address, content, self._new_blocks)
+        elif touched:
+            self._lake.write_partitions(*self._address, content, touched, False)

@@ -1,8 +1,10 @@
 """The catalog tables that jobs publish, grouped into layers."""
 
+import copy
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from enum import StrEnum
 from typing import Self
 
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.concurrency import for_each
 from tallyhouse.sources import files
 from tallyhouse.sources.blocks import KeyBlocks
+from tallyhouse.sources.external import ExternalTables, quoted
+from tallyhouse.sources.managed import ManagedTables
 from tallyhouse.sources.scratch import scratch_root
 
 
@@ -22,6 +26,7 @@ class Layer(StrEnum):
     SILVER = "silver"
     QUARANTINE = "quarantine"
     GOLD = "gold"
+    BOOKS = "books"
     DASHBOARD = "dashboard"
     MONITORING = "monitoring"
     CURRENT = "current"
@@ -29,45 +34,14 @@ class Layer(StrEnum):
     STATE = "state"
 
 
-class SafetyCopies:
-    """Protects an in-place rewrite of a table.
-
-    Spark replaces a partition by deleting it and then moving the new files in. A stop between the
-    two would lose the rows that were only carried over, so the new content is first written here
-    in full. A copy that is ready but not settled tells the next writer to finish the rewrite.
-    """
-
-    READY, SETTLED = "_READY", "_SETTLED"
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._location = location
-
-    def protect(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
-        """Copy `rows`, pass the copy to `write`, and remove it once that has succeeded."""
-        folder = files.OwnFolder(self._spark, self._location)
-        rows.write.parquet(folder.path)
-        files.touch(self._spark, f"{folder.path}/{self.READY}")
-        write(self._spark.read.schema(rows.schema).parquet(folder.path))
-        folder.remove(starting_with=self.READY)
-
-    def settle(self, write: Callable[[DataFrame], None] | None = None) -> None:
-        """Pass the copy that a stopped run left behind to `write`, or else just retire it."""
-        ready = files.folders_holding(self._spark, self._location, self.READY)
-        if not ready:
-            return
-        for name in ready - files.folders_holding(self._spark, self._location, self.SETTLED):
-            if write:
-                write(self._spark.read.parquet(f"{self._location}/{name}"))
-            files.touch(self._spark, f"{self._location}/{name}/{self.SETTLED}")
-
-
 class Lakehouse:
     """Tables called `<namespace>.<prefix>_<layer>_<table>`, with their files under `location`.
 
     The namespace is created if it is missing, and `location` defaults to its folder. Tables that
     an earlier session left there are registered again, so a catalog without a metastore will do.
-    Each table has one writer at a time.
+    With `managed` they are plain managed tables instead, which an update rewrites as a whole.
+
+    A write that fails leaves the published table as it was. Each table has one writer at a time.
     """
 
     def __init__(
@@ -78,58 +52,89 @@ class Lakehouse:
         *,
         prefix: str = "finance",
         file_format: str = "parquet",
+        managed: bool = False,
     ):
         if not re.fullmatch(r"\w+(\.\w+)?", namespace) or not re.fullmatch(r"[a-z0-9_]+", prefix):
             raise ValueError(f"cannot name tables {namespace}.{prefix}_<layer>_<table>")
         self.spark = spark
         self.namespace = namespace
         self.prefix = prefix
-        self.file_format = file_format
         self.location = self._create_namespace(location)
-        self._register_stored_tables()
+        self._staged: dict[str, object] | None = None
+        if managed:
+            self._store = ManagedTables(spark, namespace, prefix, file_format)
+        else:
+            self._store = ExternalTables(spark, namespace, self.location, prefix, file_format)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
+    def scratch(cls, spark: SparkSession, managed: bool = False) -> Self:
         """A new, empty lakehouse in the shared scratch folder, for trial runs."""
         namespace = f"tallyhouse_{uuid.uuid4().hex}"
-        return cls(spark, namespace, f"{scratch_root(spark)}/{namespace}")
+        return cls(spark, namespace, f"{scratch_root(spark)}/{namespace}", managed=managed)
 
     def name(self, layer: Layer, table: str) -> str:
         """The table's name in the catalog."""
-        return f"{self.namespace}.{self.prefix}_{layer}_{table}"
-
-    def path(self, layer: Layer, table: str) -> str:
-        """The folder that holds the table's files."""
-        return f"{self.location}/{self.prefix}_{layer}_{table}"
+        return f"{self.namespace}.{self._own_name(layer, table)}"
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a stream records its progress: beside the tables that the progress belongs to."""
         return f"{self.location}/checkpoints/{self.prefix}_{job}"
 
-    def safety_copies(self, layer: Layer, table: str) -> SafetyCopies:
-        """The protection for in-place rewrites of one table."""
-        return SafetyCopies(self.spark, f"{self.location}/safety/{self.prefix}_{layer}_{table}")
+    @contextmanager
+    def together(self) -> Iterator[Self]:
+        """A view of the lakehouse whose writes are published when the block ends, all or none.
+
+        The view reads what it has written, so audits and gates belong inside the block. An error
+        there leaves every table as it was. Each table may be written once.
+        """
+        if self.is_staging:
+            yield self
+            return
+        self._store.recover()
+        view = copy.copy(self)
+        view._staged = {}
+        try:
+            yield view
+        except BaseException:
+            self._store.discard(view._staged)
+            raise
+        finally:
+            staged, view._staged = view._staged, None
+        if staged:
+            self._store.publish(staged)
+
+    @property
+    def is_staging(self) -> bool:
+        """Whether this is a view from `together` whose block has not ended."""
+        return self._staged is not None
 
     def tables(self, layer: Layer) -> list[str]:
-        """The tables that exist in `layer`."""
+        """The tables that are published in `layer`."""
         stem = f"{self.prefix}_{layer}_"
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace} LIKE '{stem}*'").collect()
         return sorted(row.tableName.removeprefix(stem) for row in listed if not row.isTemporary)
 
     def exists(self, layer: Layer, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(layer, table))
+        is_staged = self._own_name(layer, table) in (self._staged or ())
+        return is_staged or self.spark.catalog.tableExists(self.name(layer, table))
 
-    def partitions(self, layer: Layer, table: str) -> set[int]:
-        """The partitions that exist of a table with one integer partition column."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
-        return {int(row.partition.rpartition("=")[2]) for row in listed}
+    def blocks(self, layer: Layer, table: str) -> KeyBlocks | None:
+        """The key blocks that a published table is laid out in, if any."""
+        return KeyBlocks.among(self.spark.table(self.name(layer, table)).columns)
 
     def read(self, layer: Layer, table: str) -> DataFrame:
         """The stored rows, without the column that lays them out in key blocks."""
+        if (name := self._own_name(layer, table)) in (self._staged or ()):
+            return self._store.read(name, self._staged[name])
         stored = self.spark.table(self.name(layer, table))
         blocks = KeyBlocks.among(stored.columns)
         return stored.drop(blocks.column) if blocks else stored
 
+    def read_partitions(self, layer: Layer, table: str, numbers: Collection[int]) -> DataFrame:
+        """The published rows of some key blocks. No other block's files are listed."""
+        name = self._own_name(layer, table)
+        return self._store.read(name, self._store.published(name), numbers)
+
     def read_all(self, layer: Layer, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """The given tables of a layer, or all that exist."""
         names = self.tables(layer) if tables is None else tables
@@ -139,11 +144,8 @@ class Lakehouse:
         self, layer: Layer, table: str, rows: DataFrame, blocks: KeyBlocks | None = None
     ) -> DataFrame:
         """Make `rows` the whole content of a table, and return it as stored."""
-        self.safety_copies(layer, table).settle()
-        if blocks:
-            self._create(layer, table, blocks.arrange(rows), blocks.column)
-        else:
-            self._create(layer, table, rows)
+        with self._writing(layer, table) as (staged, name):
+            staged[name] = self._store.stage(name, rows, blocks)
         return self.read(layer, table)
 
     def replace_all(
@@ -152,57 +154,39 @@ class Lakehouse:
         frames: Mapping[str, DataFrame],
         blocks: Mapping[str, KeyBlocks] | None = None,
     ) -> dict[str, DataFrame]:
-        """Replace several tables side by side, and return them as stored."""
-        return for_each(
-            self.spark,
-            frames,
-            lambda table: self.replace(layer, table, frames[table], (blocks or {}).get(table)),
-        )
+        """Replace several tables side by side, all or none, and return them as stored."""
+        layouts = blocks or {}
+        with self.together() as view:
+            for_each(self.spark, frames, lambda t: view.replace(layer, t, frames[t], layouts.get(t)))
+        return self.read_all(layer, frames)
 
     def clear(self, layer: Layer, table: str, blocks: KeyBlocks | None = None) -> None:
-        """Leave a table without rows, if it exists."""
+        """Leave a table without rows, if it exists. It keeps its key blocks unless given others."""
         if self.exists(layer, table):
             no_rows = self.spark.createDataFrame([], self.read(layer, table).schema).limit(0)
-            self.replace(layer, table, no_rows, blocks)
+            self.replace(layer, table, no_rows, blocks or self.blocks(layer, table))
 
     def write_partitions(
-        self, layer: Layer, table: str, rows: DataFrame, column: str | None, mode: str = "overwrite"
+        self, layer: Layer, table: str, rows: DataFrame, numbers: Collection[int], append: bool
     ) -> None:
-        """Overwrite or append to the partitions that `rows` fall into, and leave the others.
+        """Make `rows` the content of the key blocks `numbers`, or `append` them to those.
 
-        A table without a partition `column` is overwritten as a whole. Unlike `replace`, this keeps
-        the table's safety copies in force.
+        Appended rows go straight into the published blocks, so they cannot wait in `together`.
         """
-        if column is None or not self.exists(layer, table):
-            self._create(layer, table, rows, column)
-            return
-        path = self.path(layer, table)
-        rows.write.save(path, self.file_format, mode, column, partitionOverwriteMode="dynamic")
-        self.spark.catalog.recoverPartitions(self.name(layer, table))
+        if append and self.is_staging:
+            raise ValueError("an append cannot be staged")
+        with self._writing(layer, table) as (staged, name):
+            staged[name] = self._store.stage_blocks(name, rows, numbers, append)
 
-    def empty_partitions(
-        self, layer: Layer, table: str, column: str, values: Iterable[int]
-    ) -> None:
-        """Overwrite the given partitions with no rows, which `write_partitions` cannot express."""
-        name, path = self.name(layer, table), self.path(layer, table)
-        schema = self.spark.table(name).drop(column).schema
-        no_rows = self.spark.createDataFrame([], schema).limit(0)
-
-        def empty(folder: str) -> None:
-            no_rows.write.save(folder, self.file_format, "overwrite")
-
-        for_each(self.spark, (f"{path}/{column}={value}" for value in values), empty)
-        self.spark.catalog.recoverPartitions(name)
-
-    def _create(self, layer: Layer, table: str, rows: DataFrame, column: str | None = None) -> None:
-        name, path = self.name(layer, table), self.path(layer, table)
-        writer = rows.write.options(path=path, partitionOverwriteMode="static")
-        writer.saveAsTable(name, self.file_format, "overwrite", column)
-        # A micro-batch writes through a session of its own, which leaves this one's listing stale.
-        self.spark.catalog.refreshTable(name)
-        if column and not self.spark.table(name).inputFiles():
-            # A later session needs at least one file to take the schema from.
-            self.empty_partitions(layer, table, column, [0])
+    def _own_name(self, layer: Layer, table: str) -> str:
+        return f"{self.prefix}_{layer}_{table}"
+
+    @contextmanager
+    def _writing(self, layer: Layer, table: str) -> Iterator[tuple[dict[str, object], str]]:
+        with self.together() as view:
+            if (name := self._own_name(layer, table)) in view._staged:
+                raise ValueError(f"{name} is already staged")
+            yield view._staged, name
 
     def _create_namespace(self, location: str | None) -> str:
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}"
@@ -210,19 +194,5 @@ class Lakehouse:
             self.spark.sql(statement)
             return self.spark.catalog.getDatabase(self.namespace).locationUri
         location = files.absolute(self.spark, str(location))
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"{statement} LOCATION '{quoted}'")
+        self.spark.sql(f"{statement} LOCATION {quoted(location)}")
         return location
-
-    def _register_stored_tables(self) -> None:
-        written = files.folders_holding(self.spark, self.location, "_SUCCESS")
-        ours = (folder for folder in written if folder.startswith(f"{self.prefix}_"))
-        for_each(self.spark, ours, self._register)
-
-    def _register(self, folder: str) -> None:
-        catalog, name = self.spark.catalog, f"{self.namespace}.{folder}"
-        if catalog.tableExists(name):
-            return
-        catalog.createTable(name, f"{self.location}/{folder}", self.file_format)
-        if any(column.isPartition for column in catalog.listColumns(name)):
-            catalog.recoverPartitions(name)

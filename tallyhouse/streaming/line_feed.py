@@ -21,9 +21,10 @@ from tallyhouse.streaming.microbatch import (
     BATCH,
     Journal,
     add_once,
-    append_once,
+    change_table,
     first_deliveries,
     follow,
+    store_extract,
 )
 
 INGESTED = (Layer.BRONZE, LINE_CHANGES.name)
@@ -39,8 +40,8 @@ def start_ingest(
     """Append each change to INGESTED with lineage, once, however far apart its copies arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = first_deliveries(batch, batch_id, lake, INGESTED)
-        append_once(lake, *INGESTED, with_lineage(new, LINE_CHANGES.name), batch_id)
+        changes = first_deliveries(batch, batch_id)
+        change_table(changes, lake, *INGESTED).insert_new(with_lineage(changes, LINE_CHANGES.name))
 
     return follow(line_changes, lake, "line_ingest", handle, every)
 
@@ -59,7 +60,8 @@ def start_validation(
     key = ["change_date", "check_name"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(first_deliveries(batch, batch_id, lake, ACCEPTED, REJECTED))
+        valid, broken = (change_table(batch, lake, *output) for output in (ACCEPTED, REJECTED))
+        new = first_deliveries(batch, batch_id, valid, broken)
         checked = new.where(~is_delete())
         accepted = new.where(is_delete() | meets_all(value_rules))
         failures = (F.count_if(rule.is_broken).alias(rule.name) for rule in value_rules)
@@ -71,8 +73,8 @@ def start_validation(
         )
         run_together(
             lake.spark,
-            lambda: append_once(lake, *ACCEPTED, accepted, batch_id),
-            lambda: append_once(lake, *REJECTED, rule_breakers(checked, value_rules), batch_id),
+            lambda: valid.insert_new(accepted),
+            lambda: broken.insert_new(rule_breakers(checked, value_rules)),
             lambda: add_once(KeyedTable(lake, *DAILY_CHECKS, key), counts, key, batch_id),
         )
 
@@ -93,6 +95,7 @@ def start_supplier_revenue(
     so a large supplier's other lines are never read again.
     """
     lines = lineitem.select(*LINEITEM.key, "l_suppkey", "l_extendedprice", "l_discount")
+    stored_lines = store_extract(lake, "supplier_revenue_lines", lines, "l_orderkey")
     key = ["l_suppkey"]
     if not KeyedTable(lake, *SUPPLIER_TOTALS, key).exists():
         with scratch_scope():
@@ -103,7 +106,7 @@ def start_supplier_revenue(
         journal = Journal(lake, "supplier_revenue", batch, batch_id, "l_orderkey")
 
         def update_totals() -> None:
-            extract = materialize(journal.orders.pick(lines, "l_orderkey"))
+            extract = materialize(journal.rows_in(stored_lines, "l_orderkey"))
             movements = union_all(
                 apply_changes(extract, changes, LINEITEM.key).withColumn("sign", F.lit(sign))
                 for sign, changes in ((-1, journal.earlier), (1, journal.history))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keyset import KeySet
+from tallyhouse.sources.blocks import KeyBlocks
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
 from tallyhouse.sources.scratch import materialize, scratch_scope
@@ -40,22 +41,29 @@ def follow(
     return writer.option("checkpointLocation", lake.stream_checkpoint(job)).start()
 
 
-def append_once(lake: Lakehouse, layer: Layer, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows as a partition of their own, which a replay overwrites."""
-    lake.write_partitions(layer, table, rows.withColumn(BATCH, F.lit(batch_id)), BATCH)
+def store_extract(lake: Lakehouse, name: str, rows: DataFrame, order_key: str) -> KeyedTable:
+    """A job's own copy of the columns it needs of an extract, made when the job first starts.
 
+    It lies in sorted blocks of `order_key`, so a batch reads just those of its orders.
+    """
+    if not lake.exists(Layer.STATE, name):
+        keyed = rows.where(F.isnotnull(order_key))
+        lake.replace(Layer.STATE, name, keyed, KeyBlocks.fit(keyed, order_key))
+    return KeyedTable(lake, Layer.STATE, name, [order_key])
+
+
+def change_table(batch: DataFrame, lake: Lakehouse, layer: Layer, table: str) -> KeyedTable:
+    """A table of changes in blocks of `change_id`, so that a copy is looked for in one block."""
+    return KeyedTable.sized_for(batch, lake, layer, table, ["change_id"])
 
-def first_deliveries(
-    batch: DataFrame, batch_id: int, lake: Lakehouse, *outputs: tuple[Layer, str]
-) -> DataFrame:
-    """One row for each change of the batch that no earlier batch appended to any of `outputs`."""
-    changes = batch.distinct()
-    stored = [lake.read(*output) for output in outputs if lake.exists(*output)]
-    if not stored:
-        return changes
-    earlier = union_all(df.where(F.col(BATCH) < batch_id).select("change_id") for df in stored)
-    seen = KeySet(batch.select("change_id")).pick(earlier, "change_id")
-    return lookup(changes, seen, ["change_id"], "anti")
+
+def first_deliveries(batch: DataFrame, batch_id: int, *outputs: KeyedTable) -> DataFrame:
+    """Each change of the batch that no earlier batch stored in any of `outputs`, with BATCH."""
+    changes = batch.distinct().withColumn(BATCH, F.lit(batch_id))
+    if stored := [output.near(batch) for output in outputs if output.exists()]:
+        seen = union_all(df.where(F.col(BATCH) < batch_id).select("change_id") for df in stored)
+        changes = lookup(changes, seen, ["change_id"], "anti")
+    return materialize(changes)
 
 
 def add_once(totals: KeyedTable, deltas: DataFrame, key: Sequence[str], batch_id: int) -> None:
@@ -93,7 +101,7 @@ class Journal:
         self._batch = materialize(batch.withColumn(BATCH, F.lit(batch_id)))
         self.orders = KeySet(self._batch.select(order_key))
         self.table = KeyedTable.sized_for(
-            self.orders.keys, lake, Layer.STATE, f"{job}_journal", [order_key]
+            self._batch, lake, Layer.STATE, f"{job}_journal", [order_key]
         )
         if self.table.exists():
             recorded = self.table.rows_of(self.orders.keys)
@@ -102,6 +110,10 @@ class Journal:
             self.earlier = self._batch.limit(0)
         self.history = self.earlier.unionByName(self._batch)
 
+    def rows_in(self, extract: KeyedTable, order_key: str) -> DataFrame:
+        """The rows that the touched orders have in a table from `store_extract`."""
+        return self.orders.pick(extract.near(self.orders.keys.toDF(order_key)), order_key)
+
     def record(self) -> None:
         """Add the batch. Now and then its blocks are rewritten, which merges their small files."""
         if (self._batch_id + 1) % COMPACT_EVERY:

@@ -6,7 +6,9 @@ stored rows. A late change thus revises, or withdraws, whatever was concluded wi
 
 import datetime
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +20,9 @@ from tallyhouse.finance.corrections import BILLED_LINE
 from tallyhouse.functions.money import ONE_CENT
 from tallyhouse.ledger import LINEITEM
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.keyset import KeySet
-from tallyhouse.sources.blocks import KeyBlocks
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
-from tallyhouse.streaming.microbatch import Journal, follow
+from tallyhouse.streaming.microbatch import Journal, follow, store_extract
 
 STATES = (Layer.CURRENT, "changed_orders")
 VERDICTS = (Layer.MONITORING, "order_verdicts")
@@ -37,11 +37,7 @@ def start_order_states(
 ) -> StreamingQuery:
     """Keep STATES: the latest header of every changed order."""
     headers = order_changes.select(*_CHANGE, "o_orderkey", *live_orders.STATE_COLUMNS)
-
-    def compute(_: KeySet, header_history: DataFrame) -> DataFrame:
-        return live_orders.order_states(header_history)
-
-    return _maintain(lake, STATES, "o_orderkey", [headers], compute, every)
+    return _maintain(lake, STATES, "o_orderkey", [], [headers], live_orders.order_states, every)
 
 
 def start_verdicts(
@@ -53,13 +49,9 @@ def start_verdicts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep VERDICTS: whether each changed header agrees with its lines right now."""
-
-    def compute(touched: KeySet, *histories: DataFrame) -> DataFrame:
-        extract = touched.pick(lineitem, "l_orderkey")
-        return live_orders.order_verdicts(extract, *histories, tolerance)
-
-    feeds = _amounts(order_changes, line_changes)
-    return _maintain(lake, VERDICTS, "o_orderkey", feeds, compute, every)
+    compute = partial(live_orders.order_verdicts, tolerance=tolerance)
+    extract, feeds = [lineitem.select(*BILLED_LINE)], _amounts(order_changes, line_changes)
+    return _maintain(lake, VERDICTS, "o_orderkey", extract, feeds, compute, every)
 
 
 def start_mismatch_alerts(
@@ -72,13 +64,10 @@ def start_mismatch_alerts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ALERTS: a log of when each order's total went wrong, and when it was put right."""
-
-    def compute(touched: KeySet, *histories: DataFrame) -> DataFrame:
-        extract = touched.pick(orders, "o_orderkey"), touched.pick(lineitem, "l_orderkey")
-        return live_orders.verdict_flips(*extract, *histories, tolerance)
-
+    compute = partial(live_orders.verdict_flips, tolerance=tolerance)
+    extract = [orders.select("o_orderkey", "o_totalprice"), lineitem.select(*BILLED_LINE)]
     feeds = _amounts(order_changes, line_changes)
-    return _maintain(lake, ALERTS, "o_orderkey", feeds, compute, every)
+    return _maintain(lake, ALERTS, "o_orderkey", extract, feeds, compute, every)
 
 
 def start_orphan_lines(
@@ -90,17 +79,14 @@ def start_orphan_lines(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ORPHANS: lines that are still waiting for their header, or waited too long for it."""
-
-    def compute(touched: KeySet, *histories: DataFrame) -> DataFrame:
-        known = touched.pick(orders, "o_orderkey")
-        return live_orders.lines_without_header(known, *histories, grace)
-
+    compute = partial(live_orders.lines_without_header, grace=grace)
+    extract = [orders.select("o_orderkey")]
     arrival = ("change_id", "op", "received_at")
     feeds = [
         order_changes.select(*arrival, "o_orderkey"),
         line_changes.select(*arrival, *LINEITEM.key),
     ]
-    return _maintain(lake, ORPHANS, "l_orderkey", feeds, compute, every)
+    return _maintain(lake, ORPHANS, "l_orderkey", extract, feeds, compute, every)
 
 
 def _amounts(order_changes: DataFrame, line_changes: DataFrame) -> list[DataFrame]:
@@ -114,19 +100,27 @@ def _maintain(
     lake: Lakehouse,
     target: tuple[Layer, str],
     order_key: str,
+    extract: Sequence[DataFrame],
     feeds: Sequence[DataFrame],
     compute: Callable[..., DataFrame],
     every: str | None,
 ) -> StreamingQuery:
     """Follow all `feeds` in one query, so that their progress is committed together.
 
-    `compute` gets the touched orders and, per feed, all their changes. It returns their rows of
-    `target`, whose column `order_key` names the order.
+    `compute` gets what the touched orders have in each table of `extract`, and then all their
+    changes in each feed. It returns their rows of `target`, whose column `order_key` names the order.
     """
 
+    def key_of(rows: DataFrame) -> str:
+        return "o_orderkey" if "o_orderkey" in rows.columns else "l_orderkey"
+
     def tagged(number: int, feed: DataFrame) -> DataFrame:
-        own_key = "o_orderkey" if "o_orderkey" in feed.columns else "l_orderkey"
-        return feed.withColumns({"feed": F.lit(number), "order_key": F.col(own_key)})
+        return feed.withColumns({"feed": F.lit(number), "order_key": F.col(key_of(feed))})
+
+    stored = [
+        (store_extract(lake, f"{target[1]}_extract_{number}", rows, key_of(rows)), key_of(rows))
+        for number, rows in enumerate(extract)
+    ]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         journal = Journal(lake, target[1], batch, batch_id, "order_key")
@@ -134,12 +128,12 @@ def _maintain(
             journal.history.where(F.col("feed") == number).select(feed.columns)
             for number, feed in enumerate(feeds)
         ]
+        blocks = journal.table.blocks and replace(journal.table.blocks, key=order_key)
 
         def update_target() -> None:
-            blocks = KeyBlocks(order_key, journal.table.blocks.width)
-            KeyedTable(lake, *target, [order_key], blocks).replace_keys(
-                journal.orders.keys.toDF(order_key), compute(journal.orders, *histories)
-            )
+            rows = compute(*(journal.rows_in(*table) for table in stored), *histories)
+            touched = journal.orders.keys.toDF(order_key)
+            KeyedTable(lake, *target, [order_key], blocks).replace_keys(touched, rows)
 
         run_together(lake.spark, update_target, journal.record)
 

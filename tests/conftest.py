@@ -57,12 +57,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     originals = {}
 
     def change(key: str, value: object) -> None:
-        originals.setdefault(key, spark.conf.get(key))
+        originals.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in originals.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

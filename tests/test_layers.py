@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse import Source
+from tallyhouse import Lakehouse, Source
 from tallyhouse.ledger import LINEITEM, TABLES
 from tallyhouse.operators.checks import ChecksFailed
 from tallyhouse.operators.conform import LINEAGE_COLUMNS
@@ -15,7 +15,7 @@ from tallyhouse.queries.layers import bronze_lineage, bronze_spot_check
 from tallyhouse.rules import all_checks
 from tallyhouse.sources.lakehouse import Layer
 from tests import ledgers
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, checked_ahead, rows_of
 from tests.ledgers import LANDING, frame, frames, line, order, tidy
 
 TIDY_REVENUE = Decimal("280.1599")
@@ -138,10 +138,52 @@ def test_gold_is_not_written_if_two_cents_go_missing(spark, lake, reaches_silver
 
 def test_gold_fails_if_a_write_loses_rows(spark, lake, monkeypatch):
     store_tidy_layers(spark, lake, bronze_extra=[line(99, 1, "0.01")])
-    replace = lake.replace
-    monkeypatch.setattr(lake, "replace", lambda to, name, df, _: replace(to, name, df.limit(3)))
+    replace = Lakehouse.replace
+    monkeypatch.setattr(Lakehouse, "replace", lambda *args: replace(*args[:3], args[3].limit(3)))
     with pytest.raises(ChecksFailed, match=r"segment_yearly_order_value row count \(1\)"):
         gold.publish(lake)
+    assert lake.tables(Layer.GOLD) == []
+
+
+@pytest.fixture(scope="module")
+def stopped_runs(request, spark, folders, tmp_path_factory):
+    later, replace, doomed = tidy(), Lakehouse.replace, {}
+    later["orders"].append(order(15, 3, "7.00", "1999-01-01"))
+    later["lineitem"].append(line(15, 1, "7.00"))
+    later_folder = ledgers.write(tmp_path_factory.mktemp("later"), later)
+
+    def fail_one_write(lake, layer, table, rows, blocks=None):
+        if doomed.get(lake.namespace) == f"{layer}_{table}":
+            rows = rows.where("raise_error('disk full') IS NULL")
+        return replace(lake, layer, table, rows, blocks)
+
+    def reloaded_layers(lake, first) -> list[str]:
+        changed = {row.layer for row in set(medallion.inventory(lake).collect()) ^ first}
+        return [layer for layer in medallion.LAYERS if layer in changed]
+
+    def run(name: str) -> None:
+        lake = Lakehouse.scratch(spark, managed=name.startswith("silver"))
+        medallion.run(Source.folder(spark, folders["tidy"]), lake)
+        first = set(medallion.inventory(lake).collect())
+        doomed[lake.namespace] = name
+        with pytest.raises(Exception, match="disk full"):
+            medallion.run(Source.folder(spark, later_folder), lake)
+        finished = medallion.LAYERS.index(name.partition("_")[0])
+        assert reloaded_layers(lake, first) == list(medallion.LAYERS[:finished])
+        del doomed[lake.namespace]
+        medallion.run(Source.folder(spark, later_folder), lake)
+        assert reloaded_layers(lake, first) == list(medallion.LAYERS)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Lakehouse, "replace", fail_one_write)
+        yield from checked_ahead(request, run)
+
+
+@pytest.mark.parametrize(
+    "name", ["bronze_lineitem", "silver_orders", "gold_yearly_revenue", f"monitoring_{monitoring.TREND}"]
+)
+def test_a_stop_inside_a_layer_keeps_it_whole_and_a_rerun_completes(stopped_runs, name):
+    stopped_runs[name].result()
 
 
 def test_an_alert_is_logged_and_does_not_fail_the_job(spark, lake, caplog):

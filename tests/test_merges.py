@@ -112,3 +112,19 @@ def test_a_backfill_replaces_only_touched_months_and_drops_emptied_ones(spark, l
         stored = monitoring.backfill(late, lake)
         months = rows_of(stored, "order_year_month", "total_orders", "mismatched_orders_count")
         assert months == [(None, 1, 0), ("1997-02", -1, 0), ("1998-03", 2, 1)]
+
+
+def test_a_second_refresh_works_only_on_the_new_changes(spark, lake):
+    tables = frames(spark, tidy())
+    gold.store_customer_revenue(tables, lake)
+    monitoring.store_trend(reconcile_orders(tables["orders"], tables["lineitem"]), lake)
+    amendments = [change(1, "U", 1, line(13, 1, "10")), change(2, "U", 2, line(10, 2, "2.15"))]
+    for so_far in (amendments[:1], amendments):
+        for table in (gold.CUSTOMER_MART, (Layer.MONITORING, monitoring.TREND)):
+            lake.replace(*table, lake.read(*table).withColumn("total_orders", F.expr("-1L")))
+        known = corrections(spark, line_changes=so_far)
+        mart = gold.refresh_customer_revenue(tables["customer"], known, lake)
+        trend = monitoring.backfill(known, lake)
+    assert rows_of(mart, "c_custkey", "total_orders") == [(1, 3), (2, -1), (3, -1)]
+    months = rows_of(trend, "order_year_month", "total_orders")
+    assert months == [("1997-01", 1), ("1997-02", -1), ("1998-03", -1)]

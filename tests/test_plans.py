@@ -1,15 +1,20 @@
 """The physical plans have the properties that large inputs depend on."""
 
+import datetime
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Source
+from tallyhouse.finance.corrections import read_corrections
+from tallyhouse.finance.dashboards import revenue_view
 from tallyhouse.operators.frames import collapse
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keyset import KeySet
 from tallyhouse.operators.ordered import has_small_groups, scan_in_order
+from tallyhouse.plans import monitoring
 from tallyhouse.queries import analysis, marts, profiling, questions, reconciliation, validation
 from tallyhouse.sources.blocks import KeyBlocks
 from tests.comparing import executed_plan
@@ -71,6 +76,10 @@ def test_a_hot_block_is_written_by_many_tasks(as_if_large, lopsided):
     assert largest_share_of_a_task(KeyBlocks("key", 1000).arrange(lopsided)) < 0.15
 
 
+def test_a_key_of_exact_copies_is_written_by_many_tasks(as_if_large, lopsided):
+    assert largest_share_of_a_task(KeyBlocks("key", 1000).arrange(lopsided.select("key"))) < 0.15
+
+
 def scanned_columns(plan: str) -> list[set[str]]:
     """The columns that each file scan of the plan reads."""
     return [set(re.findall(r"(\w+):", read)) for read in re.findall("ReadSchema: (.*)", plan)]
@@ -113,3 +122,27 @@ def test_the_ranges_of_a_key_set_reach_the_scan(spark, folders):
     lines = Source.folder(spark, folders["tidy"])["lineitem"]
     plan = executed_plan(KeySet(spark.range(13, 14)).pick(lines, "l_orderkey"))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(l_orderkey,13\)", plan)
+
+
+def test_the_months_of_a_backfill_reach_the_scan(spark, folders):
+    corrections = read_corrections(Source.folder(spark, folders["tidy"]), folders["tidy"])
+    months = [datetime.date(1997, month, 1) for month in (1, 2, 6)]
+    plan = executed_plan(monitoring.orders_in_months(corrections, months))
+    for first, last in (("01-01", "02-28"), ("06-01", "06-30")):
+        assert re.search(rf"PushedFilters: .*1997-{first}\),LessThanOrEqual\(o_orderdate,1997-{last}", plan)
+
+
+def test_null_keys_are_dropped_by_the_scans_of_a_lookup(spark, folders):
+    plan = executed_plan(reconciliation.order_reconciliation(spark, folders["tidy"]))
+    assert sorted(re.findall(r"PushedFilters: \[IsNotNull\((\w+)", plan)) == ["l_orderkey", "o_orderkey"]
+
+
+def test_the_top_customers_are_not_regrouped_for_their_total(spark, folders, as_if_large):
+    assert "Expand" not in executed_plan(questions.top_customers(spark, folders["tidy"]))
+
+
+def test_the_revenue_view_is_reduced_before_grains_multiply_it(spark, folders):
+    source = Source.folder(spark, folders["sample"])
+    view = revenue_view(*marts.customers_and_revenue(source))
+    assert view.source.count() < 0.6 * source["orders"].count()
+    assert "Expand" not in executed_plan(replace(view, overall={}, derived={}).by("year"))

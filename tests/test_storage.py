@@ -1,9 +1,11 @@
 """Sources, the lakehouse, updates by key and the scratch folder."""
 
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,8 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse import Lakehouse, Source
 from tallyhouse.concurrency import run_together
 from tallyhouse.ledger import ORDERS
+from tallyhouse.operators.clipping import sigma_clip
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import local_frame
-from tallyhouse.sources.blocks import MAX_BLOCKS, KeyBlocks
+from tallyhouse.sources import files, keyed
+from tallyhouse.sources.blocks import BLOCK_BYTES, MAX_BLOCKS, KeyBlocks
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Layer
 from tallyhouse.sources.scratch import materialize, scratch_root, scratch_scope
@@ -89,15 +94,19 @@ def test_blocks_without_a_change_keep_their_files(spark, lake):
 
 
 def stop_in_mid_rewrite(spark, lake, monkeypatch):
-    """Leave the table as a stop between Spark's delete and its move would: without block 0."""
-
-    def lose_the_block(*_):
-        block = f"{lake.path(*NOTES)}/{TENS.column}=0"
-        notes(spark, []).write.parquet(block, mode="overwrite")
+    """Stop an update between Spark's delete and its move: what it was writing to is left empty."""
+    save = DataFrameWriter.save
+
+    def lose_the_target(writer, folder, *args, **options):
+        root = Path(urlparse(folder).path)
+        earlier = set(root.rglob("*.parquet"))
+        save(writer, folder, *args, **options)
+        for file in set(root.rglob("*.parquet")) - earlier:
+            file.unlink()
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(lake, "write_partitions", lose_the_block)
+        patch.setattr(DataFrameWriter, "save", lose_the_target)
         KeyedTable(lake, *NOTES, ["key"]).upsert(notes(spark, [(1, "x")]))
 
 
@@ -111,15 +120,10 @@ def test_a_rewrite_that_was_stopped_loses_no_rows(spark, lake, monkeypatch):
 
 
 def test_a_small_table_that_was_stopped_in_mid_rewrite_loses_no_rows(spark, lake, monkeypatch):
-    def lose_the_table(*_, **__):
-        notes(spark, []).write.parquet(lake.path(*NOTES), mode="overwrite")
-        spark.catalog.refreshTable(lake.name(*NOTES))
-        raise Stopped
-
     lake.replace(*NOTES, notes(spark, STORED))
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(DataFrameWriter, "saveAsTable", lose_the_table)
-        KeyedTable(lake, *NOTES, ["key"]).upsert(notes(spark, [(1, "x")]))
+    stop_in_mid_rewrite(spark, lake, monkeypatch)
+    assert rows_of(lake.read(*NOTES)) == STORED
+    KeyedTable(lake, *NOTES, ["key"]).upsert(notes(spark, [(1, "x")]))
     assert rows_of(KeyedTable(lake, *NOTES, ["key"]).read()) == [STORED[0], (1, "x"), *STORED[3:]]
 
 
@@ -130,12 +134,110 @@ def test_a_stopped_rewrite_does_not_haunt_a_replaced_table(spark, lake, monkeypa
     assert rows_of(KeyedTable(lake, *NOTES, ["key"]).read()) == [(5, "fresh")]
 
 
-def test_blocks_suit_the_table_however_its_keys_spread(spark):
+def test_blocks_suit_the_table_however_its_keys_spread(spark, configure):
+    configure(BLOCK_BYTES, 800_000)
     sparse = spark.range(1000).select(F.xxhash64("id").alias("key"))
     assert len(KeyBlocks.fit(sparse, "key").holding(sparse)) <= 4
     assert max(KeyBlocks("key").holding(sparse)) < MAX_BLOCKS
     large = spark.range(0, 10**9, 1000).toDF("key").union(keys(spark, 2**62))
     assert 10 <= len(KeyBlocks.fit(large, "key").holding(large)) <= 13
+    larger = spark.range(0, 5 * 10**9, 1000).toDF("key")
+    assert KeyBlocks.fit(larger, "key").width == pytest.approx(10**8, rel=0.03)
+
+
+def found_anew(lake: Lakehouse, managed: bool = False) -> Lakehouse:
+    """The lakehouse as a new session finds it: in the same catalog if managed, else in a new one."""
+    namespace = lake.namespace if managed else f"test_{uuid.uuid4().hex}"
+    return Lakehouse(lake.spark.newSession(), namespace, lake.location, managed=managed)
+
+
+def gold_of(lake: Lakehouse) -> dict[str, list]:
+    return {table: rows_of(rows) for table, rows in lake.read_all(Layer.GOLD).items()}
+
+
+@pytest.mark.parametrize("managed", [False, True])
+def test_a_failed_task_or_audit_leaves_the_whole_earlier_layer(spark, lake, managed):
+    lake = Lakehouse(spark, lake.namespace, managed=managed)
+    lake.replace_all(Layer.GOLD, {"a": keys(spark, 1), "b": keys(spark, 2)}, {"b": TENS})
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS key")
+    with pytest.raises(Exception, match="disk full"):
+        lake.replace_all(Layer.GOLD, {"a": keys(spark, 3), "b": failing})
+    with pytest.raises(Stopped), lake.together() as staged:
+        assert rows_of(staged.replace(Layer.GOLD, "a", keys(spark, 4))) == [(4,)]
+        staged.replace(Layer.GOLD, "c", keys(spark, 5))
+        raise Stopped
+    assert gold_of(lake) == gold_of(found_anew(lake, managed)) == {"a": [(1,)], "b": [(2,)]}
+
+    lake.replace_all(Layer.GOLD, {"a": lake.read(Layer.GOLD, "b"), "b": keys(spark, 6)})
+    assert gold_of(lake) == gold_of(found_anew(lake, managed)) == {"a": [(2,)], "b": [(6,)]}
+    kinds = [table.tableType for table in spark.catalog.listTables(lake.namespace)]
+    assert kinds == ["MANAGED" if managed else "EXTERNAL"] * 2
+
+
+@pytest.mark.parametrize("managed", [False, True])
+def test_the_next_session_finishes_a_switch_that_was_stopped(spark, lake, monkeypatch, managed):
+    lake, sql = Lakehouse(spark, lake.namespace, managed=managed), spark.sql
+    lake.replace_all(Layer.GOLD, {"a": keys(spark, 1), "b": keys(spark, 2)})
+
+    def stop_at_the_second(statement):
+        if statement.startswith("ALTER TABLE") and "gold_b" in statement:
+            raise Stopped
+        return sql(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(spark, "sql", stop_at_the_second)
+        lake.replace_all(Layer.GOLD, {"a": keys(spark, 3), "b": keys(spark, 4)})
+    again = Lakehouse(spark, lake.namespace, managed=managed)
+    assert gold_of(again) == gold_of(found_anew(lake, managed)) == {"a": [(3,)], "b": [(4,)]}
+
+
+def test_pointers_of_a_load_that_never_finished_do_not_count(spark, lake, monkeypatch):
+    lake.replace_all(Layer.GOLD, {"a": keys(spark, 1), "b": keys(spark, 2)})
+    write_text = files.write_text
+
+    def cut_the_second_short(session, path, text):
+        write_text(session, path, text[:20] if "gold_b" in path else text)
+        if "gold_b" in path:
+            raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "write_text", cut_the_second_short)
+        lake.replace_all(Layer.GOLD, {"a": keys(spark, 3), "b": keys(spark, 4)})
+    assert gold_of(lake) == gold_of(found_anew(lake)) == {"a": [(1,)], "b": [(2,)]}
+
+
+def test_an_update_writes_its_block_once_and_an_insert_only_its_rows(spark, lake, monkeypatch):
+    def rows_written_by(change) -> int:
+        root = Path(urlparse(lake.location).path)
+        earlier = set(root.rglob("*.parquet"))
+        change()
+        return sum(pq.read_metadata(f).num_rows for f in set(root.rglob("*.parquet")) - earlier)
+
+    lake.replace(*NOTES, notes(spark, STORED), TENS)
+    table = KeyedTable(lake, *NOTES, ["key"])
+    assert rows_written_by(lambda: table.upsert(notes(spark, [(2, "x")]))) == 4
+    assert rows_written_by(lambda: table.insert_new(notes(spark, [(2, "y"), (3, "z")]))) == 1
+    monkeypatch.setattr(keyed, "MAX_FILES_PER_BLOCK", 2)
+    table.insert_new(notes(spark, [(4, "merged")]))
+    assert len(table.near(keys(spark, 4)).inputFiles()) == 1 and table.read().count() == 8
+
+
+def test_an_append_does_not_revive_an_emptied_block(spark, lake):
+    lake.replace(*NOTES, notes(spark, STORED[-2:]), TENS)
+    table = KeyedTable(lake, *NOTES, ["key"])
+    table.replace_keys(keys(spark, 15), notes(spark, []))
+    table.append(notes(spark, [(16, "e")]))
+    assert rows_of(table.read()) == rows_of(found_anew(lake).read(*NOTES)) == [(16, "e"), (27, "d")]
+
+
+def test_loops_keep_only_the_scratch_files_that_their_result_reads(spark):
+    root = Path(scratch_root(spark))
+    chain = spark.range(20).selectExpr("id", "id + 1 AS next")
+    values = spark.range(50).selectExpr("1 AS brand", "if(id = 0, 999, id) AS x")
+    for loop in (lambda: connected_components(chain), lambda: sigma_clip(values, "brand", "x")):
+        earlier = set(root.glob("*"))
+        read = {Path(urlparse(file).path).parent for file in loop().inputFiles()}
+        assert set(root.glob("*")) - earlier == read
 
 
 def test_scratch_results_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -1,6 +1,8 @@
 """However the feeds are cut into batches, and wherever a job dies, it ends with the same rows."""
 
+import random
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future
 from pathlib import Path
@@ -13,6 +15,7 @@ from tallyhouse import Lakehouse, Source
 from tallyhouse.ledger import LINE_CHANGES, ORDER_CHANGES
 from tallyhouse.operators import ordered
 from tallyhouse.queries import streams
+from tallyhouse.sources.blocks import BLOCK_BYTES
 from tallyhouse.sources.extract import read_feed
 from tallyhouse.streaming import line_feed, microbatch, order_views
 from tests.comparing import assert_matches_sql, checked_ahead, rows_of
@@ -162,6 +165,43 @@ def test_an_old_change_does_not_revive_an_order_after_compaction(lake, tmp_path,
     assert states == [(1, True, None, 3), (2, False, 4, 2)]
 
 
+@pytest.fixture(scope="class")
+def long_runs(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    files_read, read_partitions = Counter(), Lakehouse.read_partitions
+    # Each batch concerns the next million ids, in an extract that is in no order.
+    keys = random.Random(0).sample(range(0, 6 << 20, 1 << 14), 6 << 6)
+    source = frames(spark, {"lineitem": [line(key, 1, "1") for key in keys]})
+
+    def count_files(lake, *args):
+        rows = read_partitions(lake, *args)
+        files_read[lake.namespace] += len(rows.inputFiles())
+        return rows
+
+    def run(name: str) -> None:
+        lake, inbox, per_batch = Lakehouse.scratch(spark), root / name, []
+        for key in range(0, 6 << 20, 1 << 20):
+            deliver(inbox, *([change(key, "U", 1, row)] for row in (order(key, 1, 2), line(key, 1, 2))))
+            # After the first start, a job reads its own copy of the extract.
+            catch_up(name, frames(spark, {}) if key else source, inbox, lake)
+            per_batch.append(files_read.pop(lake.namespace, 0))
+        assert per_batch == per_batch[:1] * 6 and per_batch[0] <= 1
+        stored = JOBS[name][1](lake)
+        assert stored.where("status = 'matched'" if name == "verdicts" else "true").count() == 6
+
+    root = tmp_path_factory.mktemp("long")
+    spark.conf.set(BLOCK_BYTES, 1000)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Lakehouse, "read_partitions", count_files)
+        yield from checked_ahead(request, run)
+    spark.conf.unset(BLOCK_BYTES)
+
+
+class TestLongHistories:
+    @pytest.mark.parametrize("name", ["ingest", "verdicts"])
+    def test_the_files_read_per_batch_stay_flat(self, long_runs, name):
+        long_runs[name].result()
+
+
 def test_a_job_with_an_interval_keeps_running(spark, lake, tmp_path):
     deliver(tmp_path, line_changes=[change(1, "I", 1, line(1, 1, "1"))] * 2)
     feed = read_feed(spark, str(tmp_path), LINE_CHANGES)
