@@ -1,10 +1,12 @@
 """Control totals: net revenue must be the same in every layer."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.finance.marts import NET_REVENUE_COLUMNS
 from tallyhouse.functions.money import ONE_CENT, net_revenue, ratio, total
 from tallyhouse.operators.frames import collapse, sum_by, union_all
 from tallyhouse.operators.joins import lookup
@@ -73,6 +75,16 @@ def compare_layers(
     )
 
 
+def compare_marts(
+    lineitem: DataFrame, marts: Mapping[str, DataFrame], tolerance: Decimal = ONE_CENT
+) -> DataFrame:
+    """One row: for each mart that accounts for all net revenue, whether it agrees with the lines."""
+    sums = {name: marts[name].agg(F.sum(column)) for name, column in NET_REVENUE_COLUMNS.items()}
+    agree = {name: F.abs(F.col(name) - F.col("lines")) <= tolerance for name in sums}
+    totals = _side_by_side(lines=control_total(lineitem), **sums)
+    return totals.select([test.eqNullSafe(True).alias(name) for name, test in agree.items()])
+
+
 def explain_gold_gap(customer: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Split line revenue by how often the customer mart counts it, and why.
 

@@ -14,7 +14,7 @@ only for the few keys that turn out to need it.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from graphlib import TopologicalSorter
@@ -55,10 +55,19 @@ class Sorted:
 
 
 def triage(
-    tables: Mapping[str, DataFrame], settings: RuleSettings = DEFAULT_SETTINGS
+    tables: Mapping[str, DataFrame],
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    settled: Collection[str] = (),
 ) -> dict[str, Sorted]:
-    """Sort all eight tables. Every row ends up on exactly one side."""
-    rows = {name: select_listed(tables[name], table.columns) for name, table in TABLES.items()}
+    """Sort the eight tables, but for the `settled` ones, which hold accepted rows already.
+
+    Every row ends up on exactly one side.
+    """
+    rows = {
+        name: select_listed(tables[name], table.columns)
+        for name, table in TABLES.items()
+        if name not in settled
+    }
     spark = rows["lineitem"].sparkSession
     rules = row_rules(settings)
     valid = {name: meets_all(rule for rule in rules if rule.table == name) for name in rows}
@@ -67,7 +76,7 @@ def triage(
         for name in rows
     }
 
-    verdicts: dict[str, DataFrame] = {}
+    verdicts = {name: tables[name].withColumn("outcome", F.lit(ACCEPTED)) for name in settled}
 
     def judge(name: str) -> DataFrame:
         valid_rows = rows[name].where(valid[name])
@@ -76,7 +85,7 @@ def triage(
     order = TopologicalSorter({name: {key.parent for key in parents[name]} for name in rows})
     order.prepare()
     while ready := order.get_ready():
-        verdicts |= for_each(spark, ready, judge)
+        verdicts |= for_each(spark, rows.keys() & ready, judge)
         order.done(*ready)
     verdicts |= _judge_totals(verdicts["orders"], verdicts["lineitem"], settings)
 

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.blocks import KeyBlocks
