@@ -1,6 +1,7 @@
 """Run the jobs and queries of the finance lakehouse."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Sequence
@@ -13,8 +14,20 @@ from tallyhouse.finance.corrections import read_corrections
 from tallyhouse.finance.questions import REPORT_YEAR
 from tallyhouse.ledger import LINE_CHANGES, LINEITEM, ORDER_CHANGES, ORDERS, TABLES
 from tallyhouse.operators.checks import ChecksFailed
-from tallyhouse.plans import bronze, gold, learning, medallion, merge, monitoring, profile, silver
+from tallyhouse.plans import (
+    bronze,
+    closing,
+    gold,
+    learning,
+    medallion,
+    merge,
+    monitoring,
+    profile,
+    silver,
+)
+from tallyhouse.plans.differences import store_differences
 from tallyhouse.plans.finance_report import answer_questions, dashboard_datasets
+from tallyhouse.plans.refresh import refresh_layers
 from tallyhouse.plans.reporting import log, report
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings
@@ -112,11 +125,24 @@ class Commands:
         merge.store_order_history(changes, self._lake)
 
     def refresh(self) -> None:
-        """Update the customer mart and the mismatch trend for the changes made since silver."""
-        tables = self._lake.read_all(Layer.SILVER, ("customer", "orders", "lineitem"))
-        corrections = read_corrections(tables, self._given("source"))
-        gold.refresh_customer_revenue(tables["customer"], corrections, self._lake)
-        monitoring.backfill(corrections, self._lake, self._settings.tolerance)
+        """Update silver, the quarantine, all marts and the trend from the feeds, through the gates."""
+        folder = self._given("source")
+        feeds = (read_table(self._spark, folder, feed.name) for feed in (ORDER_CHANGES, LINE_CHANGES))
+        refresh_layers(*feeds, self._lake, self._settings)
+        medallion.monitor_silver(self._lake, self._settings)
+
+    def close(self) -> None:
+        """Close the revenue books of a month, posting late corrections as adjustments."""
+        known = read_corrections(self._source, self._given("source"))
+        if not self._lake.exists(*closing.OPENING):
+            closing.open_books(known.orders, known.lineitem, self._lake)
+        closing.close_month(known, self._options.month, self._lake)
+
+    def diff(self) -> None:
+        """Store which orders and lines of the source differ from those last loaded into bronze."""
+        loaded = self._lake.read_all(Layer.BRONZE, (ORDERS.name, LINEITEM.name))
+        found = store_differences(loaded, self._source, self._lake)
+        report("Differences", found.groupBy("table_name", "change_type").count())
 
     def follow(self) -> None:
         """Run a streaming job on the change feeds."""
@@ -187,8 +213,12 @@ class Commands:
     @cached_property
     def _lake(self) -> Lakehouse:
         options = self._options
-        naming = {"prefix": options.prefix, "file_format": options.format}
-        return Lakehouse(self._spark, options.namespace, options.target, **naming)
+        storage = dict(prefix=options.prefix, file_format=options.format, managed=options.managed)
+        return Lakehouse(self._spark, options.namespace, options.target, **storage)
+
+
+def _month(text: str) -> datetime.date:
+    return datetime.date.fromisoformat(f"{text}-01")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -199,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--prefix", default="finance", help="first part of their names")
     shared.add_argument("--target", help="folder for their files; by default the namespace's own")
     shared.add_argument("--format", default="parquet", help="their file format")
+    shared.add_argument("--managed", action="store_true", help="make them plain managed tables")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
     bounds = {"nargs": 2, "type": Decimal, "metavar": ("LOW", "HIGH")}
     shared.add_argument("--segments", nargs="+", default=DEFAULT_SETTINGS.market_segments)
@@ -221,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     for name in ("report", "dashboard"):
         commands[name].add_argument("--year", type=int, default=REPORT_YEAR)
+    commands["close"].add_argument("month", type=_month, help="as 1998-08")
     commands["follow"].add_argument("stream", choices=STREAMS)
     commands["follow"].add_argument("--every", help="keep running at an interval, as '5 minutes'")
     commands["query"].add_argument("name", choices=all_queries(), metavar="NAME")

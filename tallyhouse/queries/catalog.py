@@ -15,6 +15,7 @@ from tallyhouse.queries import (
     profiling,
     questions,
     reconciliation,
+    refreshes,
     streams,
     validation,
 )
@@ -28,6 +29,7 @@ MODULES = (
     analysis,
     reconciliation,
     changes,
+    refreshes,
     streams,
     estimates,
 )

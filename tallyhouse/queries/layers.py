@@ -209,17 +209,21 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.outcome_counts(lake)
 
 
-def _outcomes_sql(name: str) -> str:
-    """Each row of a table with its outcome, before order totals are looked at."""
-    table = TABLES[name]
+def valid_row_sql(name: str) -> str:
+    """The condition that a row of a table meets all its row rules."""
     value_rules = {
         "customer": [f"c_mktsegment IN {SEGMENTS}"],
         "part": ["p_retailprice > 0"],
         "orders": ["o_totalprice > 0"],
         "lineitem": LINE_RULES.values(),
     }
-    filled = [f"{column} IS NOT NULL" for column in table.required]
-    valid = " AND ".join([*filled, *value_rules.get(name, ())])
+    filled = [f"{column} IS NOT NULL" for column in TABLES[name].required]
+    return " AND ".join([*filled, *value_rules.get(name, ())])
+
+
+def _outcomes_sql(name: str) -> str:
+    """Each row of a table with its outcome, before order totals are looked at."""
+    table, valid = TABLES[name], valid_row_sql(name)
     has_parents = [
         f"""EXISTS (
             FROM early_{key.parent} parent WHERE parent.outcome = 'accepted'

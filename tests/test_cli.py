@@ -3,6 +3,9 @@
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans import closing, medallion
+from tallyhouse.plans.differences import DIFFERENCES
+from tallyhouse.plans.refresh import held_back
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.sources.lakehouse import Layer
 from tests.comparing import rows_of
@@ -25,9 +28,12 @@ def test_a_dirty_source_is_loaded_with_a_quarantine_and_then_kept_current(lake,
     assert main(["run", "--quarantine", *target]) == 0
     assert "duplicate_key" in caplog.text and "OK: 0 orders are mismatched" in caplog.text
     assert [len(lake.tables(layer)) for layer in (Layer.QUARANTINE, Layer.GOLD)] == [8, 4]
-    for command in (["refresh"], ["history"], ["follow", "orders"]):
+    for command in (["refresh"], ["history"], ["follow", "orders"], ["close", "1998-08"], ["diff"]):
         assert main([*command, *target]) == 0
-    assert "ALERT" in caplog.text
+    totals = medallion.inventory(lake, (Layer.SILVER, Layer.GOLD)).dropna().collect()
+    assert len(totals) == 4 and len({row.net_revenue for row in totals}) == 1
+    assert "ALERT" not in caplog.text and not lake.read(*held_back("lineitem")).isEmpty()
+    assert lake.read(*DIFFERENCES).isEmpty() and not lake.read(*closing.JOURNAL).isEmpty()
     assert lake.tables(Layer.CURRENT) == ["changed_orders", "order_history"]
 
 
