@@ -91,21 +91,24 @@ def _sketch_texts(texts: pa.Array, settings: MinHashSettings) -> pa.Array:
 
 def _with_leaders(docs: DataFrame, sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Add `leader`, the first document of each row's component."""
+    copies = F.count("*").alias("copies")
     # Once stored, the nodes' numbers are fixed. It does not matter which set gets which.
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("document", "signature")).alias("first"))
-        .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
+        .agg(F.min(F.struct("document", "signature")).alias("first"), copies)
+        .select("digest", "first.*", "copies", F.monotonically_increasing_id().alias("node"))
     )
     cells = materialize(_cells(nodes, settings))
-    candidates = advance(nodes, _with_texts(lookup(nodes, cells, ["node"], "semi"), docs))
+    candidates = materialize(_with_texts(lookup(nodes, cells, ["node"], "semi"), docs))
     roots = _components(cells, candidates, settings)
 
-    members = _with_groups(candidates.select("node", "digest", "document"), roots)
+    named = ["node", "digest", "document"]
+    not_alone = candidates.where("copies = 1").select(named).union(nodes.where("copies > 1")[named])
+    members = _with_groups(not_alone, roots)
     firsts = members.groupBy("group").agg(F.min("document").alias("leader"))
     leaders = materialize(lookup(members, firsts, ["group"]).select("digest", "leader"))
-    release(cells, candidates, roots)
+    release(nodes, cells, candidates, roots)
     grouped = lookup(sketches.drop("signature"), leaders, ["digest"], "left")
     return grouped.withColumn("leader", F.coalesce("leader", "document"))
 
