@@ -11,6 +11,7 @@ their key: without ASCII white space at both ends, and with A to Z in lower case
 """
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import document_key, packed, unpacked
+from tallyhouse.llm.words import pieces
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import advance, materialize
 
+PIECE_BYTES = 4 << 20
 _HASH = ("hash_high", "hash_low")
 
 
@@ -87,20 +90,23 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 def _hash_lines(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        places, digests = [], bytearray()
-        for row, text in enumerate(batch["text"]):
-            lines = (text.as_py() or b"").lower().split(b"\n")
-            for position, key in enumerate(map(bytes.strip, lines)):
-                # A code point has at most four bytes.
-                if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars:
-                    places += row, position, len(lines)
-                    digests += xxhash.xxh3_128_digest(key)
-        rows, positions, n_lines = np.array(places, np.int32).reshape(-1, 3).T
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        yield pa.record_batch(
-            [batch["document"].take(rows), positions, n_lines, high, low],
-            ["document", "position", "n_lines", *_HASH],
-        )
+        documents = batch["document"]
+        for texts in pieces(batch["text"], PIECE_BYTES):
+            places, digests = array("i"), bytearray()
+            for row in range(len(texts)):
+                lines = texts.content(row).lower().split(b"\n")
+                for position, key in enumerate(map(bytes.strip, lines)):
+                    # A code point has at most four bytes.
+                    if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars:
+                        places.extend((row, position, len(lines)))
+                        digests += xxhash.xxh3_128_digest(key)
+            rows, positions, n_lines = np.frombuffer(places, np.int32).reshape(-1, 3).T
+            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            yield pa.record_batch(
+                [documents.take(rows), positions, n_lines, high, low],
+                ["document", "position", "n_lines", *_HASH],
+            )
+            documents = documents[len(texts) :]
 
 
 def _mark_first_occurrences(
@@ -129,7 +135,9 @@ def _mark_first_occurrences(
             [*batch.columns, opens_key, opens_document, at_edge],
             [*batch.schema.names, "opens_key", "opens_document", "at_edge"],
         )
-        yield marked.filter(frequent | at_edge)
+        # A repeated row brings the same line again.
+        is_new = opens_document | (np.diff(batch["position"].to_numpy(), prepend=-1) != 0)
+        yield marked.filter((frequent | at_edge) & is_new)
 
 
 def _settle_edges(lines: DataFrame, settings: LineSettings) -> DataFrame:

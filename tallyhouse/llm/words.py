@@ -55,9 +55,11 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def content(self, index: int) -> bytes:
+        return self.data[self.bounds[index] : self.bounds[index + 1]].tobytes()
+
     def text(self, index: int) -> str:
-        content = self.data[self.bounds[index] : self.bounds[index + 1]]
-        return content.tobytes().decode(errors="replace")
+        return self.content(index).decode(errors="replace")
 
     def between(self, low: str, high: str) -> np.ndarray:
         """For each byte, whether it lies from `low` to `high`."""
