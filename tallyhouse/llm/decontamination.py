@@ -1,6 +1,6 @@
 """Find benchmark items inside documents, even where case, punctuation or some words were changed.
 
-Each item gets a window size a little below its own length, and all its windows of that size are
+Each item gets a window size a little below its own length, and its windows of that size are
 fingerprinted by SimHash. Documents are fingerprinted in windows of the same sizes, so closely spaced
 that every copy of an item holds a whole one. A Hamming index returns all item windows within the
 radius. Each such candidate is then verified exactly: its similarity is the weighted share of the
@@ -35,6 +35,8 @@ WINDOWS = ((1, 1), (3, 1), (5, 1), (7, 2), (11, 2), (15, 3), (23, 4), (31, 6), (
 _SHORTEST_ITEMS = [size + stride - 1 for size, stride in WINDOWS]
 # A passage is verified with this share of the item's length added at both ends, for inserted words.
 SLACK = 0.25
+# A very long item has its windows indexed in this many evenly spread runs, each of which finds a copy.
+MAX_RUNS = 64
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,11 @@ def find_leaks(
     smallest of their ids. Rows that agree in `doc_id` and text are one document.
     """
     items = _shingled_items(benchmark, settings)
-    n_words = items.agg(F.sum(F.size("all") + settings.shingle_words)).first()[0] or 1
-    n_blocks = math.ceil(n_words * keys_per_fingerprint(settings.radius) / settings.max_index_keys)
+    n_words = F.size("all").cast("bigint") + settings.shingle_words
+    n_windows = F.least(n_words, F.lit(MAX_RUNS * WINDOWS[-1][1]))
+    # A word with its shingle and weight takes the room of about three keys.
+    (n_keys,) = items.agg(F.sum(n_windows * keys_per_fingerprint(settings.radius) + 3 * n_words)).first()
+    n_blocks = math.ceil((n_keys or 1) / settings.max_index_keys)
     weighted, block = _with_weights(items), F.pmod(F.xxhash64("item"), n_blocks)
     texts = docs.select(document_key(), "text")
     found = [_scan(texts, weighted.where(block == number), settings) for number in range(n_blocks)]
@@ -186,13 +191,14 @@ class _ItemIndex:
         (words,) = _words_by_piece(items["text"].combine_chunks(), piece_bytes=1 << 62)
         self._lengths, self._windows = words.counts, []
         owners, remaining, hasher = words.owners, words.remaining, WindowHasher(words.hashes)
+        offsets = self._lengths[owners] - remaining
         choices = np.searchsorted(_SHORTEST_ITEMS, self._lengths, "right") - 1
         for choice in np.unique(choices):
             size, stride = WINDOWS[choice]
-            starts = np.flatnonzero((choices[owners] == choice) & (remaining >= size))
+            in_run = offsets % np.ceil(self._lengths / MAX_RUNS)[owners] < stride
+            starts = np.flatnonzero((choices[owners] == choice) & (remaining >= size) & in_run)
             index = HammingIndex(hasher.every(1, size)[starts], settings.radius)
-            offsets = starts - words.bounds[owners[starts]]
-            self._windows.append((size, stride, index, owners[starts], offsets))
+            self._windows.append((size, stride, index, owners[starts], offsets[starts]))
 
     def matches(self, words: Words) -> dict[tuple[int, int], float]:
         """The best similarity, if it is high enough, by the positions of a text and an item."""

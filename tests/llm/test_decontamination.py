@@ -79,5 +79,11 @@ def test_a_preamble_that_all_items_share_proves_nothing(spark):
     assert rows_of(kept, "doc_id", "text") == [(None, None), (1, preamble)]
 
 
+def test_a_very_long_item_is_found_at_every_alignment(spark):
+    item = " ".join(word_list(Random(0), 50_000))
+    docs = documents(spark, [(shift, "word " * shift + item) for shift in range(16)])
+    assert drop_contaminated(docs, benchmark(spark, [item])).isEmpty()
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, [(1, "a b c d e f")]), benchmark(spark, [])).count() == 1
