@@ -1,5 +1,7 @@
 """Arrays of text spans: structs with `kind`, `start` and `end`, in code points from 0, end exclusive."""
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,20 +48,21 @@ def masked(text: Column, spans: Column) -> Column:
     )
 
     def rewritten(given: Column) -> Column:
-        letters, at_edge = given["letters"], given["edges"]
+        wide, at_edge = given["wide"], given["edges"]
 
         def after(depth: Column, index: Column) -> Column:
             edge = at_edge[index]
-            until = F.coalesce(F.get(at_edge, index + 1)["at"], F.size(letters))
-            clear = F.array_join(F.slice(letters, edge["at"] + 1, until - edge["at"]), "")
+            until = F.coalesce(4 * F.get(at_edge, index + 1)["at"], F.length(wide))
+            stretch = F.substring(wide, 4 * edge["at"] + 1, until - 4 * edge["at"])
+            clear = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), stretch), "UTF-32")
             opens = (depth == 1) & (edge["step"] == 1)
             return F.when(depth == 0, clear).when(opens, F.format_string("[%s]", edge["kind"]))
 
         pieces = F.transform(running_sums(at_edge["step"]), after)
         return F.concat(F.left(text, at_edge[0]["at"]), F.array_join(pieces, ""))
 
-    letters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    both = F.struct(letters.alias("letters"), edges.alias("edges"))
+    # With four bytes to each code point, a stretch is cut out without reading up to it.
+    both = F.struct(F.encode(text, "UTF-32").alias("wide"), edges.alias("edges"))
     return F.when(F.size(spans) > 0, let(both, rewritten)).otherwise(text)
 
 

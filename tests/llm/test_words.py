@@ -43,10 +43,10 @@ def test_matches_are_located_in_code_points(spark):
 def test_masking_merges_overlaps_and_keeps_neighbours_apart(spark):
     spans = [("c", 6, 8), ("a", 1, 4), ("b", 2, 6), ("inner", 3, 4), ("d", 9, 10)]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    rows = local_frame(spark, [("😀1234567\n9", spans), ("plain", []), (None, [])], schema)
+    rows = local_frame(spark, [("😀1234567\ufeff9", spans), ("plain", []), (None, [])], schema)
     result = rows.select(masked(F.col("text"), F.col("spans")), listing(F.slice("spans", 1, 2)))
     assert list(map(tuple, result.collect())) == [
-        ("😀[a][c]\n[d]", "c:6:8,a:1:4"),
+        ("😀[a][c]\ufeff[d]", "c:6:8,a:1:4"),
         ("plain", ""),
         (None, ""),
     ]
