@@ -1,15 +1,20 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shuffle.
 
 Each stage takes all the documents that the one before it kept. All but the last return the columns
-they were given, and the last adds each row's `shard` and `slot`.
+they were given, and the last adds each row's `shard` and `slot`. To write shards:
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import decontamination, mixing, near_dedup, quality, sharding
 from tallyhouse.llm.queries import SOURCE_WEIGHTS
+from tallyhouse.session import build_session
 from tallyhouse.sources.extract import read_table
-from tallyhouse.sources.scratch import materialize_alone, release
+from tallyhouse.sources.scratch import materialize_alone, release, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +53,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, storing each result in the scratch folder."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
     docs = raw = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         given, docs = docs, materialize_alone(stage, spark, docs, sf_dir)
         if given is not raw:
             release(given)
     return docs
+
+
+@scratch_scope()
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages, with the last writing straight into a subfolder per shard."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the shards")
+    options, spark = parser.parse_args(arguments), build_session()
+    mixed = _apply(spark, options.source, STAGES[:-1])
+    sharding.write_shards(shuffle_into_shards(spark, mixed, options.source), options.target)
+
+
+if __name__ == "__main__":
+    main()
