@@ -1,11 +1,11 @@
 """Find benchmark items inside documents, even where case, punctuation or some words were changed.
 
 Each item gets a window size a little below its own length, and its windows of that size are
-fingerprinted by SimHash. Documents are fingerprinted in windows of the same sizes, so closely spaced
-that every copy of an item holds a whole one. A Hamming index returns all item windows within the
-radius. Each such candidate is then verified exactly: its similarity is the weighted share of the
-item's word shingles that the aligned passage of the document holds. A shingle weighs one over the
-number of items that have it, so a phrase that opens every question proves little.
+fingerprinted by SimHash. Documents are fingerprinted in windows of the same sizes, so closely
+spaced that every copy of an item holds a whole one. A Hamming index returns all item windows within
+the radius. Each such candidate is then verified exactly: its similarity is the weighted share of
+the item's word shingles that the aligned passage of the document holds. A shingle weighs one over
+the number of items that have it, so a phrase that opens every question proves little.
 
 Words are runs of letters and digits, in lower case. An item with fewer words than a shingle, or a
 null one, matches nothing, and neither does a null document.
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.documents import document_key, without
 from tallyhouse.llm.simhash import HammingIndex, WindowHasher, keys_per_fingerprint
-from tallyhouse.llm.words import Texts, Words, bounds_of, pieces
+from tallyhouse.llm.words import WHOLE, Texts, Words, bounds_of, pieces
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize, release
@@ -35,7 +35,7 @@ WINDOWS = ((1, 1), (3, 1), (5, 1), (7, 2), (11, 2), (15, 3), (23, 4), (31, 6), (
 _SHORTEST_ITEMS = [size + stride - 1 for size, stride in WINDOWS]
 # A passage is verified with this share of the item's length added at both ends, for inserted words.
 SLACK = 0.25
-# A very long item has its windows indexed in this many evenly spread runs, each of which finds a copy.
+# A very long item's windows are indexed in this many evenly spread runs. Each run finds a copy.
 MAX_RUNS = 64
 
 
@@ -69,7 +69,9 @@ def find_leaks(
     n_words = F.size("all").cast("bigint") + settings.shingle_words
     n_windows = F.least(n_words, F.lit(MAX_RUNS * WINDOWS[-1][1]))
     # A word with its shingle and weight takes the room of about three keys.
-    (n_keys,) = items.agg(F.sum(n_windows * keys_per_fingerprint(settings.radius) + 3 * n_words)).first()
+    (n_keys,) = items.agg(
+        F.sum(n_windows * keys_per_fingerprint(settings.radius) + 3 * n_words)
+    ).first()
     n_blocks = math.ceil((n_keys or 1) / settings.max_index_keys)
     weighted, block = _with_weights(items), F.pmod(F.xxhash64("item"), n_blocks)
     texts = docs.select(document_key(), "text")
@@ -81,7 +83,7 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """Per row: `doc_id`, `contaminated`, `n_items`, and the best item's `item_id` and `similarity`."""
+    """Per row: `doc_id`, `contaminated`, `n_items`, and the best `item_id` and `similarity`."""
     per_document = (
         find_leaks(docs, benchmark, settings)
         .groupBy("document")
@@ -108,7 +110,8 @@ def drop_contaminated(
 
 
 def _words(texts: Texts) -> Words:
-    """Runs of letters and digits. Beyond ASCII, all is a letter but Latin-1 and general punctuation."""
+    """Runs of letters and digits. Beyond ASCII, only Latin-1 and general punctuation end one."""
+    (texts,) = pieces(pc.utf8_lower(texts.to_arrow()), WHOLE)
     data = texts.data
     inside = texts.between("a", "z") | texts.between("0", "9") | (data >= 0x80)
     latin = np.flatnonzero(data[:-1] == 0xC2)
@@ -118,16 +121,12 @@ def _words(texts: Texts) -> Words:
     return texts.words(inside)
 
 
-def _words_by_piece(texts: pa.Array, **sizing: int) -> Iterator[Words]:
-    return map(_words, pieces(pc.utf8_lower(texts), **sizing))
-
-
 def _shingled_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """Per distinct `text`: its `item_id`, its digest `item`, and `all` its shingles."""
 
     def shingle_lists(texts: pa.Array) -> pa.Array:
         lists = []
-        for words in _words_by_piece(texts):
+        for words in map(_words, pieces(texts)):
             shingles = words.shingles(settings.shingle_words).view(np.int64)
             whole = np.maximum(words.counts - settings.shingle_words + 1, 0)
             lists += [shingles[start : start + count] for start, count in zip(words.bounds, whole)]
@@ -160,7 +159,7 @@ def _scan(texts: DataFrame, block: DataFrame, settings: LeakSettings) -> DataFra
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, items, similarities, seen = [], [], [], 0
-            for words in _words_by_piece(batch["text"]):
+            for words in map(_words, pieces(batch["text"])):
                 for (row, item), similarity in index.matches(words).items():
                     rows.append(seen + row)
                     items.append(item)
@@ -188,7 +187,7 @@ class _ItemIndex:
         self._bounds = bounds_of(weighted.value_lengths().to_numpy())
         self._shingles, self._weights = (field.to_numpy() for field in weighted.flatten().flatten())
 
-        (words,) = _words_by_piece(items["text"].combine_chunks(), piece_bytes=1 << 62)
+        (words,) = map(_words, pieces(items["text"].combine_chunks(), WHOLE))
         self._lengths, self._windows = words.counts, []
         owners, remaining, hasher = words.owners, words.remaining, WindowHasher(words.hashes)
         offsets = self._lengths[owners] - remaining
@@ -217,7 +216,7 @@ class _ItemIndex:
         return best
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """A text, an item, and the word at which the item would start, for each near fingerprint."""
+        """Per near fingerprint: a text, an item, and the word at which the item would start."""
         hasher, found = WindowHasher(words.hashes), set()
         for size, stride, index, items, offsets in self._windows:
             windows, stored = index.search(hasher.every(stride, size))

@@ -1,8 +1,9 @@
-"""Find personal data in texts: by fixed patterns, and by a conditional random field over word shapes.
+"""Find personal data by fixed patterns, and by a conditional random field over word shapes.
 
-The patterns find e-mail addresses, IPv4 addresses, card numbers and international phone numbers. The
-tagger labels every word of every line, and so adds what has no one pattern: local phone numbers,
-names after a title, street addresses, bank accounts, national ids and spelled-out e-mail addresses.
+The patterns find e-mail addresses, IPv4 addresses, card numbers and international phone numbers.
+The tagger labels every word of every line, and so adds what has no one pattern: local phone
+numbers, names after a title, street addresses, bank accounts, national ids and spelled-out e-mail
+addresses.
 
 Each text is read once and by itself, and nothing is shuffled. A null text counts as empty.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.crf import Crf, CrfSettings
 from tallyhouse.llm.spans import masked
 from tallyhouse.llm.word_shapes import shape_words
-from tallyhouse.llm.words import Texts, pieces
+from tallyhouse.llm.words import WHOLE, Texts, pieces
 
 # A run that cannot be completed is matched without group 1, so that it is not tried again from each
 # of its characters. That finds the same spans in linear time.
@@ -46,12 +47,12 @@ def train_tagger(
 ) -> Crf:
     """Fit the tagger on at most `max_rows` of `labelled`, chosen by hash.
 
-    `labelled` has a `text` and its `spans`: structs of a `kind` from KINDS, `start` and `end`. Label
-    2k + 1 is that of the first word of a span of kind k, and 2k + 2 that of its other words.
+    `labelled` has a `text` and its `spans`: structs of a `kind` from KINDS, `start` and `end`.
+    Label 2k + 1 is that of the first word of a span of kind k, and 2k + 2 that of its other words.
     """
     rows = labelled.select("text", "spans").where(F.isnotnull("text"))
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
-    (texts,) = pieces(sample["text"].combine_chunks(), piece_bytes=1 << 62)
+    (texts,) = pieces(sample["text"].combine_chunks(), WHOLE)
     shaped = shape_words(texts)
     words, labels = shaped.words, np.zeros(shaped.features.shape[1], np.intp)
     for row, spans in enumerate(sample["spans"].to_pylist()):
@@ -71,7 +72,8 @@ def train_tagger(
 def personal_spans(text: Column | str, tagger: Crf) -> Column:
     """The spans of a text, with `by_pattern`, ordered by kind as in KINDS and then by start.
 
-    The tagger's spans are left out where they overlap those of a pattern or fail their kind's check.
+    The tagger's spans are left out where they overlap those of a pattern or fail their kind's
+    check.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -121,7 +123,9 @@ def _tag(texts: Texts, tagger: Crf) -> dict[int, list[tuple[int, int, int]]]:
     opens = labels[tagged] % 2 == 1
     firsts, lasts = tagged[opens], tagged[np.roll(opens, -1)]
     rows, found = np.searchsorted(words.bounds, firsts, "right") - 1, defaultdict(list)
-    for row, *span in zip(rows.tolist(), labels[firsts] // 2, words.starts[firsts], words.ends[lasts]):
+    for row, *span in zip(
+        rows.tolist(), labels[firsts] // 2, words.starts[firsts], words.ends[lasts]
+    ):
         found[row].append(span)
     return found
 

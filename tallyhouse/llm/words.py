@@ -10,6 +10,8 @@ import pyarrow as pa
 
 # Texts are worked on in pieces of about this size, whose arrays stay in the processor's cache.
 PIECE_BYTES = 256 << 10
+# The size at which all texts are in one piece.
+WHOLE = 1 << 62
 
 ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -61,6 +63,10 @@ class Texts:
     def text(self, index: int) -> str:
         return self.content(index).decode(errors="replace")
 
+    def to_arrow(self) -> pa.Array:
+        buffers = map(pa.py_buffer, (self.bounds, self.data))
+        return pa.LargeStringArray.from_buffers(len(self), *buffers)
+
     def between(self, low: str, high: str) -> np.ndarray:
         """For each byte, whether it lies from `low` to `high`."""
         return self.data - np.uint8(ord(low)) <= ord(high) - ord(low)
@@ -126,7 +132,7 @@ class Words:
         return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.hashes))
 
     def shingles(self, width: int) -> np.ndarray:
-        """For each word, a hash of the `width` words from there on, or of those its text has left."""
+        """For each word, a hash of the `width` words from there on, or of its text's rest."""
         remaining = self.remaining
         sums = self.hashes.copy()
         for ahead in range(1, width):
