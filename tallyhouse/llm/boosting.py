@@ -14,7 +14,7 @@ N_BINS = 16
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Each tree sees the random shares `row_share` of the rows and `feature_share` of the features."""
+    """Each tree sees about `row_share` of the rows and `feature_share` of the features."""
 
     n_trees: int = 120
     depth: int = 5
@@ -46,6 +46,7 @@ class BoostedTrees:
         random = np.random.default_rng(settings.seed)
         edges = np.array([_bin_edges(values) for values in columns])
         bins = np.array([np.searchsorted(*pair) for pair in zip(edges, columns)], np.uint8)
+        n_offered = max(1, int(settings.feature_share * len(bins)))
         log_odds, trees = np.zeros(len(labels)), []
         for _ in range(settings.n_trees):
             chance = 1 / (1 + np.exp(-log_odds))
@@ -53,7 +54,7 @@ class BoostedTrees:
             # Rows that are still far off are drawn more often, and weigh less to make up for it.
             drawn = np.minimum(settings.row_share * (0.2 + 10 * np.abs(gradient)), 1)
             rows = np.flatnonzero(random.random(len(labels)) < drawn)
-            offered = random.permutation(len(bins))[: max(1, int(settings.feature_share * len(bins)))]
+            offered = random.permutation(len(bins))[:n_offered]
             sample = bins[offered][:, rows], (gradient / drawn)[rows], (hessian / drawn)[rows]
             choices, cuts = _grow(*sample, settings)
             features = offered[choices]
@@ -90,7 +91,8 @@ def _grow(
     for level in range(settings.depth):
         cells = node * N_BINS + bins
         histograms = [
-            [np.bincount(row, part, N_BINS << level) for row in cells] for part in (gradient, hessian)
+            [np.bincount(row, part, N_BINS << level) for row in cells]
+            for part in (gradient, hessian)
         ]
         left = np.reshape(histograms, (2, len(bins), -1, N_BINS)).cumsum(axis=3)
         right = left[..., -1:] - left

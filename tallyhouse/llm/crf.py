@@ -65,7 +65,9 @@ class Crf:
         for _ in range(settings.epochs):
             for batch in np.array_split(random.permutation(len(lengths)), n_batches):
                 tokens = ranges(bounds[batch], lengths[batch])
-                slopes = model.gradient(features[:, tokens], bounds_of(lengths[batch]), labels[tokens])
+                slopes = model.gradient(
+                    features[:, tokens], bounds_of(lengths[batch]), labels[tokens]
+                )
                 for values, slope, square in zip(parameters, slopes, squares):
                     slope -= settings.l2 * np.nan_to_num(values, neginf=0)
                     square += slope**2
@@ -94,8 +96,10 @@ class Crf:
     def gradient(
         self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Of the log likelihood, by weights and by transitions: counts seen less counts expected."""
-        expected, expected_pairs = marginals(self.emissions(features, bounds), self.transitions, bounds)
+        """Of the log likelihood, by weights and by transitions: counts seen less expected."""
+        expected, expected_pairs = marginals(
+            self.emissions(features, bounds), self.transitions, bounds
+        )
         n_labels, unknown = len(self.transitions), len(self.vocabulary)
         surplus = np.tile((np.eye(n_labels)[labels] - expected).ravel(), len(features))
         numbers, by_weight = self._numbers(features), np.zeros(self.weights.shape)
@@ -180,6 +184,6 @@ def _shifted(values: np.ndarray, bounds: np.ndarray, offset: int, missing: int)
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values and each value's place among them, found by hashing instead of sorting."""
+    """The distinct values and each value's place among them, found without sorting."""
     encoded = pa.array(values).dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()

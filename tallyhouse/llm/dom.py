@@ -29,12 +29,12 @@ KINDS = ("text", "inline", "box", *TAGS_BY_KIND)
 # Words in class, id and role attributes, by what they suggest.
 WORDS_BY_CUE = {
     "content": "article articlebody blog body content entry main post prose story text",
-    "menu": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager pagination "
-    "skip tabs toc toolbar topbar topnav",
+    "menu": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager "
+    "pagination skip tabs toc toolbar topbar topnav",
     "header": "banner brand hdr head header logo masthead top",
     "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
-    "side": "aside complementary more popular rail recommended related side sidebar teaser trending "
-    "widget",
+    "side": "aside complementary more popular rail recommended related side sidebar teaser "
+    "trending widget",
     "advert": "ad ads adsbygoogle adslot advert advertisement advertising promo sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr login modal newsletter notice "
     "notification overlay paywall popup signup subscribe",
@@ -64,7 +64,9 @@ IMPLIED_ENDS = {
 LABEL_ATTRIBUTE = "data-main"
 
 _KIND_OF = {tag: KINDS.index(kind) for kind, tags in TAGS_BY_KIND.items() for tag in tags.split()}
-_CUE_OF = {word: 1 << CUES.index(cue) for cue, words in WORDS_BY_CUE.items() for word in words.split()}
+_CUE_OF = {
+    word: 1 << CUES.index(cue) for cue, words in WORDS_BY_CUE.items() for word in words.split()
+}
 _TEXT, _INLINE, _BOX = range(3)
 _CONTENT_CUE, _HIDDEN_CUE = _CUE_OF["content"], _CUE_OF["hidden"]
 _MARKUP = re.compile(
@@ -82,9 +84,9 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for
 class Nodes:
     """The nodes of several pages. A node's descendants follow it, up to its entry in `ends`.
 
-    A page starts with a root that is its own parent. Text lies in leaves, whose character references
-    are decoded. Leaves with the same number in `blocks` run on without a break. Inline elements are
-    no nodes unless their attributes set them apart.
+    A page starts with a root that is its own parent. Text lies in leaves, whose character
+    references are decoded. Leaves with the same number in `blocks` run on without a break. Inline
+    elements are no nodes unless their attributes set them apart.
     """
 
     parents: list[int] = field(default_factory=list)
@@ -200,7 +202,8 @@ class _PageReader:
                     self._close(implied)
             self._flush()
             self._block += 1
-            node, block_tag = self._nodes.add(self._stack[-1][1], _KIND_OF.get(tag, _BOX), cues), tag
+            node = self._nodes.add(self._stack[-1][1], _KIND_OF.get(tag, _BOX), cues)
+            block_tag = tag
         if label is not None and node != self._stack[-1][1]:
             self._nodes.labels[node] = label
         self._stack.append((tag, node, block_tag))

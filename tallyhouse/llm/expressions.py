@@ -39,6 +39,8 @@ def running_sums(numbers: Column) -> Column:
     """The prefix sums of an array, in n log n steps. Appending one at a time would take n * n."""
 
     def add_earlier(sums: Column, reach: Column) -> Column:
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     return let(numbers, lambda given: F.aggregate(doublings(F.size(given)), given, add_earlier))

@@ -1,7 +1,7 @@
 """Made-up pages in common layouts with their main content marked, to train an extractor on.
 
-They stand in until you have labelled pages of your own. A site names its parts by HTML5 elements, by
-telling class names, or not at all, and some names are there to mislead.
+They stand in until you have labelled pages of your own. A site names its parts by HTML5 elements,
+by telling class names, or not at all, and some names are there to mislead.
 """
 
 from random import Random
@@ -47,7 +47,8 @@ class _Site:
     def _laid_out_body(self) -> str:
         around = [self._advert, self._notice, self._form, self._hidden, self._menu]
         after = [self._comments, self._comments, self._teasers, self._extras, *around]
-        column = self._some(around, 0.1) + self._article() * self._often(0.96) + self._some(after, 0.2)
+        column = self._some(around, 0.1) + self._article() * self._often(0.96)
+        column += self._some(after, 0.2)
         if self._often(0.5):
             column = self._wrap(column, "main" if self._style == "elements" else "div")
         columns = [column, self._sidebar() * self._often(0.45)]
@@ -189,11 +190,13 @@ class _Site:
     def _article(self) -> str:
         title = f"<h1>{self._text(6)}</h1>" * self._often(0.85)
         if self._style != "bare" and title and self._often(0.15):
-            title = f'<header class="entry-header">{title}{self._some([self._extras], 0.5)}</header>'
+            byline = self._some([self._extras], 0.5)
+            title = f'<header class="entry-header">{title}{byline}</header>'
         body = self._several(self._block, 1, self._random.choice([1, 3, 8, 16]))
         if self._often(0.07):
             body = self._several(lambda: f"{self._paragraph()}<br><br>", 2, 6)
-        name = self._random.choice(WORDS_BY_CUE["content"].split()) if self._style != "bare" else "x"
+        telling = WORDS_BY_CUE["content"].split()
+        name = self._random.choice(telling) if self._style != "bare" else "x"
         if self._often(0.25):
             body = f'<div class="{name * self._often(0.6)}">{body}</div>'
         if self._style != "bare":

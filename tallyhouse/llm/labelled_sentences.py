@@ -13,19 +13,22 @@ from tallyhouse.operators.frames import local_frame
 
 # In a form, # is a digit, ~ a hex digit, ^ a capital, ? a small letter, and {w} or {W} a word.
 FORMS = {
-    "email": "{w}@{w}.com|{w}.{w}@{w}.org|{w}.##@{w}#.{w}.com|{W}_{w}##@{w}.co.uk|{w}+{w}@{w}-{w}.de"
+    "email": "{w}@{w}.com|{w}.{w}@{w}.org|{w}.##@{w}#.{w}.com|{W}_{w}##@{w}.co.uk"
+    "|{w}+{w}@{w}-{w}.de"
     "|{w} [at] {w} [dot] com|{w}(at){w}.org|{w}[at]{w}[dot]net|{w}.{w} (at) {w} (dot) com",
     "ip": "1##.##.#.1##|##.1##.##.##|1##.1##.1##.#|##.#.#.##|2~~~:~~~:~~~~::~~:~~~~|fe80::~~~~:~~~"
     "|2###:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~",
     "card": "4###############|5### #### #### ####|4###-####-####-####|37## ###### #####",
-    "phone": "+1 (###) ###-####|(###) ###-####|(###) ###-####|###-###-####|###-###-####|###.###.####"
-    "|+## ## #### ####|+###########|1-###-###-####|0# ## ## ## ##|0### #######|0## #### ####",
+    "phone": "+1 (###) ###-####|(###) ###-####|(###) ###-####|###-###-####|###-###-####"
+    "|###.###.####|+## ## #### ####|+###########|1-###-###-####|0# ## ## ## ##|0### #######"
+    "|0## #### ####",
     "national_id": "###-##-####",
     "iban": "DE## #### #### #### #### ##|GB## ^^^^ #### #### #### ##|^^####################"
     "|^^##^^^^##############",
     "name": "{W} {W}|{W} {W}|{W} {W}|{W} ^. {W}|{W} {W}-{W}|{W}",
-    "address": "### {W} Street|## {W} Road|#### {W} {W} Avenue|# {W} Lane|### {W} Drive|## {W} Street"
-    "|#### {W} Ave|### {W} Boulevard|#### {W} Street|## {W} Avenue|### {W} Road",
+    "address": "### {W} Street|## {W} Road|#### {W} {W} Avenue|# {W} Lane|### {W} Drive"
+    "|## {W} Street|#### {W} Ave|### {W} Boulevard|#### {W} Street|## {W} Avenue"
+    "|### {W} Road",
 }
 # What may stand before each kind. Only a name needs it: two capitalized words could be anything.
 LEADS = {
@@ -40,13 +43,14 @@ LEADS = {
     "address": "||lives at|Address:|ship to",
 }
 LOOKALIKES = (
-    "####-##-##|##/##/####|##.##.####|##:##|##:##:##|19##|20##|#|##|###|#####|#.#|#.##|#.##.#|$##.##"
+    "####-##-##|##/##/####|##.##.####|##:##|##:##:##|19##|20##|#|##|###|#####|#.#|#.##|#.##.#"
     "|#,###,###|##%|version #.#.#|Version #.#|v#.##|ISBN 978-#-###-#####-#|order ########|pp. ##-##"
     "|19##-20##|(20##)|~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~|{w}=~~~~~~~~~~~~~~~~~~|^^-####"
     '|{w} = "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~"|^^^^^^#^^#^^^^^##^^^|www.{w}.com|https://{w}.org/{w}'
     "|{W} {W}|{W} {W} {W}|^^ ^^-^^ #.#|## {W} {W}|### {w}|in 19## and 20##|@{w}|{w}.{w}|# ## ###"
     "|the name is {w}|the street|the road|Wall Street|by {W} {W}|is {W} {W}|{w}_{w}|[##]|20## 20##"
     "|~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~|^. {W}|^. {W}|{W}. ^. {W}|^?. {W}|^?. {W} {W}|^??. {W}"
+    "|$##.##"
 )
 FUNCTION_WORDS = (
     "a an and at be by for from in is it me my of on or that the this to was with "

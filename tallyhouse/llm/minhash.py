@@ -1,4 +1,4 @@
-"""Shingle sets, their MinHash signatures (Broder 1997), and the links within a bounded tile of them."""
+"""Shingle sets, their MinHash signatures (Broder 1997), and the links within a tile of them."""
 
 import math
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from tallyhouse.llm.words import ODD_CONSTANT, Texts, bounds_of, ranges, scrambl
 
 @dataclass(frozen=True)
 class MinHashSettings:
-    """Documents are linked if their sets of word shingles have a Jaccard similarity of `min_percent`.
+    """Documents are linked if their word shingles have a Jaccard similarity of `min_percent`.
 
     A pair of similarity s shares no band with probability (1 - s ** rows) ** bands. With the
     defaults that is 3 in a million at 80%, and 7 in a billion at 85%. A task compares two blocks at
@@ -82,7 +82,7 @@ class ShingleSets:
         The functions are x -> a * x + b modulo 2 ** 64 for random a and b (Dietzfelbinger 1996),
         where x has 32 bits. The highest bits decide the minimum, so the ones kept are further down.
         """
-        draws = np.random.default_rng(settings.seed).bit_generator.random_raw((settings.n_hashes, 2))
+        draws = np.random.PCG64(settings.seed).random_raw((settings.n_hashes, 2))
         keys = self.values >> np.uint64(32)
         filled = np.flatnonzero(self.sizes)
         starts, hashed = self.bounds[filled], np.empty_like(keys)

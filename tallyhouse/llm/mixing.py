@@ -69,7 +69,8 @@ def plan_mix(
     """Per row: `doc_id`, `source`, `size`, `source_size`, `target`, `rate` and `copies`.
 
     `weights` has the columns `source` and `weight`. A source without a positive weight there has a
-    target of 0. Targets stop at `max_copies` times a source's size, and the others share the excess.
+    target of 0. Targets stop at `max_copies` times a source's size, and the others share the
+    excess.
     """
     sizes = materialize(docs.select(*_measures()))
     planned = _with_copies(sizes, _fit(sizes, weights, settings), settings)
@@ -106,7 +107,9 @@ def _fit(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFra
         )
     )
     targeted = _by_source(histograms, _targets(histograms, weights, settings))
-    tilted = advance(histograms, targeted.withColumn("tilt", _solve_dual(settings)).drop("histogram"))
+    tilted = advance(
+        histograms, targeted.withColumn("tilt", _solve_dual(settings)).drop("histogram")
+    )
     return advance(tilted, _by_source(tilted, _cutoffs(sizes, tilted, settings), "left"))
 
 
@@ -122,7 +125,8 @@ def _targets(sources: DataFrame, weights: DataFrame, settings: MixSettings) -> D
     in_order = Window.orderBy(F.asc_nulls_last(room / weight), "source")
     every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words_left = F.sum("source_size").over(every) * float(settings.budget) - F.sum(room).over(so_far)
+    budget = F.sum("source_size").over(every) * float(settings.budget)
+    words_left = budget - F.sum(room).over(so_far)
     weight_left = F.sum(weight).over(every) - F.sum(weight).over(so_far)
     levels = _by_source(sources.select("source", "source_size"), wanted, "left").withColumn(
         "level", (words_left + room) / (weight_left + weight)
@@ -177,7 +181,7 @@ def _solve_dual(settings: MixSettings) -> Column:
 
 
 def _with_priority(rows: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """Add `rate`, its `whole` copies and a `priority` for one more: lowest first, null for never."""
+    """Add `rate`, its `whole` copies and a `priority` for one more: lowest first, null never."""
     rate = _rate(F.col("tilt"), F.col("size"), settings)
     fraction, draw = rate - F.floor(rate), uniform(settings.seed, "doc_id", "size")
     priority = F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))

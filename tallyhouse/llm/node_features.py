@@ -75,7 +75,9 @@ def describe(nodes: Nodes) -> np.ndarray:
     promising = of_kind("article", "main") | cued("content")
     suspect_above, promising_above = tree.nearest(suspect), tree.nearest(promising)
     # A wrapper around the headline may have a name like "with-sidebar" and mean no harm.
-    set_aside = tree.above(never_text | suspect & (titles == 0) & (tree.below(of_kind("main")) == 0))
+    set_aside = tree.above(
+        never_text | suspect & (titles == 0) & (tree.below(of_kind("main")) == 0)
+    )
 
     # The core of a page is the element with the most plain text in its own paragraphs.
     prose = tree.of_children((own_chars - own_linked) * np.where(set_aside > 0, 0.01, 1))

@@ -61,7 +61,7 @@ def assess_quality(docs: DataFrame, settings: QualitySettings = QualitySettings(
 
 
 def drop_low_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """The rows of `docs` that `assess_quality` keeps. Texts are counted twice rather than shuffled."""
+    """The rows that `assess_quality` keeps. Texts are counted twice rather than shuffled."""
     counted = materialize(_counted(docs.select(_group(), "text")))
     estimates = _fit(counted, settings)
     release(counted)

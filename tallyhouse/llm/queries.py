@@ -157,7 +157,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the patterns' finds, and all spans."""
+    """Each document's personal data: counts and a digest of the patterns' finds, and all spans."""
     tagger = personal_data.train_tagger(labelled_sentences(spark))
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"), tagger)
     known = F.filter("spans", lambda span: span["by_pattern"])

@@ -16,8 +16,8 @@ from tallyhouse.llm.expressions import let
 _DIGITS, _UPPER, _LOWER = string.digits, string.ascii_uppercase, string.ascii_lowercase
 _BASE62 = _DIGITS + _UPPER + _LOWER
 
-# Name, pattern and alphabet. A token has the first encoding whose pattern it fits. Plain numbers and
-# words are held against the smallest key alphabet that could have produced them by chance.
+# Name, pattern and alphabet. A token has the first encoding whose pattern it fits. Plain numbers
+# and words are held against the smallest key alphabet that could have produced them by chance.
 ENCODINGS = (
     ("number", "[0-9]+", _DIGITS + "abcdef"),
     ("word", "[A-Za-z]+", _BASE62),
@@ -87,7 +87,7 @@ def _neighbours(values: Column, combine) -> Column:
 
 
 def _symbol_uniformity(values: Column, size: Column) -> Column:
-    """Chi-squared over the counts of all symbols, made normal by Wilson and Hilferty's cube root."""
+    """Chi-squared over all symbols' counts, made normal by Wilson and Hilferty's cube root."""
 
     def tally(so_far: Column, value: Column) -> Column:
         equal = F.when(so_far["last"] == value, so_far["equal"] + 1).otherwise(0.0)

@@ -1,9 +1,9 @@
 """Minimum-covariance-determinant estimates for any number of groups, over all their rows.
 
-A concentration step (Rousseeuw and Van Driessen, Technometrics 1999) takes the rows that are nearest
-under the current estimate and estimates again from them alone. Here a step is one aggregate: moments
-are summed per group and narrow band of distance, and the nearest bands are then added up. No task
-ever sees more of a group than one row per band.
+A concentration step (Rousseeuw and Van Driessen, Technometrics 1999) takes the rows that are
+nearest under the current estimate and estimates again from them alone. Here a step is one
+aggregate: moments are summed per group and narrow band of distance, and the nearest bands are then
+added up. No task ever sees more of a group than one row per band.
 
 Three things make this fit text statistics:
 
@@ -74,7 +74,7 @@ def chi_squared_quantile(share: float, degrees: int) -> float:
 
 
 def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of `vector` under `center` and `whitening`, by `precision`."""
+    """`precision` times the squared Mahalanobis distance of `vector` from `center`."""
     axes = (
         " + ".join(
             f"whitening[{i * dimensions + j}] * (vector[{j}] - center[{j}])" for j in range(i + 1)
@@ -158,7 +158,8 @@ def _from_nearest(
     seconds += np.tril(seconds, -1).T
 
     center = (firsts + prior_rows * prior.center) / (precision + prior_rows)
-    about_center = seconds - np.outer(firsts, center) - np.outer(center, firsts - precision * center)
+    about_center = seconds - np.outer(firsts, center)
+    about_center -= np.outer(center, firsts - precision * center)
     shift = prior.center - center
     padding = prior_rows * (prior.scatter + np.outer(shift, shift))
     widened = about_center * _consistency_factor(coverage, dimensions)

@@ -1,7 +1,7 @@
 """Find credentials in texts: by their known forms, and by being too random to be anything else.
 
-Every long token goes through a battery of randomness tests for its inferred encoding. Its p-value is
-the chance that a structured token of its length would pass as well as it did. A corpus holds so
+Every long token goes through a battery of randomness tests for its inferred encoding. Its p-value
+is the chance that a structured token of its length would pass as well as it did. A corpus holds so
 many long words that some pass by luck, so the Benjamini-Hochberg procedure sets the cut-offs. It
 runs over the whole corpus, apart for each encoding and each doubling of the length, so that a flood
 of short words neither floods the findings nor hides the long keys.
@@ -64,7 +64,7 @@ def find_secrets(docs: DataFrame, settings: SecretSettings = SecretSettings()) -
 
 
 def redact_secrets(docs: DataFrame, settings: SecretSettings = SecretSettings()) -> DataFrame:
-    """`docs` with `[kind]` in place of each secret. Texts are scanned twice rather than shuffled."""
+    """`docs` with `[kind]` in place of each secret. Texts are scanned twice, not shuffled."""
     tested = _tested_tokens(settings)
     cutoffs = _cutoffs(docs.select(F.inline(tested)), settings.false_discovery_rate)
     return docs.withColumn("text", masked(F.col("text"), _spans(_known_forms(), tested, cutoffs)))
@@ -77,11 +77,9 @@ def _text() -> Column:
 def _of_kind(matches: Column, kind: str) -> Column:
     """Spans in a form that sorts by start and then by kind."""
     rank = F.lit([*PATTERNS, RANDOM].index(kind)).alias("rank")
+    name = F.lit(kind).alias("kind")
     return F.transform(
-        matches,
-        lambda match: F.struct(
-            match["start"].alias("start"), rank, match["end"].alias("end"), F.lit(kind).alias("kind")
-        ),
+        matches, lambda m: F.struct(m["start"].alias("start"), rank, m["end"].alias("end"), name)
     )
 
 
@@ -136,7 +134,9 @@ def _cutoffs(tokens: DataFrame, rate: float) -> dict[str, int]:
 def _spans(known: Column, tested: Column, cutoffs: dict[str, int]) -> Column:
     pairs = (F.lit(part) for pair in cutoffs.items() for part in pair)
     cutoff_of = F.create_map(*pairs).cast("map<string, int>")
-    discovered = F.filter(tested, lambda t: t["p_steps"] <= F.try_element_at(cutoff_of, t["family"]))
+    discovered = F.filter(
+        tested, lambda t: t["p_steps"] <= F.try_element_at(cutoff_of, t["family"])
+    )
 
     def without_repeats(spans: Column) -> Column:
         def is_new(span: Column, index: Column) -> Column:

@@ -54,7 +54,7 @@ class HammingIndex:
             self._tables.append((np.packbits(used, bitorder="little"), keys[order], owners))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of a query and of a stored fingerprint, for every pair within the radius."""
+        """The positions of the query and the stored fingerprint of each pair within the radius."""
         pairs = []
         for (lowest, width), (used, keys, owners) in zip(BLOCKS, self._tables):
             blocks = _block(queries, lowest, width)

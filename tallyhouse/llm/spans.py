@@ -1,4 +1,4 @@
-"""Arrays of text spans: structs with `kind`, `start` and `end`, in code points from 0, end exclusive."""
+"""Arrays of spans: structs of `kind`, `start` and `end`, in code points from 0, end exclusive."""
 
 import codecs
 

@@ -35,9 +35,10 @@ def judge_urls(
     The host follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case, and the path
     follows it up to `?` or `#`. Both are empty if the URL is null or has no `://`.
 
-    `rules` has the columns `verdict`, `host` and `path`. The longest fitting rule wins, then the one
-    with the longer host, then a block. Where none fits, `rule` is null and the verdict `default`.
-    A rule with a null path fits every path, and one without a host or a verdict is ignored.
+    `rules` has the columns `verdict`, `host` and `path`. The longest fitting rule wins, then the
+    one with the longer host, then a block. Where none fits, `rule` is null and the verdict
+    `default`. A rule with a null path fits every path, and one without a host or a verdict is
+    ignored.
     """
     if default not in (ALLOW, BLOCK) or not 1 <= prefix_bytes <= 7:
         raise ValueError("expected a default of allow or block, and prefix_bytes from 1 to 7")
@@ -87,7 +88,7 @@ def _usable(rules: DataFrame) -> DataFrame:
 
 
 def _expressions(places: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:
-    """Each place with the `digest` of every host suffix and path prefix of a size that rules have."""
+    """Each place with the `digest` of every host suffix and path prefix sized like a rule."""
     labels, path = F.split("host_tail", r"\."), F.col("path_head")
     own_depths = F.filter(F.lit(depths).cast("array<int>"), lambda depth: depth <= F.size(labels))
     own_lengths = F.filter(F.lit(lengths).cast("array<int>"), lambda size: size <= F.length(path))

@@ -22,7 +22,9 @@ def _shape_of(char: str) -> int:
 
 _SHAPE = _table(_shape_of).astype(np.uint8)
 _CLASS = _table(lambda shape: ("xXd" + MARKS).find(shape) + 1).astype(np.uint64)
-_CLASS_BIT = (_table(lambda shape: shape not in " \t\n\v\f\r") << _CLASS.astype(int)).astype(np.uint16)
+_CLASS_BIT = (
+    _table(lambda shape: shape not in " \t\n\v\f\r") << _CLASS.astype(int)
+).astype(np.uint16)
 
 
 @dataclass(frozen=True)

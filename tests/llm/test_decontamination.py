@@ -86,4 +86,6 @@ def test_a_very_long_item_is_found_at_every_alignment(spark):
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
-    assert drop_contaminated(documents(spark, [(1, "a b c d e f")]), benchmark(spark, [])).count() == 1
+    assert drop_contaminated(
+        documents(spark, [(1, "a b c d e f")]), benchmark(spark, [])
+    ).count() == 1

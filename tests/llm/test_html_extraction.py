@@ -18,7 +18,8 @@ STORY = "The harbour reopened on Monday after three weeks of repairs to the nort
 PAGES = {
     f"""<!doctype html><title>Port news</title><body class="single has-sidebar">
     <div id="cookieConsent"><p>We use cookies to improve your visit.</p><button>OK</button></div>
-    <header><a href="/">Port News</a><nav><a href="/a">Local</a> <a href="/b">Sport</a></nav></header>
+    <header><a href="/">Port News</a>
+    <nav><a href="/a">Local</a> <a href="/b">Sport</a></nav></header>
     <main><article><h1>Harbour   reopens</h1><p>{STORY}<div class="ad-slot">Buy boots today</div>
     <p>Fish &amp; chips cost &#163;4, <a href="/x" title="a > b">un<b>changed</b></a>.<br>Enjoy.
     <script>document.write("<p>no</p>")</script><ul><li>Ferries<li>Tugs</ul></article>
@@ -56,7 +57,8 @@ def test_hand_written_pages_give_their_articles(spark, model):
 
 def test_held_out_pages_are_extracted_accurately(model):
     nodes = dom.parse([labelled_page(f"held out {number}") for number in range(400)])
-    kept, wanted = np.array(decode(nodes.parents, model.log_odds(describe(nodes)))), holds_main_text(nodes)
+    kept = np.array(decode(nodes.parents, model.log_odds(describe(nodes))))
+    wanted = holds_main_text(nodes)
     chars = np.array([len(text) for text in nodes.texts])
     assert chars[kept & wanted].sum() > 0.97 * chars[kept | wanted].sum()
 

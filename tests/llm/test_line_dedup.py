@@ -16,7 +16,9 @@ def corpus() -> list[tuple]:
         lines += ["Menu", " \tMENU\r", "", "é", "É"] * (doc_id % 3 == 0)
         lines += ["in nine"] * 4 * (doc_id < 9) + ["in ten"] * (doc_id < 10)
         rows.append((doc_id, "\n".join(random.sample(lines, len(lines)))))
-    return rows + [(None, text) for text in ODD_TEXTS] + [rows[3], (5, "own"), (200, "menu\n" * 3000)]
+    return rows + [(None, text) for text in ODD_TEXTS] + [
+        rows[3], (5, "own"), (200, "menu\n" * 3000)
+    ]
 
 
 def cleaned_plainly(rows: list[tuple], settings: LineSettings) -> list[tuple]:

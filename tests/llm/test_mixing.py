@@ -52,7 +52,9 @@ def test_targets_stop_at_three_times_a_source_and_reshare_the_rest(plan):
     assert targets["A"] == 3 * sizes["A"] and targets["é"] == 3 * sizes["é"]
     assert len(plan) == len(corpus())
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
 
 
 def test_rates_meet_the_targets_with_one_tilt_per_source(plan):
@@ -82,7 +84,9 @@ def test_the_mix_holds_the_planned_copies_whatever_the_partitions_and_columns(sp
 
 
 def test_length_power_zero_gives_one_rate_and_unweighted_sources_go(spark):
-    weights = local_frame(spark, [("a", 1.0), ("Z", 0.0), ("gone", 9.0)], "source string, weight double")
+    weights = local_frame(
+        spark, [("a", 1.0), ("Z", 0.0), ("gone", 9.0)], "source string, weight double"
+    )
     settings = MixSettings(budget=0.25, length_power=0)
     groups = by_source(plan_mix(documents(spark, corpus()), weights, settings).collect())
     rows = [row for row in groups.pop("a") if row.size]

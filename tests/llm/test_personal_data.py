@@ -57,7 +57,9 @@ def scored_paths(emissions: np.ndarray, transitions: np.ndarray) -> dict[tuple,
 
 def test_pattern_spans_equal_their_plain_definitions(spark, tagger):
     random = Random(10)
-    parts = ["a", "_", "@", "b.c", ".", ".", "1.2", "255", "256", "007", " ", "-", "+4", "(", "😀", "\n"]
+    parts = [
+        "a", "_", "@", "b.c", ".", ".", "1.2", "255", "256", "007", " ", "-", "+4", "(", "😀", "\n"
+    ]
     parts += ["٣", "4111 1111 1111 1111", "+1 (202) 555-0143", "10.0.0.1", "x@y.zz"]
     texts = ["".join(random.choices(parts, k=25)) for _ in range(1500)] + ODD_TEXTS[:-1]
     for text, spans in zip(texts, spans_of(spark, tagger, texts), strict=True):
@@ -87,7 +89,8 @@ def test_prose_is_left_alone(spark, tagger):
 
 
 def test_redaction_covers_what_no_pattern_would(spark, tagger):
-    text = "Écrivez: jo@example.org\nAsk Dr. Maria Keller, call (202) 555-0143 or visit 12 Elm Street."
+    text = "Écrivez: jo@example.org\n"
+    text += "Ask Dr. Maria Keller, call (202) 555-0143 or visit 12 Elm Street."
     docs = with_awkward_columns(documents(spark, [(None, text), (None, text), (1, None)]), "spans")
     redacted = redact_personal_data(docs, tagger)
     assert redacted.columns == docs.columns
@@ -101,12 +104,15 @@ def test_both_recursions_equal_a_search_through_all_paths(seed):
     emissions, transitions = random.normal(size=(12, 3)), random.normal(size=(3, 3))
     emissions[:, 0] += seed / 3
     transitions[0, 2] = -np.inf
-    labels, (chances, _) = viterbi(emissions, transitions, BOUNDS), marginals(emissions, transitions, BOUNDS)
+    labels = viterbi(emissions, transitions, BOUNDS)
+    chances, _ = marginals(emissions, transitions, BOUNDS)
     for start, end in pairwise(BOUNDS):
         paths = scored_paths(emissions[start:end], transitions)
         assert tuple(labels[start:end]) == max(paths, key=paths.get)
         total = sum(map(np.exp, paths.values()))
-        expected = sum(np.eye(3)[list(path)] * np.exp(score) / total for path, score in paths.items())
+        expected = sum(
+            np.eye(3)[list(path)] * np.exp(score) / total for path, score in paths.items()
+        )
         assert chances[start:end] == pytest.approx(expected)
 
 
@@ -117,7 +123,9 @@ def test_the_gradient_is_that_of_the_log_likelihood():
     transitions, shift = random.normal(size=(2, 3, 3))
 
     def model(step: float) -> Crf:
-        return Crf(np.arange(1, 4, dtype=np.uint64), weights + step * nudge, transitions + step * shift)
+        return Crf(
+            np.arange(1, 4, dtype=np.uint64), weights + step * nudge, transitions + step * shift
+        )
 
     def log_likelihood(crf: Crf) -> float:
         total = 0.0
@@ -129,7 +137,8 @@ def test_the_gradient_is_that_of_the_log_likelihood():
 
     by_weight, by_transition = model(0).gradient(features, BOUNDS, labels)
     slope = (log_likelihood(model(0.01)) - log_likelihood(model(-0.01))) / 0.02
-    assert (by_weight * nudge).sum() + (by_transition * shift).sum() == pytest.approx(slope, abs=0.01)
+    predicted = (by_weight * nudge).sum() + (by_transition * shift).sum()
+    assert predicted == pytest.approx(slope, abs=0.01)
 
 
 def test_training_needs_spans(spark):

@@ -16,9 +16,13 @@ CLEAN, JUNK, SHOUTING_SOURCE = range(400), range(400, 460), range(500, 900)
 def corpus() -> list[tuple]:
     random = Random(4)
     # Made-up junk: shouted, strewn with symbols, laid out as a menu, or run together.
-    spoilers = [str.upper, *(lambda t, gap=gap: t.replace(" ", gap) for gap in ("### ", " | ", "_"))]
+    spoilers = [
+        str.upper, *(lambda t, gap=gap: t.replace(" ", gap) for gap in ("### ", " | ", "_"))
+    ]
     langs = ["en", "de", None]
-    rows = [(i, prose(random, random.choice([12, 80, 400])), langs[i % 3], f"s{i % 7}") for i in CLEAN]
+    rows = [
+        (i, prose(random, random.choice([12, 80, 400])), langs[i % 3], f"s{i % 7}") for i in CLEAN
+    ]
     rows += [(i, spoilers[i % 4](prose(random, 900)), langs[i % 3], f"s{i % 9}") for i in JUNK]
     rows += [(i, prose(random, 200), "en", None) for i in range(1000, 2200)]
     rows += [(i, prose(random, 200).upper(), "en", "telegrams") for i in SHOUTING_SOURCE]
@@ -32,7 +36,9 @@ def base_figures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
+    repeated = len(
+        {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
+    )
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed

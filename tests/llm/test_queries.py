@@ -15,7 +15,9 @@ from tallyhouse.sources.scratch import materialize_alone, scratch_root
 from tests.comparing import assert_matches_sql, checked_ahead, database
 from tests.llm.test_near_dedup import components_of_all_pairs
 
-QUERIES = [name for name, f in vars(queries).items() if getattr(f, "__module__", 0) == queries.__name__]
+QUERIES = [
+    name for name, f in vars(queries).items() if getattr(f, "__module__", 0) == queries.__name__
+]
 
 
 @pytest.fixture(scope="module")

@@ -15,7 +15,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_awkward_columns,
 
 ALPHABETS = {name: letters for name, _, letters in randomness.ENCODINGS}
 KEY_ENCODINGS = ("upper_hex", "base32", "base36", "base62", "base64", "base64url")
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 HARMLESS = """AbstractSingletonProxyFactoryBean getElementsByTagNameNS internationalization
 /usr/local/share/applications/editor MAX_CONNECTIONS_PER_HOST well-known-open-source-licence
 abcdefghijklmnopqrstuvwxyz0123456789 AAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAA 4111111111111111
@@ -40,14 +42,18 @@ def test_known_forms_equal_their_plain_patterns(spark):
     parts = ["token", "API_KEY", "PassWd", "ſecret", "=", "=", ": ", "'", " ", "\n", "😀", "AKIA"]
     parts += ["ABCD2345", "0123456789ab", "abcdef012345", "abc", "token=", 'secret" = "']
     texts = ["".join(random.choices(parts, k=40)) for _ in range(400)] + ODD_TEXTS
-    texts += ["token=token: abcdefgh", "AKIA" + "A" * 15, "AKIA" + "A" * 16, "secret=abcdef " * 5000]
+    texts += [
+        "token=token: abcdefgh", "AKIA" + "A" * 15, "AKIA" + "A" * 16, "secret=abcdef " * 5000
+    ]
     for text, spans in zip(texts, spans_by_id(spark, texts), strict=True):
         assert [span for span in spans if span[0] != "random"] == known_forms(text or "")
 
 
 def test_random_keys_are_found_among_many_long_words(spark):
     random = Random(8)
-    keys = ["".join(random.choices(ALPHABETS[e], k=n)) for e in KEY_ENCODINGS for n in range(24, 64)]
+    keys = [
+        "".join(random.choices(ALPHABETS[e], k=n)) for e in KEY_ENCODINGS for n in range(24, 64)
+    ]
     long_words = [" ".join("".join(word_list(random, 4)) for _ in range(50)) for _ in range(100)]
     clean = [HARMLESS, prose(random, 3000), *long_words]
     found = spans_by_id(spark, [f"é then {key}." for key in keys] + clean)
@@ -58,10 +64,14 @@ def test_random_keys_are_found_among_many_long_words(spark):
 
 def test_scores_of_random_tokens_are_standard_normal(spark):
     random = Random(9)
-    rows = [(e, "".join(random.choices(ALPHABETS[e], k=64))) for e in KEY_ENCODINGS for _ in range(200)]
+    rows = [
+        (e, "".join(random.choices(ALPHABETS[e], k=64))) for e in KEY_ENCODINGS for _ in range(200)
+    ]
     tokens = local_frame(spark, rows, "encoding string, token string")
     inferred = randomness.encoding_of(F.col("token"))
-    scored = tokens.select(inferred, randomness.battery(F.col("token"), F.col("encoding"))).collect()
+    scored = tokens.select(
+        inferred, randomness.battery(F.col("token"), F.col("encoding"))
+    ).collect()
     assert np.mean([found == given for (found, _), (given, _) in zip(scored, rows)]) > 0.9
     squares = np.array([scores for _, scores in scored]) ** 2
     assert squares.mean(axis=0) == pytest.approx([1] * randomness.N_TESTS, abs=0.25)

@@ -9,7 +9,9 @@ from tests.comparing import assert_same_rows, executed_plan, rows_of
 from tests.llm.corpora import ascii_lower, with_awkward_columns
 
 RULES = "verdict string, host string, path string"
-ODD_URLS = [None, "", "org/", "://", "http://org", "http://org?x=/", "x://A.ORG/b#/c", "://a..org./"]
+ODD_URLS = [
+    None, "", "org/", "://", "http://org", "http://org?x=/", "x://A.ORG/b#/c", "://a..org./"
+]
 ODD_URLS += ["http://É.org/ab", "http://xorg/", "http://u@a.org:80/a", "a://b.org/c://d.com/\n"]
 
 
@@ -28,10 +30,15 @@ def judged_plainly(url: str | None, rules: list[tuple]) -> tuple:
 @pytest.mark.parametrize("prefix_bytes", [1, 4])
 def test_verdicts_equal_a_search_through_all_rules(spark, prefix_bytes):
     random = Random(2)
-    hosts = [f"{a}{b}{c}" for a, b, c in product(["", "a.", "b."], ["", "a.", "ab."], ["org", "com"])]
+    hosts = [
+        f"{a}{b}{c}" for a, b, c in product(["", "a.", "b."], ["", "a.", "ab."], ["org", "com"])
+    ]
     paths = ["", "/", *(f"/{a}{b}" for a, b in product(["a", "b", "é"], ["", "b", "/", "/a"]))]
-    rules = [(random.choice(["allow", "block"]), *map(random.choice, (hosts, paths))) for _ in range(70)]
-    urls = [f"https://{w}{h}{p}?q" for w, h, p in product(["", "WWW."], hosts, paths)] + ODD_URLS * 2
+    rules = [
+        (random.choice(["allow", "block"]), *map(random.choice, (hosts, paths))) for _ in range(70)
+    ]
+    urls = [f"https://{w}{h}{p}?q" for w, h, p in product(["", "WWW."], hosts, paths)]
+    urls += ODD_URLS * 2
     pages = local_frame(spark, [(url,) for url in urls], "url string")
     judged = judge_urls(pages, local_frame(spark, rules, RULES), prefix_bytes=prefix_bytes)
     assert_same_rows(judged.collect(), [(url, *judged_plainly(url, rules)) for url in urls])

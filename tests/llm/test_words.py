@@ -34,7 +34,9 @@ def test_shingles_follow_word_order_and_stop_at_the_end_of_a_text():
 
 def test_matches_are_located_in_code_points(spark):
     texts = local_frame(spark, [("1😀22 é333",), ("none",), ("7 " * 20_000,)], "text string")
-    some, none, many = (row[0] for row in texts.select(locate_all(F.col("text"), "[0-9]+")).collect())
+    some, none, many = (
+        row[0] for row in texts.select(locate_all(F.col("text"), "[0-9]+")).collect()
+    )
     assert list(map(tuple, some)) == [("1", 0, 1), ("22", 2, 4), ("333", 6, 9)]
     assert none == []
     assert [match.start for match in many] == list(range(0, 40_000, 2))
