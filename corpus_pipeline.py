@@ -18,7 +18,7 @@ from tallyhouse.sources.scratch import materialize_alone, release, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short, repetitive, or outliers for their language and source."""
+    """Drop texts that are null, short, repetitive, or outliers for their language and source."""
     return quality.drop_low_quality(docs)
 
 
