@@ -125,9 +125,11 @@ class Commands:
         merge.store_order_history(changes, self._lake)
 
     def refresh(self) -> None:
-        """Update silver, the quarantine, all marts and the trend from the feeds, through the gates."""
+        """Update silver, the quarantine, the marts and the trend from the feeds, with all gates."""
         folder = self._given("source")
-        feeds = (read_table(self._spark, folder, feed.name) for feed in (ORDER_CHANGES, LINE_CHANGES))
+        feeds = (
+            read_table(self._spark, folder, feed.name) for feed in (ORDER_CHANGES, LINE_CHANGES)
+        )
         refresh_layers(*feeds, self._lake, self._settings)
         medallion.monitor_silver(self._lake, self._settings)
 

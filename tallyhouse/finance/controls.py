@@ -78,7 +78,7 @@ def compare_layers(
 def compare_marts(
     lineitem: DataFrame, marts: Mapping[str, DataFrame], tolerance: Decimal = ONE_CENT
 ) -> DataFrame:
-    """One row: for each mart that accounts for all net revenue, whether it agrees with the lines."""
+    """One row: for each mart that holds all net revenue, whether it agrees with the lines."""
     sums = {name: marts[name].agg(F.sum(column)) for name, column in NET_REVENUE_COLUMNS.items()}
     agree = {name: F.abs(F.col(name) - F.col("lines")) <= tolerance for name in sums}
     totals = _side_by_side(lines=control_total(lineitem), **sums)

@@ -12,12 +12,14 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 
-def diff_loads(before: DataFrame, after: DataFrame, key: Sequence[str], amount: Column) -> DataFrame:
+def diff_loads(
+    before: DataFrame, after: DataFrame, key: Sequence[str], amount: Column
+) -> DataFrame:
     """One row per `key` whose rows differ. Nulls are equal, and the number of copies matters.
 
-    It has `change_type`, `rows_before`, `rows_after`, the `changed_columns` if both counts are 1, and
-    the `amount_change`. Loads are compared by sums of row hashes, so only changed rows are shuffled
-    whole.
+    It has `change_type`, `rows_before`, `rows_after`, the `changed_columns` if both counts are 1,
+    and the `amount_change`. Loads are compared by sums of row hashes, so only changed rows are
+    shuffled whole.
     """
     columns, sign = before.columns, F.col("_sign")
     both = union_all([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])

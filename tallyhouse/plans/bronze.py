@@ -54,7 +54,8 @@ def spot_check(stored: DataFrame, key: str, rows: int = 10) -> DataFrame:
 def ingest(source: Source, lake: Lakehouse, at: datetime.datetime | None = None) -> BronzeLoad:
     """Load all eight tables, and audit their row counts and column names against the source.
 
-    They replace the earlier load only if no row was lost or doubled. Otherwise ChecksFailed is raised.
+    They replace the earlier load only if no row was lost or doubled. Otherwise ChecksFailed is
+    raised.
     """
     with lake.together() as staged:
         audit, sample = _audit(source, ingest_all(source, staged, at))

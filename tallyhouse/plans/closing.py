@@ -1,8 +1,8 @@
 """Close the revenue books month by month, on the changes that had arrived by each month's end.
 
 A balance is the net revenue of one order in the month it is dated in. A close never rewrites an
-earlier one. It adds a journal entry for each balance that has moved since, and marks as prior-period
-adjustments those that belong to an earlier month.
+earlier one. It adds a journal entry for each balance that has moved since, and marks as
+prior-period adjustments those that belong to an earlier month.
 """
 
 import datetime
@@ -66,7 +66,9 @@ def close_month(corrections: Corrections, month: datetime.date, lake: Lakehouse)
     known = corrections.received_before((month + datetime.timedelta(31)).replace(day=1))
     changed = known.changed_orders()
     booked = _booked(changed.pick(lake.read(*OPENING), "o_orderkey"), lake)
-    moved = add_up(_less(_amounts_after(known.only(changed)), booked), *BALANCE).where("amount != 0")
+    moved = add_up(
+        _less(_amounts_after(known.only(changed)), booked), *BALANCE
+    ).where("amount != 0")
     label = month_label(F.lit(month))
     entries = moved.select(
         month_number(F.lit(month)).alias("close_number"),

@@ -49,7 +49,7 @@ class LayersDisagree(ChecksFailed):
 def _replace_marts(
     lake: Lakehouse, tables: Tables, revenue: DataFrame | None = None
 ) -> tuple[Tables, Tables]:
-    """Write each mart once, from one join of orders and lines. Return them as planned and stored."""
+    """Write each mart once, from one join of orders and lines; return them planned and stored."""
     if revenue is None:
         revenue = materialize(marts.order_revenue(tables["orders"], tables["lineitem"]))
     built = marts.build_marts(tables, revenue)
@@ -142,10 +142,14 @@ def refresh_customer_revenue(
         sums = KeyedTable(staged, *ACCOUNT_SUMS, ["o_custkey"])
         accounts = materialize(add_up(sums.rows_of(movements).unionByName(movements), "o_custkey"))
         affected = accounts.select(F.col("o_custkey").alias("c_custkey"))
-        figures = marts.customer_figures(lookup(customer, affected, ["c_custkey"], "semi"), accounts)
+        figures = marts.customer_figures(
+            lookup(customer, affected, ["c_custkey"], "semi"), accounts
+        )
         run_together(
             lake.spark,
-            lambda: KeyedTable(staged, *CUSTOMER_MART, ["c_custkey"]).replace_keys(affected, figures),
+            lambda: KeyedTable(
+                staged, *CUSTOMER_MART, ["c_custkey"]
+            ).replace_keys(affected, figures),
             lambda: sums.upsert(accounts),
             pending.record,
         )

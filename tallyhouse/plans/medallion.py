@@ -35,7 +35,8 @@ class MedallionRun:
 def run(source: Source, lake: Lakehouse, settings: RuleSettings = DEFAULT_SETTINGS) -> MedallionRun:
     """Load every layer from the stored one before it. A failed gate raises ChecksFailed.
 
-    A layer is replaced as a whole or not at all, so after a stop at any point, just call this again.
+    A layer is replaced as a whole or not at all, so after a stop at any point, just call this
+    again.
     """
     loaded = bronze.ingest(source, lake)
     validated = silver.publish(lake.read_all(Layer.BRONZE, TABLES), lake, settings)

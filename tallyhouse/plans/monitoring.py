@@ -102,14 +102,16 @@ def backfill(corrections: Corrections, lake: Lakehouse, tolerance: Decimal = ONE
         labelled = starts.withColumn("order_year_month", month_label("start"))
         months = report("Months to restate", labelled)
         orders = materialize(orders_in_months(corrections, [row.start for row in months.collect()]))
-        restated = monthly_trend(reconcile_orders(orders, corrections.lines_after(orders), tolerance))
+        restated = monthly_trend(
+            reconcile_orders(orders, corrections.lines_after(orders), tolerance)
+        )
         run_together(lake.spark, lambda: trend.replace_keys(months, restated), pending.record)
     evaluate_alert(trend.read())
     return trend.read()
 
 
 def orders_in_months(corrections: Corrections, starts: list[datetime.date | None]) -> DataFrame:
-    """The totals and dates, after the changes, of the orders in the months that begin on `starts`."""
+    """Totals and dates, after the changes, of the orders in the months that begin on `starts`."""
     is_wanted = in_months("o_orderdate", starts)
     narrowed = replace(corrections, orders=corrections.orders.where(is_wanted))
     return narrowed.orders_after("o_totalprice", "o_orderdate").where(is_wanted)

@@ -1,9 +1,9 @@
 """Bring silver, the quarantine and the marts up to date from the change feeds, through every gate.
 
-Silver and the quarantine together hold all rows of the source. An order's verdict depends only on its
-own header and lines and on the master data, so just the orders with a new change are judged again.
-All tables are switched in one step after the gates have passed. A refresh that fails has therefore
-changed nothing, and feeds may be given in any order, in parts, or twice.
+Silver and the quarantine together hold all rows of the source. An order's verdict depends only on
+its own header and lines and on the master data, so just the orders with a new change are judged
+again. All tables are switched in one step after the gates have passed. A refresh that fails has
+therefore changed nothing, and feeds may be given in any order, in parts, or twice.
 """
 
 from dataclasses import dataclass
@@ -104,7 +104,9 @@ def _take_changes(name: str, feed: DataFrame, lake: Lakehouse, settings: RuleSet
 
     # The first refresh after a load lays the table out in blocks, so later ones rewrite only some.
     order_key = table.key[:1]
-    blocks = lake.blocks(Layer.SILVER, name) or KeyBlocks.fit(lake.read(Layer.SILVER, name), *order_key)
+    blocks = lake.blocks(Layer.SILVER, name) or KeyBlocks.fit(
+        lake.read(Layer.SILVER, name), *order_key
+    )
     versions = KeyedTable(lake, *silver.APPLIED_VERSIONS[name], table.key, blocks)
     return _Stores(
         KeyedTable(lake, Layer.SILVER, name, order_key, blocks),
@@ -166,12 +168,13 @@ def _restate_marts(tables: Tables, affected: Tables, lake: Lakehouse) -> Tables:
 
     revenue = materialize(marts.order_revenue(tables["orders"], tables["lineitem"]))
     of_years = among(revenue.select("*", year), "year", years)
-    of_customers = among(tables["customer"], "c_custkey", customers), among(revenue, "o_custkey", customers)
+    buyers = among(tables["customer"], "c_custkey", customers)
+    bought = among(revenue, "o_custkey", customers)
     sellers = among(tables["supplier"], "s_suppkey", suppliers)
     sold = among(tables["lineitem"], "l_suppkey", suppliers)
     segments = marts.segment_yearly_order_value(tables["customer"], of_years)
     restated = {
-        "customer_revenue": (customers, marts.customer_revenue(*of_customers)),
+        "customer_revenue": (customers, marts.customer_revenue(buyers, bought)),
         "supplier_performance": (suppliers, marts.supplier_performance(sellers, sold)),
         "yearly_revenue": (years, marts.yearly_revenue(of_years)),
         "segment_yearly_order_value": (years, segments),

@@ -30,7 +30,9 @@ from tallyhouse.sources.scratch import scratch_scope
 
 STEP_SCHEMA = "step string, status string, failed_checks int, failed_rows bigint"
 # Per changed key of the orders and lines, the last change that a refresh applied to it.
-APPLIED_VERSIONS = {name: (Layer.STATE, f"silver_{name}_versions") for name in ("orders", "lineitem")}
+APPLIED_VERSIONS = {
+    name: (Layer.STATE, f"silver_{name}_versions") for name in ("orders", "lineitem")
+}
 
 
 class Step(NamedTuple):
@@ -118,7 +120,8 @@ def publish_valid_rows(
 ) -> DataFrame:
     """Replace silver with the rows that pass, and the quarantine with all others and the reason.
 
-    Both are published once the new silver tables have passed all 50 checks, whose report is returned.
+    Both are published once the new silver tables have passed all 50 checks, whose report is
+    returned.
     """
     sorted_rows = triage(bronze, settings)
     accepted = {table: rows.accepted for table, rows in sorted_rows.items()}

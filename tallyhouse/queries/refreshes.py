@@ -40,12 +40,14 @@ def _after_valid_changes(statement: str) -> str:
 
 
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and lines in the quarantine before or after the changes, and which were released."""
+    """The orders and lines quarantined before or after the changes, and which were released."""
     lake, feeds = _quarantined_load(spark, data_dir)
     before = materialize(refresh.key_states(lake)).withColumnRenamed("state", "state_before")
     refresh.refresh_silver(*feeds, lake)
     after = refresh.key_states(lake).withColumnRenamed("state", "state_after")
-    states = (F.coalesce(F.max(c), F.lit("absent")).alias(c) for c in ("state_before", "state_after"))
+    states = (
+        F.coalesce(F.max(c), F.lit("absent")).alias(c) for c in ("state_before", "state_after")
+    )
     settled = [F.col(c).isin(ACCEPTED, "absent") for c in ("state_before", "state_after")]
     return (
         union_all([before, after])
@@ -78,7 +80,7 @@ QUARANTINE_RELEASE_SQL = f"""
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load silver and gold, refresh them from both feeds through every gate, return all mart rows."""
+    """Load silver and gold, refresh them from both feeds through the gates, return the marts."""
     lake, feeds = _quarantined_load(spark, data_dir)
     if not lake.read(Layer.SILVER, "lineitem").isEmpty():
         gold.store_marts(lake.read_all(Layer.SILVER), lake)
@@ -123,7 +125,8 @@ def _balances_sql(arrived: str, sign: str) -> str:
     lines = merged("src_lineitem", f"(FROM line_changes WHERE {test})", "l_orderkey, l_linenumber")
     return f"""
         FROM closes, LATERAL (
-            SELECT o_orderkey, strftime(o_orderdate, '%Y-%m') AS order_year_month, {sign}{NET} AS net
+            SELECT o_orderkey, strftime(o_orderdate, '%Y-%m') AS order_year_month,
+                   {sign}{NET} AS net
             FROM {orders} JOIN {lines} ON l_orderkey = o_orderkey
         )
     """

@@ -59,13 +59,15 @@ class KeyBlocks:
     def arrange(self, df: DataFrame, *outer: str) -> DataFrame:
         """Add the partition column, and gather each block in the order of its keys.
 
-        A large block is split over many tasks. Spark measures compressed bytes for that, so each row
-        takes a serial number along, or exact copies would weigh nothing. `outer` names any other
-        partition columns, which come first in the order.
+        A large block is split over many tasks. Spark measures compressed bytes for that, so each
+        row takes a serial number along, or exact copies would weigh nothing. `outer` names any
+        other partition columns, which come first in the order.
         """
         added = {self.column: self.number(), "_serial": F.monotonically_increasing_id()}
         gathered = df.withColumns(added).hint("rebalance", self.column)
-        return gathered.sortWithinPartitions(*outer, self.column, self.key, "_serial").drop("_serial")
+        return gathered.sortWithinPartitions(
+            *outer, self.column, self.key, "_serial"
+        ).drop("_serial")
 
     def holding(self, df: DataFrame) -> set[int]:
         """The blocks, at most MAX_BLOCKS, that the rows of `df` fall into."""

@@ -90,7 +90,9 @@ class ExternalTables:
         for number in numbers if append else ():
             if before[number] and number not in current.sides:
                 # These files are from before the block was emptied, or from a write that failed.
-                rows.limit(0).write.save(self._folder(table, target, number), self._format, "overwrite")
+                rows.limit(0).write.save(
+                    self._folder(table, target, number), self._format, "overwrite"
+                )
         on_side_one = [number for number, side in sides.items() if side]
         folder, mode = self._folder(table, current), "append" if append else "overwrite"
         self._write_blocks(rows, folder, current.blocks, on_side_one, mode, "dynamic")
@@ -98,7 +100,9 @@ class ExternalTables:
         kept = {n: side for n, side in current.sides.items() if append or n not in sides}
         return replace(target, sides=kept | written)
 
-    def read(self, table: str, pointer: Pointer, numbers: Collection[int] | None = None) -> DataFrame:
+    def read(
+        self, table: str, pointer: Pointer, numbers: Collection[int] | None = None
+    ) -> DataFrame:
         """The rows that `pointer` leads to, or only those in the blocks `numbers`."""
         chosen = pointer.sides.keys() if numbers is None else pointer.sides.keys() & numbers
         folders = [self._folder(table, pointer, n) for n in (chosen if pointer.blocks else [None])]
@@ -117,7 +121,9 @@ class ExternalTables:
         earlier = for_each(self._spark, staged, point)
         if load:
             files.write_text(self._spark, f"{self._location}/loads/{load}", "")
-        for_each(self._spark, staged, lambda table: self._register(table, earlier[table], staged[table]))
+        for_each(
+            self._spark, staged, lambda table: self._register(table, earlier[table], staged[table])
+        )
 
     def discard(self, staged: Mapping[str, Pointer]) -> None:
         """Nothing leads to unpublished files, and the next write takes their place."""
@@ -173,6 +179,13 @@ class ExternalTables:
             return None
         return dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(VERSION_PROPERTY)
 
+    def _partitions(self, table: str, pointer: Pointer) -> dict[str, str]:
+        """Each block's partition and location, in SQL."""
+        return {
+            f"PARTITION ({pointer.blocks.column} = {n})": quoted(self._folder(table, pointer, n))
+            for n in pointer.sides
+        }
+
     def _register(self, table: str, before: Pointer | None, now: Pointer) -> None:
         """Lead the catalog from `before`, if that is known, to `now`. The version is set last."""
         name, sql, blocks = f"{self._namespace}.{table}", self._spark.sql, now.blocks
@@ -182,14 +195,13 @@ class ExternalTables:
             columns = now.schema.toDDL()
             layout = f"PARTITIONED BY ({blocks.column} INT)" if blocks else ""
             sql(f"DROP TABLE IF EXISTS {name}")
-            sql(f"CREATE TABLE {name} ({columns}) USING {self._format} {layout} LOCATION {location}")
+            sql(
+                f"CREATE TABLE {name} ({columns}) USING {self._format} {layout} LOCATION {location}"
+            )
         elif before.copy != now.copy:
             sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
-        old, new = (
-            {f"PARTITION ({blocks.column} = {n})": quoted(self._folder(table, p, n)) for n in p.sides}
-            for p in (before, now)
-        )
+        old, new = self._partitions(table, before), self._partitions(table, now)
         for partition in old.keys() & new.keys():
             if old[partition] != new[partition]:
                 sql(f"ALTER TABLE {name} {partition} SET LOCATION {new[partition]}")

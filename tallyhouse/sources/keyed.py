@@ -70,7 +70,7 @@ class KeyedTable:
         return lookup(self.near(keys), keys.select(self._key), self._key, "semi", nulls_match=True)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. Repeating the call adds them again, and a stop may leave a part of them added."""
+        """Add rows. Repeating the call adds them again, and a stop may leave some added."""
         if not self.exists():
             self._write(rows, None)
             return

@@ -157,7 +157,9 @@ class Lakehouse:
         """Replace several tables side by side, all or none, and return them as stored."""
         layouts = blocks or {}
         with self.together() as view:
-            for_each(self.spark, frames, lambda t: view.replace(layer, t, frames[t], layouts.get(t)))
+            for_each(
+                self.spark, frames, lambda t: view.replace(layer, t, frames[t], layouts.get(t))
+            )
         return self.read_all(layer, frames)
 
     def clear(self, layer: Layer, table: str, blocks: KeyBlocks | None = None) -> None:

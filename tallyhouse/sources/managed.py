@@ -1,7 +1,7 @@
 """Plain managed tables: the catalog decides where their files lie, and only its API is used.
 
-New content is written to a table of its own, which is then renamed. While tables are being renamed a
-view lists them, so that the next session finishes a switch that was stopped.
+New content is written to a table of its own, which is then renamed. While tables are being renamed
+a view lists them, so that the next session finishes a switch that was stopped.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,7 @@ from tallyhouse.sources.blocks import KeyBlocks
 
 
 class ManagedTables:
-    """The managed tables of `namespace` whose names start with `prefix`. They have no key blocks."""
+    """The managed tables of `namespace` whose names start with `prefix`. None has key blocks."""
 
     def __init__(self, spark: SparkSession, namespace: str, prefix: str, file_format: str):
         self._spark, self._namespace, self._prefix = spark, namespace, prefix

@@ -108,7 +108,8 @@ def _maintain(
     """Follow all `feeds` in one query, so that their progress is committed together.
 
     `compute` gets what the touched orders have in each table of `extract`, and then all their
-    changes in each feed. It returns their rows of `target`, whose column `order_key` names the order.
+    changes in each feed. It returns their rows of `target`, whose column `order_key` names the
+    order.
     """
 
     def key_of(rows: DataFrame) -> str:

@@ -180,7 +180,9 @@ def stopped_runs(request, spark, folders, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["bronze_lineitem", "silver_orders", "gold_yearly_revenue", f"monitoring_{monitoring.TREND}"]
+    "name", [
+        "bronze_lineitem", "silver_orders", "gold_yearly_revenue", f"monitoring_{monitoring.TREND}"
+    ]
 )
 def test_a_stop_inside_a_layer_keeps_it_whole_and_a_rerun_completes(stopped_runs, name):
     stopped_runs[name].result()

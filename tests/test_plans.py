@@ -129,12 +129,15 @@ def test_the_months_of_a_backfill_reach_the_scan(spark, folders):
     months = [datetime.date(1997, month, 1) for month in (1, 2, 6)]
     plan = executed_plan(monitoring.orders_in_months(corrections, months))
     for first, last in (("01-01", "02-28"), ("06-01", "06-30")):
-        assert re.search(rf"PushedFilters: .*1997-{first}\),LessThanOrEqual\(o_orderdate,1997-{last}", plan)
+        assert re.search(
+            rf"PushedFilters: .*1997-{first}\),LessThanOrEqual\(o_orderdate,1997-{last}", plan
+        )
 
 
 def test_null_keys_are_dropped_by_the_scans_of_a_lookup(spark, folders):
     plan = executed_plan(reconciliation.order_reconciliation(spark, folders["tidy"]))
-    assert sorted(re.findall(r"PushedFilters: \[IsNotNull\((\w+)", plan)) == ["l_orderkey", "o_orderkey"]
+    pushed = re.findall(r"PushedFilters: \[IsNotNull\((\w+)", plan)
+    assert sorted(pushed) == ["l_orderkey", "o_orderkey"]
 
 
 def test_the_top_customers_are_not_regrouped_for_their_total(spark, folders, as_if_large):

@@ -25,19 +25,25 @@ def test_a_refresh_keeps_bad_changes_out_and_all_marts_in_step(spark, lake):
         refresh.refresh_layers(*feeds, lake)
 
     def revenues() -> list[tuple]:
-        return rows_of(medallion.inventory(lake, (Layer.SILVER, Layer.GOLD)).dropna(), "net_revenue")
+        return rows_of(
+            medallion.inventory(lake, (Layer.SILVER, Layer.GOLD)).dropna(), "net_revenue"
+        )
+
+    def quarantined() -> list[tuple]:
+        return rows_of(lake.read(Layer.QUARANTINE, "lineitem"), "l_orderkey", "outcome")
 
     ledger = tidy()
     ledger["lineitem"].append(line(20, 1, "7.00", supplier=2))
     silver.publish_valid_rows(frames(spark, ledger), lake)
     gold.store_marts(lake.read_all(Layer.SILVER), lake)
 
-    # Order 20 arrives for its orphan. Order 13 stops matching its line, and 14 gets a wild discount.
+    # Order 20 arrives for its orphan. Order 13 stops matching its line, and 14 gets a wild
+    # discount.
     headers = [change(1, "I", 1, order(20, 3, "7.00", "1999-05-01"))]
     lines = [change(2, "U", 2, line(13, 1, "60.00")), change(3, "U", 2, line(14, 1, "45", "5.00"))]
     refresh_with(headers, lines)
     assert revenues() == [(Decimal("242.1599"),)] * 4
-    assert rows_of(lake.read(Layer.QUARANTINE, "lineitem"), "l_orderkey", "outcome") == [(13, "mismatch")]
+    assert quarantined() == [(13, "mismatch")]
 
     # A mart that was tampered with stops the next refresh, which then changes nothing.
     headers += [change(2, "U", 3, order(13, 2, "60.00", "1998-03-05"))]
@@ -54,7 +60,7 @@ def test_a_refresh_keeps_bad_changes_out_and_all_marts_in_step(spark, lake):
     refresh_with(headers, lines)
     assert revenues() == [(Decimal("295.1599"),)] * 4
     assert rows_of(lake.read(*years), "year") == [(1997,), (1998,)]
-    assert rows_of(lake.read(Layer.QUARANTINE, "lineitem"), "l_orderkey", "outcome") == [(20, "orphan")]
+    assert quarantined() == [(20, "orphan")]
     held = rows_of(lake.read(*refresh.held_back("lineitem")), "change_id", "failed_checks")
     assert held == [(3, ["discount range"])]
 

@@ -146,7 +146,7 @@ def test_blocks_suit_the_table_however_its_keys_spread(spark, configure):
 
 
 def found_anew(lake: Lakehouse, managed: bool = False) -> Lakehouse:
-    """The lakehouse as a new session finds it: in the same catalog if managed, else in a new one."""
+    """The lakehouse as a new session finds it: in the same catalog if managed, else a new one."""
     namespace = lake.namespace if managed else f"test_{uuid.uuid4().hex}"
     return Lakehouse(lake.spark.newSession(), namespace, lake.location, managed=managed)
 

@@ -180,7 +180,9 @@ def long_runs(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
     def run(name: str) -> None:
         lake, inbox, per_batch = Lakehouse.scratch(spark), root / name, []
         for key in range(0, 6 << 20, 1 << 20):
-            deliver(inbox, *([change(key, "U", 1, row)] for row in (order(key, 1, 2), line(key, 1, 2))))
+            deliver(
+                inbox, *([change(key, "U", 1, row)] for row in (order(key, 1, 2), line(key, 1, 2)))
+            )
             # After the first start, a job reads its own copy of the extract.
             catch_up(name, frames(spark, {}) if key else source, inbox, lake)
             per_batch.append(files_read.pop(lake.namespace, 0))

@@ -33,7 +33,9 @@ def test_each_cause_of_a_gap_between_silver_and_gold(run):
         validation.layer_gap_breakdown,
         customer=[customer(1), customer(2), customer(2)],
         orders=[order(k, who, "1") for k, who in [(1, 1), (2, 2), (2, 1), (3, 9), (None, 1)]],
-        lineitem=[line(k, 1, p) for k, p in [(1, 1), (1, None), (2, 10), (3, 100), (4, 5), (None, 2)]],
+        lineitem=[
+            line(k, 1, p) for k, p in [(1, 1), (1, None), (2, 10), (3, 100), (4, 5), (None, 2)]
+        ],
     )
     assert found == [
         ("counted_once", 2, 1, 1, 0),
@@ -122,7 +124,9 @@ def test_every_level_of_geography_adds_up_to_the_same_total(run):
 
 
 def test_drift_is_zero_for_equal_mixes_and_one_for_disjoint_ones(run):
-    rates = [(1995, "0.01", 0), (1995, "0.02", 0), (1996, "0.01", None), (1996, None, 1), (1998, 0, 0)]
+    rates = [
+        (1995, "0.01", 0), (1995, "0.02", 0), (1996, "0.01", None), (1996, None, 1), (1998, 0, 0)
+    ]
     found = run(
         profiling.profile_drift,
         orders=[order(year, 1, "1", f"{year}-01-01") for year in (1995, 1996, 1996, 1998)],
@@ -130,15 +134,20 @@ def test_drift_is_zero_for_equal_mixes_and_one_for_disjoint_ones(run):
     )
     drifts = {"l_discount": (0.5, 1), "l_quantity": (0.0, 0), "l_tax": (1.0, 2)}
     expected = [(column, 1996, 4, *drift) for column, drift in drifts.items()]
-    expected += [(column, *year, None, None) for column in drifts for year in [(1995, 2), (1998, 1)]]
+    expected += [
+        (column, *year, None, None) for column in drifts for year in [(1995, 2), (1998, 1)]
+    ]
     assert_same_rows(found, expected)
 
 
 def test_the_monthly_trend_fills_gaps_and_restarts_each_year(run):
-    sold = sales(("1996-12-31", 10), ("1997-01-01", 1), ("1997-12-01", 30), ("1998-02-28", 5), (None, 7))
+    sold = sales(
+        ("1996-12-31", 10), ("1997-01-01", 1), ("1997-12-01", 30), ("1998-02-28", 5), (None, 7)
+    )
     months = {start: tuple(rest) for start, *rest in run(analysis.monthly_revenue_trend, **sold)}
     assert len(months) == 15
-    assert [months[datetime.date(*m, 1)] for m in [(1997, 11), (1997, 12), (1998, 1), (1998, 2)]] == [
+    last_four = [(1997, 11), (1997, 12), (1998, 1), (1998, 2)]
+    assert [months[datetime.date(*month, 1)] for month in last_four] == [
         (0, 1, 11, None),
         (30, 31, 31, 3.0),
         (0, 0, 30, 0.0),
@@ -181,7 +190,9 @@ def test_concentration_breaks_ties_by_key_and_ends_at_one(run):
         orders=[order(key, who, "1") for key, who in buyers],
         lineitem=[line(1, 1, "3"), line(2, 1, "6"), line(3, 1, "-2"), line(5, 1, "50")],
     )
-    expected = [(5, 6, 1, 6, 0.6), (7, 6, 2, 12, 1.2), (8, 0, 3, 12, 1.2), (6, Decimal(-2), 4, 10, 1.0)]
+    expected = [
+        (5, 6, 1, 6, 0.6), (7, 6, 2, 12, 1.2), (8, 0, 3, 12, 1.2), (6, Decimal(-2), 4, 10, 1.0)
+    ]
     assert_same_rows(found, expected)
 
 
