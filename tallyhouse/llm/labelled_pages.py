@@ -189,9 +189,10 @@ class _Site:
 
     def _article(self) -> str:
         title = f"<h1>{self._text(6)}</h1>" * self._often(0.85)
-        if self._style != "bare" and title and self._often(0.15):
+        if self._style != "bare" and title and self._often(0.25):
             byline = self._some([self._extras], 0.5)
-            title = f'<header class="entry-header">{title}{byline}</header>'
+            name = self._random.choice(["", "", "entry-header", "head"])
+            title = f'<header class="{name}">{title}{byline}</header>'
         body = self._several(self._block, 1, self._random.choice([1, 3, 8, 16]))
         if self._often(0.07):
             body = self._several(lambda: f"{self._paragraph()}<br><br>", 2, 6)
