@@ -65,7 +65,7 @@ _SYMBOLS = {
 }
 
 
-def labelled_sentences(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
+def labelled_sentences(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """`count` rows of `text` and its `spans`."""
     random = Random(seed)
     return local_frame(spark, (_sentence(random) for _ in range(count)), SCHEMA)
@@ -80,17 +80,20 @@ def _fill(forms: str, random: Random) -> str:
     def drawn(slot: re.Match) -> str:
         if slot[0] in _SYMBOLS:
             return random.choice(_SYMBOLS[slot[0]])
-        return _word(random).capitalize() if slot[0] == "{W}" else _word(random)
+        return _word(random).capitalize() if slot[0] == "{W}" else _word(random).replace("é", "e")
 
     return re.sub(r"[#~^?]|\{[wW]\}", drawn, random.choice(forms.split("|")))
 
 
 def _filler(random: Random) -> str:
-    """A few words of prose, now and then shouted or strewn with symbols, as on the web."""
+    """A few words of prose, now and then a heading, shouted or strewn with symbols."""
+    if random.random() < 0.04:
+        return "".join(f"{_word(random).capitalize()} " for _ in range(random.randint(3, 20)))
     text, opens = "", random.random() < 0.3
     gap = random.choice([" | ", "!! ", "** ", " - "]) if random.random() < 0.08 else " "
     for _ in range(random.randrange(7)):
         word = random.choice(FUNCTION_WORDS) if random.random() < 0.4 else _word(random)
+        word = word[: random.randint(1, 2)] if random.random() < 0.08 else word
         mark = random.choices(["", ",", "."], [8, 1, 1.5])[0]
         text += (word.capitalize() if opens or random.random() < 0.04 else word) + mark + gap
         opens = mark == "."

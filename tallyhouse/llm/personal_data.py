@@ -32,6 +32,7 @@ PATTERNS = {
     "phone": re.compile(r"(\+)[0-9][\x20().0-9-]+[0-9]"),
 }
 KINDS = (*PATTERNS, "national_id", "iban", "name", "address")
+MAX_NAME_WORDS = 5
 PIECE_BYTES = 512 << 10
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _SPAN_TYPE = pa.struct(
@@ -169,7 +170,9 @@ def _is_valid(kind: str, value: str) -> bool:
             return 9 <= len(digits) <= 15
         case "national_id" | "iban":
             return len(digits) >= 8
-    return True
+        case "address":
+            return bool(digits) and 2 <= len(value.split()) <= MAX_NAME_WORDS + 2
+    return not digits and len(value.split()) <= MAX_NAME_WORDS
 
 
 def _is_ip_address(value: str) -> bool:

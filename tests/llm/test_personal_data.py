@@ -85,6 +85,7 @@ def test_held_out_sentences_are_tagged_accurately(spark, tagger):
 def test_prose_is_left_alone(spark, tagger):
     texts = [prose(Random(seed), 500) for seed in range(100)]
     texts.append("On 2021-03-04 New York sold 1,250,000 tickets at $12.50 under Version 2.0.")
+    texts += ["Spam " * 300, prose(Random(0), 300).title(), prose(Random(0), 300).upper()]
     assert not any(spans_of(spark, tagger, texts))
 
 
