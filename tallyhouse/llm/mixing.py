@@ -8,8 +8,9 @@ its target in words, those nearest to that start in relative entropy are exponen
 `tilt` is the source's multiplier in the convex dual. Sources share no documents, so the dual falls
 apart by source, and documents of one size share a rate. The corpus is therefore summed into a
 histogram of sizes per source, and the executors run each source's Newton iterations on that.
-Rates are then rounded into whole copies by Pareto order sampling (Rosen 1997), stopped where the
-source reaches its target. So a source misses it by at most half a document.
+Rates are then rounded into whole copies by Pareto order sampling (Rosen 1997), stopped just short of
+the source's target, and the one document that best fills the gap is added. So a source misses its
+target by at most half a document, and mostly by far less.
 
 What is fitted is one row per source, and a document's copies follow from that row and its own id
 and size. Texts are therefore not shuffled, unless the sources are too many to broadcast.
@@ -95,7 +96,7 @@ def _by_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataF
 
 
 def _fit(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """Per source its size and target, its `tilt`, and the last priority that is rounded up."""
+    """Per source its size and target, its `tilt`, and which priorities are rounded up."""
     # A source of n words has fewer than the root of 2n different sizes.
     histograms = materialize(
         sizes.groupBy("source", "size")
@@ -190,7 +191,7 @@ def _with_priority(rows: DataFrame, sources: DataFrame, settings: MixSettings) -
 
 
 def _cutoffs(sizes: DataFrame, tilted: DataFrame, settings: MixSettings) -> DataFrame:
-    """Per source, the priority up to which one more copy brings it nearer to its target."""
+    """Per source, the last priority that fits into its target, and the `filler` for the rest."""
     rated = _with_priority(sizes, tilted, settings)
     lacking = rated.groupBy("source").agg(
         (F.max("target") - F.sum(F.col("whole") * F.col("size"))).alias("lacking")
@@ -201,10 +202,21 @@ def _cutoffs(sizes: DataFrame, tilted: DataFrame, settings: MixSettings) -> Data
         .agg(F.sum("size").alias("words"))
     )
     queue = scan_in_order(offers, ["priority"], group_by=["source"], sums={"added": F.col("words")})
-    helpful = _by_source(queue, lacking).where("added - words / 2 < lacking")
-    return helpful.groupBy("source").agg(F.max("priority").alias("cutoff"))
+    gap, priority = F.col("gap"), F.col("priority")
+    fits = F.col("added") <= F.col("lacking")
+    taken = _by_source(queue, lacking).groupBy("source")
+    stops = materialize(
+        taken.agg(
+            F.max(F.when(fits, priority)).alias("cutoff"),
+            F.min(F.col("lacking") - F.when(fits, F.col("added")).otherwise(0)).alias("gap"),
+        )
+    )
+    miss = F.abs(gap - F.col("words"))
+    helps = (miss < gap) & (F.isnull("cutoff") | (priority > F.col("cutoff")))
+    best = F.min(F.when(helps, F.struct(miss, priority)))["priority"]
+    return _by_source(queue, stops).groupBy("source", "cutoff").agg(best.alias("filler"))
 
 
 def _with_copies(rows: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
-    one_more = F.when(F.col("priority") <= F.col("cutoff"), 1).otherwise(0)
+    one_more = F.when(F.expr("priority <= cutoff OR priority = filler"), 1).otherwise(0)
     return _with_priority(rows, sources, settings).withColumn("copies", F.col("whole") + one_more)

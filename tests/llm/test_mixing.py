@@ -68,6 +68,7 @@ def test_rounding_misses_a_target_by_at_most_half_a_document(plan):
     for rows in by_source(plan).values():
         taken = sum(row.copies * row.size for row in rows)
         assert abs(taken - rows[0].target) <= max(row.size for row in rows) / 2
+        assert taken == pytest.approx(rows[0].target, rel=0.005)
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in rows)
     assert {row.copies for row in plan if not row.size} == {1}
 
