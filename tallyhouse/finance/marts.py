@@ -19,7 +19,7 @@ from tallyhouse.functions.money import (
     tax_inclusive_revenue,
 )
 from tallyhouse.operators.frames import collapse, sum_by
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_grouped
 
 CUSTOMER_GRAIN = ("c_custkey", "c_name", "c_mktsegment")
 SUPPLIER_GRAIN = ("s_suppkey", "s_name")
@@ -48,7 +48,7 @@ def with_line_totals(
 ) -> DataFrame:
     """Add to each order row the sums of its lines' `values`. A left join keeps all orders."""
     per_order = sum_by(lineitem, "l_orderkey", **values)
-    return lookup(orders, per_order, {"o_orderkey": "l_orderkey"}, how)
+    return lookup_grouped(orders, per_order, "o_orderkey", "l_orderkey", how)
 
 
 def with_order_period(lines: DataFrame, orders: DataFrame, period: Column) -> DataFrame:
@@ -115,7 +115,7 @@ def customer_revenue(customer: DataFrame, revenue: DataFrame) -> DataFrame:
 def customer_figures(customer: DataFrame, accounts: DataFrame) -> DataFrame:
     """The customer mart, given the `account_sums`."""
     customers = collapse(customer, *CUSTOMER_GRAIN)
-    return lookup(customers, accounts, {"c_custkey": "o_custkey"}, "left").select(
+    return lookup_grouped(customers, accounts, "c_custkey", "o_custkey", "left").select(
         *CUSTOMER_GRAIN,
         or_zero(F.col("net") * F.col("copies")).alias("total_net_revenue"),
         or_zero(F.col("keyed_orders") * F.col("copies")).alias("total_orders"),
@@ -151,8 +151,8 @@ def supplier_sums(lineitem: DataFrame, weight: Column | None = None) -> DataFram
 
 def supplier_performance(supplier: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Net revenue and unweighted mean discount of every supplier, zero for those without lines."""
-    suppliers = collapse(supplier, *SUPPLIER_GRAIN)
-    return lookup(suppliers, supplier_sums(lineitem), {"s_suppkey": "l_suppkey"}, "left").select(
+    suppliers, sums = collapse(supplier, *SUPPLIER_GRAIN), supplier_sums(lineitem)
+    return lookup_grouped(suppliers, sums, "s_suppkey", "l_suppkey", "left").select(
         *SUPPLIER_GRAIN,
         or_zero(F.col("net") * F.col("copies")).alias("supplier_net_revenue"),
         or_zero(ratio("discount_sum", "discount_count")).alias("avg_discount"),

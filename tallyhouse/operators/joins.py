@@ -8,6 +8,9 @@ it leaves two kinds of join alone, and `lookup` makes sure to be neither:
   was just grouped by does. So the join is made on copies of the key.
 - One whose hot rows are exact copies. Those compress to almost nothing, and only bytes are
   measured. So each row takes a serial number through the shuffle.
+
+That costs a side which was just grouped by the key one more shuffle. Where that side is large,
+`lookup_grouped` looks for hot keys first, and takes only those this way.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -15,6 +18,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SAMPLE_SHARE = 0.01
+# Any key beyond the hottest thousand holds less than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+TYPICAL_ROW_BYTES = 64
+
 
 def lookup(
     rows: DataFrame,
@@ -49,6 +57,40 @@ def lookup(
     return joined.drop("_serial", *ours, *theirs)
 
 
+def lookup_grouped(
+    rows: DataFrame, table: DataFrame, key: str, their_key: str, how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, but reuse the shuffle of a `table` that was just grouped by `their_key`.
+
+    Unless `rows` come from too little data to overload a task, their keys are sampled right away.
+    """
+    hot = _hot_keys(rows, key)
+
+    def is_hot(column: str) -> Column:
+        listed = F.col(column).isin([value for value in hot if value is not None])
+        return F.when(F.isnull(column), None in hot).otherwise(listed)
+
+    ordinary = rows.where(~is_hot(key)) if hot else rows
+    joined = ordinary.join(table, F.col(key) == F.col(their_key), how).drop(their_key)
+    if not hot:
+        return joined
+    spread = lookup(rows.where(is_hot(key)), table.where(is_hot(their_key)), {key: their_key}, how)
+    return joined.unionByName(spread)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that alone would fill a partition which adaptive execution calls skewed."""
+    spark = rows.sparkSession
+    setting = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    skewed = getattr(spark._jvm, "org.apache.spark.util.Utils").byteStringAsBytes(setting)
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    if sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size())) < skewed / 10:
+        return []
+    counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).count()
+    heavy = counts.where(F.col("count") > max(SAMPLE_SHARE * skewed / TYPICAL_ROW_BYTES, 10))
+    return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
 def _with_keys(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 

@@ -17,12 +17,12 @@ def top_with_total(
 ) -> DataFrame:
     """The `k` rows with the largest `amount` per group, with `place` and the group's `total`.
 
-    The rows of `df` must be distinct apart from `amount`. Each group's total joins the ranking as
-    one more row that sorts first, so `df` is computed once.
+    With groups, the rows of `df` must be distinct apart from `amount`. Each group's total then
+    joins the ranking as one more row that sorts first, so `df` is computed once.
     """
     if not group_by:
         total = df.agg(F.sum(amount)).scalar()
-        return top(df, k, [F.desc(amount), *ties]).withColumn("total", total)
+        return top(df.withColumn("total", total), k, [F.desc(amount), *ties])
     labels = [column for column in df.columns if column != amount]
     rows = df.groupingSets([labels, group_by], *labels).agg(
         F.sum(amount).alias(amount), (F.grouping_id() > 0).alias("_is_total")

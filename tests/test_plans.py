@@ -11,13 +11,13 @@ from tallyhouse import Source
 from tallyhouse.finance.corrections import read_corrections
 from tallyhouse.finance.dashboards import revenue_view
 from tallyhouse.operators.frames import collapse
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_grouped
 from tallyhouse.operators.keyset import KeySet
 from tallyhouse.operators.ordered import has_small_groups, scan_in_order
 from tallyhouse.plans import monitoring
 from tallyhouse.queries import analysis, marts, profiling, questions, reconciliation, validation
 from tallyhouse.sources.blocks import KeyBlocks
-from tests.comparing import executed_plan
+from tests.comparing import executed_plan, rows_of
 
 ROWS = 60_000
 
@@ -62,6 +62,28 @@ def test_a_lookup_spreads_exact_copies_over_tasks(as_if_large, lopsided, how):
     assert largest_share_of_a_task(lookup(copies, collapse(known, "key"), ["key"], how)) < 0.15
 
 
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_grouped_lookup_spreads_only_its_hot_key(as_if_large, lopsided, hot):
+    rows = lopsided.selectExpr(f"if(key = 0, {hot}, key) AS key")
+    counts = collapse(lopsided.where("key % 10 != 1"), F.col("key").alias("theirs"))
+    joined = lookup_grouped(rows, counts, "key", "theirs", "left")
+    assert largest_share_of_a_task(joined) < 0.15
+    assert rows_of(joined) == rows_of(lookup(rows, counts, {"key": "theirs"}, "left"))
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [
+        (reconciliation.order_reconciliation, 2),
+        (marts.gold_yearly_revenue, 3),
+        (marts.gold_customer_revenue, 5),
+    ],
+)
+def test_sums_are_joined_without_a_second_shuffle(spark, folders, as_if_large, query, shuffles):
+    final_plan = executed_plan(query(spark, folders["sample"])).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange") == shuffles
+
+
 def test_a_hot_group_is_sorted_by_many_tasks(as_if_large, lopsided):
     assert has_small_groups(lopsided.where("key > 0"), ["key"])
     assert not has_small_groups(lopsided, ["key"])
