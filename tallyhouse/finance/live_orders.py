@@ -18,7 +18,7 @@ from tallyhouse.ledger import LINEITEM, ORDERS
 from tallyhouse.operators.changes import apply_changes, is_delete, latest, winning_changes
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import has_small_groups, scan_in_order
+from tallyhouse.operators.ordered import grouped_scan
 
 STATE_COLUMNS = ("o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate")
 HEADER_GRACE = datetime.timedelta(hours=1)
@@ -99,13 +99,12 @@ def verdict_flips(
     a step from the amount it replaces, and running sums of the steps give the order at any time.
     """
     changed = order_changes.select("o_orderkey").union(line_changes.select("l_orderkey"))
-    small_groups = has_small_groups(changed, ORDERS.key)
-    amounts = scan_in_order(
+    scan_each_order = grouped_scan(changed, ORDERS.key)
+    amounts = scan_each_order(
         _amounts_over_time(orders, lineitem, order_changes, line_changes),
         ["changed_at"],
         group_by=["o_orderkey", "is_header", "l_linenumber"],
         previous={"replaced": F.col("amount")},
-        small_groups=small_groups,
     )
     is_header = F.col("is_header")
     moved = or_zero("amount") - or_zero("replaced")
@@ -118,12 +117,10 @@ def verdict_flips(
     instants = amounts.groupBy("o_orderkey", "changed_at").agg(
         *(F.sum(step).alias(f"{name}_step") for name, step in steps.items())
     )
-    timeline = scan_in_order(
+    timeline = scan_each_order(
         instants,
         ["changed_at"],
-        group_by=["o_orderkey"],
         sums={name: F.col(f"{name}_step") for name in steps},
-        small_groups=small_groups,
     )
 
     def difference_of(gap: Column, totals: Column, priced_lines: Column) -> Column:

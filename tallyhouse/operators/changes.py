@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import has_small_groups, scan_in_order
+from tallyhouse.operators.ordered import grouped_scan
 
 
 def is_delete() -> Column:
@@ -65,12 +65,7 @@ def version_history(changes: DataFrame, key: Sequence[str], tracked: Sequence[st
     `version` counts from 1 per key and continues after a delete. `valid_to` is exclusive, and null
     while the version is open. Of several changes at one instant only the last counts.
     """
-    through_time = partial(
-        scan_in_order,
-        order_by=["changed_at"],
-        group_by=key,
-        small_groups=has_small_groups(changes, key),
-    )
+    through_time = partial(grouped_scan(changes, key), order_by=["changed_at"])
     state = F.when(~is_delete(), F.struct(*tracked))
     states = changes.groupBy(*key, "changed_at").agg(latest(state).alias("_state"))
     compared = through_time(states, previous={"_earlier": F.col("_state")})

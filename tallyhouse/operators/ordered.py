@@ -5,13 +5,15 @@ the rows are cut into ranges of similar size, so a large group spans many slices
 inside each slice, and one summary row per slice supplies what crosses the cuts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.frames import collapse, named
+from tallyhouse.operators.frames import collapse, named, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 # A group of up to this many rows may be left to one task.
@@ -77,6 +79,23 @@ def scan_in_order(
     )
 
 
+def grouped_scan(sized_like: DataFrame, key: Sequence[str]) -> Callable[..., DataFrame]:
+    """`scan_in_order` by `key` or finer, slicing only the keys that are busy in `sized_like`."""
+    if has_small_groups(sized_like, key):
+        return partial(scan_in_order, group_by=key, small_groups=True)
+    large = materialize(collapse(sized_like, *key).where(F.col("copies") > SMALL_GROUP))
+
+    def scan(df: DataFrame, order_by: Sequence[Column | str], group_by=key, **added) -> DataFrame:
+        stored = materialize(df)
+        parts = {how: lookup(stored, large, key, how, nulls_match=True) for how in ("semi", "anti")}
+        return union_all(
+            scan_in_order(part, order_by, group_by=group_by, small_groups=how == "anti", **added)
+            for how, part in parts.items()
+        )
+
+    return scan
+
+
 def _across(at_cut: Column, neighbour: str, name: str) -> Column:
     return F.when(at_cut, F.col(f"{neighbour}.{name}")).otherwise(F.col(name))
 
