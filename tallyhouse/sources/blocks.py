@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 # Block numbers wrap around here, which bounds the partitions however far the keys spread.
 MAX_BLOCKS = 1 << 20
+MIN_WIDTH = 1 << 10
 # The first batch of a feed says little about how closely its table's keys will lie.
 MIN_WIDTH_TO_GROW = 1 << 20
 # The session's setting for the size of a block before compression, and its default.
@@ -85,4 +86,4 @@ def _measure(df: DataFrame, key: str) -> tuple[int, int]:
         return MIN_WIDTH_TO_GROW, 0
     span = bulk[1] - bulk[0] + 1
     block_bytes = int(df.sparkSession.conf.get(BLOCK_BYTES, str(DEFAULT_BLOCK_BYTES)))
-    return min(max(span * block_bytes // size, 1), 1 << 62), min(span, 1 << 62)
+    return min(max(span * block_bytes // size, MIN_WIDTH), 1 << 62), min(span, 1 << 62)

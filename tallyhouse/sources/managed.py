@@ -1,15 +1,20 @@
 """Plain managed tables: the catalog decides where their files lie, and only its API is used.
 
 New content is written to a table of its own, which is then renamed. While tables are being renamed
-a view lists them, so that the next session finishes a switch that was stopped.
+a view lists them, so that the next session finishes a switch that was stopped. It cannot tell that
+from one under way, so run one job at a time on the namespace.
 """
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.blocks import KeyBlocks
 
+# Keeps one thread from taking another's switch for a stopped one.
+_switching = threading.Lock()
+
 
 class ManagedTables:
     """The managed tables of `namespace` whose names start with `prefix`. None has key blocks."""
@@ -22,8 +27,9 @@ class ManagedTables:
     def recover(self) -> None:
         """Finish any switch that was stopped."""
         views = f"SHOW TABLES IN {self._namespace} LIKE 'switching_{self._prefix}_*'"
-        for view in self._spark.sql(views).collect():
-            self._switch(f"{self._namespace}.{view.tableName}")
+        with _switching:
+            for view in self._spark.sql(views).collect():
+                self._switch(f"{self._namespace}.{view.tableName}")
 
     def stage(self, table: str, rows: DataFrame, blocks: KeyBlocks | None) -> str:
         """Write a whole new content, and return the name it has for now."""
@@ -36,8 +42,9 @@ class ManagedTables:
     def publish(self, staged: Mapping[str, str]) -> None:
         view = f"{self._namespace}.switching_{min(staged)}"
         names = ", ".join(f"('{table}')" for table in staged)
-        self._spark.sql(f"CREATE VIEW {view} AS VALUES {names} AS switching(name)")
-        self._switch(view)
+        with _switching:
+            self._spark.sql(f"CREATE VIEW {view} AS VALUES {names} AS switching(name)")
+            self._switch(view)
 
     def discard(self, staged: Mapping[str, str]) -> None:
         for name in staged.values():
