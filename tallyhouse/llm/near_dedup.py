@@ -5,15 +5,19 @@
    hub, are merged into one cell, so near copies meet once and not once per band.
 3. Cells are cut into blocks of bounded size. Each block is linked within itself and to the hub, and
    large-star and small-star steps join the links into components. This work is linear.
-4. A cell of several blocks may still hold several components. Its nodes outside the largest one are
-   then compared with all others, two blocks at a time, so no candidate is left untried.
+4. A cell of several blocks may still hold several components. Nodes with too many shingles of their
+   own to reach the threshold leave it, which empties the cells that shared boilerplate makes. Those
+   left outside its largest component are compared with all others, two blocks at a time, so no
+   candidate that could be a link is left untried.
 
 No pairs of candidates are ever listed: a task returns at most one link per node it was given.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import document_key, packed, unpacked
@@ -24,6 +28,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import advance, materialize, release
 
 _TILE = ("hub", "low_block", "high_block")
+_SEVERAL = -1
 
 
 def find_near_duplicates(
@@ -96,7 +101,7 @@ def _with_leaders(docs: DataFrame, sketches: DataFrame, settings: MinHashSetting
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("document", "signature")).alias("first"), copies)
+        .agg(F.min(F.struct("document", "n_shingles", "signature")).alias("first"), copies)
         .select("digest", "first.*", "copies", F.monotonically_increasing_id().alias("node"))
     )
     cells = materialize(_cells(nodes, settings))
@@ -148,9 +153,12 @@ def _components(cells: DataFrame, candidates: DataFrame, settings: MinHashSettin
     members = materialize(lookup(sized, counts, ["hub"]))
     roots = connected_components(_links(_single_blocks(members), candidates, settings))
 
-    large_cells = members.where("n_blocks > 1").select("hub", "node", "n_bytes")
-    if not large_cells.isEmpty():
-        grouped = materialize(_with_groups(large_cells, roots))
+    crowded = members.where("n_blocks > 1").select("hub", "node", "n_bytes")
+    if not crowded.isEmpty():
+        limits = materialize(
+            _partner_limits(lookup(candidates, crowded, ["node"], "semi"), settings)
+        )
+        grouped = advance(limits, _with_groups(_with_a_possible_partner(crowded, limits), roots))
         tiles = advance(grouped, _pairs_of_blocks(grouped, settings))
         missed = advance(tiles, _links(tiles, candidates, settings))
         if not missed.isEmpty():
@@ -180,6 +188,53 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return placed.selectExpr("*", "node AS `group`", "block AS low_block", "block AS high_block")
 
 
+def _partner_limits(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each `node` with its `size`, and as `reach` the largest set among `nodes` it could link to.
+
+    Sets of sizes a and b have similarity t only if they share (a + b) * t / (1 + t) shingles. No
+    set shares more than those of its shingles that some other node has too.
+    """
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["node"].to_numpy()
+            for piece in pieces(batch["text"], settings.block_bytes):
+                sets = ShingleSets.of([piece], settings.shingle_words)
+                own, numbers = np.split(numbers, [len(piece)])
+                shingles, first, counts = np.unique(sets.values, True, return_counts=True)
+                holder = np.where(counts == 1, np.repeat(own, sets.sizes)[first], _SEVERAL)
+                yield pa.record_batch({"shingle": shingles.view(np.int64), "node": holder})
+
+    private = (
+        nodes.select("node", "text")
+        .mapInArrow(holders, "shingle long, node long")
+        .groupBy("shingle")
+        .agg(F.when(F.count("*") == 1, F.min("node")).alias("node"))
+        .groupBy("node")
+        .count()
+    )
+    percent = settings.min_percent
+    reach = f"(n_shingles - coalesce(count, 0)) * {100 + percent} DIV {percent} - n_shingles"
+    counted = lookup(nodes.select("node", "n_shingles"), private, ["node"], "left")
+    return counted.selectExpr("node", "n_shingles AS size", f"{reach} AS reach")
+
+
+def _with_a_possible_partner(members: DataFrame, limits: DataFrame) -> DataFrame:
+    """The members for which their cell has a node such that each is within the other's reach.
+
+    The window sees one row for each size of set, however many members have it.
+    """
+    limited = lookup(members, limits, ["node"])
+    up_to = Window.partitionBy("hub").orderBy("bound")
+    furthest = (
+        limited.selectExpr("hub", "stack(2, size, reach, reach, NULL) AS (bound, offered)")
+        .groupBy("hub", "bound")
+        .agg(F.max(F.max("offered")).over(up_to).alias("furthest"))
+    )
+    compared = lookup(limited, furthest, {"hub": "hub", "reach": "bound"})
+    return compared.where("furthest >= size").select(members.columns)
+
+
 def _pairs_of_blocks(members: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Tiles that set the strays of a cell against each other and against its largest group.
 

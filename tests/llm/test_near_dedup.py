@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import near_dedup
 from tallyhouse.llm.minhash import MinHashSettings, ShingleSets
 from tallyhouse.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tallyhouse.llm.words import pieces
@@ -33,10 +34,13 @@ def corpus() -> list[tuple]:
     # With 4-word shingles the second has exactly 80% of the first, and the third just too little.
     edge = [f"e{i}" for i in range(103)]
     texts += [edge, edge[:83], edge[-82:], *(word_list(random, 40) for _ in range(20))]
+    # One template with more and more words added, of which the longer link only to the shortest.
+    template = word_list(random, 83)
+    texts += [template + [f"own{n}-{i}" for i in range(n)] for n in (0, *range(12, 26))]
     texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + [" ".join(base).upper(), "ONE"]
     random.shuffle(texts)
-    rows = list(enumerate(texts))
-    return rows + [(None, " ".join(base)), (None, "nameless"), (0, "other text")] + [(-1, "a b")] * 3
+    odd_ids = [(None, " ".join(base)), (None, "nameless"), (0, "other text")] + [(-1, "a b")] * 3
+    return [*enumerate(texts), *odd_ids]
 
 
 def shingle_set(text: str | None, width: int) -> set:
@@ -78,11 +82,29 @@ def test_one_row_of_each_component_stays(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), [rows[index] for index in firsts])
 
 
+def test_a_shared_template_does_not_set_blocks_against_each_other(spark, monkeypatch):
+    def counting(members, settings):
+        tiles = pairs_of_blocks(members, settings)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    tile_rows, pairs_of_blocks = [], near_dedup._pairs_of_blocks
+    monkeypatch.setattr(near_dedup, "_pairs_of_blocks", counting)
+    template = " ".join(word_list(Random(0), 100))
+    rows = [(n, template + "".join(f" own{n}-{i}" for i in range(15))) for n in range(600)]
+    assert find_near_duplicates(documents(spark, rows)).where("kept").count() == 600
+    assert tile_rows == [0]
+
+
 @pytest.mark.parametrize("shared", [20, 50, 80])
 def test_signatures_agree_as_often_as_the_sets_are_similar(shared):
-    texts = [" ".join(f"{pair}-{i}" for i in range(n)) for pair in range(200) for n in (100, shared)]
+    texts = [
+        " ".join(f"{pair}-{i}" for i in range(n)) for pair in range(200) for n in (100, shared)
+    ]
     settings = MinHashSettings()
     signatures = ShingleSets.of([*pieces(pa.array(texts))], 1).signatures(settings)
     agreement, similarity = np.mean(signatures[::2] == signatures[1::2], axis=1), shared / 100
     assert agreement.mean() == pytest.approx(similarity, abs=0.01)
-    assert agreement.var() == pytest.approx(similarity * (1 - similarity) / settings.n_hashes, rel=0.3)
+    assert agreement.var() == pytest.approx(
+        similarity * (1 - similarity) / settings.n_hashes, rel=0.3
+    )
