@@ -10,8 +10,10 @@ A null text counts as empty. Every row is scanned and answered by itself, repeat
 """
 
 from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import randomness
@@ -122,13 +124,18 @@ def _tested_tokens(settings: SecretSettings) -> Column:
 def _cutoffs(tokens: DataFrame, rate: float) -> dict[str, int]:
     """Per family, the greatest p-value that is at most `rate` times the share of tokens up to it.
 
-    There are a few hundred families at most, each with at most P_VALUE_STEPS + 1 rows.
+    There are a few hundred families at most, and all p-values above `rate` are counted as one.
     """
-    family = Window.partitionBy("family")
-    share = F.sum("count").over(family.orderBy("p_steps")) / F.sum("count").over(family)
-    ranked = tokens.groupBy("family", "p_steps").count().withColumn("share", share)
-    passing = ranked.where(F.col("p_steps") <= F.col("share") * rate * P_VALUE_STEPS)
-    return dict(passing.groupBy("family").agg(F.max("p_steps")).collect())
+    p_steps = F.least("p_steps", F.lit(int(rate * P_VALUE_STEPS) + 1))
+    histogram = sorted(tokens.groupBy("family", p_steps).count().collect())
+    cutoffs = {}
+    for family, cells in groupby(histogram, itemgetter(0)):
+        _, levels, counts = zip(*cells)
+        per_token = rate * P_VALUE_STEPS / sum(counts)
+        for level, rank in zip(levels, accumulate(counts)):
+            if level <= rank * per_token:
+                cutoffs[family] = level
+    return cutoffs
 
 
 def _spans(known: Column, tested: Column, cutoffs: dict[str, int]) -> Column:
