@@ -8,9 +8,9 @@ its target in words, those nearest to that start in relative entropy are exponen
 `tilt` is the source's multiplier in the convex dual. Sources share no documents, so the dual falls
 apart by source, and documents of one size share a rate. The corpus is therefore summed into a
 histogram of sizes per source, and the executors run each source's Newton iterations on that.
-Rates are then rounded into whole copies by Pareto order sampling (Rosen 1997), stopped just short of
-the source's target, and the one document that best fills the gap is added. So a source misses its
-target by at most half a document, and mostly by far less.
+Rates are then rounded into whole copies by Pareto order sampling (Rosen 1997), stopped just short
+of the source's target, and the one document that best fills the gap is added. So a source misses
+its target by at most half a document, and mostly by far less.
 
 What is fitted is one row per source, and a document's copies follow from that row and its own id
 and size. Texts are therefore not shuffled, unless the sources are too many to broadcast.
