@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.finance import questions
 from tallyhouse.finance.marts import having_lines, with_customers
 from tallyhouse.functions.money import ratio, total
+from tallyhouse.operators.checks import repeated_keys
 from tallyhouse.operators.frames import sum_by, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.metrics import MetricView
 from tallyhouse.sources.scratch import materialize
 
@@ -62,9 +64,9 @@ def top_suppliers_view(
 def revenue_view(customer: DataFrame, revenue: DataFrame) -> MetricView:
     """Revenue measures that stay right at every grain.
 
-    Orders are reduced before any grain is applied: to sums per customer for revenue and customers,
-    and to a few counts for their keys. A repeated key may lie in several cells of year and segment,
-    so keys are counted by their set of cells, and a grain adds up the sets that it meets.
+    Orders are summed per customer before any grain is applied. Repeated order keys are counted
+    apart: one may lie in several cells of year and segment, so they are counted by their set of
+    cells, and a grain adds up the sets that it meets.
     """
     cell = ("year", "c_mktsegment")
     orders = materialize(
@@ -72,8 +74,12 @@ def revenue_view(customer: DataFrame, revenue: DataFrame) -> MetricView:
             "o_orderkey", "o_custkey", "year(o_orderdate) year", "c_mktsegment", "net * copies net"
         )
     )
+    repeated = materialize(repeated_keys(orders, ["o_orderkey"]))
+    marked, is_sole = lookup(orders, repeated, ["o_orderkey"], "left"), F.isnull("copies")
+    sums = sum_by(marked, *cell, "o_custkey", net=F.col("net"), sole_keys=is_sole.cast("int"))
     key_counts = (
-        orders.groupBy("o_orderkey")
+        marked.where(~is_sole)
+        .groupBy("o_orderkey")
         .agg(F.sort_array(F.collect_set(F.struct(*cell))).alias("cells"))
         .groupBy("cells")
         .count()
@@ -81,11 +87,11 @@ def revenue_view(customer: DataFrame, revenue: DataFrame) -> MetricView:
     )
     counts_met = F.collect_set("keys")["count"]
     return MetricView(
-        union_all([sum_by(orders, *cell, "o_custkey", net=F.col("net")), key_counts]),
+        union_all([sums, key_counts]),
         dimensions={name: F.col(name) for name in cell},
         measures={
             "net_revenue": total("net"),
-            "order_count": F.aggregate(counts_met, F.lit(0).cast("bigint"), lambda a, b: a + b),
+            "order_count": F.aggregate(counts_met, total("sole_keys"), lambda a, b: a + b),
             "customer_count": F.count_distinct("o_custkey"),
         },
         overall={"_all_revenue": "net_revenue"},

@@ -18,7 +18,8 @@ def top_with_total(
     """The `k` rows with the largest `amount` per group, with `place` and the group's `total`.
 
     With groups, the rows of `df` must be distinct apart from `amount`. Each group's total then
-    joins the ranking as one more row that sorts first, so `df` is computed once.
+    joins the ranking as one more row that sorts first, so `df` is computed once. Without groups it
+    is read twice, and had best be stored.
     """
     if not group_by:
         total = df.agg(F.sum(amount)).scalar()

@@ -10,11 +10,13 @@ from tallyhouse.queries.sql_terms import CUSTOMER_LINES, NET, SEGMENTS
 from tallyhouse.rules import DEFAULT_SETTINGS
 from tallyhouse.sources.extract import Source
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
+from tallyhouse.sources.scratch import materialize
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most net revenue, with their own and their combined share."""
-    return questions.largest_customers(marts.gold_customer_revenue(spark, data_dir)).drop("place")
+    mart = materialize(marts.gold_customer_revenue(spark, data_dir))
+    return questions.largest_customers(mart).drop("place")
 
 
 _CUSTOMER_ORDER = """
@@ -121,7 +123,7 @@ FINANCE_REPORT_SQL = f"""
 
 def dashboard_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue and revenue share of the top ten customers, by name."""
-    mart = marts.gold_customer_revenue(spark, data_dir)
+    mart = materialize(marts.gold_customer_revenue(spark, data_dir))
     return dashboards.top_customers_view(mart).by("customer_name")
 
 
