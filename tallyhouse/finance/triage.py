@@ -14,7 +14,7 @@ only for the few keys that turn out to need it.
 """
 
 import operator
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from graphlib import TopologicalSorter
@@ -22,7 +22,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import for_each
+from tallyhouse.concurrency import for_each, run_together
 from tallyhouse.finance.reconciliation import reconcile_orders
 from tallyhouse.functions.hashing import row_hash
 from tallyhouse.ledger import TABLES
@@ -82,16 +82,22 @@ def triage(
         valid_rows = rows[name].where(valid[name])
         return materialize(_judge_keys(name, valid_rows, parents[name], verdicts))
 
+    def split(names: Iterable[str], final: Mapping[str, DataFrame]) -> dict[str, Sorted]:
+        return for_each(spark, names, lambda t: _split(rows[t], valid[t], TABLES[t].key, final[t]))
+
+    def split_orders_and_lines() -> dict[str, Sorted]:
+        final = _judge_totals(verdicts["orders"], judge("lineitem"), settings)
+        return split(final, final)
+
     order = TopologicalSorter({name: {key.parent for key in parents[name]} for name in rows})
     order.prepare()
-    while ready := order.get_ready():
+    while (ready := order.get_ready()) != ("lineitem",):
         verdicts |= for_each(spark, rows.keys() & ready, judge)
         order.done(*ready)
-    verdicts |= _judge_totals(verdicts["orders"], verdicts["lineitem"], settings)
-
-    return for_each(
-        spark, rows, lambda name: _split(rows[name], valid[name], TABLES[name].key, verdicts[name])
+    billing, masters = run_together(
+        spark, split_orders_and_lines, lambda: split(rows.keys() - BILLING_COLUMNS, verdicts)
     )
+    return {name: (billing | masters)[name] for name in rows}
 
 
 def _kept(verdicts: DataFrame) -> DataFrame:

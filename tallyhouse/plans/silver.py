@@ -94,8 +94,9 @@ def publish(
     }
     steps = {name: Step(name, "skipped") for name in (*gates, "write")}
     results = []
-    for name, checks in gates.items():
-        results.append(report(f"Silver checks: {name}", run_checks(silver, checks)))
+    planned = for_each(lake.spark, gates, lambda name: run_checks(silver, gates[name]))
+    for name, checks in planned.items():
+        results.append(report(f"Silver checks: {name}", checks))
         failures = failures_in(results[-1])
         status = "failed" if failures else "passed"
         steps[name] = Step(name, status, len(failures), sum(failures.values()))
@@ -109,7 +110,8 @@ def publish(
         stored = _replace_silver(staged, silver)
         audit = report("Silver audit", audit_row_counts(silver, stored))
         require_equal_counts(audit, "silver audit")
-        for_each(lake.spark, silver, lambda table: staged.clear(Layer.QUARANTINE, table))
+        outdated = silver.keys() & lake.tables(Layer.QUARANTINE)
+        for_each(lake.spark, outdated, lambda table: staged.clear(Layer.QUARANTINE, table))
     steps["write"] = Step("write", "passed")
     return SilverRun(list(steps.values()), union_all(results), lake.tables(Layer.SILVER), audit)
 

@@ -190,14 +190,16 @@ class ExternalTables:
         """Lead the catalog from `before`, if that is known, to `now`. The version is set last."""
         name, sql, blocks = f"{self._namespace}.{table}", self._spark.sql, now.blocks
         location = quoted(self._folder(table, now))
+        version = f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{now.version}')"
         if not before or (before.schema, before.blocks) != (now.schema, blocks):
+            if self._spark.catalog.tableExists(name):
+                sql(f"DROP TABLE {name}")
+            create = f"CREATE TABLE {name} ({now.schema.toDDL()}) USING {self._format}"
+            if not blocks:
+                sql(f"{create} LOCATION {location} {version}")
+                return
+            sql(f"{create} PARTITIONED BY ({blocks.column} INT) LOCATION {location}")
             before = replace(now, sides={})
-            columns = now.schema.toDDL()
-            layout = f"PARTITIONED BY ({blocks.column} INT)" if blocks else ""
-            sql(f"DROP TABLE IF EXISTS {name}")
-            sql(
-                f"CREATE TABLE {name} ({columns}) USING {self._format} {layout} LOCATION {location}"
-            )
         elif before.copy != now.copy:
             sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
@@ -209,5 +211,5 @@ class ExternalTables:
             sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
         if emptied := old.keys() - new.keys():
             sql(f"ALTER TABLE {name} DROP {', '.join(emptied)}")
-        sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{now.version}')")
+        sql(f"ALTER TABLE {name} SET {version}")
         self._spark.catalog.refreshTable(name)

@@ -61,6 +61,7 @@ class Lakehouse:
         self.prefix = prefix
         self.location = self._create_namespace(location)
         self._staged: dict[str, object] | None = None
+        self._opened: dict[str, DataFrame] = {}
         if managed:
             self._store = ManagedTables(spark, namespace, prefix, file_format)
         else:
@@ -92,7 +93,7 @@ class Lakehouse:
             return
         self._store.recover()
         view = copy.copy(self)
-        view._staged = {}
+        view._staged, view._opened = {}, {}
         try:
             yield view
         except BaseException:
@@ -125,7 +126,9 @@ class Lakehouse:
     def read(self, layer: Layer, table: str) -> DataFrame:
         """The stored rows, without the column that lays them out in key blocks."""
         if (name := self._own_name(layer, table)) in (self._staged or ()):
-            return self._store.read(name, self._staged[name])
+            if name not in self._opened:
+                self._opened[name] = self._store.read(name, self._staged[name])
+            return self._opened[name]
         stored = self.spark.table(self.name(layer, table))
         blocks = KeyBlocks.among(stored.columns)
         return stored.drop(blocks.column) if blocks else stored
