@@ -35,17 +35,18 @@ def scratch_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` once into the scratch folder and return a frame that reads it back.
 
     Unlike a cache, the result survives the loss of executors, and the planner sees its real size
-    when it decides whether a join side is small enough to broadcast.
+    when it decides whether a join side is small enough to broadcast. The rows of one value of
+    `partition_by` can be read without the others.
     """
     spark = df.sparkSession
     folder = OwnFolder(spark, scratch_root(spark))
     if (written := _written_in_scope.get()) is not None:
         written.append(folder)
-    df.write.parquet(folder.path)
+    df.write.parquet(folder.path, partitionBy=partition_by)
     stored = spark.read.schema(df.schema).parquet(folder.path)
     _folder_behind[stored] = folder
     return stored
