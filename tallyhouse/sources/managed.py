@@ -33,8 +33,12 @@ class ManagedTables:
 
     def stage(self, table: str, rows: DataFrame, blocks: KeyBlocks | None) -> str:
         """Write a whole new content, and return the name it has for now."""
-        rows.write.saveAsTable(self._staged_name(table), self._format, "overwrite")
-        return self._staged_name(table)
+        name = self._staged_name(table)
+        # The table is made first. Otherwise a failed write leaves a folder that no table owns, and
+        # that blocks the name.
+        rows.limit(0).write.saveAsTable(name, self._format, "overwrite")
+        rows.write.insertInto(name)
+        return name
 
     def read(self, table: str, staged: str) -> DataFrame:
         return self._spark.table(staged)
