@@ -24,7 +24,7 @@ from tallyhouse.llm.documents import document_key, packed, unpacked
 from tallyhouse.llm.minhash import MinHashSettings, ShingleSets, link_tile
 from tallyhouse.llm.words import pieces
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import flag_matches, lookup
 from tallyhouse.sources.scratch import advance, materialize, release
 
 _TILE = ("hub", "low_block", "high_block")
@@ -41,8 +41,12 @@ def find_near_duplicates(
     other member has an id. Rows that share an id are told apart by their texts.
     """
     sketches = _sketch(docs, settings)
-    grouped = _with_leaders(docs, sketches, settings)
-    own, leading = F.col("document.doc_id"), F.col("leader.doc_id")
+    nodes = _distinct_sets(sketches)
+    cells = materialize(_cells(nodes, settings))
+    leaders = _leaders(docs.select(document_key(), "text"), nodes, cells, settings)
+    release(nodes, cells)
+    grouped = lookup(sketches.drop("signature"), leaders, ["digest"], "left")
+    own, leading = F.col("document.doc_id"), F.coalesce("leader", "document")["doc_id"]
     return grouped.select(
         own, "n_shingles", leading.alias("component_id"), own.eqNullSafe(leading).alias("kept")
     )
@@ -53,23 +57,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component, with the smallest id, and every row without words.
 
-    Of rows that repeat that id and text, the one that is first as JSON stays.
+    Of rows that repeat that id and text, the one with the lowest hash stays. The corpus is shuffled
+    once, to set apart the rows that have a copy or share a bucket. Only those are joined again.
     """
     sketches = _sketch(docs, settings)
-    counted = (
-        _with_leaders(docs, sketches, settings)
-        .where("n_shingles > 0")
-        .groupBy("document", (F.col("document") == F.col("leader")).alias("leads"))
-        .count()
+    nodes = _distinct_sets(sketches)
+    cells = materialize(_cells(nodes, settings))
+    in_doubt = lookup(sketches, _not_alone(nodes, cells), ["digest"], "semi")
+    flagged = flag_matches(
+        packed(docs, document_key()), in_doubt, {"document": "document"}, "doubt"
     )
-    contested = advance(sketches, counted.where("NOT leads OR count > 1").drop("count"))
-    keyed = packed(docs, document_key())
-    sole = lookup(keyed, contested, ["document"], "anti").select("row")
-    if (repeated_leaders := contested.where("leads")).isEmpty():
-        return unpacked(sole)
-    repeated = lookup(keyed, repeated_leaders, ["document"], "semi")
-    chosen = repeated.groupBy("document").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return unpacked(sole.unionByName(chosen.select("row")))
+    rows = materialize(flagged, partition_by="doubt")
+    release(sketches)
+
+    suspects = rows.where("doubt")
+    leaders = _leaders(suspects.select("document", "row.text"), nodes, cells, settings)
+    release(nodes, cells)
+    leading = lookup(suspects, leaders.select("leader").distinct(), {"document": "leader"}, "semi")
+    content = F.xxhash64(F.to_json("row"))
+    chosen = leading.groupBy("document").agg(F.min_by("row", content).alias("row"))
+    return unpacked(rows.where("NOT doubt").select("row").union(chosen.select("row")))
 
 
 def _sketch(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -94,28 +101,35 @@ def _sketch_texts(texts: pa.Array, settings: MinHashSettings) -> pa.Array:
     )
 
 
-def _with_leaders(docs: DataFrame, sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Add `leader`, the first document of each row's component."""
-    copies = F.count("*").alias("copies")
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Store a `node` for each set of shingles, with its first document and its `copies`."""
+    first = F.min(F.struct("document", "n_shingles", "signature")).alias("first")
     # Once stored, the nodes' numbers are fixed. It does not matter which set gets which.
-    nodes = materialize(
+    return materialize(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("document", "n_shingles", "signature")).alias("first"), copies)
+        .agg(first, F.count("*").alias("copies"))
         .select("digest", "first.*", "copies", F.monotonically_increasing_id().alias("node"))
     )
-    cells = materialize(_cells(nodes, settings))
-    candidates = materialize(_with_texts(lookup(nodes, cells, ["node"], "semi"), docs))
-    roots = _components(cells, candidates, settings)
 
-    named = ["node", "digest", "document"]
-    not_alone = candidates.where("copies = 1").select(named).union(nodes.where("copies > 1")[named])
-    members = _with_groups(not_alone, roots)
+
+def _not_alone(nodes: DataFrame, cells: DataFrame) -> DataFrame:
+    """The nodes that stand for several rows or share a bucket."""
+    named = nodes.select("node", "digest", "document", "copies")
+    return flag_matches(named, cells, {"node": "node"}, "in_cell").where("in_cell OR copies > 1")
+
+
+def _leaders(
+    texts: DataFrame, nodes: DataFrame, cells: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    """Store each `digest` that is not alone with the `leader`, its component's first document."""
+    candidates = materialize(_with_texts(lookup(nodes, cells, ["node"], "semi"), texts))
+    roots = _components(cells, candidates, settings)
+    members = _with_groups(_not_alone(nodes, cells), roots)
     firsts = members.groupBy("group").agg(F.min("document").alias("leader"))
     leaders = materialize(lookup(members, firsts, ["group"]).select("digest", "leader"))
-    release(nodes, cells, candidates, roots)
-    grouped = lookup(sketches.drop("signature"), leaders, ["digest"], "left")
-    return grouped.withColumn("leader", F.coalesce("leader", "document"))
+    release(candidates, roots)
+    return leaders
 
 
 def _cells(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -134,10 +148,10 @@ def _cells(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     return lookup(banded, shared, ["bucket"]).select("hub", "node").distinct()
 
 
-def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the `text` of each node's document, and its length `n_bytes`."""
-    texts = lookup(docs.select(document_key(), "text"), nodes, ["document"])
-    return texts.dropDuplicates(["node"]).withColumn("n_bytes", F.octet_length("text"))
+    loaded = lookup(texts, nodes, ["document"])
+    return loaded.dropDuplicates(["node"]).withColumn("n_bytes", F.octet_length("text"))
 
 
 def _with_groups(rows: DataFrame, roots: DataFrame) -> DataFrame:
