@@ -7,6 +7,7 @@ never adds to the number of edges, and it halves the length of a chain with ever
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import tasks_for
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import advance, materialize
 
@@ -32,9 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     links = materialize(edges.select(*ends).where("node > root").distinct())
-    while not _are_stars(links):
-        links = advance(links, _large_star(links))
-        links = advance(links, _small_star(links))
+    tasks = tasks_for(links)
+    links = advance(links, links.coalesce(tasks))
+    while not _are_stars(links, tasks):
+        links = advance(links, _large_star(links).coalesce(tasks))
+        links = advance(links, _small_star(links).coalesce(tasks))
     return links
 
 
@@ -52,8 +55,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     return lookup(links, lowest, ["node"]).select(moving, "_lowest").toDF("node", "root").distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
+def _are_stars(links: DataFrame, tasks: int) -> bool:
     """Whether every node has one root, and no root has a root of its own."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")
     roles = ends.groupBy("id").agg(F.bool_or("has_root").alias("has_root"), F.count("*").alias("n"))
-    return roles.where("has_root AND n > 1").isEmpty()
+    return roles.where("has_root AND n > 1").coalesce(tasks).isEmpty()

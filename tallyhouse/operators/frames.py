@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 COPIES_PER_TASK = 100_000
+NARROW_ROWS_PER_TASK = 200_000
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -35,6 +36,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def tasks_for(narrow: DataFrame) -> int:
+    """How many tasks suit the rows of a stored table of a few numbers each.
+
+    A session sized for the whole input would cut such a table into a host of tiny files.
+    """
+    return 1 + narrow.count() // NARROW_ROWS_PER_TASK
+
+
 def sum_by(df: DataFrame, *keys: str, **values: Column) -> DataFrame:
     """Per distinct `keys`, the sum of each of `values` under its name.
 
