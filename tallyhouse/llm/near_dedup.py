@@ -24,6 +24,7 @@ from tallyhouse.llm.documents import document_key, packed, unpacked
 from tallyhouse.llm.minhash import MinHashSettings, ShingleSets, link_tile
 from tallyhouse.llm.words import pieces
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.frames import tasks_for
 from tallyhouse.operators.joins import flag_matches, lookup
 from tallyhouse.sources.scratch import advance, materialize, release
 
@@ -42,7 +43,7 @@ def find_near_duplicates(
     """
     sketches = _sketch(docs, settings)
     nodes = _distinct_sets(sketches)
-    cells = materialize(_cells(nodes, settings))
+    cells = _cells(nodes, settings)
     leaders = _leaders(docs.select(document_key(), "text"), nodes, cells, settings)
     release(nodes, cells)
     grouped = lookup(sketches.drop("signature"), leaders, ["digest"], "left")
@@ -62,7 +63,7 @@ def drop_near_duplicates(
     """
     sketches = _sketch(docs, settings)
     nodes = _distinct_sets(sketches)
-    cells = materialize(_cells(nodes, settings))
+    cells = _cells(nodes, settings)
     in_doubt = lookup(sketches, _not_alone(nodes, cells), ["digest"], "semi")
     flagged = flag_matches(
         packed(docs, document_key()), in_doubt, {"document": "document"}, "doubt"
@@ -127,13 +128,14 @@ def _leaders(
     roots = _components(cells, candidates, settings)
     members = _with_groups(_not_alone(nodes, cells), roots)
     firsts = members.groupBy("group").agg(F.min("document").alias("leader"))
-    leaders = materialize(lookup(members, firsts, ["group"]).select("digest", "leader"))
+    led = lookup(members, firsts, ["group"]).select("digest", "leader")
+    leaders = materialize(led.coalesce(tasks_for(nodes)))
     release(candidates, roots)
     return leaders
 
 
 def _cells(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each `node` with the `hub` of every bucket that it shares with another node."""
+    """Store each `node` with the `hub` of every bucket that it shares with another node."""
     width = 2 * settings.rows
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -145,7 +147,8 @@ def _cells(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
         .agg(F.min("node").alias("hub"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return lookup(banded, shared, ["bucket"]).select("hub", "node").distinct()
+    cells = lookup(banded, shared, ["bucket"]).select("hub", "node").distinct()
+    return materialize(cells.coalesce(tasks_for(nodes)))
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -164,15 +167,16 @@ def _components(cells: DataFrame, candidates: DataFrame, settings: MinHashSettin
     """Each linked `node` with the `root` of its component."""
     sized = lookup(cells, candidates.select("node", "n_bytes"), ["node"])
     counts = sized.groupBy("hub").agg(_blocks_needed(F.col("n_bytes"), settings).alias("n_blocks"))
-    members = materialize(lookup(sized, counts, ["hub"]))
+    tasks = tasks_for(cells)
+    members = materialize(lookup(sized, counts, ["hub"]).coalesce(tasks))
     roots = connected_components(_links(_single_blocks(members), candidates, settings))
 
     crowded = members.where("n_blocks > 1").select("hub", "node", "n_bytes")
     if not crowded.isEmpty():
-        limits = materialize(
-            _partner_limits(lookup(candidates, crowded, ["node"], "semi"), settings)
-        )
-        grouped = advance(limits, _with_groups(_with_a_possible_partner(crowded, limits), roots))
+        texts = lookup(candidates, crowded, ["node"], "semi")
+        limits = materialize(_partner_limits(texts, settings).coalesce(tasks))
+        hopeful = _with_groups(_with_a_possible_partner(crowded, limits), roots)
+        grouped = advance(limits, hopeful.coalesce(tasks))
         tiles = advance(grouped, _pairs_of_blocks(grouped, settings))
         missed = advance(tiles, _links(tiles, candidates, settings))
         if not missed.isEmpty():
