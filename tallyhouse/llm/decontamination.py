@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,8 +43,9 @@ MAX_RUNS = 64
 class LeakSettings:
     """An index holds about `max_index_keys` keys of 8 bytes, which bounds what is broadcast.
 
-    A benchmark that needs more is cut into blocks, and the corpus is read once for each. A word of
-    the benchmark takes up to 718 keys with a `radius` from 6 to 8, 67 from 3 to 5, and 3 below.
+    A benchmark that needs more is cut into blocks, and the corpus is read once for each. A window
+    of an item takes 718 keys with a `radius` from 6 to 8, 67 from 3 to 5, and 3 below. Items of 15
+    to 60 words have about one window for every four words.
     """
 
     shingle_words: int = 5
@@ -66,13 +67,7 @@ def find_leaks(
     smallest of their ids. Rows that agree in `doc_id` and text are one document.
     """
     items = _shingled_items(benchmark, settings)
-    n_words = F.size("all").cast("bigint") + settings.shingle_words
-    n_windows = F.least(n_words, F.lit(MAX_RUNS * WINDOWS[-1][1]))
-    # A word with its shingle and weight takes the room of about three keys.
-    (n_keys,) = items.agg(
-        F.sum(n_windows * keys_per_fingerprint(settings.radius) + 3 * n_words)
-    ).first()
-    n_blocks = math.ceil((n_keys or 1) / settings.max_index_keys)
+    n_blocks = _blocks_needed(items, settings)
     weighted, block = _with_weights(items), F.pmod(F.xxhash64("item"), n_blocks)
     texts = docs.select(document_key(), "text")
     found = [_scan(texts, weighted.where(block == number), settings) for number in range(n_blocks)]
@@ -140,6 +135,24 @@ def _shingled_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     )
 
 
+def _blocks_needed(items: DataFrame, settings: LeakSettings) -> int:
+    """How many indexes the items fill. Each costs a pass over the corpus."""
+    n_words = F.size("all").cast("bigint") + settings.shingle_words - 1
+    # A word with its shingle and weight takes the room of about three keys.
+    keys = _most_windows(n_words) * keys_per_fingerprint(settings.radius) + 3 * n_words
+    (n_keys,) = items.where(F.size("all") > 0).agg(F.sum(keys)).first()
+    return math.ceil((n_keys or 1) / settings.max_index_keys)
+
+
+def _most_windows(n_words: Column) -> Column:
+    """How many windows of an item are indexed. For a very long item this is an upper bound."""
+    counts = [
+        F.when(n_words >= shortest, F.least(n_words - size + 1, F.lit(MAX_RUNS * stride)))
+        for shortest, (size, stride) in zip(_SHORTEST_ITEMS, WINDOWS)
+    ]
+    return F.coalesce(*reversed(counts))
+
+
 def _with_weights(items: DataFrame) -> DataFrame:
     """The items that have shingles, with the distinct ones sorted and weighted in `shingles`."""
     held = items.select("item", F.explode(F.array_distinct("all")).alias("shingle"))

@@ -1,10 +1,12 @@
+import math
 from random import Random
 
 import numpy as np
 import pytest
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import LeakSettings, drop_contaminated, flag_contaminated
-from tallyhouse.llm.simhash import HammingIndex, WindowHasher
+from tallyhouse.llm.simhash import HammingIndex, WindowHasher, keys_per_fingerprint
 from tallyhouse.operators.frames import local_frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_awkward_columns, word_list
@@ -38,7 +40,7 @@ def test_a_fingerprint_has_the_majority_of_each_bit():
     assert WindowHasher(hashes).every(16, 79).tolist() == expected
 
 
-@pytest.mark.parametrize("max_index_keys", [16_000_000, 1_500_000])
+@pytest.mark.parametrize("max_index_keys", [16_000_000, 1_500_000, 400_000])
 def test_every_copy_of_an_item_is_found_and_nothing_else(spark, max_index_keys):
     random, rows, expected = Random(9), [], []
     for item_id, words in enumerate(ITEMS):
@@ -85,6 +87,27 @@ def test_a_very_long_item_is_found_at_every_alignment(spark):
     assert drop_contaminated(docs, benchmark(spark, [item])).isEmpty()
 
 
+def test_the_corpus_is_read_no_more_often_than_the_indexes_need(spark, monkeypatch):
+    def counting(fingerprints, radius):
+        keys_by_pass[-1] += len(fingerprints) * keys_per_fingerprint(radius)
+        return HammingIndex(fingerprints, radius)
+
+    def indexing_only(texts, block, settings):
+        keys_by_pass.append(0)
+        decontamination._ItemIndex(block.toArrow(), settings)
+        return texts
+
+    keys_by_pass, random, limit = [], Random(11), 2_500_000
+    monkeypatch.setattr(decontamination, "HammingIndex", counting)
+    monkeypatch.setattr(decontamination, "_scan", indexing_only)
+    items = [" ".join(word_list(random, random.randint(15, 60))) for _ in range(1000)]
+    decontamination.find_leaks(
+        documents(spark, []), benchmark(spark, items), LeakSettings(max_index_keys=limit)
+    )
+    assert len(keys_by_pass) == math.ceil(sum(keys_by_pass) / limit) > 1
+    assert max(keys_by_pass) <= 1.2 * limit
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(
         documents(spark, [(1, "a b c d e f")]), benchmark(spark, [])
