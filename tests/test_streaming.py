@@ -2,7 +2,7 @@
 
 import random
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future
 from pathlib import Path
@@ -167,14 +167,15 @@ def test_an_old_change_does_not_revive_an_order_after_compaction(lake, tmp_path,
 
 @pytest.fixture(scope="class")
 def long_runs(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
-    files_read, read_partitions = Counter(), Lakehouse.read_partitions
+    files_read, read_partitions = defaultdict(list), Lakehouse.read_partitions
     # Each batch concerns the next million ids, in an extract that is in no order.
     keys = random.Random(0).sample(range(0, 6 << 20, 1 << 14), 6 << 6)
     source = frames(spark, {"lineitem": [line(key, 1, "1") for key in keys]})
 
     def count_files(lake, *args):
         rows = read_partitions(lake, *args)
-        files_read[lake.namespace] += len(rows.inputFiles())
+        # A batch reads from several threads, which would overwrite each other's running sum.
+        files_read[lake.namespace].append(len(rows.inputFiles()))
         return rows
 
     def run(name: str) -> None:
@@ -185,7 +186,7 @@ def long_runs(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
             )
             # After the first start, a job reads its own copy of the extract.
             catch_up(name, frames(spark, {}) if key else source, inbox, lake)
-            per_batch.append(files_read.pop(lake.namespace, 0))
+            per_batch.append(sum(files_read.pop(lake.namespace, [])))
         assert per_batch == per_batch[:1] * 6 and per_batch[0] <= 1
         stored = JOBS[name][1](lake)
         assert stored.where("status = 'matched'" if name == "verdicts" else "true").count() == 6
