@@ -10,8 +10,6 @@ A null text counts as empty. Every row is scanned and answered by itself, repeat
 """
 
 from dataclasses import dataclass
-from itertools import accumulate, groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import randomness
 from tallyhouse.llm.expressions import let
 from tallyhouse.llm.spans import locate_all, masked
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.ordered import scan_in_order
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 # The known forms. Spans that start together are listed in this order.
 PATTERNS = {
@@ -32,8 +31,6 @@ MIN_ASSIGNED_LENGTH = 6
 RANDOM = "random"
 TOKEN_SYMBOL = "[A-Za-z0-9+/_-]"
 
-# P-values are rounded up to multiples of one over this, which bounds the table that ranks them.
-P_VALUE_STEPS = 10_000
 # One random token in about ten thousand has a greater misfit.
 MAX_MISFIT = 25.0
 
@@ -97,7 +94,7 @@ def _known_forms() -> Column:
 
 
 def _tested_tokens(settings: SecretSettings) -> Column:
-    """Each long token's place, the `family` in which it is ranked, and its p-value in steps."""
+    """Each long token's place, the `family` in which it is ranked, and its `p_value`."""
 
     def tested(match: Column, encoding: Column) -> Column:
         length = match["end"] - match["start"]
@@ -111,7 +108,7 @@ def _tested_tokens(settings: SecretSettings) -> Column:
             match["start"].alias("start"),
             match["end"].alias("end"),
             F.concat_ws("/", encoding, F.length(F.bin(length))).alias("family"),
-            F.ceil(chance * P_VALUE_STEPS).cast("int").alias("p_steps"),
+            chance.alias("p_value"),
         )
 
     pattern = f"(?<!{TOKEN_SYMBOL}){TOKEN_SYMBOL}{{{settings.min_length},}}"
@@ -121,28 +118,29 @@ def _tested_tokens(settings: SecretSettings) -> Column:
     )
 
 
-def _cutoffs(tokens: DataFrame, rate: float) -> dict[str, int]:
+@scratch_scope()
+def _cutoffs(tokens: DataFrame, rate: float) -> dict[str, float]:
     """Per family, the greatest p-value that is at most `rate` times the share of tokens up to it.
 
-    There are a few hundred families at most, and all p-values above `rate` are counted as one.
+    P-values are ranked unrounded, since the rarer the keys, the smaller the cut-off. Those above
+    `rate` cannot pass and are counted as one. There are a few hundred families at most.
     """
-    p_steps = F.least("p_steps", F.lit(int(rate * P_VALUE_STEPS) + 1))
-    histogram = sorted(tokens.groupBy("family", p_steps).count().collect())
-    cutoffs = {}
-    for family, cells in groupby(histogram, itemgetter(0)):
-        _, levels, counts = zip(*cells)
-        per_token = rate * P_VALUE_STEPS / sum(counts)
-        for level, rank in zip(levels, accumulate(counts)):
-            if level <= rank * per_token:
-                cutoffs[family] = level
-    return cutoffs
-
-
-def _spans(known: Column, tested: Column, cutoffs: dict[str, int]) -> Column:
+    p_value = F.col("p_value")
+    level = F.when(p_value <= rate, p_value).otherwise(1.0).alias("p_value")
+    counts = materialize(tokens.groupBy("family", level).agg(F.count("*").alias("n")))
+    sizes = counts.groupBy("family").agg(F.sum("n").alias("size"))
+    ranked = scan_in_order(counts, ["p_value"], group_by=["family"], sums={"rank": F.col("n")})
+    passing = ranked.join(F.broadcast(sizes), "family").where(
+        p_value <= rate * F.col("rank") / F.col("size")
+    )
+    return dict(passing.groupBy("family").agg(F.max(p_value)).collect())
+
+
+def _spans(known: Column, tested: Column, cutoffs: dict[str, float]) -> Column:
     pairs = (F.lit(part) for pair in cutoffs.items() for part in pair)
-    cutoff_of = F.create_map(*pairs).cast("map<string, int>")
+    cutoff_of = F.create_map(*pairs).cast("map<string, double>")
     discovered = F.filter(
-        tested, lambda t: t["p_steps"] <= F.try_element_at(cutoff_of, t["family"])
+        tested, lambda t: t["p_value"] <= F.try_element_at(cutoff_of, t["family"])
     )
 
     def without_repeats(spans: Column) -> Column:

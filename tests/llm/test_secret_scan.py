@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import randomness
+from tallyhouse.llm import randomness, secret_scan
 from tallyhouse.llm.secret_scan import find_secrets, redact_secrets
 from tallyhouse.operators.frames import local_frame
 from tests.comparing import executed_plan
@@ -62,6 +62,34 @@ def test_random_keys_are_found_among_many_long_words(spark):
     assert not any(found[len(keys) :])
 
 
+def test_a_few_keys_are_found_among_a_thousand_times_as_many_slugs(spark):
+    random = Random(12)
+    # Made-up keys, of the same encoding and length as the slug.
+    keys = ["".join(random.choices(ALPHABETS["base64url"], k=63)) + "_" for _ in range(5)]
+    slug = "how-to-keep-the-books-of-a-small-company-in-order-for-many-years"
+    found = spans_by_id(spark, keys + [f"{slug} " * 50] * 100)
+    assert found == [[("random", 0, 64)]] * 5 + [[]] * 100
+
+
+def test_cutoffs_are_those_of_the_plain_procedure(spark, many_partitions):
+    random = Random(13)
+    p_values = {
+        "spread": [random.random() ** 4 for _ in range(2000)],
+        "rare": [0.0, 5e-324, 4e-9] + [1.0] * 3000,
+        "tied": [0.0299] * 6 + [0.0351, 0.5, 0.5, 0.5],
+        "none": [0.03, 0.9],
+    }
+    expected = {
+        family: p
+        for family, values in p_values.items()
+        for rank, p in enumerate(sorted(values), 1)
+        if p <= 0.05 * rank / len(values)
+    }
+    rows = [(family, p) for family, values in p_values.items() for p in values]
+    tokens = local_frame(spark, rows, "family string, p_value double")
+    assert secret_scan._cutoffs(tokens, 0.05) == expected
+
+
 def test_scores_of_random_tokens_are_standard_normal(spark):
     random = Random(9)
     rows = [
