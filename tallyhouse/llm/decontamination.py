@@ -1,11 +1,13 @@
 """Find benchmark items inside documents, even where case, punctuation or some words were changed.
 
 Each item gets a window size a little below its own length, and its windows of that size are
-fingerprinted by SimHash. Documents are fingerprinted in windows of the same sizes, so closely
-spaced that every copy of an item holds a whole one. A Hamming index returns all item windows within
-the radius. Each such candidate is then verified exactly: its similarity is the weighted share of
-the item's word shingles that the aligned passage of the document holds. A shingle weighs one over
-the number of items that have it, so a phrase that opens every question proves little.
+fingerprinted by SimHash. Documents are fingerprinted in windows of the same sizes at every word,
+and a Hamming index returns all item windows within the radius. Edits can move every window of a
+passage beyond the radius, so each item also has anchors: shingles that together weigh too much for
+a similar passage to lack them all. Each near window and each anchor is a candidate, which is then
+verified exactly: its similarity is the weighted share of the item's word shingles that the aligned
+passage of the document holds. A shingle weighs one over the number of items that have it, so a
+phrase that opens every question proves little.
 
 Words are runs of letters and digits, in lower case. An item with fewer words than a shingle, or a
 null one, matches nothing, and neither does a null document.
@@ -14,6 +16,7 @@ null one, matches nothing, and neither does a null document.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +27,21 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.documents import document_key, without
 from tallyhouse.llm.simhash import HammingIndex, WindowHasher, keys_per_fingerprint
-from tallyhouse.llm.words import WHOLE, Texts, Words, bounds_of, pieces
+from tallyhouse.llm.words import WHOLE, Texts, Words, bounds_of, pieces, ranges
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize, release
 
-# Window sizes in words, each with the distance between a document's windows. An item takes the last
-# whose size and distance add up to no more than its length plus one. Odd sizes avoid tied bits.
+# Window sizes in words, each with the number of consecutive windows in a run. An item takes the
+# last of which it holds a whole run. Odd sizes avoid tied bits.
 WINDOWS = ((1, 1), (3, 1), (5, 1), (7, 2), (11, 2), (15, 3), (23, 4), (31, 6), (47, 8), (79, 16))
-_SHORTEST_ITEMS = [size + stride - 1 for size, stride in WINDOWS]
+_SHORTEST_ITEMS = [size + run - 1 for size, run in WINDOWS]
 # A passage is verified with this share of the item's length added at both ends, for inserted words.
 SLACK = 0.25
 # A very long item's windows are indexed in this many evenly spread runs. Each run finds a copy.
 MAX_RUNS = 64
+# A table of these low bits of the anchors spares most shingles the search among them.
+_ANCHOR_MASK = (1 << 20) - 1
 
 
 @dataclass(frozen=True)
@@ -147,8 +152,8 @@ def _blocks_needed(items: DataFrame, settings: LeakSettings) -> int:
 def _most_windows(n_words: Column) -> Column:
     """How many windows of an item are indexed. For a very long item this is an upper bound."""
     counts = [
-        F.when(n_words >= shortest, F.least(n_words - size + 1, F.lit(MAX_RUNS * stride)))
-        for shortest, (size, stride) in zip(_SHORTEST_ITEMS, WINDOWS)
+        F.when(n_words >= shortest, F.least(n_words - size + 1, F.lit(MAX_RUNS * run)))
+        for shortest, (size, run) in zip(_SHORTEST_ITEMS, WINDOWS)
     ]
     return F.coalesce(*reversed(counts))
 
@@ -206,18 +211,27 @@ class _ItemIndex:
         offsets = self._lengths[owners] - remaining
         choices = np.searchsorted(_SHORTEST_ITEMS, self._lengths, "right") - 1
         for choice in np.unique(choices):
-            size, stride = WINDOWS[choice]
-            in_run = offsets % np.ceil(self._lengths / MAX_RUNS)[owners] < stride
+            size, run = WINDOWS[choice]
+            in_run = offsets % np.ceil(self._lengths / MAX_RUNS)[owners] < run
             starts = np.flatnonzero((choices[owners] == choice) & (remaining >= size) & in_run)
             index = HammingIndex(hasher.every(1, size)[starts], settings.radius)
-            self._windows.append((size, stride, index, owners[starts], offsets[starts]))
+            self._windows.append((size, index, owners[starts], offsets[starts]))
+
+        shingles = words.shingles(settings.shingle_words).view(np.int64)
+        is_anchor = np.zeros(len(shingles), bool)
+        for item, (first, end) in enumerate(pairwise(words.bounds)):
+            is_anchor[first:end] = np.isin(shingles[first:end], self._anchors_of(item))
+        places = np.flatnonzero(is_anchor)
+        places = places[np.argsort(shingles[places])]
+        self._anchors = shingles[places], owners[places], offsets[places]
+        self._maybe_anchor = np.zeros(_ANCHOR_MASK + 1, bool)
+        self._maybe_anchor[shingles[places] & _ANCHOR_MASK] = True
 
     def matches(self, words: Words) -> dict[tuple[int, int], float]:
         """The best similarity, if it is high enough, by the positions of a text and an item."""
         best, width = {}, self._settings.shingle_words
-        candidates = self._candidates(words)
-        shingles = words.shingles(width).view(np.int64) if candidates else None
-        for row, item, start in candidates:
+        shingles = words.shingles(width).view(np.int64)
+        for row, item, start in self._near_windows(words) | self._held_anchors(words, shingles):
             if best.get((row, item)) == 1:
                 continue
             slack = math.ceil(SLACK * self._lengths[item])
@@ -228,16 +242,37 @@ class _ItemIndex:
                 best[row, item] = similarity
         return best
 
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
+    def _anchors_of(self, item: int) -> np.ndarray:
+        """The item's heaviest shingles, so many that the rest cannot reach the least similarity."""
+        own = slice(self._bounds[item], self._bounds[item + 1])
+        shingles, weights = self._shingles[own], self._weights[own]
+        order = np.argsort(weights, kind="stable")
+        shares = np.cumsum(weights[order]) / weights.sum()
+        # The margin covers the rounding of similarities.
+        return shingles[order[shares >= self._settings.min_similarity - 1e-9]]
+
+    def _near_windows(self, words: Words) -> set[tuple[int, int, int]]:
         """Per near fingerprint: a text, an item, and the word at which the item would start."""
         hasher, found = WindowHasher(words.hashes), set()
-        for size, stride, index, items, offsets in self._windows:
-            windows, stored = index.search(hasher.every(stride, size))
-            rows = np.searchsorted(words.bounds, windows * stride + size // 2, "right") - 1
-            starts = windows * stride - offsets[stored]
-            found.update(zip(rows.tolist(), items[stored].tolist(), starts.tolist()))
+        for size, index, items, offsets in self._windows:
+            windows, stored = index.search(hasher.every(1, size))
+            rows = np.searchsorted(words.bounds, windows, "right") - 1
+            # A window that runs on into the next text would depend on the order of the rows.
+            inside = windows + size <= words.bounds[rows + 1]
+            columns = rows, items[stored], windows - offsets[stored]
+            found.update(zip(*(column[inside].tolist() for column in columns)))
         return found
 
+    def _held_anchors(self, words: Words, shingles: np.ndarray) -> set[tuple[int, int, int]]:
+        """Per anchor in `shingles`: a text, an item, and the word at which the item would start."""
+        anchors, items, offsets = self._anchors
+        places = np.flatnonzero(self._maybe_anchor[shingles & _ANCHOR_MASK])
+        first = np.searchsorted(anchors, shingles[places])
+        counts = np.searchsorted(anchors, shingles[places], "right") - first
+        places, stored = np.repeat(places, counts), ranges(first, counts)
+        rows = np.searchsorted(words.bounds, places, "right") - 1
+        return set(zip(rows.tolist(), items[stored].tolist(), (places - offsets[stored]).tolist()))
+
     def _similarity(self, item: int, passage: np.ndarray) -> float:
         own = slice(self._bounds[item], self._bounds[item + 1])
         shingles, weights = self._shingles[own], self._weights[own]

@@ -71,6 +71,29 @@ def test_edited_items_are_found_with_their_exact_similarity(spark):
     assert_same_rows(found, [expected[doc_id] for doc_id, _ in found])
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_every_edit_that_keeps_the_least_similarity_is_found(spark, partitions):
+    def shingles(words: list[str]) -> set[tuple]:
+        return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+
+    random, rows, expected = Random(12), [], []
+    items = [word_list(random, length) for length in [*range(15, 35)] * 5 + [60, 94]]
+    for item_id, words in enumerate(items):
+        # Made-up edits: one word replaced, or all from some word on replaced or left out.
+        for place in range(len(words)):
+            for rest in (["changed", *words[place + 1 :]], ["changed"] * 20, []):
+                edited = ["before"] * random.randrange(3) + words[:place] + rest
+                similarity = len(shingles(words) & shingles(edited)) / len(shingles(words))
+                if similarity >= 0.8:
+                    expected.append((len(rows), item_id, similarity))
+                rows.append((len(rows), " ".join(edited)))
+    docs = documents(spark, rows).repartition(partitions)
+    flagged = flag_contaminated(docs, benchmark(spark, [*map(" ".join, items)]))
+    found = rows_of(flagged.where("contaminated"), "doc_id", "item_id", "similarity")
+    assert len(found) == len(expected)
+    assert_same_rows(found, expected)
+
+
 def test_a_preamble_that_all_items_share_proves_nothing(spark):
     preamble = " ".join(ITEMS[55])
     items = [f"{preamble} {' '.join(words)}" for words in ITEMS[:8]]
