@@ -26,6 +26,7 @@ from tallyhouse.llm.labelled_pages import labelled_pages
 from tallyhouse.llm.labelled_sentences import labelled_sentences
 from tallyhouse.llm.minhash import MinHashSettings
 from tallyhouse.sources.extract import read_table
+from tallyhouse.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
@@ -92,14 +93,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shuffled shards, whose counts of rows are at most one apart."""
-    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    docs = read_table(spark, data_dir, "documents")
-    records = docs.select("doc_id", "text", sharding.record_size().alias("size"), checksum)
-    return sharding.assign_shards(records).select(
+    """Each document's place in 16 shuffled shards, whose counts of rows are at most one apart.
+
+    The shards are written to the scratch folder, and sizes and checksums are of the texts in them.
+    """
+    sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"))
+    path = scratch_folder(spark).path
+    sharding.write_shards(sharded, path)
+    stored = spark.read.schema(sharded.schema).parquet(path)
+    return stored.select(
         "doc_id",
-        "size",
-        "text_crc32",
+        sharding.record_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -35,6 +35,14 @@ def scratch_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in the scratch folder. An enclosing `scratch_scope` removes it."""
+    folder = OwnFolder(spark, scratch_root(spark))
+    if (written := _written_in_scope.get()) is not None:
+        written.append(folder)
+    return folder
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` once into the scratch folder and return a frame that reads it back.
 
@@ -43,9 +51,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     `partition_by` can be read without the others.
     """
     spark = df.sparkSession
-    folder = OwnFolder(spark, scratch_root(spark))
-    if (written := _written_in_scope.get()) is not None:
-        written.append(folder)
+    folder = scratch_folder(spark)
     df.write.parquet(folder.path, partitionBy=partition_by)
     stored = spark.read.schema(df.schema).parquet(folder.path)
     _folder_behind[stored] = folder

@@ -2,8 +2,10 @@
 
 import html
 import re
+import zlib
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.sources.extract import read_table
-from tallyhouse.sources.scratch import materialize_alone, scratch_root
+from tallyhouse.sources.scratch import materialize_alone, scratch_root, scratch_scope
 from tests.comparing import assert_matches_sql, checked_ahead, database
 from tests.llm.test_near_dedup import components_of_all_pairs
 
@@ -69,6 +71,23 @@ def test_sample_pages_give_their_articles(spark, sample):
         assert texts[page_id] == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
 
 
+def test_the_layout_describes_written_shards_of_whole_documents(spark, sample):
+    docs = read_table(spark, sample, "documents")
+    with scratch_scope():
+        layout = queries.shard_layout(spark, sample)
+        shards = {Path(urlparse(file).path).parent for file in layout.inputFiles()}
+        assert {shard.name for shard in shards} == {f"shard={number}" for number in range(16)}
+        (folder,) = {shard.parent for shard in shards}
+        stored = spark.read.parquet(str(folder)).select(*docs.columns, "shard", "slot").collect()
+        described = layout.select("doc_id", "size", "text_crc32", "shard", "slot").collect()
+    assert Counter(row[:-2] for row in stored) == Counter(docs.collect())
+    assert Counter(described) == Counter(
+        (row.doc_id, len(row.text.encode()) + 1, zlib.crc32(row.text.encode()), row.shard, row.slot)
+        for row in stored
+    )
+    assert not folder.exists()
+
+
 def test_the_quality_stage_agrees_with_the_labels(stages, sample):
     kept = {row.doc_id for row in stages["quality_rules"]}
     labels = database(sample).sql("SELECT doc_id, quality = 1 FROM labels").fetchall()
