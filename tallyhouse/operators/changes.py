@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import grouped_scan
+from tallyhouse.operators.screening import rows_outside
 
 
 def is_delete() -> Column:
@@ -41,9 +42,13 @@ def _winners_for(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Dat
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """`rows` after the changes. Rows of other keys stay as they are, repeats included."""
-    unchanged = lookup(rows, changes.select(*key).distinct(), key, "anti")
-    written = _winners_for(rows, changes, key).where(~is_delete())
-    return unchanged.unionByName(written.select(rows.columns))
+    return apply_winners(rows, _winners_for(rows, changes, key), key)
+
+
+def apply_winners(rows: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same for changes that are reduced to one per key already."""
+    unchanged = rows_outside(rows, winners.select(*key), key)
+    return unchanged.unionByName(winners.where(~is_delete()).select(rows.columns))
 
 
 def before_and_after(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -39,7 +39,7 @@ def lookup(
 
     A filter that is to reach the file scan of `rows` must be applied before the lookup.
     """
-    pairs = dict(on) if isinstance(on, Mapping) else dict(zip(on, on))
+    pairs = key_pairs(on)
     if not nulls_match:
         # Spark cannot infer this through the copies, and here it reaches the scans.
         table = _with_keys(table, pairs.values())
@@ -78,6 +78,17 @@ def lookup_grouped(
     return joined.unionByName(spread)
 
 
+def key_pairs(on: Mapping[str, str] | Sequence[str]) -> dict[str, str]:
+    """The `on` of a lookup as a mapping from the rows' columns to the table's."""
+    return dict(on) if isinstance(on, Mapping) else dict(zip(on, on))
+
+
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark expects `table` to be small enough for a join that shuffles nothing."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that alone would fill a partition which adaptive execution calls skewed."""
     spark = rows.sparkSession

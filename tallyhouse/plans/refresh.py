@@ -16,7 +16,7 @@ from tallyhouse.finance import marts
 from tallyhouse.finance.controls import compare_marts
 from tallyhouse.finance.triage import ACCEPTED, Sorted, triage
 from tallyhouse.ledger import LINEITEM, ORDERS, TABLES
-from tallyhouse.operators.changes import apply_changes, is_delete
+from tallyhouse.operators.changes import apply_winners, is_delete
 from tallyhouse.operators.checks import ChecksFailed, Tables, meets_all, rule_breakers
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
@@ -102,15 +102,18 @@ def _take_changes(name: str, feed: DataFrame, lake: Lakehouse, settings: RuleSet
     broken = materialize(rule_breakers(feed.where(~is_delete()), rules).distinct())
     KeyedTable.sized_for(broken, lake, *held_back(name), ["change_id"]).insert_new(broken)
 
-    # The first refresh after a load lays the table out in blocks, so later ones rewrite only some.
     order_key = table.key[:1]
     blocks = lake.blocks(Layer.SILVER, name) or KeyBlocks.fit(
         lake.read(Layer.SILVER, name), *order_key
     )
     versions = KeyedTable(lake, *silver.APPLIED_VERSIONS[name], table.key, blocks)
+    # In blocks, a refresh rewrites only a part of the table, but laying it out shuffles every row.
+    # That pays only for a load that keeps being refreshed, so it waits for the second refresh.
+    was_refreshed = versions.exists() and not versions.read().isEmpty()
+    layout = blocks if was_refreshed else None
     return _Stores(
-        KeyedTable(lake, Layer.SILVER, name, order_key, blocks),
-        KeyedTable(lake, Layer.QUARANTINE, name, order_key, blocks),
+        KeyedTable(lake, Layer.SILVER, name, order_key, layout),
+        KeyedTable(lake, Layer.QUARANTINE, name, order_key, layout),
         merge.take_newest(table, feed.where(is_delete() | meets_all(rules)), versions),
     )
 
@@ -131,7 +134,7 @@ def _update_silver(
         rows, store = before[name], stores[name]
         if store.rejected.exists():
             rows = rows.unionByName(store.rejected.rows_of(touched[name]).drop("outcome"))
-        return materialize(apply_changes(rows, store.winners, TABLES[name].key))
+        return materialize(apply_winners(rows, store.winners, TABLES[name].key))
 
     masters = lake.read_all(Layer.SILVER, TABLES.keys() - feeds.keys())
     judged = triage(masters | for_each(spark, feeds, rows_now), settings, settled=masters)

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.screening import rows_among, rows_outside
 from tallyhouse.sources.blocks import KeyBlocks
 from tallyhouse.sources.lakehouse import Lakehouse, Layer
 from tallyhouse.sources.scratch import materialize
@@ -67,7 +68,7 @@ class KeyedTable:
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the distinct `keys`, read from their blocks alone."""
-        return lookup(self.near(keys), keys.select(self._key), self._key, "semi", nulls_match=True)
+        return rows_among(self.near(keys), keys.select(self._key), self._key, nulls_match=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating the call adds them again, and a stop may leave some added."""
@@ -101,7 +102,7 @@ class KeyedTable:
             self._write(rows, None)
             return
         nearby, touched = self._around(keys)
-        carried = lookup(nearby, keys.select(self._key), self._key, "anti", nulls_match=True)
+        carried = rows_outside(nearby, keys.select(self._key), self._key, nulls_match=True)
         self._write(carried.unionByName(rows), touched)
 
     def _stored_blocks(self) -> KeyBlocks | None:

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -86,3 +87,9 @@ def executed_plan(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def most_rows_shuffled(df: DataFrame) -> float:
+    """Run the frame and return the rows of its largest shuffle, to three digits."""
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", executed_plan(df))
+    return max(map(float, counts), default=0)
