@@ -20,6 +20,7 @@ from tallyhouse.operators.changes import apply_winners, is_delete
 from tallyhouse.operators.checks import ChecksFailed, Tables, meets_all, rule_breakers
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.screening import rows_among
 from tallyhouse.plans import gold, merge, silver
 from tallyhouse.plans.reporting import report
 from tallyhouse.rules import DEFAULT_SETTINGS, RuleSettings, row_rules
@@ -30,6 +31,7 @@ from tallyhouse.sources.scratch import materialize, scratch_scope
 
 # The outcomes that can be a key's state. One with rows of several has the first.
 STATES = (ACCEPTED, "mismatch", "orphan", "duplicate_key", "rule")
+STATE_KEY = ("table_name", "order_key", "line_number")
 
 
 def held_back(table: str) -> tuple[Layer, str]:
@@ -75,17 +77,27 @@ def refresh_layers(
         )
 
 
-def key_states(lake: Lakehouse) -> DataFrame:
-    """Each `table_name`, `order_key` and `line_number` that is stored, with its `state`."""
+def key_outcomes(lake: Lakehouse) -> DataFrame:
+    """The STATE_KEY and the `outcome` of each stored order and line."""
 
     def outcomes(table: str, *key: str) -> DataFrame:
         rows = Sorted(lake.read(Layer.SILVER, table), lake.read(Layer.QUARANTINE, table))
         keyed = rows.with_outcomes().selectExpr(f"'{table}'", *key, "outcome")
-        return keyed.toDF("table_name", "order_key", "line_number", "outcome")
+        return keyed.toDF(*STATE_KEY, "outcome")
 
-    both = outcomes("orders", *ORDERS.key, "NULL").union(outcomes("lineitem", *LINEITEM.key))
+    return outcomes("orders", *ORDERS.key, "NULL").union(outcomes("lineitem", *LINEITEM.key))
+
+
+def refused_keys(outcomes: DataFrame) -> DataFrame:
+    """The keys of `key_outcomes` that have a row in the quarantine, other than a mere copy."""
+    return outcomes.where(F.col("outcome").isin(*STATES[1:])).select(*STATE_KEY).distinct()
+
+
+def key_states(outcomes: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `state` of each of `keys` that occurs in the `key_outcomes`."""
     rank = F.nullif(F.array_position(F.lit(list(STATES)), F.col("outcome")), F.lit(0))
-    return both.groupBy(both.columns[:-1]).agg(F.min_by("outcome", rank).alias("state"))
+    chosen = rows_among(outcomes, keys, STATE_KEY, nulls_match=True)
+    return chosen.groupBy(*STATE_KEY).agg(F.min_by("outcome", rank).alias("state"))
 
 
 @dataclass(frozen=True)

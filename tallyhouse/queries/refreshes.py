@@ -42,9 +42,12 @@ def _after_valid_changes(statement: str) -> str:
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and lines quarantined before or after the changes, and which were released."""
     lake, feeds = _quarantined_load(spark, data_dir)
-    before = materialize(refresh.key_states(lake)).withColumnRenamed("state", "state_before")
+    earlier = materialize(refresh.key_outcomes(lake))
     refresh.refresh_silver(*feeds, lake)
-    after = refresh.key_states(lake).withColumnRenamed("state", "state_after")
+    later = refresh.key_outcomes(lake)
+    keys = materialize(refresh.refused_keys(earlier.union(later)))
+    before = refresh.key_states(earlier, keys).withColumnRenamed("state", "state_before")
+    after = refresh.key_states(later, keys).withColumnRenamed("state", "state_after")
     states = (
         F.coalesce(F.max(c), F.lit("absent")).alias(c) for c in ("state_before", "state_after")
     )

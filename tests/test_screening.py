@@ -9,9 +9,10 @@ from tallyhouse.operators import screening
 from tallyhouse.operators.changes import apply_changes
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import refresh, silver
+from tallyhouse.queries import refreshes
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Layer
-from tests.comparing import most_rows_shuffled, rows_of
+from tests.comparing import assert_matches_sql, most_rows_shuffled, rows_of
 from tests.ledgers import change, frame, frames, line, tidy
 
 ROWS = 20_000
@@ -76,3 +77,9 @@ def test_silver_gets_its_blocks_in_the_second_refresh(spark, lake):
         stored = lake.read(Layer.SILVER, "lineitem")
         assert rows_of(stored, "l_quantity") == [(1,)] * 4 + [(number,)]
         assert bool(lake.blocks(Layer.SILVER, "lineitem")) == has_blocks
+
+
+def test_only_refused_keys_are_grouped_for_their_states(spark, folders, sample):
+    released = refreshes.quarantine_release(spark, folders["sample"])
+    assert_matches_sql(released, refreshes.QUARANTINE_RELEASE_SQL, folders["sample"])
+    assert most_rows_shuffled(released) < sample["lineitem"].count() / 2
