@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import Lakehouse
+from tallyhouse.finance import triage
 from tallyhouse.session import build_session
 from tests import ledgers
 
@@ -72,3 +73,17 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def many_partitions(configure: Callable[[str, object], None]) -> None:
     """Keep small data spread over all shuffle partitions, as large data would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def stored_by_triage(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The number of rows in each intermediate result that sorting a ledger materializes."""
+    counts, materialize = [], triage.materialize
+
+    def counted(df: DataFrame) -> DataFrame:
+        stored = materialize(df)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(triage, "materialize", counted)
+    return counts
