@@ -9,6 +9,7 @@ from tallyhouse.functions.hashing import row_hash
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.frames import sum_by, union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.screening import flag_suspects, split_suspects
 from tallyhouse.sources.scratch import materialize
 
 
@@ -33,12 +34,12 @@ def diff_loads(
     )
     differing = materialize(sums.where("rows_before != rows_after OR _checksum != 0"))
 
-    one_to_one = differing.where("rows_before = 1 AND rows_after = 1").select(*key)
+    one_to_one = F.expr("rows_before = 1 AND rows_after = 1")
+    edited, _ = split_suspects(flag_suspects(both, differing.where(one_to_one), key))
     old, new = (F.max(F.when(side, F.struct(*columns))) for side in (sign < 0, sign > 0))
     names = F.array_compact(F.array(*(F.when(~old[c].eqNullSafe(new[c]), c) for c in columns)))
-    edits = lookup(both, one_to_one, key, "semi", nulls_match=True).groupBy(*key).agg(
-        names.alias("changed_columns")
-    )
+    edits = edited.groupBy(*key).agg(names.alias("changed_columns"))
+    changed_columns = F.when(one_to_one, F.col("changed_columns"))
     change_type = (
         F.when(F.col("rows_before") == 0, "inserted")
         .when(F.col("rows_after") == 0, "deleted")
@@ -49,6 +50,6 @@ def diff_loads(
         change_type.alias("change_type"),
         "rows_before",
         "rows_after",
-        F.coalesce("changed_columns", F.array()).alias("changed_columns"),
+        F.coalesce(changed_columns, F.array()).alias("changed_columns"),
         or_zero("amount_change").alias("amount_change"),
     )

@@ -1,12 +1,14 @@
 """Rows that no key concerns stay out of the shuffles, even if the keys cannot be broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import Source
 from tallyhouse.finance.triage import triage
 from tallyhouse.ledger import LINE_CHANGES, ORDER_CHANGES
 from tallyhouse.operators import screening
 from tallyhouse.operators.changes import apply_changes
+from tallyhouse.operators.diff import diff_loads
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import refresh, silver
 from tallyhouse.queries import refreshes
@@ -83,3 +85,17 @@ def test_only_refused_keys_are_grouped_for_their_states(spark, folders, sample):
     released = refreshes.quarantine_release(spark, folders["sample"])
     assert_matches_sql(released, refreshes.QUARANTINE_RELEASE_SQL, folders["sample"])
     assert most_rows_shuffled(released) < sample["lineitem"].count() / 2
+
+
+def test_equal_rows_of_two_loads_are_not_shuffled_whole(table):
+    later = table.withColumn("x", F.expr("if(key % 100 = 1, 0, x)"))
+    differences = diff_loads(table, later, ["key"], F.col("x"))
+    assert rows_of(differences, "changed_columns") == [(["x"],)] * (ROWS // 100)
+    assert most_rows_shuffled(differences) < ROWS / 20
+
+
+def test_a_crowded_filter_names_no_columns_of_deleted_rows(table, crowded_filter):
+    later = table.where("key % 2 = 1").withColumn("x", F.lit(0))
+    differences = diff_loads(table, later, ["key"], F.col("x"))
+    kinds = differences.select("change_type", "changed_columns").distinct()
+    assert rows_of(kinds) == [("deleted", []), ("updated", ["x"])]
