@@ -11,7 +11,7 @@ from tallyhouse.operators.changes import apply_changes
 from tallyhouse.operators.diff import diff_loads
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import refresh, silver
-from tallyhouse.queries import refreshes
+from tallyhouse.queries import layers, refreshes
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lakehouse import Layer
 from tests.comparing import assert_matches_sql, most_rows_shuffled, rows_of
@@ -99,3 +99,13 @@ def test_a_crowded_filter_names_no_columns_of_deleted_rows(table, crowded_filter
     differences = diff_loads(table, later, ["key"], F.col("x"))
     kinds = differences.select("change_type", "changed_columns").distinct()
     assert rows_of(kinds) == [("deleted", []), ("updated", ["x"])]
+
+
+def test_the_quarantine_stores_no_verdict_on_sound_lines(lake, sample, stored_by_triage):
+    silver.publish_valid_rows(sample.open_all(), lake)
+    assert max(stored_by_triage) < sample["lineitem"].count() / 4
+
+
+def test_a_crowded_filter_changes_no_outcome(spark, folders, crowded_filter):
+    counts = layers.silver_quarantine(spark, folders["unruly"])
+    assert_matches_sql(counts, layers.SILVER_QUARANTINE_SQL, folders["unruly"])
