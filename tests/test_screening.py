@@ -109,3 +109,9 @@ def test_the_quarantine_stores_no_verdict_on_sound_lines(lake, sample, stored_by
 def test_a_crowded_filter_changes_no_outcome(spark, folders, crowded_filter):
     counts = layers.silver_quarantine(spark, folders["unruly"])
     assert_matches_sql(counts, layers.SILVER_QUARANTINE_SQL, folders["unruly"])
+
+
+def test_revenue_is_summed_by_outcome_without_shuffling_the_lines(spark, folders, sample):
+    revenue = layers.quarantined_revenue(spark, folders["sample"])
+    assert_matches_sql(revenue, layers.QUARANTINED_REVENUE_SQL, folders["sample"])
+    assert most_rows_shuffled(revenue) < sample["lineitem"].count() / 4
