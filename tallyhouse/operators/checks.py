@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import collapse, sum_by, union_all
+from tallyhouse.operators.frames import add_up, collapse, sum_by, union_all
 
 type Tables = Mapping[str, DataFrame]
 
@@ -185,6 +185,11 @@ def _failures(tables: Tables, checks: Sequence[Check]) -> Iterator[DataFrame]:
     def tally(rows: DataFrame, check: Column | str, weight: Column | str = one) -> DataFrame:
         return rows.select(check, weight).toDF("check", "weight")
 
+    def apart(tallied: DataFrame) -> DataFrame:
+        # The branches of a union share the tasks that adaptive execution grants a stage, which
+        # leaves millions of keys to each. Summed first, a check is a stage of its own.
+        return add_up(tallied, "check")
+
     rules_by_table: dict[str, dict[int, RowRule]] = defaultdict(dict)
     keys_by_widest: dict[ForeignKey, dict[int, ForeignKey]] = defaultdict(dict)
     for position, check in enumerate(checks):
@@ -194,9 +199,10 @@ def _failures(tables: Tables, checks: Sequence[Check]) -> Iterator[DataFrame]:
             case ForeignKey():
                 keys_by_widest[_widest_key_around(check, checks)][position] = check
             case UniqueKey():
-                yield tally(repeated_keys(tables[check.table], check.columns), F.lit(position))
+                repeated = repeated_keys(tables[check.table], check.columns)
+                yield apart(tally(repeated, F.lit(position)))
             case QueryCheck():
-                yield tally(check.offenders(tables), F.lit(position))
+                yield apart(tally(check.offenders(tables), F.lit(position)))
             case _:
                 raise TypeError(f"{check!r} is not a check")
     for table, rules in rules_by_table.items():
@@ -204,7 +210,7 @@ def _failures(tables: Tables, checks: Sequence[Check]) -> Iterator[DataFrame]:
         breakers = tables[table].where(~meets_all(rules.values()))
         yield tally(breakers, F.explode(F.array(*broken))).dropna(subset="check")
     for keys in keys_by_widest.values():
-        yield tally(_missing_parents(tables, keys), "check", "orphan_count")
+        yield apart(tally(_missing_parents(tables, keys), "check", "orphan_count"))
 
 
 def _widest_key_around(key: ForeignKey, checks: Sequence[Check]) -> ForeignKey:

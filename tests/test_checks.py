@@ -9,7 +9,9 @@ from tallyhouse import RuleSettings, rules
 from tallyhouse.ledger import TABLES
 from tallyhouse.operators.checks import (
     ChecksFailed,
+    QueryCheck,
     RowRule,
+    UniqueKey,
     failures_in,
     require_passed,
     run_checks,
@@ -85,3 +87,16 @@ def test_a_check_that_cannot_run_never_passes(spark):
         run_checks({}, rules.domain_rules())
     with pytest.raises(ValueError, match="name of its own"):
         run_checks(frames(spark, tidy()), rules.domain_rules() * 2)
+
+
+def test_a_check_keeps_its_tasks_beside_many_others(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionNum", 8)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    tables = {f"table {n}": spark.range(40_000).selectExpr(f"id + {n} AS key") for n in range(9)}
+
+    def keys_of_one_task(tables):
+        return tables["table 0"].distinct().where(F.spark_partition_id() == 0)
+
+    checks = [QueryCheck("one task", "table 0", keys_of_one_task)]
+    checks += [UniqueKey(name, name, ("key",)) for name in tables]
+    assert failures_in(run_checks(tables, checks))["one task"] < 15_000
