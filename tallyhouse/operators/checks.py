@@ -11,9 +11,12 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tallyhouse.operators.frames import add_up, collapse, sum_by, union_all
 
+NUMBERS_PER_RUN = 8
+
 type Tables = Mapping[str, DataFrame]
 
 
@@ -108,8 +111,25 @@ def rule_breakers(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values of `columns` that occur more than once, with their number of `copies`."""
-    return collapse(df, *columns).where(F.col("copies") > 1)
+    """The values of `columns` that occur more than once, with their number of `copies`.
+
+    Unique keys do not shrink before a shuffle. So where a key ends in a number within its parent,
+    as a line's does, a run of neighbouring numbers is counted in one row.
+    """
+    if len(columns) < 2 or df.select(columns[-1]).schema[0].dataType != IntegerType():
+        return collapse(df, *columns).where(F.col("copies") > 1)
+    *parent, number = columns
+    offset = F.coalesce(F.pmod(number, F.lit(NUMBERS_PER_RUN)), F.lit(0))
+    counts = F.array(*(F.count_if(F.col("_offset") == at) for at in range(NUMBERS_PER_RUN)))
+    return (
+        df.select(*parent, (F.col(number) - offset).alias("_first"), offset.alias("_offset"))
+        .groupBy(*parent, "_first")
+        .agg(counts.alias("_counts"))
+        .where(F.array_max("_counts") > 1)
+        .select(*parent, "_first", F.posexplode("_counts").alias("_offset", "copies"))
+        .where(F.col("copies") > 1)
+        .select(*parent, (F.col("_first") + F.col("_offset")).alias(number), "copies")
+    )
 
 
 def missing_parents(tables: Tables, key: ForeignKey) -> DataFrame:
