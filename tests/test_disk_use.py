@@ -1,9 +1,14 @@
 """Checking and sorting a ledger shuffle and store few rows, even if nothing can be broadcast."""
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.finance import triage
+from tallyhouse.operators import screening
 from tallyhouse.operators.checks import repeated_keys
 from tests.comparing import in_order, most_rows_shuffled, rows_of
+from tests.ledgers import frames, tidy
 
 ORDERS = 1000
 LINES = 4 * ORDERS
@@ -14,6 +19,31 @@ def no_broadcasts(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+def ledger(spark, **expressions: str) -> dict[str, DataFrame]:
+    """Sound orders of four lines each, but for the columns given as SQL over the row's `id`."""
+    tables = frames(spark, tidy())
+    expressions = {
+        "o_orderkey": "id",
+        "o_totalprice": "40",
+        "l_orderkey": "id div 4",
+        "l_linenumber": "id % 4",
+        "l_extendedprice": "10",
+        "l_discount": "0",
+        "l_tax": "0",
+    } | expressions
+    for name, count in (("orders", ORDERS), ("lineitem", LINES)):
+        values = {column: F.lit(value) for column, value in tables[name].first().asDict().items()}
+        values |= {column: F.expr(sql) for column, sql in expressions.items()}
+        typed = [values[column].cast(kind).alias(column) for column, kind in tables[name].dtypes]
+        tables[name] = spark.range(count, numPartitions=2).select(typed)
+    return tables
+
+
+def line_outcomes(tables: dict[str, DataFrame]) -> dict[str, int]:
+    lines = triage.triage(tables, settled=tables.keys() - triage.ORDER_KEYS)["lineitem"]
+    return dict(rows_of(lines.with_outcomes().groupBy("outcome").count()))
+
+
 def test_the_line_numbers_of_an_order_are_shuffled_in_one_row(spark):
     unique = spark.range(LINES).selectExpr("id div 4 AS parent", "int(id % 4 + 1) AS number")
     odd = [(5, None), (5, 0), (5, -1), (5, 8), (None, 2**31 - 1), (None, -(2**31)), (None, None)]
@@ -22,3 +52,16 @@ def test_the_line_numbers_of_an_order_are_shuffled_in_one_row(spark):
     assert repeated.dtypes == [*extra.dtypes, ("copies", "bigint")]
     assert rows_of(repeated) == in_order([(7, 2, 3), *((*key, 2) for key in odd)])
     assert 0 < most_rows_shuffled(repeated) < LINES / 3
+
+
+def test_the_lines_of_wrong_orders_are_not_stored(spark, stored_by_triage):
+    tables = ledger(spark, o_totalprice="40 + id % 2")
+    assert line_outcomes(tables) == {"accepted": LINES / 2, "mismatch": LINES / 2}
+    assert max(stored_by_triage) == ORDERS / 2
+
+
+def test_orders_flagged_by_mistake_keep_lines_of_another_key_type(spark, monkeypatch):
+    monkeypatch.setattr(screening, "FILTER_WORDS", 1)
+    tables = ledger(spark, o_totalprice="if(id < 10, 41, 40)")
+    tables["orders"] = tables["orders"].withColumn("o_orderkey", F.expr("int(o_orderkey)"))
+    assert line_outcomes(tables) == {"accepted": LINES - 40, "mismatch": 40}
