@@ -141,12 +141,14 @@ def _missing_parents(tables: Tables, keys: Mapping[int, ForeignKey]) -> DataFram
     """The same for numbered keys of one table, told apart in `check`, from one shuffle of its rows.
 
     Children and parents meet in an aggregate rather than a join, so a hot or repeated value on
-    either side shrinks before the shuffle.
+    either side shrinks before the shuffle. The widest key, of which the others must be parts, meets
+    its parents first, so the values that it finds are not shuffled again.
     """
     (table,) = {key.table for key in keys.values()}
     columns = list(dict.fromkeys(column for key in keys.values() for column in key.columns))
-    child = tables[table].select(columns)
-    counted = collapse(child, *columns) if len(keys) > 1 else child.withColumn("copies", F.lit(1))
+    widest = max(keys, key=lambda number: len(keys[number].columns))
+    parts = {number: key for number, key in keys.items() if number != widest}
+    child = tables[table].select(*columns, F.lit(widest).alias("check"), F.lit(1).alias("copies"))
 
     def if_in_key(column: str) -> Column:
         numbers = [number for number, key in keys.items() if column in key.columns]
@@ -156,16 +158,20 @@ def _missing_parents(tables: Tables, keys: Mapping[int, ForeignKey]) -> DataFram
         values = tables[key.parent].select(*key.parent_columns).toDF(*key.columns).dropna()
         return values.withColumns({"check": F.lit(number), "_is_parent": F.lit(True)})
 
-    children = counted.withColumn("check", F.explode(F.lit(list(keys)))).withColumns(
-        {column: if_in_key(column) for column in columns}
-    )
-    return (
-        union_all([children, *starmap(parents, keys.items())])
-        .groupBy("check", *columns)
-        .agg(F.sum("copies").alias("orphan_count"), F.bool_or("_is_parent").alias("_found"))
-        .where(F.isnull("_found"))
-        .drop("_found")
-    )
+    def meet(*sides: DataFrame) -> DataFrame:
+        values = union_all(sides).groupBy("check", *columns)
+        return values.agg(F.sum("copies").alias("copies"), F.bool_or("_is_parent").alias("_found"))
+
+    met = meet(child, parents(widest, keys[widest]))
+    if parts:
+        children = (
+            met.where(F.isnotnull("copies"))
+            .withColumn("check", F.explode(F.lit(list(keys))))
+            .where((F.col("check") != widest) | F.isnull("_found"))
+            .withColumns({column: if_in_key(column) for column in columns})
+        )
+        met = meet(children, *starmap(parents, parts.items()))
+    return met.where(F.isnull("_found")).drop("_found").withColumnRenamed("copies", "orphan_count")
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:

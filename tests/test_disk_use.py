@@ -1,13 +1,15 @@
 """Checking and sorting a ledger shuffle and store few rows, even if nothing can be broadcast."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.finance import triage
 from tallyhouse.operators import screening
-from tallyhouse.operators.checks import repeated_keys
-from tests.comparing import in_order, most_rows_shuffled, rows_of
+from tallyhouse.operators.checks import ForeignKey, repeated_keys, run_checks
+from tests.comparing import executed_plan, in_order, most_rows_shuffled, rows_of
 from tests.ledgers import frames, tidy
 
 ORDERS = 1000
@@ -65,3 +67,17 @@ def test_orders_flagged_by_mistake_keep_lines_of_another_key_type(spark, monkeyp
     tables = ledger(spark, o_totalprice="if(id < 10, 41, 40)")
     tables["orders"] = tables["orders"].withColumn("o_orderkey", F.expr("int(o_orderkey)"))
     assert line_outcomes(tables) == {"accepted": LINES - 40, "mismatch": 40}
+
+
+def test_pairs_that_have_a_parent_are_shuffled_once(spark):
+    pairs = spark.range(10_000, numPartitions=1).selectExpr("id div 100 AS a", "id % 100 AS b")
+    odd = spark.createDataFrame([(None, 1), (1, None), (200, 1), (200, 1)], "a long, b long")
+    tables = {"child": pairs.union(odd), "pair": pairs, "single": spark.range(99)}
+    checks = [
+        ForeignKey("single", "child", ("a",), "single", ("id",)),
+        ForeignKey("pair", "child", ("a", "b"), "pair", ("a", "b")),
+    ]
+    report = run_checks(tables, checks)
+    assert rows_of(report, "check_name", "failed_rows") == [("pair", 4), ("single", 103)]
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", executed_plan(report))
+    assert 0 < sum(map(float, shuffled)) < 2.5 * pairs.count()
