@@ -171,8 +171,10 @@ def _judge_totals(table: _Judged, wrong: DataFrame, mistaken: DataFrame) -> _Jud
     doubtful, certain = split_suspects(flag_suspects(suspects, mistaken, mistaken.columns))
     doubtful = doubtful.withColumns({"copies": F.lit(1), "outcome": F.lit(ACCEPTED)})
     certain = certain.withColumns({"copies": F.lit(1), "outcome": F.lit("mismatch")})
-    variants = _turn_away(table.variants.unionByName(doubtful), wrong, "mismatch")
-    return _Judged(clear, union_all([materialize(variants), certain]))
+    is_kept = F.col("outcome") == ACCEPTED
+    revised = _turn_away(table.variants.where(is_kept).unionByName(doubtful), wrong, "mismatch")
+    refused = table.variants.where(~is_kept)
+    return _Judged(clear, union_all([materialize(revised), refused, certain]))
 
 
 def _turn_away(variants: DataFrame, keys: DataFrame, outcome: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.finance import triage
 from tallyhouse.operators import screening
 from tallyhouse.operators.checks import ForeignKey, repeated_keys, run_checks
+from tallyhouse.sources import scratch
 from tests.comparing import executed_plan, in_order, most_rows_shuffled, rows_of
 from tests.ledgers import frames, tidy
 
@@ -21,6 +22,13 @@ def no_broadcasts(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def stored(stored_by_triage, monkeypatch) -> list[int]:
+    """`stored_by_triage`, including the results that replace an earlier one."""
+    monkeypatch.setattr(scratch, "materialize", triage.materialize)
+    return stored_by_triage
+
+
 def ledger(spark, **expressions: str) -> dict[str, DataFrame]:
     """Sound orders of four lines each, but for the columns given as SQL over the row's `id`."""
     tables = frames(spark, tidy())
@@ -81,3 +89,9 @@ def test_pairs_that_have_a_parent_are_shuffled_once(spark):
     assert rows_of(report, "check_name", "failed_rows") == [("pair", 4), ("single", 103)]
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", executed_plan(report))
     assert 0 < sum(map(float, shuffled)) < 2.5 * pairs.count()
+
+
+def test_orphans_are_not_stored_again_for_the_order_totals(spark, stored):
+    tables = ledger(spark, l_orderkey=f"id div 4 + {ORDERS // 2}")
+    assert line_outcomes(tables) == {"accepted": LINES / 2, "orphan": LINES / 2}
+    assert stored.count(LINES / 2) == 2
