@@ -37,7 +37,7 @@ from tallyhouse.operators.frames import collapse, expand, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.screening import SUSPECT, flag_suspects, split_suspects
 from tallyhouse.rules import DEFAULT_SETTINGS, FOREIGN_KEYS, RuleSettings, row_rules
-from tallyhouse.sources.scratch import advance, materialize
+from tallyhouse.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 ORDER_KEYS = {"orders": "o_orderkey", "lineitem": "l_orderkey"}
@@ -140,12 +140,13 @@ def _judge_rows(
     suspects, clear = split_suspects(flagged)
 
     distinct = materialize(collapse(suspects, *rows.columns))
-    variants = distinct.withColumn("outcome", F.when(valid, ACCEPTED).otherwise("rule"))
-    conflicting = repeated_keys(distinct.where(valid), key).select(*key)
+    broken = distinct.where(~valid).withColumn("outcome", F.lit("rule"))
+    variants = distinct.where(valid).withColumn("outcome", F.lit(ACCEPTED))
+    conflicting = repeated_keys(variants, key).select(*key)
     variants = _turn_away(variants, conflicting, "duplicate_key")
     for keys in missing:
         variants = _turn_away(variants, keys, "orphan")
-    return _Judged(clear, advance(distinct, variants))
+    return _Judged(clear, materialize(variants).unionByName(broken))
 
 
 def _wrong_orders(

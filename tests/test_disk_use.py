@@ -95,3 +95,9 @@ def test_orphans_are_not_stored_again_for_the_order_totals(spark, stored):
     tables = ledger(spark, l_orderkey=f"id div 4 + {ORDERS // 2}")
     assert line_outcomes(tables) == {"accepted": LINES / 2, "orphan": LINES / 2}
     assert stored.count(LINES / 2) == 2
+
+
+def test_rule_breakers_are_stored_once(spark, stored):
+    tables = ledger(spark, l_quantity="id div 4 % 2")
+    assert line_outcomes(tables) == {"accepted": LINES / 2, "rule": LINES / 2}
+    assert sum(stored) == LINES / 2
